@@ -1,0 +1,44 @@
+"""Paths on the cluster's file systems, through the Hadoop client that Spark itself uses."""
+
+from urllib.parse import unquote, urlsplit
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def _folder_uri(spark: SparkSession, folder: str) -> str:
+    _, location = hadoop_path(spark, qualified(spark, folder))
+    return location.toUri().toString().rstrip("/") + "/"
+
+
+def scanned_paths(scan: DataFrame, root: str) -> list[str]:
+    """The paths, relative to ``root``, of all files that a scan has listed, empty ones included."""
+    prefix = unquote(urlsplit(_folder_uri(scan.sparkSession, root)).path)
+    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles()]
+
+
+def source_path(spark: SparkSession, root: str) -> Column:
+    """The path, relative to ``root``, of the file that a scanned row comes from."""
+    encoded = F.substr("_metadata.file_path", F.length(F.lit(_folder_uri(spark, root))) + 1)
+    # In a URI's path a plus sign stands for itself, whereas url_decode would turn it into a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
