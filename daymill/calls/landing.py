@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from daymill.functions.parsing import matches_whole, parse_integer
 from daymill.sources.datasets import file_stream, literal_rows
-from daymill.sources.files import exists, scanned_paths, source_path
+from daymill.sources.files import exists, listed_path_ends, source_path_end
 
 SLICE_COLUMNS = ("date", "region")
 
 FILE_HEADER = "user_id,call_region, call_time"
 FILE_SCHEMA = "user_id string, call_region string, call_time string"
 
+# This reads the same as a glob and as a regular expression.
+_ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
 
 class Slice(NamedTuple):
     """One region's calls of one day."""
@@ -29,20 +32,21 @@ class Slice(NamedTuple):
     region: str
 
 
+def _tagged(rows: DataFrame) -> DataFrame:
+    """Read the slice off each ``file_path``, which has the right shape but may name a date that does not exist."""
+    day = F.substring("file_path", -14, 10).try_cast("date")
+    tagged = rows.select(day.alias("date"), F.substring_index("file_path", "/", 1).alias("region"), "*")
+    return tagged.where(F.col("date").isNotNull())
+
+
 def with_slice(rows: DataFrame) -> DataFrame:
     """Add the ``date`` and ``region`` that ``file_path`` names, and drop the rows of all other files."""
-    path = F.col("file_path")
-    day = F.when(matches_whole(path, r"[^/]+/\d{4}-\d\d-\d\d\.csv"), F.substring(path, -14, 10).try_cast("date"))
-    tagged = rows.select(day.alias("date"), F.substring_index(path, "/", 1).alias("region"), "*")
-    return tagged.where(F.col("date").isNotNull())
+    return _tagged(rows.where(matches_whole(F.col("file_path"), rf"[^/]+/{_ANY_DATE}\.csv")))
 
 
-def within(rows: DataFrame, dates: Collection[date] | None = None, regions: Collection[str] | None = None) -> DataFrame:
-    """The rows of the given dates and regions. ``None`` stands for all."""
-    for column, wanted in (("date", dates), ("region", regions)):
-        if wanted is not None:
-            rows = rows.where(F.col(column).isin(*wanted))
-    return rows
+def in_regions(rows: DataFrame, regions: Collection[str] | None) -> DataFrame:
+    """The rows of the given regions. ``None`` stands for all."""
+    return rows if regions is None else rows.where(F.col("region").isin(*regions))
 
 
 def slices_of(rows: DataFrame) -> list[Slice]:
@@ -60,6 +64,31 @@ def typed_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def _lines(records: DataFrame) -> DataFrame:
+    lines = records.select(
+        source_path_end(2).alias("file_path"),
+        (~F.col("user_id").eqNullSafe("user_id")).alias("is_call"),
+        F.col("user_id").try_cast("bigint").alias("user_id"),
+        "call_region",
+        "call_time",
+    )
+    return _tagged(lines).drop("file_path")
+
+
+class Delivery(NamedTuple):
+    """One listing of the landing folder, so that a file which lands meanwhile is in both frames or in neither."""
+
+    files: DataFrame
+    """The ``date``, ``region`` and ``file_path`` of every slice file, also of those without calls."""
+
+    calls: DataFrame
+    """The calls in those files, with their text fields as written."""
+
+    def slices(self) -> list[Slice]:
+        """The slices that have a file, in order."""
+        return sorted(Slice(file.date, file.region) for file in self.files.collect())
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The files under ``root``. Set ``multiline`` if fields can hold line breaks; files are then not split."""
@@ -68,38 +97,29 @@ class LandingFolder:
     root: str
     multiline: bool = False
 
-    def files(self) -> DataFrame:
-        """The ``date``, ``region`` and ``file_path`` of every slice file, empty or not. No file is opened."""
-        paths = [(path,) for path in scanned_paths(self._scan(), self.root)]
-        return with_slice(literal_rows(self.spark, paths, "file_path string"))
+    def scan(self, dates: Collection[date] | None = None, regions: Collection[str] | None = None) -> Delivery:
+        """What has landed for the given dates and regions, by default for all. Other files are not read.
 
-    def slices(self, dates: Collection[date] | None = None, regions: Collection[str] | None = None) -> list[Slice]:
-        """The slices of the given dates and regions that have a file."""
-        return sorted(Slice(file.date, file.region) for file in within(self.files(), dates, regions).collect())
-
-    def calls(self, dates: Collection[date] | None = None, regions: Collection[str] | None = None) -> DataFrame:
-        """The calls of the given dates and regions, with their text fields as written. Only their files are read."""
-        return within(self._lines(self._scan()), dates, regions).where("is_call").drop("is_call")
+        Absent files are no error, but an absent ``root`` is.
+        """
+        if not exists(self.spark, self.root):
+            raise FileNotFoundError(f"There is no landing folder at {self.root}")
+        pattern = self._pattern(dates)
+        records = self.spark.read.options(**self._options()).csv(
+            [pattern] if exists(self.spark, pattern) else [], FILE_SCHEMA
+        )
+        paths = literal_rows(self.spark, zip(listed_path_ends(records, 2)), "file_path string")
+        calls = _lines(records).where("is_call").drop("is_call")
+        return Delivery(in_regions(with_slice(paths), regions), in_regions(calls, regions))
 
     def stream_lines(self) -> DataFrame:
         """The lines of each file as it lands. Headers stay, with ``is_call`` false, so empty files show too."""
-        return self._lines(file_stream(self.spark).options(**self._options()).csv(f"{self.root}/*", FILE_SCHEMA))
+        return _lines(file_stream(self.spark).options(**self._options()).csv(self._pattern(None), FILE_SCHEMA))
+
+    def _pattern(self, dates: Collection[date] | None) -> str:
+        names = _ANY_DATE if dates is None else "{" + ",".join(day.isoformat() for day in dates) + "}"
+        return f"{self.root}/*/{names}.csv"
 
     def _options(self) -> dict[str, str | bool]:
-        return {"escape": '"', "multiLine": self.multiline, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-
-    def _scan(self) -> DataFrame:
-        regions = f"{self.root}/*"
-        # A pattern that matches nothing is an error, while an empty folder is not.
-        path = regions if exists(self.spark, regions) else self.root
-        return self.spark.read.options(**self._options()).csv(path, FILE_SCHEMA)
-
-    def _lines(self, records: DataFrame) -> DataFrame:
-        lines = records.select(
-            source_path(self.spark, self.root).alias("file_path"),
-            (~F.col("user_id").eqNullSafe("user_id")).alias("is_call"),
-            F.col("user_id").try_cast("bigint").alias("user_id"),
-            "call_region",
-            "call_time",
-        )
-        return with_slice(lines).drop("file_path")
+        # A recursive lookup keeps Spark from reading a folder named like "a=b" as a partition.
+        return {"escape": '"', "multiLine": self.multiline, "recursiveFileLookup": True}

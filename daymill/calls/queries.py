@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daymill.calls import reports
-from daymill.calls.counts import count_filled_fields, read_count_files, write_count_files
-from daymill.calls.landing import with_slice, within
+from daymill.calls.counts import save_field_counts
+from daymill.calls.landing import with_slice
 from daymill.sources.datasets import read_dataset
 from daymill.workspace import scratch_folder
 
@@ -33,10 +33,7 @@ def served_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's filled fields per daily file, save the counts as CSV, and return what was saved."""
-    counts = count_filled_fields(within(archived_calls(spark, data_dir), regions=REGIONS))
-    root = scratch_folder(spark, "field_counts")
-    write_count_files(counts, root)
-    return read_count_files(spark, root, counts.schema)
+    return save_field_counts(archived_calls(spark, data_dir), REGIONS, scratch_folder(spark, "field_counts"))
 
 
 def missing_call_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,19 +64,15 @@ def reconcile(files: DataFrame, calls: DataFrame, served: DataFrame) -> DataFram
 
 def top_callers(calls: DataFrame, n: int = 3) -> DataFrame:
     """Each slice's ``n`` heaviest known callers and all tied with them, with their ``share`` of all its calls."""
-    counts = count_calls(calls)
+    counts = count_calls(calls).withColumn("score", F.when(F.col("user_id").isNotNull(), F.col("count")).otherwise(0))
     # A slice of c calls has fewer than the square root of 2c different counts, so its tally is small.
     tally = (
-        counts.groupBy(*_SLICE, "count")
-        .agg(F.count("user_id").alias("users"), F.sum("count").alias("calls"))
-        .withColumn("share", F.col("count") / F.sum("calls").over(Window.partitionBy(_SLICE)))
-        .where(F.col("users") > 0)
-    )
-    return (
-        counts.where(F.col("user_id").isNotNull())
-        .join(leading_scores(tally, _SLICE, "count", "users", n), [*_SLICE, "count"])
-        .select(*COUNT_KEY, "count", "rank", "share")
+        counts.groupBy(*_SLICE, "score")
+        .agg(F.count("*").alias("users"), F.sum("count").alias("calls"))
+        .withColumn("share", F.col("score") / F.sum("calls").over(Window.partitionBy(_SLICE)))
     )
+    leading = leading_scores(tally.where(F.col("score") > 0), _SLICE, "score", "users", n)
+    return counts.join(leading, [*_SLICE, "score"]).select(*COUNT_KEY, "count", "rank", "share")
 
 
 def call_time_summary(calls: DataFrame) -> DataFrame:

@@ -1,0 +1,220 @@
+"""The jobs that the command line offers. Most are library functions as they stand; the rest are adapted here."""
+
+from collections.abc import Collection
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from daymill.calls import serving
+from daymill.calls.counts import save_call_counts, save_field_counts
+from daymill.calls.landing import LandingFolder
+from daymill.calls.synthetic import generate_calls, write_daily_files
+from daymill.music import catalogue, charts, features, network, sound
+from daymill.operators import frequencies
+from daymill.operators.joins import skew_safe_join
+from daymill.operators.sampling import sample_per_group
+from daymill.shop import behaviour, daily, deliveries, estimates, export, reports
+from daymill.shop.forecast import forecast_hourly_demand
+from daymill.shop.purchase_model import score_sessions
+from daymill.shop.recommendations import recommend_products
+from daymill.skew import counts, lookups, samples, synthetic
+from daymill.sources.compaction import compact_table
+from daymill.sources.datasets import stream_parquet
+from daymill.sources.jdbc import Database
+from daymill.sources.profiling import profile_database
+from daymill.streaming import shop as shop_streams
+from daymill.streaming.calls import load_landing_files
+from daymill.streaming.dedup import append_distinct
+from daymill.streaming.music import maintain_yearly_chart
+from daymill.streaming.runner import StreamRunner
+
+
+def _serving_table(
+    spark: SparkSession, table: str, jdbc_url: str | None, jdbc_properties: Path | None, strict: bool
+) -> serving.ServingTable:
+    """Login details come from a file of ``key=value`` lines, because other users can see a command line."""
+    if jdbc_url is None:
+        return serving.CatalogServingTable(spark, table)
+    lines = jdbc_properties.read_text().splitlines() if jdbc_properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+    return serving.DatabaseServingTable(spark, Database(jdbc_url, properties), table, strict)
+
+
+def _fail_if_refused(report: serving.LoadReport) -> None:
+    if report.refused:
+        raise SystemExit("Refused slices: " + ", ".join(f"{piece.region}/{piece.date}" for piece in report.refused))
+
+
+def generate(spark: SparkSession, root: str, first: date, last: date, calls_per_day: int = 100_000) -> None:
+    """Write invented calls for a range of dates as CSV files."""
+    write_daily_files(generate_calls(spark, first, last, calls_per_day), root)
+
+
+def count(spark: SparkSession, landing_root: str, output_root: str, dates: Collection[date] | None = None) -> None:
+    """Count each user's calls in the landing files, and save the counts as CSV by region and date."""
+    save_call_counts(LandingFolder(spark, landing_root), output_root, dates)
+
+
+def count_fields(
+    spark: SparkSession,
+    landing_root: str,
+    output_root: str,
+    regions: Collection[str],
+    dates: Collection[date] | None = None,
+) -> None:
+    """Count each user's filled fields in some regions' landing files, and save the counts as CSV."""
+    save_field_counts(LandingFolder(spark, landing_root).scan(dates).calls, regions, output_root)
+
+
+def load(
+    spark: SparkSession,
+    landing_root: str,
+    run_date: date,
+    table: str,
+    through: date | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Path | None = None,
+    strict: bool = False,
+) -> None:
+    """Load one day's landing files, or all days through a later one, into a catalog or database table."""
+    target = _serving_table(spark, table, jdbc_url, jdbc_properties, strict)
+    _fail_if_refused(serving.backfill(LandingFolder(spark, landing_root), run_date, through or run_date, target))
+
+
+def load_counts(
+    spark: SparkSession,
+    counts_root: str,
+    table: str,
+    jdbc_url: str | None = None,
+    jdbc_properties: Path | None = None,
+    strict: bool = False,
+) -> None:
+    """Load saved count files into a catalog or database table."""
+    target = _serving_table(spark, table, jdbc_url, jdbc_properties, strict)
+    _fail_if_refused(serving.load_count_files(spark, counts_root, target))
+
+
+def build(
+    spark: SparkSession, table: str, first_day: date, days: int = 15, rows_per_day: int = 10_000_000, seed: int = 0
+) -> None:
+    """Build a skewed event table of any size."""
+    synthetic.build_skewed_table(synthetic.numbered_sources(spark, days * rows_per_day, seed), table, first_day, days)
+
+
+def call_files(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Load each call file that lands in a folder into the serving table."""
+    load_landing_files(LandingFolder(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def export_files(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Append each CSV export that appears in a folder to the events table."""
+    shop_streams.ingest_export_files(spark, folder, table, StreamRunner(checkpoint, interval))
+
+
+def daily_counts(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Keep the daily table current from a folder of Parquet events."""
+    shop_streams.maintain_daily_counts(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def hourly_sales(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Keep hourly counts and price totals current from a folder of Parquet events."""
+    shop_streams.maintain_hourly_sales(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def products(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Keep each product's latest category, brand and price current from a folder of Parquet events."""
+    shop_streams.maintain_products(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def yearly_chart(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Keep the yearly charts current from a folder of Parquet catalogue rows."""
+    maintain_yearly_chart(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def distinct_rows(
+    spark: SparkSession, folder: str, table: str, checkpoint: str, partition_by: str, interval: str | None = None
+) -> None:
+    """Append each distinct row of a folder of Parquet files to a partitioned table, once."""
+    append_distinct(stream_parquet(spark, folder), table, [partition_by], StreamRunner(checkpoint, interval))
+
+
+GROUPS = {
+    "shop": (
+        export.ingest_export,
+        export.validate_export,
+        export.infer_export_schema,
+        daily.load_month,
+        daily.rebuild_daily,
+        daily.load_missing_dates,
+        daily.load_dates,
+        daily.repair_date,
+        daily.refresh_late_dates,
+        deliveries.append_delivery,
+        deliveries.first_deliveries,
+        deliveries.lateness_by_date,
+        reports.top_categories,
+        reports.price_histogram,
+        reports.brand_vs_rest,
+        reports.hourly_sales,
+        reports.hour_of_day_profile,
+        reports.gapless_hourly_purchases,
+        reports.top_brands_per_category,
+        reports.top_products,
+        reports.category_tree_totals,
+        reports.running_brand_revenue,
+        reports.brand_chart_streaks,
+        reports.price_history,
+        behaviour.session_summary,
+        behaviour.user_visits,
+        behaviour.activity_streaks,
+        behaviour.purchase_funnel,
+        behaviour.bought_together,
+        estimates.store_customer_sketches,
+        estimates.customers_by_period,
+        estimates.price_quantiles,
+        forecast_hourly_demand,
+        score_sessions,
+        recommend_products,
+    ),
+    "music": (
+        catalogue.ingest_catalogue,
+        catalogue.store_credits,
+        catalogue.release_years,
+        charts.run_chart_job,
+        charts.yearly_chart,
+        charts.chart_entries,
+        charts.chart_entries_with_ties,
+        charts.chart_years,
+        charts.longest_chart_streaks,
+        charts.chart_runs,
+        features.yearly_means,
+        features.relative_to_year,
+        features.top_artists_per_feature,
+        network.collaborations,
+        network.collaboration_groups,
+        network.influence,
+        sound.similar_tracks,
+        sound.sound_clusters,
+        sound.predict_held_out_popularity,
+    ),
+    "skew": (
+        build,
+        samples.draw_samples,
+        samples.write_even_shards,
+        sample_per_group,
+        lookups.count_list_matches,
+        lookups.look_up_events,
+        skew_safe_join,
+        counts.events_per_city,
+        counts.distinct_events_per_city,
+        counts.total_by_key,
+        counts.shuffle_balance,
+        frequencies.most_frequent_values,
+        frequencies.heavy_hitters,
+        frequencies.count_words,
+    ),
+    "calls": (generate, count, count_fields, load, load_counts),
+    "stream": (call_files, export_files, daily_counts, hourly_sales, products, yearly_chart, distinct_rows),
+    "tables": (profile_database, compact_table),
+}

@@ -41,7 +41,10 @@ def loose_artists(artists: Column) -> Column:
 
     This reads any text, even a cut-off list, but it halves ``A, Jr.`` and makes one empty name of ``[]``.
     """
-    return F.split(F.translate(artists, "[]'", ""), ", ")
+    for mark in "[]'":
+        artists = F.replace(artists, F.lit(mark))
+    # Splitting at two characters compiles a pattern for every row, while splitting at one needs none.
+    return F.split(F.replace(artists, F.lit(", "), F.lit("'")), "'")
 
 
 def strict_artists(artists: Column) -> Column:

@@ -39,7 +39,7 @@ def top_artists_per_feature(credits: DataFrame, features: Sequence[str] = AUDIO_
     standings = (
         relative_to_year(credits, features)
         .groupBy("name_artist")
-        .agg(*(exact_mean(F.col(ratio), PLACES).alias(ratio) for ratio in ratios))
+        .agg(*(exact_mean(F.col(ratio)).alias(ratio) for ratio in ratios))
         .unpivot("name_artist", ratios, "characteristic", "val")
         .where(F.col("val").isNotNull())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.salting import every_salt, hot_share, one_salt, salt_count
 from daymill.session import scoped_settings
-from daymill.workspace import checkpoint
+from daymill.workspace import cached, checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 10
 
@@ -78,7 +78,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores = degrees.withColumn("score", F.lit(1 / node_count))
     # All iterations have the same shape and size, so planning each of them anew would gain nothing.
-    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}), cached(edges.repartition(*keys).sortWithinPartitions(*keys)) as edges:
         for done in range(1, iterations + 1):
             received = edges.join(scores.select("node", *handed_out).hint("merge"), keys)
             # A node hears from each neighbour once, so counting the messages gives its degree without a join.

@@ -56,20 +56,22 @@ class Cuts(NamedTuple):
 
     def reached(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of the points that lie in it or less than their squared radius from it."""
-        pending = [(1, np.arange(len(points)), np.zeros_like(points))]
+        unbounded = np.full(points.shape[1], np.inf)
+        pending = [(1, np.arange(len(points)), np.zeros(len(points)), -unbounded, unbounded)]
         while pending:
-            node, rows, outside = pending.pop()
-            if not len(rows):
-                continue
+            node, rows, gaps, low, high = pending.pop()
             if node >= len(self.axes):
                 yield node - len(self.axes), rows
                 continue
-            offset = points[rows, self.axes[node]] - self.values[node]
-            for child, across in ((2 * node, offset > 0), (2 * node + 1, offset <= 0)):
-                gaps = outside.copy()
-                gaps[across, self.axes[node]] = offset[across] ** 2
-                near = ~across | (gaps.sum(axis=1) < radii[rows])
-                pending.append((child, rows[near], gaps[near]))
+            axis, cut = self.axes[node], self.values[node]
+            along, on_axis = points[rows, axis], np.arange(len(low)) == axis
+            # The squared distance to the half on the far side of the cut.
+            across = gaps - (along - along.clip(low[axis], high[axis])) ** 2 + (along - cut) ** 2
+            lower_half = 2 * node, along <= cut, low, np.where(on_axis, cut, high)
+            upper_half = 2 * node + 1, along > cut, np.where(on_axis, cut, low), high
+            for child, same_side, *box in (lower_half, upper_half):
+                if (near := same_side | (across < radii[rows])).any():
+                    pending.append((child, rows[near], np.where(same_side, gaps, across)[near], *box))
 
     def homes(self, points: np.ndarray) -> dict[int, np.ndarray]:
         """Each leaf with the rows of the points that lie in it."""
@@ -80,8 +82,17 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in rows.column_names if name.startswith("x")])
 
 
-def _squared_distances(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in zip(queries.T, targets.T, strict=True))
+def _squared_distances(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances by one matrix product, and for each query a bound on their error."""
+    queries, targets = queries - targets[0], targets - targets[0]
+    ours, theirs = (queries**2).sum(axis=1), (targets**2).sum(axis=1)
+    return queries @ (-2 * targets.T) + theirs + ours[:, None], 1e-14 * (ours + theirs.max())
+
+
+def _nearest_hits(query: np.ndarray, squared: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each query's ``k`` nearest hits, sorted by query and distance."""
+    order = np.lexsort((squared, query))
+    return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
 
 
 def _blocks(points: np.ndarray, k: int) -> Cuts:
@@ -105,25 +116,34 @@ def _send_around(cells: Cuts, k: int, cell: pa.Table) -> pa.Table:
     radii = np.full(len(points), np.inf)
     for rows in _blocks(points, k).homes(points).values():
         if len(rows) > k:
-            radii[rows] = np.partition(_squared_distances(points[rows], points[rows]), k, axis=1)[:, k]
+            squared, error = _squared_distances(points[rows], points[rows])
+            radii[rows] = np.partition(squared, k, axis=1)[:, k] + error
     return _to_cells(cell.append_column("radius", pa.array(radii)), cells, radii)
 
 
 def _answer(k: int, cell: pa.Table) -> pa.Table:
-    points, ids, radii = _coordinates(cell), cell["id"].to_numpy(), cell["radius"].to_numpy()
+    points, ids, radii = _coordinates(cell), cell["id"].to_numpy(), cell["radius"].to_numpy().copy()
     residents = np.flatnonzero(cell["home"].to_numpy() == cell["cell"].to_numpy())
     blocks = _blocks(points[residents], k)
     homes = blocks.homes(points[residents])
-    hits = []
+    hits = [(residents[:0], residents[:0], radii[:0])]
     for block, queries in blocks.reached(points, radii):
-        targets = residents[homes.get(block, [])]
-        squared = _squared_distances(points[queries], points[targets])
-        query, target = np.nonzero(squared <= radii[queries, None])
-        hits.append((queries[query], targets[target], squared[query, target]))
+        if block not in homes:
+            continue
+        targets = residents[homes[block]]
+        rough, error = _squared_distances(points[queries], points[targets])
+        row, column = np.nonzero(rough <= (radii[queries] + error)[:, None])
+        query, target = queries[row], targets[column]
+        squared = ((points[query] - points[target]) ** 2).sum(axis=1)
+        # A point finds itself too, hence one more than k.
+        best = _nearest_hits(query, squared, k + 1)
+        hits.append((query[best], target[best], squared[best]))
+        # Whoever has enough hits needs only clearly nearer ones from now on, which rules out the rest of a crowd.
+        last = best[k:][query[best[k:]] == query[best[:-k]]]
+        radii[query[last]] = (np.sqrt(squared[last]) - 10 * JITTER).clip(0) ** 2
     query, target, squared = map(np.concatenate, zip(*hits, strict=True))
-    order = np.lexsort((squared, query))
-    order = order[query[order] != target[order]]
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    best = _nearest_hits(query, squared, k + 1)
+    best = best[query[best] != target[best]]
     return pa.table({"id": ids[query[best]], "neighbour": ids[target[best]], "distance": np.sqrt(squared[best])})
 
 

@@ -13,7 +13,7 @@ from daymill.operators.runs import consecutive_runs
 from daymill.operators.timelines import split_at_pauses
 from daymill.shop.events import is_purchase, revenue, with_event_date
 
-VISIT_PAUSE = timedelta(minutes=30)
+VISIT_PAUSE_SECONDS = 1_800
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def user_visits(events: DataFrame, pause: timedelta = VISIT_PAUSE) -> DataFrame:
-    """Each user's visits, numbered from 1. A visit ends when more than ``pause`` passes without an event."""
+def user_visits(events: DataFrame, pause_seconds: int = VISIT_PAUSE_SECONDS) -> DataFrame:
+    """Each user's visits, numbered from 1. A visit ends at any pause longer than ``pause_seconds``."""
     known = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    return split_at_pauses(known, ["user_id"], "event_time", pause).withColumnRenamed("stretch_no", "visit_no")
+    visits = split_at_pauses(known, ["user_id"], "event_time", timedelta(seconds=pause_seconds))
+    return visits.withColumnRenamed("stretch_no", "visit_no")
 
 
 def activity_streaks(events: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def on_day(events: DataFrame, day: date) -> DataFrame:
 
 def category_level(depth: int) -> Column:
     """One piece of the dotted ``category_code``, from 1: empty if the code is shorter, null if it is null."""
-    return F.split_part("category_code", F.lit("."), F.lit(depth)).alias(f"cat_{depth}")
+    padded = F.concat("category_code", F.lit("." * (depth - 1)))
+    return F.substring_index(F.substring_index(padded, ".", depth), ".", -1).alias(f"cat_{depth}")
 
 
 def with_category_levels(events: DataFrame, depth: int = 3) -> DataFrame:

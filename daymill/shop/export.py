@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daymill.functions.parsing import parse_decimal, parse_id, parse_integer, parse_utc_time
+from daymill.plans.evaluation import with_columns_once
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
 from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import replace_table
@@ -76,12 +77,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold data, with their ``field_count`` and the nine fields as text; an empty one is null."""
     pieces = F.col("_pieces")
     fields = {name: F.nullif(F.get(pieces, place), F.lit("")) for place, name in enumerate(EVENT_COLUMNS)}
-    return (
-        lines.where(~_is_skipped())
-        .withColumn("_pieces", F.split("line", ","))
-        .withColumns({"field_count": F.size(pieces), **fields})
-        .drop("_pieces")
-    )
+    split = with_columns_once(lines.where(~_is_skipped()), {"_pieces": F.split("line", ",")})
+    return split.withColumns({"field_count": F.size(pieces), **fields}).drop("_pieces")
 
 
 def _first_fault() -> Column:

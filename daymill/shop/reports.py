@@ -12,7 +12,16 @@ from daymill.functions.arrays import longest_run
 from daymill.functions.times import hour_start
 from daymill.operators.ranking import top_n, top_n_per_group
 from daymill.operators.timelines import constant_periods
-from daymill.shop.events import category_level, during, has_brand, is_purchase, on_day, revenue, with_event_date
+from daymill.shop.events import (
+    category_level,
+    during,
+    has_brand,
+    is_purchase,
+    on_day,
+    revenue,
+    with_category_levels,
+    with_event_date,
+)
 from daymill.sources.datasets import hour_series
 
 # Counts are also given times this factor, so that a chart can draw them on the same axis as price totals.
@@ -113,11 +122,10 @@ def category_tree_totals(events: DataFrame, depth: int = 3) -> DataFrame:
     Events are first reduced to one row per leaf and user, and only those rows are repeated for each level.
     """
     levels = [f"cat_{level}" for level in range(1, depth + 1)]
-    leaves = events.groupBy(*map(category_level, range(1, depth + 1)), "user_id").agg(
-        F.count("*").alias("event_count"), revenue()
-    )
+    leaves = events.groupBy("category_code", "user_id").agg(F.count("*").alias("event_count"), revenue())
     return (
-        leaves.rollup(*levels)
+        with_category_levels(leaves, depth)
+        .rollup(*levels)
         .agg(
             (depth - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("event_count").alias("event_count"),

@@ -1,5 +1,6 @@
 """Merging the small files that frequent appends leave in a partitioned table."""
 
+import logging
 import math
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -11,7 +12,9 @@ from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import describe_table, is_among, partition_columns, relocate_partition
 from daymill.workspace import unique_name
 
-ROWS_PER_FILE = 4_000_000
+log = logging.getLogger(__name__)
+
+ROWS_PER_FILE = 1_000_000
 
 
 class Rewrite(NamedTuple):
@@ -80,4 +83,6 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
     merged = spark.read.schema(rows.schema).parquet(folder)
     for value, any_file in data_files(merged, column).groupBy(column).agg(F.min("file_path")).collect():
         relocate_partition(spark, table, {column: value}, _folder(any_file))
+    for rewrite in rewrites:
+        log.info("%s: merged %d files into %d; %s is no longer used", *rewrite)
     return rewrites

@@ -26,10 +26,15 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
 
 
+def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the Parquet files at ``path``, those added later included. The first ones give the schema."""
+    return file_stream(spark).schema(spark.read.parquet(path).schema).parquet(path)
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset as a stream of its files, those added later included."""
+    """Read a dataset as a stream of its files."""
     # A stream wants a folder or a pattern. The braces make a pattern, which may match a single file too.
-    return file_stream(spark).schema(read_dataset(spark, data_dir, name).schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}")
 
 
 def register_dataset(spark: SparkSession, data_dir: str, name: str, database: str) -> str:

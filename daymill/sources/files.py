@@ -1,6 +1,6 @@
 """Paths on the cluster's file systems, through the Hadoop client that Spark itself uses."""
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,20 +25,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def _folder_uri(spark: SparkSession, folder: str) -> str:
-    _, location = hadoop_path(spark, qualified(spark, folder))
-    return location.toUri().toString().rstrip("/") + "/"
+def _decoded(uri_path: Column) -> Column:
+    # In a URI's path a plus sign stands for itself, whereas url_decode would turn it into a space.
+    decoded = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_path.contains("%"), decoded).otherwise(uri_path)
 
 
-def scanned_paths(scan: DataFrame, root: str) -> list[str]:
-    """The paths, relative to ``root``, of all files that a scan has listed, empty ones included."""
-    prefix = unquote(urlsplit(_folder_uri(scan.sparkSession, root)).path)
-    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles()]
+def source_path_below(spark: SparkSession, root: str) -> Column:
+    """The path, relative to ``root``, of the file that a scanned row comes from."""
+    _, location = hadoop_path(spark, qualified(spark, root))
+    prefix = location.toUri().toString().rstrip("/") + "/"
+    return _decoded(F.substring_index("_metadata.file_path", prefix, -1))
 
 
-def source_path(spark: SparkSession, root: str) -> Column:
-    """The path, relative to ``root``, of the file that a scanned row comes from."""
-    encoded = F.substr("_metadata.file_path", F.length(F.lit(_folder_uri(spark, root))) + 1)
-    # In a URI's path a plus sign stands for itself, whereas url_decode would turn it into a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+def source_path_end(parts: int) -> Column:
+    """The last ``parts`` of the path of the file that a scanned row comes from, such as ``folder/file`` for 2."""
+    return _decoded(F.substring_index("_metadata.file_path", "/", -parts))
+
+
+def listed_path_ends(scan: DataFrame, parts: int) -> list[str]:
+    """The same for every file that a scan has listed, empty ones included. No file is opened."""
+    return [unquote("/".join(uri.split("/")[-parts:])) for uri in scan.inputFiles()]

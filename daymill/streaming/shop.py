@@ -8,7 +8,7 @@ from daymill.shop.daily import DAILY_KEY
 from daymill.shop.events import BY_DATE, with_event_date
 from daymill.shop.export import CSV_OPTIONS, CSV_SCHEMA, events_from_csv
 from daymill.sources.datasets import file_stream
-from daymill.sources.files import source_path
+from daymill.sources.files import source_path_below
 from daymill.sources.tables import ensure_table, overwrite_partitions, within_partitions_of
 from daymill.streaming.runner import StreamRunner
 
@@ -18,7 +18,7 @@ PRODUCT_BUCKETS = 16
 def ingest_export_files(spark: SparkSession, folder: str, table: str, runner: StreamRunner) -> None:
     """Append the events of each export file that appears in ``folder``, with its ``file_name``."""
     records = file_stream(spark).options(**CSV_OPTIONS).csv(folder, CSV_SCHEMA)
-    runner.append(events_from_csv(records.withColumn("file_name", source_path(spark, folder))), table, BY_DATE)
+    runner.append(events_from_csv(records.withColumn("file_name", source_path_below(spark, folder))), table, BY_DATE)
 
 
 def _daily_totals(per_user: DataFrame) -> DataFrame:

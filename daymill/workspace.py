@@ -6,6 +6,8 @@ single machine may leave that setting out; it then gets a temporary folder.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared space, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
