@@ -38,7 +38,8 @@ def call_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_call_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a region delivered no file, and how many old rows are still served for them."""
-    return reports.missing_slices(archived_files(spark, data_dir), served_counts(spark, data_dir), REGIONS, *AUDIT_PERIOD)
+    files, served = archived_files(spark, data_dir), served_counts(spark, data_dir)
+    return reports.missing_slices(files, served, REGIONS, *AUDIT_PERIOD)
 
 
 def calls_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

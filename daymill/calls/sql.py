@@ -31,7 +31,8 @@ missing AS (
     SELECT day::DATE AS date, unnest({EXPECTED_REGIONS}) AS region
     FROM generate_series(DATE '2024-02-01', DATE '2024-03-03', INTERVAL 1 DAY) AS days(day)
     EXCEPT SELECT date, region FROM files)
-SELECT date, region, count(served.count) AS served_rows FROM missing LEFT JOIN served USING (date, region) GROUP BY ALL"""
+SELECT date, region, count(served.count) AS served_rows
+FROM missing LEFT JOIN served USING (date, region) GROUP BY ALL"""
 
 CALLS_RECONCILE = f"""
 WITH {CALLS},

@@ -18,7 +18,7 @@ PLACES = 2
 
 def yearly_means(credits: DataFrame, features: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
     """Each release year, null included, with ``<feature>_mean``."""
-    means = [F.round(exact_mean(F.col(feature)), PLACES).cast("double").alias(f"{feature}_mean") for feature in features]
+    means = [F.round(exact_mean(F.col(name)), PLACES).cast("double").alias(f"{name}_mean") for name in features]
     return credits.distinct().groupBy("release_year").agg(*means)
 
 

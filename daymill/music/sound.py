@@ -19,7 +19,8 @@ REGULARISATION = 1e-6
 def sound_points(tracks: DataFrame) -> DataFrame:
     """One row per track id that has all audio features. Of differing rows, the least in column order stands."""
     complete = tracks.dropna(subset=list(AUDIO_FEATURES))
-    return complete.groupBy("track_id").agg(F.min(F.struct(*AUDIO_FEATURES)).alias("sound")).select("track_id", "sound.*")
+    least = complete.groupBy("track_id").agg(F.min(F.struct(*AUDIO_FEATURES)).alias("sound"))
+    return least.select("track_id", "sound.*")
 
 
 def similar_tracks(tracks: DataFrame, n: int = 5) -> DataFrame:

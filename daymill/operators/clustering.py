@@ -55,7 +55,8 @@ def _gaps(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column
 def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], name: str) -> DataFrame:
     """Add the number of the nearest centre as ``name``, and the squared distance to it as ``_gap``."""
     nearest = F.array_position("_gaps", F.array_min("_gaps")).cast("int") - 1
-    return points.withColumn("_gaps", _gaps(features, centres)).withColumns({name: nearest, "_gap": F.array_min("_gaps")})
+    measured = points.withColumn("_gaps", _gaps(features, centres))
+    return measured.withColumns({name: nearest, "_gap": F.array_min("_gaps")})
 
 
 def _spare_centres(assigned: DataFrame, features: Sequence[str], wanted: int) -> list[list[float]]:

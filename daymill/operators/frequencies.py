@@ -29,7 +29,9 @@ def most_frequent_values(rows: DataFrame, columns: Sequence[str], n: int = 10) -
         .agg(F.count("*").alias("row_count"))
         .withColumn("key_value", F.col("key_value").cast("string"))
     )
-    totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("all_rows"), F.count("*").alias("distinct_values"))
+    totals = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("all_rows"), F.count("*").alias("distinct_values")
+    )
     return (
         top_n_per_group(counts, ["column_name"], [F.desc("row_count"), F.asc_nulls_first("key_value")], n)
         .join(F.broadcast(totals), "column_name")

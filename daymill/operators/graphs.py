@@ -72,13 +72,15 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     salts = salt_count(spark)
     keys = ["node", "salt"] if hubs else ["node"]
     edges = edges.withColumn("salt", one_salt("node", hubs, F.xxhash64("neighbour"), salts))
+    # The edges are shuffled and sorted once. After that only scores move.
+    edges = edges.repartition(*keys).sortWithinPartitions(*keys)
     share = (F.col("score") / F.col("degree")).alias("share")
     handed_out = [share, every_salt("node", hubs, salts).alias("salt")] if hubs else [share]
     score = ((1 - damping) / node_count + damping * F.sum("share")).alias("score")
 
     scores = degrees.withColumn("score", F.lit(1 / node_count))
     # All iterations have the same shape and size, so planning each of them anew would gain nothing.
-    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}), cached(edges.repartition(*keys).sortWithinPartitions(*keys)) as edges:
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}), cached(edges):
         for done in range(1, iterations + 1):
             received = edges.join(scores.select("node", *handed_out).hint("merge"), keys)
             # A node hears from each neighbour once, so counting the messages gives its degree without a join.

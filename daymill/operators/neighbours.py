@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.ranking import top_n_per_group
@@ -60,6 +60,8 @@ class Cuts(NamedTuple):
         pending = [(1, np.arange(len(points)), np.zeros(len(points)), -unbounded, unbounded)]
         while pending:
             node, rows, gaps, low, high = pending.pop()
+            if not len(rows):
+                continue
             if node >= len(self.axes):
                 yield node - len(self.axes), rows
                 continue
@@ -70,8 +72,8 @@ class Cuts(NamedTuple):
             lower_half = 2 * node, along <= cut, low, np.where(on_axis, cut, high)
             upper_half = 2 * node + 1, along > cut, np.where(on_axis, cut, low), high
             for child, same_side, *box in (lower_half, upper_half):
-                if (near := same_side | (across < radii[rows])).any():
-                    pending.append((child, rows[near], np.where(same_side, gaps, across)[near], *box))
+                near = same_side | (across < radii[rows])
+                pending.append((child, rows[near], np.where(same_side, gaps, across)[near], *box))
 
     def homes(self, points: np.ndarray) -> dict[int, np.ndarray]:
         """Each leaf with the rows of the points that lie in it."""
@@ -147,6 +149,11 @@ def _answer(k: int, cell: pa.Table) -> pa.Table:
     return pa.table({"id": ids[query[best]], "neighbour": ids[target[best]], "distance": np.sqrt(squared[best])})
 
 
+def _jittered(feature: str, id_column: str) -> Column:
+    noise = F.xxhash64(F.lit(feature), id_column) * (JITTER / 2**63)
+    return F.col(feature) + noise * F.greatest(F.abs(feature), F.lit(1.0))
+
+
 def nearest_neighbours(
     points: DataFrame, id_column: str, features: Sequence[str], k: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
@@ -156,10 +163,7 @@ def nearest_neighbours(
     right to twelve places. ``points`` is read three times, so checkpoint it if it is costly.
     """
     cores = points.sparkSession.sparkContext.defaultParallelism
-    jittered = [
-        (F.col(feature) + F.xxhash64(F.lit(axis), id_column) * (JITTER / 2**63)).alias(f"x{axis}")
-        for axis, feature in enumerate(features)
-    ]
+    jittered = [_jittered(feature, id_column).alias(f"x{axis}") for axis, feature in enumerate(features)]
     points = points.select(F.col(id_column).cast("bigint").alias("id"), *jittered)
 
     count = max(points.count(), 1)

@@ -46,7 +46,8 @@ def _run_lengths_by_lag(rows: DataFrame, by: Sequence[str], step: str) -> DataFr
     in_order = Window.partitionBy(*by).orderBy(step)
     starts_run = ~F.lag(step).over(in_order).eqNullSafe(F.col(step) - 1)
     run = F.sum(starts_run.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _distinct_steps(rows, by, step).withColumn("_run", run).groupBy(*by, "_run").agg(F.count("*").alias("length"))
+    numbered = _distinct_steps(rows, by, step).withColumn("_run", run)
+    return numbered.groupBy(*by, "_run").agg(F.count("*").alias("length"))
 
 
 def longest_streaks(

@@ -46,8 +46,6 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
 def price_quantiles(events: DataFrame) -> DataFrame:
     """Each category's quartiles and 95th percentile of price. Every estimate is a price that occurs there."""
     estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        events.where(F.col("price").isNotNull())
-        .groupBy("category_id")
-        .agg(F.count("*").alias("priced_count"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
-    )
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+    priced = events.where(F.col("price").isNotNull())
+    return priced.groupBy("category_id").agg(F.count("*").alias("priced_count"), *quantiles)

@@ -92,6 +92,7 @@ def forecast_hourly_demand(events: DataFrame, first_day: date, days: int = 7) ->
             (F.col("total") * F.col("share")).alias("forecast"),
         )
     )
-    return null_safe_join(forecast, hours.where(F.col("hour_id") >= moment(start)), ["cat_1", "hour_id"], "left").select(
+    observed = hours.where(F.col("hour_id") >= moment(start))
+    return null_safe_join(forecast, observed, ["cat_1", "hour_id"], "left").select(
         "cat_1", "hour_id", F.zeroifnull("actual").alias("actual"), "forecast"
     )

@@ -55,17 +55,15 @@ def session_openings(events: DataFrame) -> DataFrame:
 def _fit_log_odds(sessions: DataFrame, purchased: Column) -> Column:
     """Fit a logistic regression and return its linear term, so that scoring stays a plain expression."""
     features = _features()
-    cases = (
-        sessions.groupBy(*(value.alias(name) for name, value in features.items()), purchased.cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
+    columns = {**features, "label": purchased.cast("double")}
+    cases = sessions.withColumns(columns).groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
     # One imagined session of each outcome keeps the fit defined when there is little or no history.
     prior = literal_rows(sessions.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
     cases = checkpoint(cases.unionByName(prior, allowMissingColumns=True).fillna(0.0))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="weight", regParam=REGULARISATION).fit(vectors)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), features.values(), strict=True))
-    return sum(terms, F.lit(model.intercept))
+    weights = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)
+    return sum((weight * value for weight, value in weights), F.lit(model.intercept))
 
 
 def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -81,4 +81,5 @@ def recommend_products(events: DataFrame, cutoff: datetime, n: int = 10) -> Data
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("unseen"))
         .where("unseen")
     )
-    return top_n_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], n).select("user_id", "rank", "product_id")
+    best = top_n_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], n)
+    return best.select("user_id", "rank", "product_id")

@@ -69,7 +69,8 @@ SELECT line_id, file_name, line,
 FROM parsed_lines WHERE reason IS NOT NULL"""
 
 MARKET_EVENTS_DEDUP = """
-SELECT * EXCLUDE (arrival_date), min(arrival_date) AS arrival_date, count(*) AS copies FROM market_events GROUP BY ALL"""
+SELECT * EXCLUDE (arrival_date), min(arrival_date) AS arrival_date, count(*) AS copies
+FROM market_events GROUP BY ALL"""
 
 LATE_EVENTS_AUDIT = f"""
 WITH {_EVENTS}
@@ -161,7 +162,8 @@ charted AS (
 numbered AS (
     SELECT *, event_date - row_number() OVER (PARTITION BY category_id, brand ORDER BY event_date)::INT AS run
     FROM charted),
-runs AS (SELECT category_id, brand, run, count(*) AS n, count(*) FILTER (place = 1) AS firsts FROM numbered GROUP BY ALL)
+runs AS (
+    SELECT category_id, brand, run, count(*) AS n, count(*) FILTER (place = 1) AS firsts FROM numbered GROUP BY ALL)
 SELECT category_id, brand, sum(n)::BIGINT AS chart_days, sum(firsts)::BIGINT AS days_first, max(n) AS longest_streak
 FROM runs GROUP BY ALL"""
 
@@ -225,5 +227,6 @@ WITH baskets AS (SELECT DISTINCT user_session, product_id FROM market_events WHE
 SELECT own.product_id,
        row_number() OVER (PARTITION BY own.product_id ORDER BY count(*) DESC, other.product_id)::INT AS rank,
        other.product_id AS other_product_id, count(*) AS sessions
-FROM baskets AS own JOIN baskets AS other ON own.user_session = other.user_session AND own.product_id <> other.product_id
+FROM baskets AS own
+JOIN baskets AS other ON own.user_session = other.user_session AND own.product_id <> other.product_id
 GROUP BY own.product_id, other.product_id QUALIFY rank <= 3"""

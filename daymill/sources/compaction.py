@@ -2,12 +2,14 @@
 
 import logging
 import math
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.operators.sampling import with_random_key
 from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import describe_table, is_among, partition_columns, relocate_partition
 from daymill.workspace import unique_name
@@ -45,18 +47,17 @@ def _fragmented(rows: DataFrame, column: str, rows_per_file: int) -> list[Rewrit
 
 
 def _write_merged(rows: DataFrame, column: str, rewrites: list[Rewrite], folder: str) -> None:
-    file_counts = literal_rows(
+    """Write each new file in a task of its own."""
+    values, file_counts = [rewrite.value for rewrite in rewrites], [rewrite.new_files for rewrite in rewrites]
+    tasks = literal_rows(
         rows.sparkSession,
-        [(rewrite.value, rewrite.new_files) for rewrite in rewrites],
-        f"_partition {dict(rows.dtypes)[column]}, _files int",
+        zip(values, file_counts, accumulate(file_counts, initial=0), strict=False),
+        f"_partition {dict(rows.dtypes)[column]}, _files int, _first_task int",
     )
-    # A row's place in its old file picks its new one: that spreads even equal rows, and holds on a retry.
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     (
-        rows.where(is_among(column, [rewrite.value for rewrite in rewrites]))
-        .withColumn("_position", position)
-        .join(F.broadcast(file_counts), F.col(column).eqNullSafe(F.col("_partition")))
-        .repartition(sum(rewrite.new_files for rewrite in rewrites), column, F.pmod("_position", "_files"))
+        with_random_key(rows.where(is_among(column, values)), "_key")
+        .join(F.broadcast(tasks), F.col(column).eqNullSafe(F.col("_partition")))
+        .repartitionById(sum(file_counts), (F.col("_first_task") + F.pmod("_key", "_files")).cast("int"))
         .select(*rows.columns)
         .write.partitionBy(column)
         .parquet(folder)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from daymill.session import scoped_settings
 from daymill.sources.datasets import literal_rows
+from daymill.workspace import unique_name
 
 Partition = Mapping[str, object]
 
@@ -79,9 +80,22 @@ def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the table's whole contents, whatever columns and partitions it had before."""
-    rows.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-    _insert(rows, table, partition_by, overwrite=False)
+    """Make ``rows`` the table's whole contents, whatever columns and partitions it had before.
+
+    An existing table stays readable until its successor is complete, and stays for good if the job fails.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        append_rows(rows, table, partition_by)
+        return
+    names = {"table": table, "successor": unique_name(table)}
+    try:
+        append_rows(rows, names["successor"], partition_by)
+        spark.sql("DROP TABLE IDENTIFIER(:table)", names)
+    except BaseException:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:successor)", names)
+        raise
+    spark.sql("ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:table)", names)
 
 
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
