@@ -29,8 +29,3 @@ def generate_calls(
         F.get(F.lit(tickets), draw("call_region", len(tickets)).cast("int")).alias("call_region"),
         draw("call_time", CALL_SECONDS).cast("int").alias("call_time"),
     )
-
-
-def write_daily_files(calls: DataFrame, root: str) -> None:
-    """Write calls as CSV files under ``date=<date>/``, replacing those dates' earlier files only."""
-    calls.write.partitionBy("date").option("partitionOverwriteMode", "dynamic").csv(root, "overwrite", header=True)

@@ -15,7 +15,7 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from daymill.commands import GROUPS
-from daymill.session import start_session
+from daymill.session import single_machine, start_session
 from daymill.sources.tables import replace_table
 
 SHOWN_ROWS = 50
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all groups and their jobs."""
     parser = argparse.ArgumentParser(prog="daymill", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings to suit")
     groups = parser.add_subparsers(required=True)
     for group, members in GROUPS.items():
         jobs = groups.add_parser(group).add_subparsers(required=True, metavar="JOB")
@@ -85,7 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parsed = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daymill").setLevel(logging.INFO)
-    settings = PERSISTENT_CATALOG | dict(setting.split("=", 1) for setting in parsed.conf)
+    machine = single_machine(parsed.local) if parsed.local else {}
+    settings = PERSISTENT_CATALOG | machine | dict(setting.split("=", 1) for setting in parsed.conf)
     spark = SparkSession.getActiveSession() or start_session(f"daymill {parsed.job.__name__}", settings)
     parameters = inspect.signature(parsed.job).parameters.values()
     result = parsed.job(**{parameter.name: _bind(spark, parameter, parsed) for parameter in parameters})

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from daymill.calls import serving
 from daymill.calls.counts import save_call_counts, save_field_counts
 from daymill.calls.landing import LandingFolder
-from daymill.calls.synthetic import generate_calls, write_daily_files
+from daymill.calls.synthetic import generate_calls
 from daymill.music import catalogue, charts, features, network, sound
 from daymill.operators import frequencies
 from daymill.operators.joins import skew_safe_join
@@ -20,9 +20,10 @@ from daymill.shop.purchase_model import score_sessions
 from daymill.shop.recommendations import recommend_products
 from daymill.skew import counts, lookups, samples, synthetic
 from daymill.sources.compaction import compact_table
+from daymill.sources.csv_files import load_csv, overwrite_csv_partitions
 from daymill.sources.datasets import stream_parquet
 from daymill.sources.jdbc import Database
-from daymill.sources.profiling import profile_database
+from daymill.sources.profiling import list_tables, profile_database
 from daymill.streaming import shop as shop_streams
 from daymill.streaming.calls import load_landing_files
 from daymill.streaming.dedup import append_distinct
@@ -48,7 +49,7 @@ def _fail_if_refused(report: serving.LoadReport) -> None:
 
 def generate(spark: SparkSession, root: str, first: date, last: date, calls_per_day: int = 100_000) -> None:
     """Write invented calls for a range of dates as CSV files."""
-    write_daily_files(generate_calls(spark, first, last, calls_per_day), root)
+    overwrite_csv_partitions(generate_calls(spark, first, last, calls_per_day), root, ["date"])
 
 
 def count(spark: SparkSession, landing_root: str, output_root: str, dates: Collection[date] | None = None) -> None:
@@ -102,9 +103,18 @@ def build(
     synthetic.build_skewed_table(synthetic.numbered_sources(spark, days * rows_per_day, seed), table, first_day, days)
 
 
-def call_files(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
-    """Load each call file that lands in a folder into the serving table."""
-    load_landing_files(LandingFolder(spark, folder), table, StreamRunner(checkpoint, interval))
+def call_files(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Path | None = None,
+) -> None:
+    """Load each call file that lands in a folder into a catalog or database table."""
+    target = _serving_table(spark, table, jdbc_url, jdbc_properties, strict=False)
+    load_landing_files(LandingFolder(spark, folder), target, StreamRunner(checkpoint, interval))
 
 
 def export_files(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
@@ -122,9 +132,16 @@ def hourly_sales(spark: SparkSession, folder: str, table: str, checkpoint: str,
     shop_streams.maintain_hourly_sales(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
 
 
-def products(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+def products(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    buckets: int = shop_streams.PRODUCT_BUCKETS,
+) -> None:
     """Keep each product's latest category, brand and price current from a folder of Parquet events."""
-    shop_streams.maintain_products(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+    shop_streams.maintain_products(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval), buckets)
 
 
 def yearly_chart(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
@@ -216,5 +233,5 @@ GROUPS = {
     ),
     "calls": (generate, count, count_fields, load, load_counts),
     "stream": (call_files, export_files, daily_counts, hourly_sales, products, yearly_chart, distinct_rows),
-    "tables": (profile_database, compact_table),
+    "tables": (load_csv, list_tables, profile_database, compact_table),
 }

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from daymill.functions.arrays import longest_run
 from daymill.functions.parsing import leading_year, matches_whole
+from daymill.sources.csv_files import read_csv
 from daymill.sources.tables import replace_table
 
 AUDIO_FEATURES = ("danceability", "energy", "speechiness", "acousticness", "liveness", "valence")
@@ -28,12 +29,8 @@ _QUOTED_NAME = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 
 
 def read_catalogue(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The rows of CSV files with a header, quoted fields and doubled inner quotes.
-
-    Titles can hold line breaks, so a file cannot be split between tasks: deliver a large catalogue as many
-    files. ``line_end`` is stated, not guessed, because a guess would rewrite the breaks inside titles.
-    """
-    return spark.read.csv(path, schema=CATALOGUE_SCHEMA, header=True, escape='"', multiLine=True, lineSep=line_end)
+    """The typed rows of the catalogue's CSV files. Commas, quotes and line breaks in titles survive."""
+    return read_csv(spark, path, CATALOGUE_SCHEMA, line_end)
 
 
 def loose_artists(artists: Column) -> Column:
@@ -78,9 +75,9 @@ def release_years(credits: DataFrame) -> DataFrame:
     return years.withColumn("longest_run", longest_run(F.col("years")))
 
 
-def ingest_catalogue(spark: SparkSession, path: str, table: str, strict: bool = False) -> None:
-    """Replace the tracks table with the CSV files under ``path``."""
-    replace_table(prepare_tracks(read_catalogue(spark, path), strict), table)
+def ingest_catalogue(spark: SparkSession, path: str, table: str, strict: bool = False, crlf: bool = False) -> None:
+    """Replace the tracks table with the CSV files under ``path``. Set ``crlf`` for files from Windows."""
+    replace_table(prepare_tracks(read_catalogue(spark, path, "\r\n" if crlf else "\n"), strict), table)
 
 
 def store_credits(tracks: DataFrame, table: str) -> None:

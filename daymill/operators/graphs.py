@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.salting import every_salt, hot_share, one_salt, salt_count
+from daymill.plans.sizing import task_count
 from daymill.session import scoped_settings
 from daymill.workspace import cached, checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 10
+_ITERATIONS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 10_000, 5_000_000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -55,6 +57,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
+def _spread_scores(edges: DataFrame, scores: DataFrame, hubs: list, new_score: Column, iterations: int) -> DataFrame:
+    """Have each node hand an equal ``share`` of its score to every neighbour, again and again."""
+    salts = salt_count(edges.sparkSession)
+    keys, handed_out = ["node"], ["node", (F.col("score") / F.col("degree")).alias("share")]
+    if hubs:
+        edges = edges.withColumn("salt", one_salt("node", hubs, F.xxhash64("neighbour"), salts))
+        keys.append("salt")
+        handed_out.append(every_salt("node", hubs, salts).alias("salt"))
+    # A node hears from each neighbour once, so counting the messages gives its degree without a join.
+    receiver, degree = F.col("neighbour").alias("node"), F.count("*").alias("degree")
+
+    # The edges are shuffled and sorted once. After that only scores move.
+    with cached(edges.repartition(*keys).sortWithinPartitions(*keys)) as in_place:
+        for done in range(1, iterations + 1):
+            messages = in_place.join(scores.select(handed_out).hint("merge"), keys)
+            scores = messages.groupBy(receiver).agg(degree, new_score.alias("score"))
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = checkpoint(scores)
+    return scores
+
+
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node``'s ``degree`` and its PageRank ``score`` after a fixed number of iterations.
 
@@ -67,24 +90,11 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     node_count, edge_count = degrees.agg(F.count("*"), F.sum("degree")).first()
     if not node_count:
         return degrees.withColumn("score", F.lit(0.0))
-
-    hubs = [row.node for row in degrees.where(F.col("degree") > hot_share(spark) * edge_count).collect()]
-    salts = salt_count(spark)
-    keys = ["node", "salt"] if hubs else ["node"]
-    edges = edges.withColumn("salt", one_salt("node", hubs, F.xxhash64("neighbour"), salts))
-    # The edges are shuffled and sorted once. After that only scores move.
-    edges = edges.repartition(*keys).sortWithinPartitions(*keys)
-    share = (F.col("score") / F.col("degree")).alias("share")
-    handed_out = [share, every_salt("node", hubs, salts).alias("salt")] if hubs else [share]
-    score = ((1 - damping) / node_count + damping * F.sum("share")).alias("score")
-
-    scores = degrees.withColumn("score", F.lit(1 / node_count))
-    # All iterations have the same shape and size, so planning each of them anew would gain nothing.
-    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}), cached(edges):
-        for done in range(1, iterations + 1):
-            received = edges.join(scores.select("node", *handed_out).hint("merge"), keys)
-            # A node hears from each neighbour once, so counting the messages gives its degree without a join.
-            scores = received.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("degree"), score)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpoint(scores)
-    return scores
+    equal_scores = degrees.withColumn("score", F.lit(1 / node_count))
+    new_score = (1 - damping) / node_count + damping * F.sum("share")
+
+    # All iterations have the same shape and size, so they are sized once instead of each being planned anew.
+    tasks = task_count(spark, edge_count, *_EDGES_PER_TASK)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        hubs = degrees.where(F.col("degree") > hot_share(spark) * edge_count).collect()
+        return _spread_scores(edges, equal_scores, [hub.node for hub in hubs], new_score, iterations)

@@ -8,7 +8,6 @@ Space is cut into cells of about equal population, and the points are shuffled t
 Spark then keeps the best answers. No true neighbour is missed, and a point is compared only with those near it.
 """
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,10 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.ranking import top_n_per_group
+from daymill.plans.sizing import task_count
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +30,7 @@ MAX_CELLS = 1 << 16
 SAMPLE_POINTS_PER_CELL = 32
 BLOCK_POINTS = 128
 
-# Coordinates are moved by up to this much, so that cuts can part even a crowd of equal points.
+# During the search points are moved by up to this much, so that cuts can part even a crowd of equal points.
 JITTER = 1e-13
 
 
@@ -84,6 +84,13 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in rows.column_names if name.startswith("x")])
 
 
+def _positions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The coordinates to search by: the true ones, each moved a hair by a multiplicative hash of the id."""
+    exact = _coordinates(rows)
+    multipliers = np.random.default_rng(0).integers(2**63, size=exact.shape[1]) | 1
+    return exact + np.outer(rows["id"].to_numpy(), multipliers) * (JITTER / 2**63) * np.abs(exact).clip(1)
+
+
 def _squared_distances(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All squared distances by one matrix product, and for each query a bound on their error."""
     queries, targets = queries - targets[0], targets - targets[0]
@@ -104,7 +111,7 @@ def _blocks(points: np.ndarray, k: int) -> Cuts:
 
 def _to_cells(rows: pa.RecordBatch, cells: Cuts, radii: np.ndarray) -> pa.RecordBatch:
     """Repeat each row for every ``cell`` that its radius reaches."""
-    leaves, members = zip(*cells.reached(_coordinates(rows), radii), strict=True)
+    leaves, members = zip(*cells.reached(_positions(rows), radii), strict=True)
     cell = np.repeat(np.array(leaves, dtype=np.int32), list(map(len, members)))
     return rows.take(np.concatenate(members)).append_column("cell", pa.array(cell))
 
@@ -114,7 +121,7 @@ def _send_home(cells: Cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _send_around(cells: Cuts, k: int, cell: pa.Table) -> pa.Table:
-    points = _coordinates(cell)
+    points = _positions(cell)
     radii = np.full(len(points), np.inf)
     for rows in _blocks(points, k).homes(points).values():
         if len(rows) > k:
@@ -124,7 +131,7 @@ def _send_around(cells: Cuts, k: int, cell: pa.Table) -> pa.Table:
 
 
 def _answer(k: int, cell: pa.Table) -> pa.Table:
-    points, ids, radii = _coordinates(cell), cell["id"].to_numpy(), cell["radius"].to_numpy().copy()
+    points, ids, radii = _positions(cell), cell["id"].to_numpy(), cell["radius"].to_numpy().copy()
     residents = np.flatnonzero(cell["home"].to_numpy() == cell["cell"].to_numpy())
     blocks = _blocks(points[residents], k)
     homes = blocks.homes(points[residents])
@@ -146,12 +153,9 @@ def _answer(k: int, cell: pa.Table) -> pa.Table:
     query, target, squared = map(np.concatenate, zip(*hits, strict=True))
     best = _nearest_hits(query, squared, k + 1)
     best = best[query[best] != target[best]]
-    return pa.table({"id": ids[query[best]], "neighbour": ids[target[best]], "distance": np.sqrt(squared[best])})
-
-
-def _jittered(feature: str, id_column: str) -> Column:
-    noise = F.xxhash64(F.lit(feature), id_column) * (JITTER / 2**63)
-    return F.col(feature) + noise * F.greatest(F.abs(feature), F.lit(1.0))
+    query, target, exact = query[best], target[best], _coordinates(cell)
+    distance = np.linalg.norm(exact[query] - exact[target], axis=1)
+    return pa.table({"id": ids[query], "neighbour": ids[target], "distance": distance})
 
 
 def nearest_neighbours(
@@ -159,18 +163,17 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's ``k`` nearest others by Euclidean distance: its id, ``rank``, ``neighbour`` and ``distance``.
 
-    Ids must be unique integers. Features must not be null and should be of about unit size; distances are then
-    right to twelve places. ``points`` is read three times, so checkpoint it if it is costly.
+    Ids must be unique integers. Features must not be null and should be of about unit size. Distances that
+    agree to twelve places count as ties. ``points`` is read three times, so checkpoint it if it is costly.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    jittered = [_jittered(feature, id_column).alias(f"x{axis}") for axis, feature in enumerate(features)]
-    points = points.select(F.col(id_column).cast("bigint").alias("id"), *jittered)
+    coordinates = [F.col(feature).cast("double").alias(f"x{axis}") for axis, feature in enumerate(features)]
+    points = points.select(F.col(id_column).cast("bigint").alias("id"), *coordinates)
 
     count = max(points.count(), 1)
-    wanted = max(math.ceil(count / cell_points), min(cores, count // (8 * BLOCK_POINTS)))
+    wanted = task_count(points.sparkSession, count, 8 * BLOCK_POINTS, cell_points)
     cell_count = min(1 << (wanted - 1).bit_length(), MAX_CELLS)
     sample = points.sample(min(1.0, SAMPLE_POINTS_PER_CELL * cell_count / count), seed=0)
-    cells = Cuts.through(_coordinates(sample.toArrow()), cell_count)
+    cells = Cuts.through(_positions(sample.toArrow()), cell_count)
 
     columns = points.schema.toNullable().toDDL()
     answers = (

@@ -1,14 +1,19 @@
-"""Measuring a DataFrame before it is broadcast.
+"""Sizing a plan: whether a DataFrame may be broadcast, and how many tasks a step should have."""
 
-Spark's own estimate comes from compressed file sizes and ignores filters, so it can be far off in either
-direction. Here the rows are counted and weighed.
-"""
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+from daymill.session import scoped_settings
+
+_MIB = 1024 * 1024
+
+BROADCAST_LIMIT_BYTES = 64 * _MIB
+FULL_FILE_BYTES = 128 * _MIB
 
 # What a row costs in a hash table besides its text: a fixed entry, and one word for each column.
 _ENTRY_BYTES = 32
@@ -25,7 +30,10 @@ def _variable_bytes(field: T.StructField) -> Column:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The memory that ``rows`` would take as the build side of a join. Runs one job."""
+    """The memory that ``rows`` would take as the build side of a join. Runs one job.
+
+    Spark's own estimate comes from compressed file sizes and ignores filters, so it can be far off either way.
+    """
     fixed = F.lit(_ENTRY_BYTES + _COLUMN_BYTES * len(rows.columns)).cast("bigint")
     row_bytes = sum(map(_variable_bytes, rows.schema), fixed)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
@@ -39,3 +47,35 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if they fit the limit, and for a shuffled join if they do not."""
     return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows.hint("merge")
+
+
+def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Tasks for ``rows`` rows: one per core if each then gets ``fewest_rows``, and more if over ``most_rows``."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // fewest_rows), math.ceil(rows / most_rows))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own guess at the size of ``rows``. It is free, and good enough to size tasks but not a broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+@contextmanager
+def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """``rows`` arranged for a partitioned write, which has to happen inside the block.
+
+    A small partition comes out as one file, and a large one is split over several tasks. Large means more than
+    a core's share of the rows, or more than fills a file. Small ones are kept spread over the cores too,
+    because each file costs time to open however few its rows.
+    """
+    if not partition_by:
+        yield rows
+        return
+    spark = rows.sparkSession
+    task_bytes = min(max(estimated_bytes(rows) // spark.sparkContext.defaultParallelism, _MIB), FULL_FILE_BYTES)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with scoped_settings(spark, settings):
+        yield rows.hint("rebalance", *partition_by)

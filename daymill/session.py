@@ -8,9 +8,27 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split a skewed join even where that takes one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once nothing refers to it, or a long-running stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def single_machine(cores: int) -> dict[str, str]:
+    """Settings for running without a cluster, where Spark's defaults cost more than small jobs themselves."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # On a local disk, listing and opening files is cheap, and checksum files only double their number.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Recording the Python line behind every column expression takes several calls into the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+
+
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's own configuration."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -12,7 +12,8 @@ from daymill.shop.events import with_category_levels
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
 from daymill.shop.recommendations import recommend_products
-from daymill.sources.datasets import read_dataset, register_dataset
+from daymill.sources.datasets import dataset_path, read_dataset
+from daymill.sources.tables import register_parquet
 from daymill.workspace import scratch_database
 
 OCTOBER = datetime(2019, 10, 1), datetime(2019, 11, 1)
@@ -53,8 +54,9 @@ def late_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_types_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily table of events and distinct customers per category and event type."""
     database = scratch_database(spark, "shop")
-    target = f"{database}.event_types_daily"
-    daily.rebuild_daily(spark, register_dataset(spark, data_dir, "market_events", database), target)
+    source, target = f"{database}.market_events", f"{database}.event_types_daily"
+    register_parquet(spark, dataset_path(data_dir, "market_events"), source)
+    daily.rebuild_daily(spark, source, target)
     return daily.read_daily(spark, target)
 
 

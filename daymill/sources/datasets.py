@@ -10,15 +10,19 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from daymill.functions.times import add_hours, moment
-from daymill.sources.files import qualified
 
 # A stream works off a backlog in batches of this size, so that a stop costs no more than one of them.
 BATCH_BYTES = 128 * 1024**3
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies. It may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a whole dataset."""
+    return spark.read.parquet(dataset_path(data_dir, name))
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -37,15 +41,6 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}")
 
 
-def register_dataset(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
-    """Enter a dataset in the catalog as an external table, without copying it, and return the table's name."""
-    table = f"{database}.{name}"
-    spark.catalog.createTable(table, qualified(spark, f"{data_dir}/{name}.parquet"), "parquet")
-    if any(column.isPartition for column in spark.catalog.listColumns(table)):
-        spark.catalog.recoverPartitions(table)
-    return table
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from Python, such as settings or catalog entries, under a DDL schema.
 

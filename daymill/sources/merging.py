@@ -1,57 +1,62 @@
 """Merging rows by key into Parquet tables, which cannot change a row in place. Null keys equal each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from daymill.operators.joins import null_safe_join
-from daymill.sources.files import exists, hadoop_path
-from daymill.sources.tables import append_rows, ensure_table, overwrite_partitions, within_partitions_of
-from daymill.workspace import checkpoint
+from daymill.sources.tables import append_rows, describe_table, ensure_table, overwrite_partitions, within_partitions_of
+from daymill.workspace import checkpoint, scratch_until_done
 
-
-def _stored_beside(rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
-    """What the table holds in the partitions that ``rows`` fall in."""
-    ensure_table(rows.sparkSession, table, rows.schema, partition_by)
-    return rows.sparkSession.table(table).where(within_partitions_of(rows, partition_by))
+# The table property that names the saved rows of a rewrite which has begun but not ended.
+_PENDING = "daymill.pending.rewrite"
 
 
 def insert_absent(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Append one row for each key that the table lacks, and change nothing that it holds.
 
-    The table itself says what is new, so a rerun after a stop inserts no key twice. ``keys`` must include the
-    partition columns.
+    The table itself says what is new, so a rerun after a stop inserts no key twice. Only the partitions of
+    ``rows`` are searched, so ``keys`` must include the partition columns.
     """
+    spark = rows.sparkSession
+    ensure_table(spark, table, rows.schema, partition_by)
     candidates = checkpoint(rows.dropDuplicates(list(keys)))
-    known = _stored_beside(candidates, table, partition_by).select(*keys).distinct()
+    known = spark.table(table).where(within_partitions_of(candidates, partition_by)).select(*keys).distinct()
     append_rows(null_safe_join(candidates, known, keys, "left_anti"), table, partition_by)
 
 
-def rewrite_from_itself(rows: DataFrame, table: str, partition_by: Sequence[str], redo_folder: str) -> None:
-    """Overwrite partitions with ``rows`` that were computed from those same partitions.
+def _finish_rewrite(spark: SparkSession, table: str) -> None:
+    entry = describe_table(spark, table)
+    if folder := entry.get("table_properties", {}).get(_PENDING):
+        saved = spark.read.schema(spark.table(table).schema).parquet(folder)
+        overwrite_partitions(saved, table, entry.get("partition_columns", []))
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING}')", {"table": table})
 
-    A stop in the middle of an overwrite would destroy the input needed to repeat it. So the rows are saved to
-    ``redo_folder`` first, and a rerun that finds them complete there uses those. The folder must belong to this
-    one change; the run that filled it removes it at the end.
+
+def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Overwrite partitions, or a table that has none, with rows that ``change`` computes from the table.
+
+    A stop in the middle of an overwrite would destroy the input needed to repeat it. So the new rows are saved
+    in the shared scratch space and noted in the catalog first, and a rewrite begins by finishing any so noted.
     """
-    spark = rows.sparkSession
-    marker = f"{redo_folder}/_SUCCESS"
-    saved_earlier = exists(spark, marker)
-    if not saved_earlier:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(redo_folder, "overwrite")
-    overwrite_partitions(spark.read.schema(rows.schema).parquet(redo_folder), table, partition_by)
-    if not saved_earlier:
-        # The marker goes first, so that a half-removed folder never passes for a complete one.
-        for own_path in (marker, redo_folder):
-            file_system, location = hadoop_path(spark, own_path)
-            file_system.delete(location, True)
-
-
-def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str], redo_folder: str) -> None:
+    _finish_rewrite(spark, table)
+    with scratch_until_done(spark, "rewrite") as folder:
+        change(spark.table(table)).write.parquet(folder)
+        note = f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ('{_PENDING}' = :folder)"
+        spark.sql(note, {"table": table, "folder": folder})
+        _finish_rewrite(spark, table)
+
+
+def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Insert ``rows``, each in place of the stored row with its key. Only their partitions are rewritten.
 
     A key must occur once in ``rows`` and always fall in the same partition.
     """
+    ensure_table(rows.sparkSession, table, rows.schema, partition_by)
     changes = checkpoint(rows)
-    kept = null_safe_join(_stored_beside(changes, table, partition_by), changes.select(*keys), keys, "left_anti")
-    rewrite_from_itself(changes.unionByName(kept), table, partition_by, redo_folder)
+    touched = within_partitions_of(changes, partition_by)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return changes.unionByName(null_safe_join(stored.where(touched), changes.select(*keys), keys, "left_anti"))
+
+    rewrite_table(rows.sparkSession, table, merged)

@@ -1,4 +1,6 @@
-"""An inventory of a database: which tables it has, how they are built and how large they are."""
+"""An inventory of the catalog: which tables there are, how they are built and how large they are."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,23 +8,27 @@ from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import describe_table
 
 
-def list_tables(spark: SparkSession, database: str) -> list[str]:
-    """The names of the database's stored tables. Views hold no data and are left out."""
-    return [table.name for table in spark.catalog.listTables(database) if table.tableType in ("MANAGED", "EXTERNAL")]
+def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The ``database`` and ``table_name`` of every table and view in one database, or by default in all."""
+    databases = [database] if database else [name for (name,) in spark.sql("SHOW DATABASES").collect()]
+    listings = (spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": name}) for name in databases)
+    listed = reduce(DataFrame.union, listings).where("NOT isTemporary")
+    return listed.selectExpr("namespace AS database", "tableName AS table_name")
 
 
-def _profile(spark: SparkSession, database: str, name: str) -> tuple[str, int, int, str]:
-    table = f"{database}.{name}"
+def _measure(spark: SparkSession, table: str) -> tuple[int, int, str]:
     spark.sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS", {"table": table})
     statistics = describe_table(spark, table)["statistics"]
     schema = ",".join(f"{column}:{sql_type}" for column, sql_type in spark.table(table).dtypes)
-    return name, statistics["num_rows"], statistics["size_in_bytes"], schema
+    return statistics["num_rows"], statistics["size_in_bytes"], schema
 
 
 def profile_database(spark: SparkSession, database: str) -> DataFrame:
     """One row per table with its ``row_count``, ``size_bytes`` and ``table_schema``.
 
-    The figures are also recorded in the catalog, where Spark uses them to plan joins.
+    The figures are also recorded in the catalog, where Spark uses them to plan joins. Views are left out.
     """
-    profiles = [_profile(spark, database, name) for name in list_tables(spark, database)]
+    tables = {name: f"{database}.{name}" for _, name in list_tables(spark, database).collect()}
+    stored = {name: table for name, table in tables.items() if describe_table(spark, table)["type"] != "VIEW"}
+    profiles = [(name, *_measure(spark, table)) for name, table in stored.items()]
     return literal_rows(spark, profiles, "table_name string, row_count bigint, size_bytes bigint, table_schema string")

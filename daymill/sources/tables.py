@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymill.plans.sizing import spread_for_writing
 from daymill.session import scoped_settings
 from daymill.sources.datasets import literal_rows
+from daymill.sources.files import qualified
 from daymill.workspace import unique_name
 
 Partition = Mapping[str, object]
@@ -24,10 +26,6 @@ Partition = Mapping[str, object]
 # How the catalog spells the partition that holds null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partitioned write pays for each file that it opens, however few the rows, so Spark should keep the
-# work spread over all cores instead of merging small shuffle partitions into one task.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
@@ -58,6 +56,13 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return describe_table(spark, table).get("partition_columns", [])
 
 
+def register_parquet(spark: SparkSession, path: str, table: str) -> None:
+    """Enter existing Parquet files in the catalog as an external table, without copying them."""
+    spark.catalog.createTable(table, qualified(spark, path), "parquet")
+    if partition_columns(spark, table):
+        spark.catalog.recoverPartitions(table)
+
+
 def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: bool) -> None:
     spark = rows.sparkSession
     ensure_table(spark, table, rows.schema, partition_by)
@@ -67,11 +72,9 @@ def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite:
         raise ValueError(f"{table} is not partitioned by {list(partition_by)}")
     if set(columns) != set(rows.columns):
         raise ValueError(f"{table} has the columns {columns}, but the rows have {rows.columns}")
-    if partition_by:
-        # Small partitions come out as one file each, while Spark splits a large one over several tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic", **SPREAD_SMALL_WRITES}):
-        rows.select(*map(_quoted, columns)).write.insertInto(table, overwrite=overwrite)
+    only_own_partitions = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    with scoped_settings(spark, only_own_partitions), spread_for_writing(rows, partition_by) as spread:
+        spread.select(*map(_quoted, columns)).write.insertInto(table, overwrite=overwrite)
 
 
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:

@@ -2,28 +2,25 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from daymill.calls.counts import COUNT_KEY, COUNTS_SCHEMA
-from daymill.calls.landing import SLICE_COLUMNS, LandingFolder, slices_of
-from daymill.calls.serving import CatalogServingTable
-from daymill.sources.tables import ensure_table
+from daymill.calls.counts import COUNT_KEY
+from daymill.calls.landing import LandingFolder, slices_of
+from daymill.calls.serving import ServingTable
 from daymill.streaming.runner import StreamRunner
 from daymill.workspace import checkpoint
 
 
-def load_landing_files(landing: LandingFolder, table: str, runner: StreamRunner) -> None:
+def load_landing_files(landing: LandingFolder, target: ServingTable, runner: StreamRunner) -> None:
     """Replace the slice of each new file in the serving table, however late it is and from whichever region.
 
     A file is a whole slice and comes in one batch, so no state is kept. A file that is changed in place is not
-    seen again; reload it with a backfill.
+    seen again, and neither is one that the table refused, which is logged. Reload those with a backfill.
     """
 
     def load(lines: DataFrame, _batch_id: int) -> None:
         # A header counts as no call, but it leaves a row that names its slice.
         counts = checkpoint(lines.groupBy(*COUNT_KEY).agg(F.count_if("is_call").alias("count")))
-        target = CatalogServingTable(lines.sparkSession, table)
         target.replace_slices(counts.where(F.col("count") > 0), slices_of(counts))
 
-    ensure_table(landing.spark, table, StructType.fromDDL(COUNTS_SCHEMA), SLICE_COLUMNS)
-    runner.for_each_batch(landing.stream_lines().select(*COUNT_KEY, "is_call"), table, load)
+    target.create_if_absent()
+    runner.for_each_batch(landing.stream_lines().select(*COUNT_KEY, "is_call"), load)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from daymill.sources.merging import insert_absent
-from daymill.sources.tables import ensure_table
-from daymill.streaming.runner import StreamRunner
+from daymill.streaming.runner import StreamRunner, stream_target
 
 
 def append_distinct(rows: DataFrame, table: str, partition_by: Sequence[str], runner: StreamRunner) -> None:
@@ -16,5 +15,5 @@ def append_distinct(rows: DataFrame, table: str, partition_by: Sequence[str], ru
     would send all copies of a row to one task. Here a batch sheds its own repeats before the shuffle, and is
     then checked against just the stored partitions that it touches.
     """
-    ensure_table(rows.sparkSession, table, rows.schema, partition_by)
-    runner.for_each_batch(rows, table, lambda batch, _: insert_absent(batch, table, batch.columns, partition_by))
+    with stream_target(table, rows, partition_by):
+        runner.for_each_batch(rows, lambda batch, _: insert_absent(batch, table, batch.columns, partition_by))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from daymill.music.catalogue import prepare_tracks
 from daymill.music.charts import CHART_SIZE, chart_tracks
-from daymill.sources.merging import rewrite_from_itself
-from daymill.sources.tables import ensure_table
-from daymill.streaming.runner import StreamRunner
+from daymill.sources.merging import rewrite_table
+from daymill.streaming.runner import StreamRunner, stream_target
 
 
 def maintain_yearly_chart(catalogue: DataFrame, table: str, runner: StreamRunner, size: int = CHART_SIZE) -> None:
@@ -17,10 +16,9 @@ def maintain_yearly_chart(catalogue: DataFrame, table: str, runner: StreamRunner
     competes with it. Whole rows are stored, which is how a repeat from any earlier batch is recognised.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        contenders = batch.unionByName(batch.sparkSession.table(table).drop("rn"))
-        rewrite_from_itself(chart_tracks(contenders, size), table, (), runner.redo_folder(batch_id))
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        rewrite_table(batch.sparkSession, table, lambda chart: chart_tracks(batch.unionByName(chart.drop("rn")), size))
 
     tracks = prepare_tracks(catalogue)
-    ensure_table(tracks.sparkSession, table, tracks.withColumn("rn", F.lit(1)).schema)
-    runner.for_each_batch(tracks, table, load)
+    with stream_target(table, tracks.withColumn("rn", F.lit(1))):
+        runner.for_each_batch(tracks, load)

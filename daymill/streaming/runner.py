@@ -1,6 +1,7 @@
 """Starting streams, and the memory that lets them resume."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,15 @@ STATE_ON_DISK = {
 }
 
 
+@contextmanager
+def stream_target(table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[None]:
+    """Around a stream: ``table`` exists with the columns of ``like`` even if nothing arrives, and ends up current."""
+    ensure_table(like.sparkSession, table, like.schema, partition_by)
+    yield
+    # Batches run in a session of their own, so this one may still remember the table's earlier files.
+    like.sparkSession.catalog.refreshTable(table)
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Runs one stream into one table.
@@ -31,32 +41,26 @@ class StreamRunner:
     checkpoint: str
     interval: str | None = None
 
-    def redo_folder(self, batch_id: int) -> str:
-        """Where a batch may save what it needs in order to be repeated."""
-        return f"{self.checkpoint}/redo/{batch_id}"
+    def for_each_batch(self, rows: DataFrame, load: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch and its number to ``load``. After a stop, the last batch may come a second time."""
+        self._writer(rows).outputMode("update").foreachBatch(load).start().awaitTermination()
 
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
         """Append each row once. Readers see a batch's files only when the table's own log lists them."""
-        ensure_table(rows.sparkSession, table, rows.schema, partition_by)
-        writer = self._writer(rows.hint("rebalance", *partition_by))
-        writer.partitionBy(*partition_by).toTable(table).awaitTermination()
-        rows.sparkSession.catalog.refreshTable(table)
-
-    def for_each_batch(self, rows: DataFrame, table: str, load: Callable[[DataFrame, int], None]) -> None:
-        """Have ``load`` write each batch to ``table``. After a stop, the last batch may come a second time."""
-        self._writer(rows).outputMode("update").foreachBatch(load).start().awaitTermination()
-        # Batches run in a session of their own, so this one may still remember the table's earlier files.
-        rows.sparkSession.catalog.refreshTable(table)
-
-    def upsert(self, totals: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
-        """Keep ``table`` equal to a running aggregation, by storing the rows that each batch changes."""
+        with stream_target(table, rows, partition_by):
+            writer = self._writer(rows.hint("rebalance", *partition_by))
+            writer.partitionBy(*partition_by).toTable(table).awaitTermination()
 
-        def load(changed: DataFrame, batch_id: int) -> None:
-            upsert(changed, table, keys, partition_by, self.redo_folder(batch_id))
+    def upsert(
+        self, totals: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str], state_stores: int
+    ) -> None:
+        """Keep ``table`` equal to a running aggregation, by storing the rows that each batch changes.
 
-        ensure_table(totals.sparkSession, table, totals.schema, partition_by)
-        with scoped_settings(totals.sparkSession, STATE_ON_DISK):
-            self.for_each_batch(totals, table, load)
+        The running totals are spread over ``state_stores`` tasks, a number that the first run fixes for good.
+        """
+        settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_stores)}
+        with stream_target(table, totals, partition_by), scoped_settings(totals.sparkSession, settings):
+            self.for_each_batch(totals, lambda changed, _: upsert(changed, table, keys, partition_by))
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymill.functions.times import hour_start
-from daymill.shop.daily import DAILY_KEY
+from daymill.shop.daily import DAILY_KEY, daily_counts
 from daymill.shop.events import BY_DATE, with_event_date
 from daymill.shop.export import CSV_OPTIONS, CSV_SCHEMA, events_from_csv
 from daymill.sources.datasets import file_stream
 from daymill.sources.files import source_path_below
-from daymill.sources.tables import ensure_table, overwrite_partitions, within_partitions_of
-from daymill.streaming.runner import StreamRunner
+from daymill.sources.tables import overwrite_partitions, within_partitions_of
+from daymill.streaming.runner import StreamRunner, stream_target
+
+# Tasks total their own events first, so the hourly state grows with the calendar and not with the events.
+HOURLY_STATE_STORES = 4
 
 PRODUCT_BUCKETS = 16
 
@@ -34,7 +37,7 @@ def maintain_daily_counts(events: DataFrame, table: str, runner: StreamRunner) -
     files its counts per user in ``<table>_users``, under their date and the batch's number, and the dates that
     it touched are recomputed from there. A repeated batch overwrites its own files and changes nothing.
     """
-    spark, users_table = events.sparkSession, f"{table}_users"
+    users_table = f"{table}_users"
     events = with_event_date(events).select(*DAILY_KEY, "user_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -44,8 +47,8 @@ def maintain_daily_counts(events: DataFrame, table: str, runner: StreamRunner) -
         touched = within_partitions_of(filed.where(F.col("batch_id") == batch_id), BY_DATE)
         overwrite_partitions(_daily_totals(filed.where(touched)), table, BY_DATE)
 
-    ensure_table(spark, table, _daily_totals(events.withColumn("count", F.lit(1))).schema, BY_DATE)
-    runner.for_each_batch(events, table, load)
+    with stream_target(table, daily_counts(events), BY_DATE):
+        runner.for_each_batch(events, load)
 
 
 def maintain_hourly_sales(events: DataFrame, table: str, runner: StreamRunner) -> None:
@@ -56,14 +59,14 @@ def maintain_hourly_sales(events: DataFrame, table: str, runner: StreamRunner) -
         .agg(F.count("*").alias("hourly_count"), F.sum("price").alias("hourly_sum"))
         .withColumn("event_date", F.col("hour_id").cast("date"))
     )
-    runner.upsert(totals, table, ["hour_id", "event_type"], BY_DATE)
+    runner.upsert(totals, table, ["hour_id", "event_type"], BY_DATE, HOURLY_STATE_STORES)
 
 
 def maintain_products(events: DataFrame, table: str, runner: StreamRunner, buckets: int = PRODUCT_BUCKETS) -> None:
     """Keep each product's latest category, brand and price, when it was seen, and how often.
 
-    The latest row is a maximum, so the order of arrival cannot matter. The table is partitioned by a hash
-    ``bucket`` of the id, and ``buckets`` must stay the same for its whole life.
+    The latest row is a maximum, so the order of arrival cannot matter. State and table are split by a hash of
+    the id. Allow one of the ``buckets`` per few million products, and keep their number for the table's life.
     """
     products = (
         events.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
@@ -84,4 +87,4 @@ def maintain_products(events: DataFrame, table: str, runner: StreamRunner, bucke
             F.pmod(F.hash("product_id"), F.lit(buckets)).alias("bucket"),
         )
     )
-    runner.upsert(products, table, ["product_id"], ["bucket"])
+    runner.upsert(products, table, ["product_id"], ["bucket"], buckets)

@@ -11,15 +11,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymill.sources.files import hadoop_path, qualified
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The URI of this application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and not (current and current.startswith(qualified(spark, configured))):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="daymill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="daymill-"))
     return context.getCheckpointDir()
 
 
@@ -33,6 +37,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def scratch_until_done(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed if the block succeeds, and kept for recovery if it does not."""
+    folder = scratch_folder(spark, label)
+    yield folder
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)
+
+
 def scratch_database(spark: SparkSession, label: str) -> str:
     """Create an empty database whose tables lie in the shared space, and return its name."""
     name = unique_name(label)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daymill.calls.counts import COUNTS_SCHEMA, read_count_files, save_call_counts
 from daymill.calls.landing import LandingFolder, Slice, typed_calls
 from daymill.calls.reports import calls_per_file
-from daymill.calls.serving import CatalogServingTable, DatabaseServingTable, backfill, load_count_files, load_day
+from daymill.calls.serving import DatabaseServingTable, backfill, load_count_files, load_day
 from daymill.calls.synthetic import REGION_WEIGHTS, generate_calls
 from daymill.sources.datasets import literal_rows
 from tests.support import bag, call_file, failing, write_files
@@ -44,14 +44,10 @@ def landing(spark, tmp_path):
     return LandingFolder(spark, write_files(tmp_path / "landing", FILES))
 
 
-@pytest.fixture(params=["catalog", "relational"])
-def target(request, spark, table):
-    if request.param == "catalog":
-        target = CatalogServingTable(spark, table)
-    else:
-        target = DatabaseServingTable(spark, request.getfixturevalue("relational"), "counts")
-    target.append(literal_rows(spark, STALE, COUNTS_SCHEMA))
-    return target
+@pytest.fixture
+def target(spark, serving_table):
+    serving_table.append(literal_rows(spark, STALE, COUNTS_SCHEMA))
+    return serving_table
 
 
 def test_calls_take_their_slice_from_the_path(landing):

@@ -1,6 +1,7 @@
 import pytest
 
-from daymill.session import start_session
+from daymill.calls.serving import CatalogServingTable, DatabaseServingTable
+from daymill.session import single_machine, start_session
 from daymill.sources.jdbc import Database
 from daymill.workspace import scratch_database, unique_name
 from tests.awkward import awkward_datasets
@@ -12,10 +13,9 @@ def spark(tmp_path_factory):
     """A local session, deliberately in a zone whose clocks change, since no result may depend on the zone."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        **single_machine(cores=8),
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
@@ -51,3 +51,10 @@ def relational(spark):
     url = f"jdbc:derby:memory:{unique_name('test')}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     return Database(url)
+
+
+@pytest.fixture(params=["catalog", "relational"])
+def serving_table(request, spark, table):
+    if request.param == "catalog":
+        return CatalogServingTable(spark, table)
+    return DatabaseServingTable(spark, request.getfixturevalue("relational"), "counts")

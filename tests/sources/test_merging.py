@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from daymill.sources import merging
@@ -24,23 +26,24 @@ def test_only_new_keys_are_inserted_and_only_once(spark, filled):
         assert bag(spark.table(filled)) == bag(START + absent)
 
 
-def test_an_upsert_replaces_by_key_and_cleans_up(spark, filled, tmp_path):
+def test_an_upsert_replaces_by_key_and_cleans_up(spark, filled):
     changes = [(2, "new", "mon"), (None, "new", "mon"), (1, "new", None), (9, "new", "wed")]
     untouched = {file for file in spark.table(filled).inputFiles() if "day=tue" in file}
-    merging.upsert(literal_rows(spark, changes, SCHEMA), filled, KEYS, LAYOUT, str(tmp_path / "redo"))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    left_by_others = set(scratch.glob("*/rewrite_*"))
+    merging.upsert(literal_rows(spark, changes, SCHEMA), filled, KEYS, LAYOUT)
     assert bag(spark.table(filled)) == bag([(1, "old", "mon"), (1, "old", "tue"), *changes])
     assert untouched < set(spark.table(filled).inputFiles())
-    assert not (tmp_path / "redo").exists()
+    assert set(scratch.glob("*/rewrite_*")) == left_by_others
 
 
-def test_an_upsert_that_stopped_after_clearing_a_partition_restores_it(spark, filled, tmp_path, monkeypatch):
+def test_an_upsert_that_stopped_after_clearing_a_partition_is_finished_by_the_next(spark, filled, monkeypatch):
     def clear_and_stop(*_):
         drop_partition(spark, filled, {"day": "mon"})
         raise KeyboardInterrupt
 
-    arguments = literal_rows(spark, [(1, "new", "mon")], SCHEMA), filled, KEYS, LAYOUT, str(tmp_path / "redo")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(merging, "overwrite_partitions", clear_and_stop)
-        merging.upsert(*arguments)
-    merging.upsert(*arguments)
-    assert bag(spark.table(filled)) == bag([(1, "new", "mon"), *START[1:]])
+        merging.upsert(literal_rows(spark, [(1, "new", "mon")], SCHEMA), filled, KEYS, LAYOUT)
+    merging.upsert(literal_rows(spark, [(2, "newer", "mon")], SCHEMA), filled, KEYS, LAYOUT)
+    assert bag(spark.table(filled)) == bag([(1, "new", "mon"), (2, "newer", "mon"), *START[2:]])

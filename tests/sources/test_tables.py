@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymill.plans.inspection import operators
-from daymill.session import scoped_settings
 from daymill.sources import tables
-from daymill.sources.datasets import literal_rows, register_dataset
-from daymill.sources.profiling import profile_database
+from daymill.sources.csv_files import load_csv, read_csv
+from daymill.sources.datasets import literal_rows
+from daymill.sources.profiling import list_tables, profile_database
 from daymill.workspace import unique_name
-from tests.support import bag, failing
+from tests.support import bag, failing, write_files
 
 DAY_1, DAY_2 = date(2020, 1, 1), date(2020, 1, 2)
 START = [(1, DAY_1), (2, DAY_2), (3, None)]
@@ -76,9 +76,8 @@ def test_a_table_of_another_layout_is_refused_instead_of_wiped(spark, table):
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, table):
-    rows = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "id > 9 AS hot")
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
-        tables.replace_table(rows, table, ["hot"])
+    rows = spark.range(1_000_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "id > 9 AS hot")
+    tables.replace_table(rows, table, ["hot"])
     assert sum("hot=true" in file for file in spark.table(table).inputFiles()) >= 4
 
 
@@ -97,9 +96,22 @@ def test_partition_values_come_from_the_catalog_however_odd(spark, table):
     assert {name for (name,) in values.collect()} == set(names) - {"it's"}
 
 
-def test_a_partitioned_dataset_can_be_registered(spark, database, tmp_path):
+def test_a_partitioned_dataset_can_be_registered(spark, table, tmp_path):
     days(spark, START).write.partitionBy("day").parquet(str(tmp_path / "days.parquet"))
-    assert bag(spark.table(register_dataset(spark, str(tmp_path), "days", database))) == bag(START)
+    tables.register_parquet(spark, str(tmp_path / "days.parquet"), table)
+    assert bag(spark.table(table)) == bag(START)
+
+
+def test_any_csv_can_be_loaded_but_a_declared_schema_is_checked(spark, table, tmp_path):
+    folder = write_files(tmp_path, {"days.csv": 'day,value,note\n2020-01-01,1,"a, ""b"""\n'})
+    load_csv(spark, folder, table, ["day"])
+    assert bag(spark.table(table)) == bag([(1, 'a, "b"', DAY_1)])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, folder, spark.table(table).schema).collect()
+
+
+def test_tables_are_listed_by_database(spark, database, filled):
+    assert bag(list_tables(spark, database)) == bag([(database, "subject")]) <= bag(list_tables(spark))
 
 
 def test_a_profile_covers_stored_tables_and_records_statistics(spark, database, filled):

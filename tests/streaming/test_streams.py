@@ -11,7 +11,6 @@ import pytest
 
 from daymill.calls.counts import COUNTS_SCHEMA
 from daymill.calls.landing import LandingFolder
-from daymill.calls.serving import CatalogServingTable
 from daymill.shop.daily import load_missing_dates
 from daymill.shop.sql import EVENT_TYPES_DAILY
 from daymill.sources.datasets import literal_rows, stream_parquet
@@ -83,19 +82,21 @@ def test_shuffled_batches_restarts_and_replays_change_nothing(spark, table, runn
     assert_matches_sql(spark.table(table).select(duck(everything).sql(expected).columns), expected, everything)
 
 
-def test_call_files_load_as_they_land_however_late(spark, table, runner, inbox):
-    day, landing, target = date(2024, 2, 1), LandingFolder(spark, str(inbox)), CatalogServingTable(spark, table)
-    load_landing_files(landing, table, runner)
-    target.append(literal_rows(spark, [(day, region, 9, 9) for region in ("MSK", "SPB", "KHB")], COUNTS_SCHEMA))
+def test_call_files_load_as_they_land_however_late(spark, serving_table, runner, inbox):
+    day, landing = date(2024, 2, 1), LandingFolder(spark, str(inbox))
+    load_landing_files(landing, serving_table, runner)
+    assert serving_table.read().isEmpty()
+    serving_table.append(literal_rows(spark, [(day, region, 9, 9) for region in ("MSK", "SPB", "KHB")], COUNTS_SCHEMA))
     write_files(inbox, {"MSK/2024-02-01.csv": call_file("1,,", "1,,", ",,"), "MSK/2024-02-30.csv": call_file("7,,")})
-    load_landing_files(landing, table, runner)
+    load_landing_files(landing, serving_table, runner)
+    assert serving_table.read().count() == 4
     forget_last_commit(runner)
 
     write_files(inbox, {"NEW/2024-02-01.csv": call_file("2,,"), "SPB/2024-02-01.csv": call_file()})
     os.utime(inbox / "NEW/2024-02-01.csv", (1e9, 1e9))
-    load_landing_files(landing, table, runner)
+    load_landing_files(landing, serving_table, runner)
     loaded = [(day, "MSK", 1, 2), (day, "MSK", None, 1), (day, "NEW", 2, 1)]
-    assert bag(target.read()) == bag([*loaded, (day, "KHB", 9, 9)])
+    assert bag(serving_table.read()) == bag([*loaded, (day, "KHB", 9, 9)])
 
 
 def test_each_export_line_is_stored_once_and_feeds_the_daily_load(spark, database, table, runner, inbox):
