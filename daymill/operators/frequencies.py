@@ -40,12 +40,13 @@ def most_frequent_values(rows: DataFrame, columns: Sequence[str], n: int = 10) -
     )
 
 
-def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The non-null values that hold ``min_share`` of the rows or more, found without shuffling the rows.
+def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float, with_null: bool = False) -> DataFrame:
+    """The values that hold ``min_share`` of the rows or more, found without shuffling the rows.
 
     Each task keeps a frequent-items sketch of fixed size, and the tasks' estimates are added up. The sum is
     off by less than a quarter of ``min_share``, so no heavy value is missed and none under half of
-    ``min_share`` is reported. Returns ``column_name``, ``key_value`` as text, and ``estimated_rows``.
+    ``min_share`` is reported. Returns ``column_name``, ``key_value`` as text, and ``estimated_rows``. Null
+    is reported only ``with_null``.
     """
     reported, tracked = math.ceil(8 / min_share), math.ceil(30 / min_share)
     sketches = [
@@ -59,7 +60,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
         .agg(*sketches)
         .unpivot([], list(columns), "column_name", "estimates")
         .select("column_name", F.inline("estimates"))
-        .where(F.col("key_value").isNotNull())
+        .where(F.col("key_value").isNotNull() | F.lit(with_null))
         .groupBy("column_name", "key_value")
         .agg(F.sum("rows").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= 0.75 * min_share * rows.agg(F.count("*")).scalar())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.salting import every_salt, hot_share, one_salt, salt_count
-from daymill.plans.sizing import task_count
+from daymill.plans.sizing import fits_broadcast, task_count
 from daymill.session import scoped_settings
 from daymill.workspace import cached, checkpoint
 
@@ -32,9 +32,9 @@ def _leaders(links: DataFrame) -> DataFrame:
     return _both_ways(links).groupBy("node").agg(first["node"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, strategy: str) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader")).hint(strategy)
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -42,18 +42,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` with its ``component``, which is one of the nodes connected to it.
 
     Each step merges every node into a random neighbour, so the graph shrinks geometrically: even a long chain
-    takes few steps, and all steps together cost a few times the first. A link from a node to itself brings in
-    a node that has no other.
+    takes few steps, and all steps together cost a few times the first. Until the nodes fit a broadcast, Spark's
+    skew join splits the links of a hub. A link from a node to itself brings in a node that has no other.
     """
-    merges = [checkpoint(_leaders(links))]
-    while True:
-        links = checkpoint(_proper(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
-        if links.isEmpty():
-            break
-        merges.append(checkpoint(_leaders(links)))
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _follow(earlier, "leader", labels)
+    links, merges, small = checkpoint(links.select("a", "b").distinct()), [], False
+    while not merges or not links.isEmpty():
+        leaders = checkpoint(_leaders(links))
+        small = small or fits_broadcast(leaders)
+        strategy = "broadcast" if small else "merge"
+        merges.append((leaders, strategy))
+        links = checkpoint(_proper(_follow(_follow(links, "a", leaders, strategy), "b", leaders, strategy)))
+    labels, strategy = merges.pop()
+    for earlier, next_strategy in reversed(merges):
+        labels, strategy = _follow(earlier, "leader", labels, strategy), next_strategy
     return labels.select("node", F.col("leader").alias("component"))
 
 

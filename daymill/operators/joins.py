@@ -56,12 +56,17 @@ def salted_join(
     hot_left: Collection = (),
     hot_right: Collection = (),
     salts: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """A shuffled inner join that spreads the named hot keys of either side over many tasks.
+    """A shuffled join that spreads the named hot keys of either side over many tasks.
 
     Each row of a hot key gets one salt, and its partners on the other side are repeated for every salt, so
     each pair still meets exactly once. The result does not depend on which keys are named.
+
+    A left, semi or anti join must not repeat left rows, so only the left side's keys can be salted there.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
+        raise ValueError(f"These keys cannot be salted in a {how} join")
     salts = salts or salt_count(left.sparkSession)
 
     def scatter(rows: DataFrame, hot_keys: Collection, salt: str) -> DataFrame:
@@ -75,17 +80,19 @@ def salted_join(
     left = repeat(scatter(left, hot_left, "_left_salt"), hot_right, "_right_salt")
     right = repeat(scatter(right, hot_right, "_right_salt"), hot_left, "_left_salt")
     used = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
-    return left.join(right.hint("merge"), [key, *used]).drop(*used)
+    return left.join(right.hint("merge"), [key, *used], how).drop(*used)
 
 
 def skew_safe_join(
-    larger: DataFrame, smaller: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
+    larger: DataFrame, smaller: DataFrame, key: str, how: str = "inner", limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
-    """An inner join in which no task gets all rows of a hot key.
+    """An inner, left, semi or anti join in which no task gets all rows of a hot key.
 
     If ``smaller`` fits the limit it is broadcast, and nothing is shuffled. Otherwise both sides are sketched
     for hot keys and those are salted. The sides are read more than once, so checkpoint a costly one first.
+    Unless the join is inner, ``smaller`` should have few rows per key.
     """
     if fits_broadcast(smaller, limit_bytes):
-        return larger.join(F.broadcast(smaller), key)
-    return salted_join(larger, smaller, key, find_hot_keys(larger, key), find_hot_keys(smaller, key))
+        return larger.join(F.broadcast(smaller), key, how)
+    hot_right = find_hot_keys(smaller, key) if how == "inner" else ()
+    return salted_join(larger, smaller, key, find_hot_keys(larger, key), hot_right, how=how)

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.functions.predicates import is_among
 from daymill.operators.frequencies import heavy_hitters
 from daymill.operators.sampling import with_random_key
 from daymill.session import shuffle_partitions
@@ -24,19 +25,19 @@ def salt_count(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of ``key``, at most 2,000 of them. Scans that one column."""
-    found = heavy_hitters(rows, [key], hot_share(rows.sparkSession))
+    """The hot values of ``key``, null included, at most 2,000 of them. Scans that one column."""
+    found = heavy_hitters(rows, [key], hot_share(rows.sparkSession), with_null=True)
     return [value for (value,) in found.select(F.col("key_value").cast(rows.schema[key].dataType)).collect()]
 
 
 def one_salt(key: str, hot_keys: Collection, random_key: Column, salts: int) -> Column:
     """A salt below ``salts`` for the rows of a hot key, and 0 for all others."""
-    return F.when(F.col(key).isin(*hot_keys), F.pmod(random_key, F.lit(salts)).cast("int")).otherwise(0)
+    return F.when(is_among(key, hot_keys), F.pmod(random_key, F.lit(salts)).cast("int")).otherwise(0)
 
 
 def every_salt(key: str, hot_keys: Collection, salts: int) -> Column:
     """The counterpart of :func:`one_salt`: repeats the rows of a hot key once for each salt."""
-    return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(*hot_keys), salts - 1).otherwise(0)))
+    return F.explode(F.sequence(F.lit(0), F.when(is_among(key, hot_keys), salts - 1).otherwise(0)))
 
 
 def salted_count(rows: DataFrame, key: str, hot_keys: Collection, salts: int | None = None) -> DataFrame:

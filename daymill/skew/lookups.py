@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy, settle_strategy, skew_safe_join
 from daymill.plans.sizing import BROADCAST_LIMIT_BYTES
+from daymill.workspace import checkpoint
 
 
 def _matches(events: DataFrame, lists: DataFrame, strategy: JoinStrategy, limit_bytes: int | None) -> DataFrame:
@@ -57,8 +58,9 @@ def look_up_events(events: DataFrame, lists: DataFrame, limit_bytes: int = BROAD
     An outer join could neither broadcast the lists nor split a hot id of the log. So the matches come from an
     inner join, which can, and the misses are the listed ids that it left out.
     """
-    found = skew_safe_join(events, lists, "event_id", limit_bytes)
-    missing = lists.join(found.select("event_id").distinct(), "event_id", "left_anti")
+    found = skew_safe_join(events, lists, "event_id", "inner", limit_bytes)
+    found_ids = checkpoint(found.select("event_id").distinct())
+    missing = skew_safe_join(lists, found_ids, "event_id", "left_anti", limit_bytes)
     return (
         found.withColumn("found", F.lit(True))
         .unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Mapping
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -9,9 +10,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.functions.predicates import is_among
+from daymill.operators.joins import null_safe_join
 from daymill.operators.sampling import with_random_key
 from daymill.sources.datasets import literal_rows
-from daymill.sources.tables import describe_table, is_among, partition_columns, relocate_partition
+from daymill.sources.tables import describe_table, partition_columns, relocate_partition
 from daymill.workspace import unique_name
 
 log = logging.getLogger(__name__)
@@ -46,21 +49,19 @@ def _fragmented(rows: DataFrame, column: str, rows_per_file: int) -> list[Rewrit
     return [rewrite for rewrite in planned if rewrite.new_files < rewrite.old_files]
 
 
-def _write_merged(rows: DataFrame, column: str, rewrites: list[Rewrite], folder: str) -> None:
-    """Write each new file in a task of its own."""
-    values, file_counts = [rewrite.value for rewrite in rewrites], [rewrite.new_files for rewrite in rewrites]
+def deal_to_tasks(rows: DataFrame, column: str, task_counts: Mapping[object, int]) -> DataFrame:
+    """Deal the rows of each listed value of ``column`` evenly to that many tasks, which get no other rows."""
+    counts = task_counts.values()
     tasks = literal_rows(
         rows.sparkSession,
-        zip(values, file_counts, accumulate(file_counts, initial=0), strict=False),
-        f"_partition {dict(rows.dtypes)[column]}, _files int, _first_task int",
+        zip(task_counts, counts, accumulate(counts, initial=0), strict=False),
+        f"`{column}` {dict(rows.dtypes)[column]}, _tasks int, _first_task int",
     )
-    (
-        with_random_key(rows.where(is_among(column, values)), "_key")
-        .join(F.broadcast(tasks), F.col(column).eqNullSafe(F.col("_partition")))
-        .repartitionById(sum(file_counts), (F.col("_first_task") + F.pmod("_key", "_files")).cast("int"))
+    listed = with_random_key(rows.where(is_among(column, task_counts)), "_key")
+    return (
+        null_safe_join(listed, F.broadcast(tasks), [column])
+        .repartitionById(max(sum(counts), 1), (F.col("_first_task") + F.pmod("_key", "_tasks")).cast("int"))
         .select(*rows.columns)
-        .write.partitionBy(column)
-        .parquet(folder)
     )
 
 
@@ -80,7 +81,8 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
     if not rewrites:
         return []
     folder = f"{describe_table(spark, table)['location']}/{unique_name('compacted')}"
-    _write_merged(rows, column, rewrites, folder)
+    file_counts = {rewrite.value: rewrite.new_files for rewrite in rewrites}
+    deal_to_tasks(rows, column, file_counts).write.partitionBy(column).parquet(folder)
     merged = spark.read.schema(rows.schema).parquet(folder)
     for value, any_file in data_files(merged, column).groupBy(column).agg(F.min("file_path")).collect():
         relocate_partition(spark, table, {column: value}, _folder(any_file))

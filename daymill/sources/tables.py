@@ -6,7 +6,7 @@ the next one. Each table is assumed to have one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from urllib.parse import unquote
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymill.functions.predicates import is_among
 from daymill.plans.sizing import spread_for_writing
 from daymill.session import scoped_settings
 from daymill.sources.datasets import literal_rows
@@ -141,12 +142,6 @@ def stored_values(spark: SparkSession, table: str, column: str) -> DataFrame:
     return literal_rows(spark, texts, "text string").select(F.col("text").cast(values.schema[0].dataType).alias(column))
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """A filter that prunes partitions like ``isin``, but also finds the null partition."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
-
-
 def within_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter that keeps at least the partitions that ``rows`` fall in. Runs one job."""
     if not partition_by:

@@ -30,6 +30,22 @@ def test_salting_any_keys_changes_no_result(spark, left, right, hot_left, hot_ri
     assert bag(salted_count(frames[0], "key", hot_left)) == bag(frames[0].groupBy("key").count())
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_joins_that_keep_left_rows_salt_only_those(spark, how):
+    left = literal_rows(spark, zip(["hot", "hot", "lonely", "lonely", "cold", None]), "key string")
+    right = literal_rows(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, b int")
+    assert bag(salted_join(left, right, "key", ["hot", "lonely"], how=how)) == bag(left.join(right, "key", how))
+    with pytest.raises(ValueError, match="cannot be salted"):
+        salted_join(left, right, "key", hot_right=["hot"], how=how)
+
+
+def test_rows_without_a_key_are_spread_too(spark):
+    nulls = spark.range(8_000).select(F.when(F.col("id") == 0, 0).cast("bigint").alias("key"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew_safe_join(nulls, spark.range(5).toDF("key"), "key", "left", limit_bytes=0)
+        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000
+
+
 def test_hot_keys_are_found_in_their_own_type(mostly_copies):
     assert find_hot_keys(mostly_copies, "key") == [-1]
 
