@@ -21,6 +21,10 @@ SLICE_COLUMNS = ("date", "region")
 FILE_HEADER = "user_id,call_region, call_time"
 FILE_SCHEMA = "user_id string, call_region string, call_time string"
 
+# Spark's default cost of 4 MiB per file makes many small files look like few tasks' work, and packs all the large
+# ones into the first task. Jobs read the landing folder under this setting instead.
+SMALL_FILE_SCAN = {"spark.sql.files.openCostInBytes": "128k"}
+
 # This reads the same as a glob and as a regular expression.
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 

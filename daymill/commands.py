@@ -167,6 +167,8 @@ GROUPS = {
         daily.load_dates,
         daily.repair_date,
         daily.refresh_late_dates,
+        daily.stale_dates,
+        daily.resync_daily,
         deliveries.append_delivery,
         deliveries.first_deliveries,
         deliveries.lateness_by_date,
@@ -221,6 +223,8 @@ GROUPS = {
         samples.write_even_shards,
         sample_per_group,
         lookups.count_list_matches,
+        lookups.store_id_counts,
+        lookups.count_stored_matches,
         lookups.look_up_events,
         skew_safe_join,
         counts.events_per_city,

@@ -73,6 +73,8 @@ def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int,
     Ids must be unique and features not null. All ``k`` clusters are used if there are ``k`` different points.
     ``points`` is read once per pass, so checkpoint it if it is costly.
     """
+    # Without null checks, the generated code is short enough for the JVM to compile, and three times faster.
+    points = points.fillna(0.0, list(features))
     by_chance = points.orderBy(F.xxhash64(F.lit(seed), id_column), id_column)
     sample = by_chance.select(*features).take(k * SAMPLE_POINTS_PER_CLUSTER)
     if not sample:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.ranking import top_n_per_group
+from daymill.plans.sizing import spread_if_narrow
 
 
 def count_words(rows: DataFrame, text: str) -> DataFrame:
     """The ``count`` of each ``word``. Texts are split at every single space, and empty pieces are words too."""
-    return rows.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
+    return spread_if_narrow(rows).select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
 
 
 def most_frequent_values(rows: DataFrame, columns: Sequence[str], n: int = 10) -> DataFrame:

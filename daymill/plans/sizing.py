@@ -60,6 +60,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_if_narrow(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` to all cores if they come from a few files too small to split. Larger input is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    narrow = _MIB < estimated_bytes(rows) < FULL_FILE_BYTES and len(rows.inputFiles()) < cores // 2
+    return rows.repartition(cores) if narrow else rows
+
+
 @contextmanager
 def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
     """``rows`` arranged for a partitioned write, which has to happen inside the block.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daymill.shop.events import BY_DATE, with_event_date
 from daymill.shop.export import ingest_export
 from daymill.sources.tables import drop_partition, overwrite_partitions, replace_table, stored_values
+from daymill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,32 @@ def repair_date(spark: SparkSession, source: str, target: str, day: date) -> lis
     return load_missing_dates(spark, source, target)
 
 
+def stale_dates(events: DataFrame, daily: DataFrame) -> DataFrame:
+    """The dates whose ``stored_events`` differ from the daily table's ``counted_events``.
+
+    This finds late, removed and never loaded rows without any record of when they came. On a table partitioned
+    by date, only the footers of the event files are read.
+    """
+    stored = with_event_date(events).select("event_date", F.lit(1).alias("stored"))
+    return (
+        stored.unionByName(daily.select("event_date", "event_count"), allowMissingColumns=True)
+        .where(F.col("event_date").isNotNull())
+        .groupBy("event_date")
+        .agg(F.count("stored").alias("stored_events"), F.zeroifnull(F.sum("event_count")).alias("counted_events"))
+        .where(F.col("stored_events") != F.col("counted_events"))
+    )
+
+
+def resync_daily(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Recompute the daily table's stale dates, drop those that have no events left, and return what was stale."""
+    stale = checkpoint(stale_dates(spark.table(source), spark.table(target)))
+    found = stale.collect()
+    load_dates(spark, source, target, [row.event_date for row in found if row.stored_events])
+    for emptied in (row.event_date for row in found if not row.stored_events):
+        drop_partition(spark, target, {"event_date": emptied})
+    return stale
+
+
 def refresh_late_dates(spark: SparkSession, source: str, target: str, loaded_through: date) -> list[str]:
     """Recompute the dates that have a row delivered after ``loaded_through``, and report them."""
     late = with_event_date(spark.table(source)).where(F.col("arrival_date") > loaded_through)

@@ -8,19 +8,36 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy, settle_strategy, skew_safe_join
 from daymill.plans.sizing import BROADCAST_LIMIT_BYTES
+from daymill.session import scoped_settings
 from daymill.workspace import checkpoint
 
+_KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def _listed_counts(lists: DataFrame) -> DataFrame:
+    return lists.groupBy("list_name", "event_id").agg(F.count("*").alias("matches"))
+
+
+def _matches_by_count(logged: DataFrame, listed: DataFrame) -> DataFrame:
+    """Repeats on the two sides are multiplied as numbers, never as rows."""
+    return logged.join(listed, "event_id").select("list_name", (F.col("matches") * F.col("count")).alias("matches"))
+
 
 def _matches(events: DataFrame, lists: DataFrame, strategy: JoinStrategy, limit_bytes: int | None) -> DataFrame:
-    """Partial counts of ``matches`` per ``list_name``. Repeats are multiplied as numbers, never as rows."""
-    listed = lists.groupBy("list_name", "event_id").agg(F.count("*").alias("matches"))
     strategy = settle_strategy(lists, strategy, limit_bytes)
+    listed = _listed_counts(lists).hint(strategy.value)
     if strategy is JoinStrategy.BROADCAST:
-        return events.join(F.broadcast(listed), "event_id").select("list_name", "matches")
+        return events.join(listed, "event_id").select("list_name", "matches")
     # The log has to be shuffled anyway, and counting it on the way shrinks a hot id to one row per task.
-    logged = events.groupBy("event_id").count()
-    return logged.join(listed.hint(strategy.value), "event_id").select(
-        "list_name", (F.col("matches") * F.col("count")).alias("matches")
+    return _matches_by_count(events.groupBy("event_id").count(), listed)
+
+
+def _totals_per_list(lists: DataFrame, matches: DataFrame) -> DataFrame:
+    return (
+        lists.select("list_name", F.lit(1).alias("listed"))
+        .unionByName(matches, allowMissingColumns=True)
+        .groupBy("list_name")
+        .agg(F.count("listed").alias("listed"), F.zeroifnull(F.sum("matches")).alias("matches"))
     )
 
 
@@ -44,12 +61,23 @@ def count_list_matches(
         for wanted in special.values()
     }
     parts = [_matches(events, lists.where(share), wanted, limit_bytes) for wanted, share in shares.items()]
-    return (
-        lists.select("list_name", F.lit(1).alias("listed"))
-        .unionByName(reduce(DataFrame.unionByName, parts), allowMissingColumns=True)
-        .groupBy("list_name")
-        .agg(F.count("listed").alias("listed"), F.zeroifnull(F.sum("matches")).alias("matches"))
-    )
+    return _totals_per_list(lists, reduce(DataFrame.unionByName, parts))
+
+
+def store_id_counts(events: DataFrame, table: str, buckets: int) -> None:
+    """Replace ``table`` with how often each id is logged, bucketed by id, for matching many large lists.
+
+    That shuffles the log once, instead of once for every list that is too large to broadcast.
+    """
+    with scoped_settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(buckets), **_KEEP_PARTITIONS}):
+        # The count's shuffle already sends each bucket to a task of its own, which writes it as one file.
+        counts = events.groupBy("event_id").count()
+        counts.write.bucketBy(buckets, "event_id").sortBy("event_id").saveAsTable(table, "parquet", "overwrite")
+
+
+def count_stored_matches(id_counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each list's ``listed`` and ``matches`` from a table of stored id counts. Only the lists are shuffled."""
+    return _totals_per_list(lists, _matches_by_count(id_counts, _listed_counts(lists).hint("merge")))
 
 
 def look_up_events(events: DataFrame, lists: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

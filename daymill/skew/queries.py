@@ -87,6 +87,13 @@ def join_forced_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.count_list_matches(_events(spark, data_dir), _lists(spark, data_dir), default=JoinStrategy.BROADCAST)
 
 
+def join_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id list's matches, from id counts that are first stored in buckets so that joins need not move them."""
+    table = f"{scratch_database(spark, 'skew')}.id_counts"
+    lookups.store_id_counts(_events(spark, data_dir), table, buckets=spark.sparkContext.defaultParallelism)
+    return lookups.count_stored_matches(spark.table(table), _lists(spark, data_dir))
+
+
 def listed_events_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged events of every listed id, and the listed ids that the log lacks."""
     return lookups.look_up_events(_events(spark, data_dir), _lists(spark, data_dir))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.calls.counts import COUNT_KEY
-from daymill.calls.landing import LandingFolder, slices_of
+from daymill.calls.landing import SMALL_FILE_SCAN, LandingFolder, slices_of
 from daymill.calls.serving import ServingTable
+from daymill.session import scoped_settings
 from daymill.streaming.runner import StreamRunner
 from daymill.workspace import checkpoint
 
@@ -23,4 +24,5 @@ def load_landing_files(landing: LandingFolder, target: ServingTable, runner: Str
         target.replace_slices(counts.where(F.col("count") > 0), slices_of(counts))
 
     target.create_if_absent()
-    runner.for_each_batch(landing.stream_lines().select(*COUNT_KEY, "is_call"), load)
+    with scoped_settings(landing.spark, SMALL_FILE_SCAN):
+        runner.for_each_batch(landing.stream_lines().select(*COUNT_KEY, "is_call"), load)

@@ -2,9 +2,10 @@ from datetime import date
 
 import pytest
 
+from daymill.plans.inspection import scan_details
 from daymill.shop import daily
 from daymill.shop.deliveries import append_delivery, storage_by_date
-from daymill.sources.tables import describe_table
+from daymill.sources.tables import describe_table, drop_partition
 from tests.support import bag, event, frame
 
 MON, TUE, WED = date(2019, 11, 4), date(2019, 11, 5), date(2019, 11, 6)
@@ -71,6 +72,15 @@ def test_a_refresh_equals_a_rebuild_but_leaves_other_dates_alone(spark, source,
     assert files_of(spark, table, TUE) == untouched
 
 
+def test_a_resync_finds_late_missing_and_removed_dates(spark, source, table):
+    drop_partition(spark, source, {"event_date": TUE})
+    assert bag(daily.resync_daily(spark, source, table)) == bag([(MON, 3, 1), (TUE, 0, 1), (WED, 1, 0)])
+    assert counts(spark, table) == [(MON, 3, 2), (WED, 1, 0)]
+    stale = daily.stale_dates(spark.table(source), spark.table(table))
+    assert scan_details(stale, "ReadSchema") == ["struct<>", "struct<event_count:bigint>"]
+    assert stale.isEmpty()
+
+
 def test_a_delivery_joins_its_own_dates_whatever_its_column_order(spark, source):
     again = frame(spark, "market_events", [*LATER, event("2019-11-07", "2019-11-07")])
     report = append_delivery(again.select(*reversed(again.columns)), source)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy
-from daymill.plans.inspection import operators
-from daymill.skew.lookups import count_list_matches, look_up_events
+from daymill.plans.inspection import operators, scan_details
+from daymill.skew.lookups import count_list_matches, count_stored_matches, look_up_events, store_id_counts
 from daymill.skew.samples import draw_samples, read_samples
 from daymill.skew.synthetic import build_skewed_table, city_label, numbered_sources
 from daymill.sources.datasets import literal_rows
@@ -50,6 +50,13 @@ def test_each_list_can_have_its_own_strategy(events, lists):
     assert bag(counts) == MATCHES
 
 
+def test_stored_id_counts_are_joined_where_they_lie(spark, events, lists, table):
+    store_id_counts(events.repartition(3), table, buckets=4)
+    counts = count_stored_matches(spark.table(table), lists)
+    assert scan_details(counts, "Bucketed") == ["true"]
+    assert bag(counts) == MATCHES
+
+
 def test_lists_too_large_to_broadcast_find_the_same_events(events, lists):
     found = look_up_events(events, lists, limit_bytes=10)
     assert bag(found) == bag(look_up_events(events, lists))

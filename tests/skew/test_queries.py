@@ -14,6 +14,7 @@ EXPECTED = {
     queries.sample_join_counts: sql.LIST_MATCH_COUNTS,
     queries.join_sort_merge: sql.LIST_MATCH_COUNTS,
     queries.join_forced_broadcast: sql.LIST_MATCH_COUNTS,
+    queries.join_bucketed: sql.LIST_MATCH_COUNTS,
     queries.listed_events_lookup: sql.LISTED_EVENTS_LOOKUP,
     queries.skew_key_join: sql.TAGGED_EVENTS,
     queries.join_salted: sql.TAGGED_EVENTS,
