@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymill.calls import reports
 from daymill.calls.counts import save_field_counts
-from daymill.calls.landing import with_slice
+from daymill.calls.landing import Delivery, with_slice
+from daymill.plans.sizing import broadcast_if_small
 from daymill.sources.datasets import read_dataset
 from daymill.workspace import scratch_folder
 
@@ -21,10 +22,16 @@ def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls of those files, with their text fields as written."""
+    """The calls of all slice files, with their text fields as written."""
     return with_slice(read_dataset(spark, data_dir, "call_rows"))
 
 
+def archived_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The listed files with their calls, as a scan of the landing folder would have found them."""
+    files = archived_files(spark, data_dir).drop("landed_at")
+    return Delivery(files, archived_calls(spark, data_dir).join(broadcast_if_small(files), "file_path", "left_semi"))
+
+
 def served_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of the serving table, under the column names that the loads use."""
     names = {"call_date": "date", "region_code": "region", "call_count": "count"}

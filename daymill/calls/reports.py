@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.calls.counts import COUNT_KEY, count_calls
-from daymill.calls.landing import SLICE_COLUMNS, typed_calls
+from daymill.calls.landing import SLICE_COLUMNS, Delivery, typed_calls
 from daymill.operators.ranking import leading_scores
 from daymill.plans.sizing import broadcast_if_small
 from daymill.sources.datasets import date_series
@@ -23,9 +23,10 @@ def _with_row_count(slices: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     return slices.join(counts, _SLICE, "left").fillna(0, name)
 
 
-def calls_per_file(files: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each slice file with its ``call_count``, which is 0 if it holds only a header."""
-    return _with_row_count(files, calls, "call_count")
+def describe_delivery(delivery: Delivery, listing: DataFrame) -> DataFrame:
+    """Each slice file found, with when ``listing`` says it ``landed_at`` and its ``call_count``, which can be 0."""
+    files = delivery.files.join(listing.select("file_path", "landed_at"), "file_path", "left")
+    return _with_row_count(files, delivery.calls, "call_count")
 
 
 def missing_slices(files: DataFrame, served: DataFrame, regions: Sequence[str], first: date, last: date) -> DataFrame:

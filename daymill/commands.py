@@ -54,7 +54,7 @@ def generate(spark: SparkSession, root: str, first: date, last: date, calls_per_
 
 def count(spark: SparkSession, landing_root: str, output_root: str, dates: Collection[date] | None = None) -> None:
     """Count each user's calls in the landing files, and save the counts as CSV by region and date."""
-    save_call_counts(LandingFolder(spark, landing_root), output_root, dates)
+    save_call_counts(LandingFolder(spark, landing_root).scan(dates), output_root)
 
 
 def count_fields(

@@ -1,4 +1,4 @@
-"""Decimal arithmetic for figures whose last digit must not depend on the order of the rows."""
+"""Arithmetic that Spark's own functions do not offer."""
 
 from decimal import Decimal
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` kept between two bounds. It must not be null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def _from_millionths(count: Column) -> Column:
     return (count * F.lit(Decimal("0.000001"))).cast("decimal(19, 6)")
 

@@ -1,13 +1,14 @@
 """What the audio features say about a track: which others it resembles, and how popular it may become."""
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.functions.numbers import clamp
 from daymill.music.catalogue import AUDIO_FEATURES
 from daymill.operators.clustering import k_means
 from daymill.operators.neighbours import nearest_neighbours
+from daymill.operators.regression import fit_linear_term
 from daymill.workspace import checkpoint
 
 MODEL_INPUTS = (*AUDIO_FEATURES, "release_year")
@@ -38,11 +39,8 @@ def _fit_popularity(training: DataFrame) -> Column:
     """Fit least squares in one pass, and return the prediction as a plain expression kept within 0 to 100."""
     if training.isEmpty():
         return F.lit(None).cast("double")
-    vectors = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(training)
-    model = LinearRegression(labelCol="popularity", solver="normal", regParam=REGULARISATION).fit(vectors)
-    weights = zip(model.coefficients.toArray().tolist(), MODEL_INPUTS, strict=True)
-    linear = sum((weight * F.col(name) for weight, name in weights), F.lit(model.intercept))
-    return F.least(F.greatest(linear, F.lit(0.0)), F.lit(100.0))
+    least_squares = LinearRegression(labelCol="popularity", solver="normal", regParam=REGULARISATION)
+    return clamp(fit_linear_term(least_squares, training, MODEL_INPUTS), 0.0, 100.0)
 
 
 def predict_held_out_popularity(tracks: DataFrame, hold_out_every: int = 5) -> DataFrame:

@@ -39,6 +39,11 @@ def read_daily(spark: SparkSession, target: str) -> DataFrame:
     return spark.table(target).select(*DAILY_COLUMNS)
 
 
+def mark_refreshed(daily: DataFrame, loaded: Collection[str]) -> DataFrame:
+    """The daily table with a flag ``refreshed`` on the rows of the dates that a load reported."""
+    return daily.withColumn("refreshed", F.date_format("event_date", "yyyy-MM-dd").isin(*loaded))
+
+
 def rebuild_daily(spark: SparkSession, source: str, target: str) -> None:
     """Replace the daily table ``target`` with the counts of the whole events table ``source``."""
     replace_table(daily_counts(spark.table(source)), target, BY_DATE)

@@ -1,69 +1,80 @@
-"""The chance that a session will include a purchase, judged from its very first events."""
+"""The chance that a session will include a purchase, judged from its very first events.
+
+A logistic regression weighs the opening price and step, and how often the opening user and the opening
+category led to a purchase before.
+"""
 
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.functions.numbers import clamp
 from daymill.functions.times import moment
+from daymill.operators.joins import skew_safe_join
+from daymill.operators.regression import fit_linear_term
 from daymill.shop.events import is_purchase
 from daymill.sources.datasets import literal_rows
 from daymill.workspace import checkpoint
 
 REGULARISATION = 1e-3
 
+# A user's or category's own purchase rate outweighs the shop's once it rests on this many sessions.
+PRIOR_SESSIONS = 15
+
 # No session is ever called certain: probabilities keep this far from 0 and 1.
 LEAST_PROBABILITY = 1e-4
 
-
-def _features() -> dict[str, Column]:
-    price = F.col("opening_price")
-    features = {
-        # Steps of about 5% lose nothing that matters, and let equal sessions be counted instead of listed.
-        "log_price": F.when(price > 0, F.rint(F.log(price) * 20) / 20),
-        "free": price <= 0,
-        "unpriced": price.isNull(),
-        "opens_with_cart": F.col("opening_step") == "cart",
-        "opens_with_purchase": F.col("opening_step") == "purchase",
-    }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+_WITH_HISTORY = ("user_id", "category_id")
 
 
 def session_openings(events: DataFrame) -> DataFrame:
-    """Each session's start, the lowest price and furthest step at that moment, and its first purchase."""
-
-    def at_opening(value: Column, preference: Column) -> Column:
-        return F.min(F.struct("event_time", preference.alias("preference"), value.alias("value")))["value"]
-
-    price, event_type = F.col("price"), F.col("event_type")
+    """Each session's start, its cheapest event at that moment, and ``purchased_at``, its first purchase."""
+    opening = F.struct("event_time", F.col("price").isNull().alias("unpriced"), "price", "event_type", *_WITH_HISTORY)
     return (
         events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("user_session")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            at_opening(price, price.isNull()).alias("opening_price"),
-            at_opening(event_type, F.when(is_purchase(), 1).when(event_type == "cart", 2).otherwise(3)).alias(
-                "opening_step"
-            ),
-            F.min(F.when(is_purchase(), F.col("event_time"))).alias("purchased_at"),
-        )
+        .agg(F.min(opening).alias("opening"), F.min(F.when(is_purchase(), F.col("event_time"))).alias("purchased_at"))
+        .select("user_session", "opening.*", "purchased_at")
+        .withColumnRenamed("event_time", "started_at")
     )
 
 
-def _fit_log_odds(sessions: DataFrame, purchased: Column) -> Column:
-    """Fit a logistic regression and return its linear term, so that scoring stays a plain expression."""
-    features = _features()
-    columns = {**features, "label": purchased.cast("double")}
-    cases = sessions.withColumns(columns).groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
+def _with_lifts(sessions: DataFrame) -> DataFrame:
+    """Add by how much the user's and the category's *other* training sessions beat the shop's purchase rate."""
+    label, lifted = F.col("label"), sessions
+    surprise = label - (sessions.agg(F.avg(label)).first()[0] or 0.0)
+    for key in _WITH_HISTORY:
+        history = sessions.groupBy(key).agg(F.sum(surprise).alias("surprises"), F.count(label).alias("sessions"))
+        others = F.col("sessions") - label.isNotNull().cast("int")
+        lift = (F.col("surprises") - F.zeroifnull(surprise)) / (others + PRIOR_SESSIONS)
+        lifted = skew_safe_join(lifted, history, key, "left").select(*lifted.columns, lift.alias(f"{key}_lift"))
+    return lifted
+
+
+def _features() -> dict[str, Column]:
+    def in_steps(value: Column, step: float) -> Column:
+        # Small steps lose nothing that matters, and let equal sessions be counted instead of listed.
+        return F.rint(value / step) * step
+
+    features = {
+        "log_price": in_steps(F.log("price"), 0.1),
+        "free": F.col("price") <= 0,
+        "unpriced": F.col("unpriced"),
+        "opens_with_cart": F.col("event_type") == "cart",
+        "opens_with_purchase": is_purchase(),
+        **{f"{key}_lift": in_steps(F.col(f"{key}_lift"), 0.02) for key in _WITH_HISTORY},
+    }
+    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+
+
+def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
+    cases = training.groupBy(*features, "label").agg(F.count("*").cast("double").alias("weight"))
     # One imagined session of each outcome keeps the fit defined when there is little or no history.
-    prior = literal_rows(sessions.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
+    prior = literal_rows(training.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
     cases = checkpoint(cases.unionByName(prior, allowMissingColumns=True).fillna(0.0))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cases)
-    model = LogisticRegression(weightCol="weight", regParam=REGULARISATION).fit(vectors)
-    weights = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)
-    return sum((weight * value for weight, value in weights), F.lit(model.intercept))
+    return fit_linear_term(LogisticRegression(weightCol="weight", regParam=REGULARISATION), cases, features)
 
 
 def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -71,13 +82,14 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     ``purchased`` is what really happened, for judging the model.
     """
-    sessions = checkpoint(session_openings(events))
-    is_earlier = F.col("started_at") < moment(cutoff)
-    purchased_earlier = F.coalesce(F.col("purchased_at") < moment(cutoff), F.lit(False))
-    probability = 1 / (1 + F.exp(-_fit_log_odds(sessions.where(is_earlier), purchased_earlier)))
-    return sessions.where(~is_earlier).select(
+    in_training = F.col("started_at") < moment(cutoff)
+    label = F.when(in_training, F.when(F.col("purchased_at") < moment(cutoff), 1.0).otherwise(0.0))
+    features = _features()
+    sessions = _with_lifts(checkpoint(session_openings(events).withColumn("label", label))).withColumns(features)
+    probability = 1 / (1 + F.exp(-_fit_log_odds(sessions.where(in_training), list(features))))
+    return sessions.where(~in_training).select(
         "user_session",
         "started_at",
         F.col("purchased_at").isNotNull().alias("purchased"),
-        F.least(F.greatest(probability, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY)).alias("probability"),
+        clamp(probability, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY).alias("probability"),
     )

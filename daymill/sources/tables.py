@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from daymill.functions.predicates import is_among
 from daymill.plans.sizing import spread_for_writing
-from daymill.session import scoped_settings
 from daymill.sources.datasets import literal_rows
 from daymill.sources.files import qualified
 from daymill.workspace import unique_name
@@ -27,6 +26,11 @@ Partition = Mapping[str, object]
 # How the catalog spells the partition that holds null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The overwrite mode is stated here and not in the session, where another thread could switch it back to the
+# default, which empties the whole table.
+_APPEND = "INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}"
+_OVERWRITE = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic') BY NAME SELECT * FROM {rows}"
+
 
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
@@ -64,7 +68,7 @@ def register_parquet(spark: SparkSession, path: str, table: str) -> None:
         spark.catalog.recoverPartitions(table)
 
 
-def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: bool) -> None:
+def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], statement: str) -> None:
     spark = rows.sparkSession
     ensure_table(spark, table, rows.schema, partition_by)
     entry = describe_table(spark, table)
@@ -73,14 +77,13 @@ def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite:
         raise ValueError(f"{table} is not partitioned by {list(partition_by)}")
     if set(columns) != set(rows.columns):
         raise ValueError(f"{table} has the columns {columns}, but the rows have {rows.columns}")
-    only_own_partitions = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with scoped_settings(spark, only_own_partitions), spread_for_writing(rows, partition_by) as spread:
-        spread.select(*map(_quoted, columns)).write.insertInto(table, overwrite=overwrite)
+    with spread_for_writing(rows, partition_by) as spread:
+        spark.sql(statement, {"table": table}, rows=spread)
 
 
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to the table and keep what it holds."""
-    _insert(rows, table, partition_by, overwrite=False)
+    _insert(rows, table, partition_by, _APPEND)
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -108,7 +111,7 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
     The new files are moved into place only when all are written, and a new partition becomes visible only
     after that. A partition without a row in ``rows`` is not cleared; that takes :func:`drop_partition`.
     """
-    _insert(rows, table, partition_by, overwrite=True)
+    _insert(rows, table, partition_by, _OVERWRITE)
 
 
 def _alter_partition(spark: SparkSession, table: str, partition: Partition, change: str, **arguments: str) -> None:

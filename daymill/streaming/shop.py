@@ -24,6 +24,11 @@ def ingest_export_files(spark: SparkSession, folder: str, table: str, runner: St
     runner.append(events_from_csv(records.withColumn("file_name", source_path_below(spark, folder))), table, BY_DATE)
 
 
+def events_per_file(ingested: DataFrame) -> DataFrame:
+    """The ``row_count`` that each export file has added to each date, for checking against what was sent."""
+    return ingested.groupBy("file_name", "event_date").agg(F.count("*").alias("row_count"))
+
+
 def _daily_totals(per_user: DataFrame) -> DataFrame:
     return per_user.groupBy(*DAILY_KEY).agg(
         F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("distinct_customer_count")

@@ -1,15 +1,15 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from daymill.calls.counts import COUNTS_SCHEMA, read_count_files, save_call_counts
 from daymill.calls.landing import LandingFolder, Slice, typed_calls
-from daymill.calls.reports import calls_per_file
+from daymill.calls.reports import describe_delivery
 from daymill.calls.serving import DatabaseServingTable, backfill, load_count_files, load_day
 from daymill.calls.synthetic import REGION_WEIGHTS, generate_calls
 from daymill.sources.datasets import literal_rows
-from tests.support import bag, call_file, failing, write_files
+from tests.support import bag, call_file, failing, frame, write_files
 
 DAY_1, DAY_2, DAY_3 = date(2024, 2, 1), date(2024, 2, 2), date(2024, 2, 3)
 ODD_REGION = "a b+c=50%"
@@ -61,9 +61,11 @@ def test_calls_take_their_slice_from_the_path(landing):
     )
 
 
-def test_files_without_calls_are_slices_and_stray_files_are_not(landing):
-    found = calls_per_file(*landing.scan()).select("date", "region", "call_count")
-    assert bag(found) == bag(
+def test_files_without_calls_are_slices_and_stray_files_are_not(spark, landing):
+    listing = frame(spark, "call_files", [{"file_path": "SPB/2024-02-01.csv", "landed_at": datetime(2024, 2, 2, 3)}])
+    found = describe_delivery(landing.scan(), listing)
+    assert bag(found.select("region", "landed_at").dropna()) == bag([("SPB", datetime(2024, 2, 2, 3))])
+    assert bag(found.select("date", "region", "call_count")) == bag(
         [(DAY_1, "MSK", 3), (DAY_1, "SPB", 0), (DAY_2, "MSK", 2), (DAY_2, ODD_REGION, 0), (DAY_3, "007", 1)]
     )
 
@@ -91,11 +93,11 @@ def test_fields_with_line_breaks_can_be_read(spark, tmp_path):
 def test_a_rerun_replaces_only_its_own_count_files(spark, landing, tmp_path):
     output = tmp_path / "counts"
     write_files(tmp_path / "landing", {f"{ODD_REGION}/2024-02-02.csv": call_file("8,,")})
-    save_call_counts(landing, str(output))
+    save_call_counts(landing.scan(), str(output))
     assert bag(read_count_files(spark, str(output))) == bag([*FRESH, (DAY_2, ODD_REGION, 8, 1)])
 
     write_files(tmp_path / "landing", {**FILES, "MSK/2024-02-02.csv": call_file("5,,"), "007/2024-02-03.csv": ""})
-    save_call_counts(landing, str(output), [DAY_2])
+    save_call_counts(landing.scan([DAY_2]), str(output))
     assert bag(read_count_files(spark, str(output))) == bag([*FRESH[:2], (DAY_2, "MSK", 5, 1), FRESH[4]])
     assert [file.read_text() for file in output.glob("region=MSK/date=2024-02-02/*.csv")] == ["user_id,count\n5,1\n"]
     assert [file.read_text() for file in output.glob("region=SPB/*/*.csv")] == ["user_id,count\n"]
@@ -121,7 +123,7 @@ def test_a_failed_load_leaves_the_old_slices(spark, target):
 def test_a_strict_table_refuses_only_the_slice_with_an_unknown_user(spark, landing, relational, tmp_path):
     target = DatabaseServingTable(spark, relational, "counts", strict=True)
     target.append(literal_rows(spark, STALE, COUNTS_SCHEMA))
-    save_call_counts(landing, str(tmp_path / "counts"))
+    save_call_counts(landing.scan(), str(tmp_path / "counts"))
     report = load_count_files(spark, str(tmp_path / "counts"), target)
     assert report.refused == [(DAY_2, "MSK")]
     assert report.loaded == [(DAY_1, "MSK"), (DAY_1, "SPB"), (DAY_2, ODD_REGION), (DAY_3, "007")]

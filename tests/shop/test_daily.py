@@ -67,6 +67,8 @@ def test_a_refresh_equals_a_rebuild_but_leaves_other_dates_alone(spark, source,
     untouched = files_of(spark, table, TUE)
     for _ in range(2):
         assert daily.refresh_late_dates(spark, source, table, loaded_through=TUE) == ["2019-11-04", "2019-11-06"]
+    marked = daily.mark_refreshed(spark.table(table), ["2019-11-04", "2019-11-06"])
+    assert dict(marked.select("event_date", "refreshed").collect()) == {MON: True, TUE: False, WED: True}
     rebuilt = daily.daily_counts(spark.table(source)).where("event_date IS NOT NULL")
     assert bag(daily.read_daily(spark, table)) == bag(rebuilt)
     assert files_of(spark, table, TUE) == untouched

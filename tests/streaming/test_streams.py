@@ -19,7 +19,13 @@ from daymill.streaming.calls import load_landing_files
 from daymill.streaming.dedup import append_distinct
 from daymill.streaming.music import maintain_yearly_chart
 from daymill.streaming.runner import StreamRunner
-from daymill.streaming.shop import ingest_export_files, maintain_daily_counts, maintain_hourly_sales, maintain_products
+from daymill.streaming.shop import (
+    events_per_file,
+    ingest_export_files,
+    maintain_daily_counts,
+    maintain_hourly_sales,
+    maintain_products,
+)
 from tests.awkward import awkward_datasets
 from tests.support import arrow_table, assert_matches_sql, bag, call_file, duck, write_datasets, write_files
 
@@ -108,8 +114,8 @@ def test_each_export_line_is_stored_once_and_feeds_the_daily_load(spark, databas
     ingest_export_files(spark, str(inbox), table, runner)
 
     day = date(2019, 12, 1)
-    assert bag(spark.table(table).select("file_name", "event_date", "price")) == bag(
-        [("first.csv", day, 3.5), ("first.csv", day, 3.5), ("first.csv", None, None), ("second one.csv.gz", day, 3.5)]
-    )
+    per_file = [("first.csv", day, 2), ("first.csv", None, 1), ("second one.csv.gz", day, 1)]
+    assert bag(events_per_file(spark.table(table))) == bag(per_file)
+    assert bag(spark.table(table).select("event_date", "price")) == {(day, 3.5): 3, (None, None): 1}
     assert load_missing_dates(spark, table, f"{database}.daily") == ["2019-12-01"]
     assert spark.table(f"{database}.daily").first().event_count == 3
