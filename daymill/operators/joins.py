@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.salting import every_salt, find_hot_keys, one_salt, salt_count
 from daymill.operators.sampling import with_random_key
+from daymill.operators.screening import possible_matches
 from daymill.plans.sizing import BROADCAST_LIMIT_BYTES, fits_broadcast
 
 log = logging.getLogger(__name__)
@@ -84,15 +85,25 @@ def salted_join(
 
 
 def skew_safe_join(
-    larger: DataFrame, smaller: DataFrame, key: str, how: str = "inner", limit_bytes: int = BROADCAST_LIMIT_BYTES
+    larger: DataFrame,
+    smaller: DataFrame,
+    key: str,
+    how: str = "inner",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    few_match: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all rows of a hot key.
 
     If ``smaller`` fits the limit it is broadcast, and nothing is shuffled. Otherwise both sides are sketched
     for hot keys and those are salted. The sides are read more than once, so checkpoint a costly one first.
-    Unless the join is inner, ``smaller`` should have few rows per key.
+
+    Unless the join is inner, ``smaller`` should have few rows per key. If it is, ``few_match`` says that most
+    rows of ``larger`` have no partner, and has those screened out before the shuffle.
     """
     if fits_broadcast(smaller, limit_bytes):
         return larger.join(F.broadcast(smaller), key, how)
-    hot_right = find_hot_keys(smaller, key) if how == "inner" else ()
-    return salted_join(larger, smaller, key, find_hot_keys(larger, key), hot_right, how=how)
+    if how != "inner":
+        return salted_join(larger, smaller, key, find_hot_keys(larger, key), how=how)
+    if few_match:
+        larger = possible_matches(larger, smaller, key)
+    return salted_join(larger, smaller, key, find_hot_keys(larger, key), find_hot_keys(smaller, key))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy, settle_strategy, skew_safe_join
+from daymill.operators.screening import possible_matches
 from daymill.plans.sizing import BROADCAST_LIMIT_BYTES
 from daymill.session import scoped_settings
 from daymill.workspace import checkpoint
@@ -23,11 +24,14 @@ def _matches_by_count(logged: DataFrame, listed: DataFrame) -> DataFrame:
     return logged.join(listed, "event_id").select("list_name", (F.col("matches") * F.col("count")).alias("matches"))
 
 
-def _matches(events: DataFrame, lists: DataFrame, strategy: JoinStrategy, limit_bytes: int | None) -> DataFrame:
-    strategy = settle_strategy(lists, strategy, limit_bytes)
+def _matches(events: DataFrame, lists: DataFrame, wanted: JoinStrategy, limit_bytes: int | None) -> DataFrame:
+    strategy = settle_strategy(lists, wanted, limit_bytes)
     listed = _listed_counts(lists).hint(strategy.value)
     if strategy is JoinStrategy.BROADCAST:
         return events.join(listed, "event_id").select("list_name", "matches")
+    if strategy != wanted:
+        # The lists were found too large to broadcast, but a filter made from them may still fit.
+        events = possible_matches(events, lists, "event_id")
     # The log has to be shuffled anyway, and counting it on the way shrinks a hot id to one row per task.
     return _matches_by_count(events.groupBy("event_id").count(), listed)
 
@@ -86,7 +90,7 @@ def look_up_events(events: DataFrame, lists: DataFrame, limit_bytes: int = BROAD
     An outer join could neither broadcast the lists nor split a hot id of the log. So the matches come from an
     inner join, which can, and the misses are the listed ids that it left out.
     """
-    found = skew_safe_join(events, lists, "event_id", "inner", limit_bytes)
+    found = skew_safe_join(events, lists, "event_id", "inner", limit_bytes, few_match=True)
     found_ids = checkpoint(found.select("event_id").distinct())
     missing = skew_safe_join(lists, found_ids, "event_id", "left_anti", limit_bytes)
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy, null_safe_join, salted_join, settle_strategy, skew_safe_join
 from daymill.operators.salting import find_hot_keys, salted_count
+from daymill.operators.screening import possible_matches
 from daymill.plans.inspection import operators
 from daymill.plans.sizing import measured_bytes
 from daymill.session import scoped_settings
@@ -74,6 +75,17 @@ def test_even_a_requested_broadcast_yields_to_the_size(spark):
     assert settle_strategy(side, JoinStrategy.AUTO) is JoinStrategy.BROADCAST
 
 
+@pytest.mark.parametrize(("most_words", "most_kept"), [(10_000, 2_500), (100, 12_000), (10, 100_000)])
+def test_screening_keeps_every_match_and_few_strangers_while_the_filter_has_room(spark, most_words, most_kept):
+    kept = possible_matches(spark.range(100_000), spark.range(0, 100_000, 100), "id", most_words)
+    assert kept.where("id % 100 = 0").count() == 1_000
+    assert kept.count() <= most_kept
+
+
+def test_keys_of_different_types_are_not_screened(spark):
+    assert possible_matches(spark.range(10), spark.range(5).selectExpr("int(id) AS id"), "id").count() == 10
+
+
 def test_null_meets_null_in_a_null_safe_join(spark):
     left = literal_rows(spark, [(None, 1), ("a", 2)], "key string, a int")
     right = literal_rows(spark, [(None, 3)], "key string, b int")

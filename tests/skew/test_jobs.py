@@ -27,19 +27,20 @@ def lists(spark):
 
 
 @pytest.mark.parametrize(
-    ("strategy", "limit_bytes", "join"),
+    ("strategy", "limit_bytes", "joins"),
     [
-        (JoinStrategy.AUTO, None, "BroadcastHashJoin"),
-        (JoinStrategy.AUTO, 10, "SortMergeJoin"),
-        (JoinStrategy.BROADCAST, None, "BroadcastHashJoin"),
-        (JoinStrategy.BROADCAST, 10, "SortMergeJoin"),
-        (JoinStrategy.MERGE, None, "SortMergeJoin"),
-        (JoinStrategy.SHUFFLE_HASH, None, "ShuffledHashJoin"),
+        (JoinStrategy.AUTO, None, ["BroadcastHashJoin"]),
+        (JoinStrategy.AUTO, 10, ["BroadcastHashJoin", "SortMergeJoin"]),
+        (JoinStrategy.BROADCAST, None, ["BroadcastHashJoin"]),
+        (JoinStrategy.BROADCAST, 10, ["BroadcastHashJoin", "SortMergeJoin"]),
+        (JoinStrategy.MERGE, None, ["SortMergeJoin"]),
+        (JoinStrategy.SHUFFLE_HASH, None, ["ShuffledHashJoin"]),
     ],
 )
-def test_each_strategy_gives_its_join_and_the_same_counts(events, lists, strategy, limit_bytes, join):
+def test_each_strategy_gives_its_join_and_the_same_counts(events, lists, strategy, limit_bytes, joins):
+    """Lists over the limit are merged, after a broadcast filter has screened the log."""
     counts = count_list_matches(events, lists, default=strategy, limit_bytes=limit_bytes)
-    assert [name for name in operators(counts) if name.endswith("Join")] == [join]
+    assert [name for name in operators(counts) if name.endswith("Join")] == joins
     assert bag(counts) == MATCHES
 
 
