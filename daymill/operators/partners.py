@@ -8,18 +8,19 @@ Among the items of a kind, ties go to the lowest ids. So a partner can win only
 if it also shares a small group with the item. Both sorts of candidate are counted in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import skew_safe_join
 from daymill.operators.ranking import top_n_per_group
-from daymill.plans.sizing import broadcast_if_small
+from daymill.plans.sizing import broadcast_if_small, task_count
 from daymill.workspace import checkpoint
 
 SMALL_GROUP_ITEMS = 100
 
-# The kinds within one large group are compared in this many tasks.
-_COMPARISON_TASKS = 32
+_COMPARISONS_PER_TASK = 100, 10_000_000
+
+_AS_PARTNER = {"item": "partner", "kind": "partner_kind"}
 
 
 def _best(counts: DataFrame, by: str, n: int) -> DataFrame:
@@ -39,32 +40,56 @@ def _shared_small_groups(members: DataFrame) -> DataFrame:
 
 
 def _kinds(members: DataFrame) -> DataFrame:
-    """Name each item's set of groups by a 128-bit fingerprint, which needs no list of them."""
+    """Each ``item``'s ``kind``, named after its lowest item. Sets of groups are told apart by 128-bit hashes."""
     halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "group"))) for seed in (1, 2)]
-    return members.groupBy("item").agg(F.concat_ws("-", *halves).alias("kind"))
+    hashed = checkpoint(members.groupBy("item").agg(F.concat_ws("-", *halves).alias("groups")))
+    return skew_safe_join(hashed, hashed.groupBy("groups").agg(F.min("item").alias("kind")), "groups").drop("groups")
+
 
+def _shared_large_groups(present: DataFrame, asked: DataFrame, n: int) -> DataFrame:
+    """The groups ``shared`` by each kind with its ``n`` best partner kinds, and by the ``asked`` pairs of kinds.
 
-def _shared_by_kinds(members: DataFrame, examples: DataFrame) -> DataFrame:
-    """The number of large groups that each ``kind`` shares with each ``partner_kind``, itself included."""
-    present = members.join(examples, "item")
-    own = present.select("group", "kind", F.pmod(F.hash("kind"), F.lit(_COMPARISON_TASKS)).alias("task"))
-    every_task = F.explode(F.sequence(F.lit(0), F.lit(_COMPARISON_TASKS - 1)))
-    other = present.select("group", F.col("kind").alias("partner_kind"), every_task.alias("task"))
-    return own.join(other, ["group", "task"]).groupBy("kind", "partner_kind").agg(F.count("*").alias("shared"))
+    ``present`` says which kinds each group holds. All comparisons of one kind happen in one task, which counts
+    and ranks them on the spot, so the pairs themselves are neither shuffled nor stored.
+    """
+    spark = present.sparkSession
+    comparisons = present.groupBy("group").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    tasks = task_count(spark, comparisons, *_COMPARISONS_PER_TASK)
+    task = F.pmod(F.xxhash64("kind"), F.lit(tasks)).cast("int")
+    own = present.withColumn("task", task)
+    others = skew_safe_join(present.withColumnsRenamed(_AS_PARTNER), own.select("task", "group").distinct(), "group")
+    # A kind's questions travel like one more group, whose pairs are marked but not counted.
+    questions = asked.withColumns({"task": task, "asker": F.col("kind")})
+    by_merit = Window.partitionBy("task", "kind").orderBy(F.desc("shared"), "partner_kind")
+    return (
+        own.unionByName(others, allowMissingColumns=True)
+        .unionByName(questions, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "group", "asker")
+        .agg(F.collect_set("kind").alias("kinds"), F.collect_list("partner_kind").alias("partner_kinds"))
+        .withColumn("kind", F.explode("kinds"))
+        .withColumn("partner_kind", F.explode("partner_kinds"))
+        .groupBy("task", "kind", "partner_kind")
+        .agg(F.count("group").alias("shared"), F.count("asker").alias("questions"))
+        .withColumn("rank", F.row_number().over(by_merit))
+        .where((F.col("questions") > 0) | (F.col("rank") <= n))
+        .drop("task", "questions")
+    )
 
 
 def _add_large_groups(small_counts: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    as_partner = {"item": "partner", "kind": "partner_kind"}
-    kinds = checkpoint(_kinds(members))
     # One more than n is kept throughout, because an item is not its own partner.
-    lowest = top_n_per_group(kinds, ["kind"], ["item"], n + 1)
-    overlaps = checkpoint(_shared_by_kinds(members, lowest.where(F.col("rank") == 1)))
-    leaders = _best(overlaps.join(lowest.withColumnsRenamed(as_partner), "partner_kind"), "kind", n + 1)
+    kinds = checkpoint(_kinds(members))
+    lowest = top_n_per_group(kinds, ["kind"], ["item"], n + 1).drop("rank").withColumnsRenamed(_AS_PARTNER)
+    present = members.withColumnRenamed("item", "kind").join(kinds.where("item = kind"), "kind", "left_semi")
+    also_small = checkpoint(small_counts.join(kinds, "item").join(kinds.withColumnsRenamed(_AS_PARTNER), "partner"))
+    asked = also_small.select("kind", "partner_kind").distinct()
+    overlaps = checkpoint(_shared_large_groups(checkpoint(present), asked, n + 1))
+
+    leaders = _best(overlaps.where(F.col("rank") <= n + 1).join(lowest, "partner_kind"), "kind", n + 1)
     through_large = skew_safe_join(kinds, checkpoint(leaders.select("kind", "partner", "shared")), "kind")
     through_both = (
-        small_counts.withColumnRenamed("shared", "shared_small")
-        .join(kinds, "item")
-        .join(kinds.withColumnsRenamed(as_partner), "partner")
+        also_small.withColumnRenamed("shared", "shared_small")
         .join(overlaps, ["kind", "partner_kind"])
         .select("item", "partner", (F.col("shared") + F.col("shared_small")).alias("shared"))
     )
@@ -87,5 +112,5 @@ def top_partners(rows: DataFrame, group: str, item: str, n: int, small_group: in
     if large.isEmpty():
         return _best(_shared_small_groups(members), "item", n)
     large = broadcast_if_small(large)
-    small_counts = _shared_small_groups(members.join(large, "group", "left_anti"))
+    small_counts = checkpoint(_shared_small_groups(members.join(large, "group", "left_anti")))
     return _best(_add_large_groups(small_counts, members.join(large, "group", "left_semi"), n), "item", n)

@@ -31,6 +31,13 @@ def test_partners_are_exact_wherever_small_groups_end(spark, seed, small_group):
     assert bag(found) == bag(partners_by_brute_force(rows, 3))
 
 
+def test_many_large_groups_that_all_overlap_differently(spark):
+    rng = random.Random(5)
+    rows = [(group, int(300 * rng.random() ** 2)) for group in range(60) for _ in range(50 if group < 20 else 3)]
+    found = top_partners(literal_rows(spark, rows, "basket int, product int"), "basket", "product", 4, small_group=5)
+    assert bag(found) == bag(partners_by_brute_force(rows, 4))
+
+
 def test_a_huge_group_is_never_paired_off(spark):
     huge = spark.range(200_000).select(F.lit("robot").alias("basket"), "id")
     rows = huge.union(literal_rows(spark, [("shopper", 500), ("shopper", 900)], "basket string, id bigint"))
