@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.filesystem import exists, listed_path_ends, source_path_end
+from daymill.frames import literal_rows
 from daymill.functions.parsing import matches_whole, parse_integer
-from daymill.sources.datasets import file_stream, literal_rows
-from daymill.sources.files import exists, listed_path_ends, source_path_end
+from daymill.sources.datasets import file_stream
 
 SLICE_COLUMNS = ("date", "region")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from daymill.calls.counts import COUNT_KEY, count_calls
 from daymill.calls.landing import SLICE_COLUMNS, Delivery, typed_calls
+from daymill.frames import date_series
 from daymill.operators.ranking import leading_scores
 from daymill.plans.sizing import broadcast_if_small
-from daymill.sources.datasets import date_series
 
 _SLICE = list(SLICE_COLUMNS)
 

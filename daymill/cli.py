@@ -63,9 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings to suit")
     groups = parser.add_subparsers(required=True)
-    for group, members in GROUPS.items():
-        jobs = groups.add_parser(group).add_subparsers(required=True, metavar="JOB")
-        for job in members:
+    for group, module in GROUPS.items():
+        jobs = groups.add_parser(group, help=module.__doc__).add_subparsers(required=True, metavar="JOB")
+        for job in module.JOBS:
             about = inspect.getdoc(job)
             name = job.__name__.replace("_", "-")
             _add_arguments(jobs.add_parser(name, help=about.partition("\n")[0], description=about), job)

@@ -20,6 +20,7 @@ def _popular_enough(tracks: DataFrame, places_taken: Column, size: int) -> DataF
     """The tracks above which their year has fewer than ``size`` places taken. The tracks are not shuffled."""
     levels = ["release_year", "popularity"]
     tally = tracks.groupBy(*levels).agg(places_taken.alias("places"))
+    # No more than `size` levels for each four-digit year, so the broadcast cannot grow with the catalogue.
     leading = leading_scores(tally, ["release_year"], "popularity", "places", size).select(*levels)
     return null_safe_join(tracks, F.broadcast(leading), levels, "left_semi")
 

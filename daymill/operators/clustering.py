@@ -62,6 +62,7 @@ def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequen
 def _spare_centres(assigned: DataFrame, features: Sequence[str], wanted: int) -> list[list[float]]:
     """Centres for unused clusters: the outermost points of the clusters that hold different points."""
     distinct = assigned.select("cluster", "_gap", *features).distinct()
+    # At most one row per cluster.
     mixed = distinct.groupBy("cluster").count().where(F.col("count") > 1)
     outermost = distinct.join(F.broadcast(mixed), "cluster").orderBy(F.desc("_gap"), *features)
     return [list(point) for point in outermost.select(*features).take(wanted)]

@@ -30,6 +30,7 @@ def most_frequent_values(rows: DataFrame, columns: Sequence[str], n: int = 10) -
         .agg(F.count("*").alias("row_count"))
         .withColumn("key_value", F.col("key_value").cast("string"))
     )
+    # One row per profiled column.
     totals = counts.groupBy("column_name").agg(
         F.sum("row_count").alias("all_rows"), F.count("*").alias("distinct_values")
     )

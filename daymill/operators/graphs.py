@@ -97,5 +97,6 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # All iterations have the same shape and size, so they are sized once instead of each being planned anew.
     tasks = task_count(spark, edge_count, *_EDGES_PER_TASK)
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        # A hub holds a thousandth of the edges or more, so there are fewer than a thousand.
         hubs = degrees.where(F.col("degree") > hot_share(spark) * edge_count).collect()
         return _spread_scores(edges, equal_scores, [hub.node for hub in hubs], new_score, iterations)

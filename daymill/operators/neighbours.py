@@ -172,6 +172,7 @@ def nearest_neighbours(
     count = max(points.count(), 1)
     wanted = task_count(points.sparkSession, count, 8 * BLOCK_POINTS, cell_points)
     cell_count = min(1 << (wanted - 1).bit_length(), MAX_CELLS)
+    # The cuts come from a few points per cell: about two million at the very most.
     sample = points.sample(min(1.0, SAMPLE_POINTS_PER_CELL * cell_count / count), seed=0)
     cells = Cuts.through(_positions(sample.toArrow()), cell_count)
 

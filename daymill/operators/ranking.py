@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymill.sources.datasets import literal_rows
+from daymill.frames import literal_rows
 from daymill.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -16,7 +16,10 @@ _PLACE_BITS = 33
 
 
 def top_n(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order``, numbered from 1. Each task passes on only its own first ``n``."""
+    """The first ``n`` rows in ``order``, numbered from 1.
+
+    Each task passes on only its own first ``n``, and the window that numbers them sees only the final ``n``.
+    """
     return rows.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
@@ -52,6 +55,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     in_order = checkpoint(rows.orderBy(*order)).withColumns(
         {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id() % (1 << _PLACE_BITS)}
     )
+    # One size and one offset per partition are all that is collected and broadcast.
     sizes = dict(sorted(in_order.groupBy("_partition").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
     offsets = literal_rows(rows.sparkSession, starts, "_partition int, _offset bigint")

@@ -21,6 +21,7 @@ def append_delivery(delivery: DataFrame, table: str) -> DataFrame:
 
     events = with_event_date(delivery)
     ensure_table(spark, table, events.schema, BY_DATE)
+    # One row per partition, fixed now because the table is about to change.
     before = checkpoint(stored_rows("rows_before"))
     append_rows(events, table, BY_DATE)
     return null_safe_join(stored_rows("rows_after"), F.broadcast(before), BY_DATE, "left").select(

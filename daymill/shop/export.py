@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daymill.filesystem import source_path_below
+from daymill.frames import literal_rows
 from daymill.functions.parsing import parse_decimal, parse_id, parse_integer, parse_utc_time
 from daymill.plans.evaluation import with_columns_once
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
-from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,12 @@ def ingest_export(spark: SparkSession, path: str, table: str) -> None:
     replace_table(read_export(spark, path), table, BY_DATE)
 
 
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the files in ``folder``, unparsed, with its ``file_name``."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.select(source_path_below(spark, folder).alias("file_name"), F.col("value").alias("line"))
+
+
 def _is_skipped() -> Column:
     return (F.trim("line") == "") | F.col("line").startswith("event_time,")
 
@@ -142,7 +149,7 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
     )
     positions = literal_rows(lines.sparkSession, enumerate(EVENT_COLUMNS, 1), "position int, column_name string")
     return (
-        positions.join(F.broadcast(counts), "column_name", "left")
+        positions.join(counts, "column_name", "left")
         .fillna(0)
         .select("position", *counts.columns, inferred.alias("inferred_type"))
         .orderBy("position")

@@ -10,12 +10,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.functions.numbers import clamp
 from daymill.functions.times import moment
 from daymill.operators.joins import skew_safe_join
 from daymill.operators.regression import fit_linear_term
 from daymill.shop.events import is_purchase
-from daymill.sources.datasets import literal_rows
 from daymill.workspace import checkpoint
 
 REGULARISATION = 1e-3

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymill.frames import hour_series
 from daymill.functions.arrays import longest_run
 from daymill.functions.times import hour_start
 from daymill.operators.ranking import top_n, top_n_per_group
@@ -22,7 +23,6 @@ from daymill.shop.events import (
     with_category_levels,
     with_event_date,
 )
-from daymill.sources.datasets import hour_series
 
 # Counts are also given times this factor, so that a chart can draw them on the same axis as price totals.
 GRAPH_SCALE = 100
@@ -96,6 +96,7 @@ def gapless_hourly_purchases(events: DataFrame, start: datetime, end: datetime)
         .agg(*_purchase_totals())
     )
     hours = hour_series(events.sparkSession, start, end, "hour_id")
+    # There is at most one row of sales for each hour of the period.
     return hours.join(F.broadcast(sold), "hour_id", "left").fillna(0).orderBy("hour_id")
 
 

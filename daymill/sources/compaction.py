@@ -10,10 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.functions.predicates import is_among
 from daymill.operators.joins import null_safe_join
 from daymill.operators.sampling import with_random_key
-from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import describe_table, partition_columns, relocate_partition
 from daymill.workspace import unique_name
 

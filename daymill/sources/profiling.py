@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.sources.datasets import literal_rows
+from daymill.frames import literal_rows
 from daymill.sources.tables import describe_table
 
 

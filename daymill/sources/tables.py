@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymill.filesystem import qualified
+from daymill.frames import literal_rows
 from daymill.functions.predicates import is_among
 from daymill.plans.sizing import spread_for_writing
-from daymill.sources.datasets import literal_rows
-from daymill.sources.files import qualified
 from daymill.workspace import unique_name
 
 Partition = Mapping[str, object]
@@ -36,16 +36,15 @@ def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    """Create a database unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+def ensure_database_of(spark: SparkSession, table: str) -> None:
+    """Create the database that a name such as ``shop.events`` starts with, unless it exists."""
+    if database := table.rpartition(".")[0]:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
 
 
 def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table, and its database, unless they exist."""
-    database, _, _ = table.rpartition(".")
-    if database:
-        ensure_database(spark, database)
+    ensure_database_of(spark, table)
     layout = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
     columns = schema.toNullable().toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet {layout}", {"table": table})
@@ -63,6 +62,7 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 def register_parquet(spark: SparkSession, path: str, table: str) -> None:
     """Enter existing Parquet files in the catalog as an external table, without copying them."""
+    ensure_database_of(spark, table)
     spark.catalog.createTable(table, qualified(spark, path), "parquet")
     if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table)

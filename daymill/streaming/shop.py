@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.filesystem import source_path_below
 from daymill.functions.times import hour_start
 from daymill.shop.daily import DAILY_KEY, daily_counts
 from daymill.shop.events import BY_DATE, with_event_date
 from daymill.shop.export import CSV_OPTIONS, CSV_SCHEMA, events_from_csv
 from daymill.sources.datasets import file_stream
-from daymill.sources.files import source_path_below
 from daymill.sources.tables import overwrite_partitions, within_partitions_of
 from daymill.streaming.runner import StreamRunner, stream_target
 

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.sources.files import hadoop_path, qualified
+from daymill.filesystem import hadoop_path, qualified
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from daymill.calls.landing import LandingFolder, Slice, typed_calls
 from daymill.calls.reports import describe_delivery
 from daymill.calls.serving import DatabaseServingTable, backfill, load_count_files, load_day
 from daymill.calls.synthetic import REGION_WEIGHTS, generate_calls
-from daymill.sources.datasets import literal_rows
+from daymill.frames import literal_rows
 from tests.support import bag, call_file, failing, frame, write_files
 
 DAY_1, DAY_2, DAY_3 = date(2024, 2, 1), date(2024, 2, 2), date(2024, 2, 3)

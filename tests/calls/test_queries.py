@@ -2,7 +2,7 @@ import pytest
 
 from daymill.calls import queries, sql
 from daymill.calls.counts import count_calls
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_native_plan
 
 EXPECTED = {
     queries.call_field_counts: sql.CALL_FIELD_COUNTS,
@@ -15,7 +15,9 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, datasets, query):
-    assert_matches_sql(query(spark, datasets), EXPECTED[query], datasets)
+    result = query(spark, datasets)
+    assert_native_plan(result)
+    assert_matches_sql(result, EXPECTED[query], datasets)
 
 
 def test_counts_per_user_match_their_sql(spark, datasets):

@@ -7,11 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.functions.arrays import longest_run
 from daymill.functions.numbers import exact_mean
 from daymill.functions.parsing import leading_year, parse_decimal, parse_id, parse_integer, parse_utc_time
 from daymill.functions.times import hour_start, moment, seconds_between
-from daymill.sources.datasets import literal_rows
 from tests.support import few_examples
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from daymill.music import queries, sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_native_plan
 
 EXPECTED = {
     queries.track_credits: sql.TRACK_CREDITS,
@@ -26,4 +26,6 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, datasets, query):
-    assert_matches_sql(query(spark, datasets), EXPECTED[query], datasets)
+    result = query(spark, datasets)
+    assert_native_plan(result)
+    assert_matches_sql(result, EXPECTED[query], datasets)

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
+from daymill.frames import literal_rows
 from daymill.operators.clustering import k_means
 from daymill.operators.neighbours import nearest_neighbours
-from daymill.sources.datasets import literal_rows
 
 AXES = ["x", "y", "z"]
 RNG = np.random.default_rng(0)

@@ -3,13 +3,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.operators.joins import JoinStrategy, null_safe_join, salted_join, settle_strategy, skew_safe_join
 from daymill.operators.salting import find_hot_keys, salted_count
 from daymill.operators.screening import possible_matches
 from daymill.plans.inspection import operators
 from daymill.plans.sizing import measured_bytes
 from daymill.session import scoped_settings
-from daymill.sources.datasets import literal_rows
 from tests.support import bag, few_examples
 
 keys = st.sampled_from([None, "hot", "hot", "warm", "cold"])

@@ -5,9 +5,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.operators.expansion import explode_pairs, explode_range
 from daymill.operators.partners import top_partners
-from daymill.sources.datasets import literal_rows
 from tests.support import bag
 
 

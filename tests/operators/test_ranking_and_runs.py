@@ -6,11 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.operators.ranking import leading_scores, number_rows, top_n, top_n_per_group
 from daymill.operators.runs import StreakMethod, consecutive_runs, longest_streaks
 from daymill.plans.inspection import operators
 from daymill.session import scoped_settings
-from daymill.sources.datasets import literal_rows
 from tests.support import bag, few_examples
 
 keyed_numbers = st.lists(st.tuples(st.sampled_from([None, "a", "b"]), st.none() | st.integers(-3, 9)), min_size=20)

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.operators.frequencies import count_words, heavy_hitters, most_frequent_values
 from daymill.operators.sampling import is_drawn, sample_per_group, with_random_bucket, with_random_key
 from daymill.session import scoped_settings
-from daymill.sources.datasets import literal_rows
 from tests.support import bag
 
 COPIES = 30_000

@@ -4,8 +4,8 @@ from itertools import accumulate, product
 from hypothesis import given
 from hypothesis import strategies as st
 
+from daymill.frames import literal_rows
 from daymill.operators.timelines import constant_periods, split_at_pauses
-from daymill.sources.datasets import literal_rows
 from tests.support import bag, few_examples
 
 START = datetime(1969, 12, 31, 20)

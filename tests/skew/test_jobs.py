@@ -3,12 +3,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.operators.joins import JoinStrategy
 from daymill.plans.inspection import operators, scan_details
 from daymill.skew.lookups import count_list_matches, count_stored_matches, look_up_events, store_id_counts
 from daymill.skew.samples import draw_samples, read_samples
 from daymill.skew.synthetic import build_skewed_table, city_label, numbered_sources
-from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import partition_columns
 from tests.support import bag, frame
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from daymill.skew import queries, sql
 from daymill.skew.samples import SAMPLE_FRACTIONS
 from daymill.sources.datasets import read_dataset
-from tests.support import assert_matches_sql, bag, duck
+from tests.support import assert_matches_sql, assert_native_plan, bag, duck
 
 EXPECTED = {
     queries.skewed_events_build: sql.SKEWED_EVENTS_BUILD,
@@ -35,7 +35,9 @@ def logged(datasets):
 
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, datasets, query):
-    assert_matches_sql(query(spark, datasets), EXPECTED[query], datasets)
+    result = query(spark, datasets)
+    assert_native_plan(result)
+    assert_matches_sql(result, EXPECTED[query], datasets)
 
 
 def test_samples_have_their_sizes_and_come_from_the_log(spark, datasets, logged):

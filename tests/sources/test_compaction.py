@@ -2,8 +2,8 @@ from collections import Counter
 
 import pytest
 
+from daymill.frames import literal_rows
 from daymill.sources import compaction
-from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import append_rows, overwrite_partitions, relocate_partition
 from tests.support import bag
 

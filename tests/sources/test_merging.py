@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
+from daymill.frames import literal_rows
 from daymill.sources import merging
-from daymill.sources.datasets import literal_rows
 from daymill.sources.tables import append_rows, drop_partition
 from tests.support import bag
 

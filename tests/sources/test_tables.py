@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.plans.inspection import operators
 from daymill.sources import tables
 from daymill.sources.csv_files import load_csv, read_csv
-from daymill.sources.datasets import literal_rows
 from daymill.sources.profiling import list_tables, profile_database
 from daymill.workspace import unique_name
 from tests.support import bag, failing, write_files

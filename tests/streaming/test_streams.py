@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +13,10 @@ import pytest
 
 from daymill.calls.counts import COUNTS_SCHEMA
 from daymill.calls.landing import LandingFolder
+from daymill.frames import literal_rows
 from daymill.shop.daily import load_missing_dates
 from daymill.shop.sql import EVENT_TYPES_DAILY
-from daymill.sources.datasets import literal_rows, stream_parquet
+from daymill.sources.datasets import stream_parquet
 from daymill.streaming import queries, sql
 from daymill.streaming.calls import load_landing_files
 from daymill.streaming.dedup import append_distinct
@@ -88,6 +91,26 @@ def test_shuffled_batches_restarts_and_replays_change_nothing(spark, table, runn
     assert_matches_sql(spark.table(table).select(duck(everything).sql(expected).columns), expected, everything)
 
 
+def test_with_an_interval_a_stream_keeps_watching(spark, table, inbox, tmp_path):
+    def deliver(event_id):
+        pq.write_table(arrow_table("city_events", [{"event_id": event_id, "event_date": "d"}]), tmp_path / "upload")
+        (tmp_path / "upload").rename(inbox / f"{event_id}.parquet")
+
+    deliver("first")
+    watcher = StreamRunner(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    with ThreadPoolExecutor() as background:
+        running = background.submit(append_distinct_events, stream_parquet(spark, str(inbox)), table, watcher)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        deliver("second")
+        query.processAllAvailable()
+        query.stop()
+        running.result()
+    assert bag(spark.table(table).select("event_id")) == bag([("first",), ("second",)])
+
+
 def test_call_files_load_as_they_land_however_late(spark, serving_table, runner, inbox):
     day, landing = date(2024, 2, 1), LandingFolder(spark, str(inbox))
     load_landing_files(landing, serving_table, runner)

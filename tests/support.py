@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from daymill.calls.landing import FILE_HEADER
 from daymill.music.catalogue import AUDIO_FEATURES
+from daymill.plans.inspection import operators
 
 # Every example runs Spark jobs, so there are few, and the same ones each time.
 few_examples = settings(
@@ -130,3 +131,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         ours, theirs = sorted(ours, key=_sort_key), sorted(theirs, key=_sort_key)
     assert len(ours) == len(theirs)
     assert [pair for pair in zip(ours, theirs, strict=True) if not all(map(_agree, *pair))][:3] == []
+
+
+def assert_native_plan(result: DataFrame) -> None:
+    """No join may pair every row with every other, and no row may pass through Python."""
+    unwanted = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
+    assert unwanted.isdisjoint(operators(result))
