@@ -8,14 +8,16 @@ and the best is refined on all points, with one aggregation per pass.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+Centres = list[list[float]]
+
 SAMPLE_POINTS_PER_CLUSTER = 256
 STARTS = 16
 MAX_PASSES = 100
 
-# The clusters count as settled once a pass moves at most this share of the points.
+# The clusters count as settled once at most this share of the points lies nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 
 
@@ -37,13 +39,13 @@ def _try_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.nd
     return centres
 
 
-def _best_start(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
+def _best_start(sample: np.ndarray, k: int, seed: int) -> Centres:
     random = np.random.default_rng(seed)
     starts = (_try_start(sample, k, random) for _ in range(STARTS))
     return min(starts, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum()).tolist()
 
 
-def _gaps(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _gaps(features: Sequence[str], centres: Centres) -> Column:
     """An array of a point's squared distances to the centres."""
     sums = [
         " + ".join(f"pow(`{feature}` - ({value!r}D), 2)" for feature, value in zip(features, centre, strict=True))
@@ -52,16 +54,31 @@ def _gaps(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], name: str) -> DataFrame:
+def _assign(points: DataFrame, features: Sequence[str], centres: Centres, name: str) -> DataFrame:
     """Add the number of the nearest centre as ``name``, and the squared distance to it as ``_gap``."""
     nearest = F.array_position("_gaps", F.array_min("_gaps")).cast("int") - 1
     measured = points.withColumn("_gaps", _gaps(features, centres))
     return measured.withColumns({name: nearest, "_gap": F.array_min("_gaps")})
 
 
-def _spare_centres(assigned: DataFrame, features: Sequence[str], wanted: int) -> list[list[float]]:
+def _one_pass(points: DataFrame, features: Sequence[str], centres: Centres, earlier: Centres | None) -> list[Row]:
+    """Each used cluster's ``size`` and ``mean``, and how many points ``joined`` it since the ``earlier`` centres."""
+    before = _assign(points, features, earlier, "_before") if earlier else points.withColumn("_before", F.lit(-1))
+    clusters = (
+        _assign(before, features, centres, "cluster")
+        .groupBy("cluster")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(F.col("cluster") != F.col("_before")).alias("joined"),
+            F.array(*map(F.avg, features)).alias("mean"),
+        )
+    )
+    return sorted(clusters.collect())
+
+
+def _spare_centres(points: DataFrame, features: Sequence[str], centres: Centres, wanted: int) -> Centres:
     """Centres for unused clusters: the outermost points of the clusters that hold different points."""
-    distinct = assigned.select("cluster", "_gap", *features).distinct()
+    distinct = _assign(points.select(*features).distinct(), features, centres, "cluster")
     # At most one row per cluster.
     mixed = distinct.groupBy("cluster").count().where(F.col("count") > 1)
     outermost = distinct.join(F.broadcast(mixed), "cluster").orderBy(F.desc("_gap"), *features)
@@ -81,21 +98,15 @@ def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int,
     if not sample:
         return points.select(id_column, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
+    # Whenever `earlier` is set, `centres` are the exact means of the clusters that it forms.
     centres, earlier = _best_start(np.array(sample), k, seed), None
     for _ in range(MAX_PASSES):
-        compared = _assign(points, features, earlier, "_before") if earlier else points.withColumn("_before", F.lit(-1))
-        assigned = _assign(compared, features, centres, "cluster")
-        clusters = assigned.groupBy("cluster").agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("_before")).alias("joined"),
-            F.array(*map(F.avg, features)).alias("mean"),
-        )
-        found = sorted(clusters.collect())
-        spare = _spare_centres(assigned, features, k - len(found)) if len(found) < k else []
-        if not spare and sum(row.joined for row in found) <= SETTLED_SHARE * sum(row.size for row in found):
+        found = _one_pass(points, features, centres, earlier)
+        if sum(row.joined for row in found) <= SETTLED_SHARE * sum(row.size for row in found):
             break
-        earlier, centres = centres, [row.mean for row in found] + spare
+        spare = _spare_centres(points, features, centres, k - len(found)) if len(found) < k else []
+        earlier = centres if len(found) == len(centres) and not spare else None
+        centres = [row.mean for row in found] + spare
 
-    place = F.array_position(F.lit([row.cluster for row in found]), F.col("cluster")).cast("int")
-    distance = F.sqrt(F.element_at(_gaps(features, [row.mean for row in found]), place))
-    return assigned.select(id_column, "cluster", distance.alias("distance"))
+    distance = F.sqrt(F.get(_gaps(features, centres), "cluster")).alias("distance")
+    return _assign(points, features, earlier or centres, "cluster").select(id_column, "cluster", distance)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.operators.salting import every_salt, hot_share, one_salt, salt_count
+from daymill.operators.salting import Salts, every_salt, hot_share, one_salt, share_out_salts
 from daymill.plans.sizing import fits_broadcast, task_count
 from daymill.session import scoped_settings
 from daymill.workspace import cached, checkpoint
@@ -58,14 +58,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
-def _spread_scores(edges: DataFrame, scores: DataFrame, hubs: list, new_score: Column, iterations: int) -> DataFrame:
+def _spread_scores(edges: DataFrame, scores: DataFrame, hubs: Salts, new_score: Column, iterations: int) -> DataFrame:
     """Have each node hand an equal ``share`` of its score to every neighbour, again and again."""
-    salts = salt_count(edges.sparkSession)
     keys, handed_out = ["node"], ["node", (F.col("score") / F.col("degree")).alias("share")]
     if hubs:
-        edges = edges.withColumn("salt", one_salt("node", hubs, F.xxhash64("neighbour"), salts))
+        edges = edges.withColumn("salt", one_salt("node", hubs, F.xxhash64("neighbour")))
         keys.append("salt")
-        handed_out.append(every_salt("node", hubs, salts).alias("salt"))
+        handed_out.append(every_salt("node", hubs).alias("salt"))
     # A node hears from each neighbour once, so counting the messages gives its degree without a join.
     receiver, degree = F.col("neighbour").alias("node"), F.count("*").alias("degree")
 
@@ -99,4 +98,4 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
         # A hub holds a thousandth of the edges or more, so there are fewer than a thousand.
         hubs = degrees.where(F.col("degree") > hot_share(spark) * edge_count).collect()
-        return _spread_scores(edges, equal_scores, [hub.node for hub in hubs], new_score, iterations)
+        return _spread_scores(edges, equal_scores, share_out_salts(spark, dict(hubs)), new_score, iterations)

@@ -1,13 +1,13 @@
 """Equi-joins that broadcast only what has been measured, and that survive hot keys."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.operators.salting import every_salt, find_hot_keys, one_salt, salt_count
+from daymill.operators.salting import Salts, every_salt, find_salts, one_salt
 from daymill.operators.sampling import with_random_key
 from daymill.operators.screening import possible_matches
 from daymill.plans.sizing import BROADCAST_LIMIT_BYTES, fits_broadcast
@@ -51,15 +51,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot_left: Collection = (),
-    hot_right: Collection = (),
-    salts: int | None = None,
-    how: str = "inner",
+    left: DataFrame, right: DataFrame, key: str, hot_left: Salts, hot_right: Salts, how: str = "inner"
 ) -> DataFrame:
-    """A shuffled join that spreads the named hot keys of either side over many tasks.
+    """A shuffled join that spreads each named hot key of either side over its number of salts.
 
     Each row of a hot key gets one salt, and its partners on the other side are repeated for every salt, so
     each pair still meets exactly once. The result does not depend on which keys are named.
@@ -68,19 +62,16 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
         raise ValueError(f"These keys cannot be salted in a {how} join")
-    salts = salts or salt_count(left.sparkSession)
 
-    def scatter(rows: DataFrame, hot_keys: Collection, salt: str) -> DataFrame:
-        if not hot_keys:
-            return rows
-        return with_random_key(rows, salt).withColumn(salt, one_salt(key, hot_keys, F.col(salt), salts))
+    def scatter(rows: DataFrame, salts: Salts, name: str) -> DataFrame:
+        return with_random_key(rows, name).withColumn(name, one_salt(key, salts, F.col(name))) if salts else rows
 
-    def repeat(rows: DataFrame, hot_keys: Collection, salt: str) -> DataFrame:
-        return rows.withColumn(salt, every_salt(key, hot_keys, salts)) if hot_keys else rows
+    def repeat(rows: DataFrame, salts: Salts, name: str) -> DataFrame:
+        return rows.withColumn(name, every_salt(key, salts)) if salts else rows
 
     left = repeat(scatter(left, hot_left, "_left_salt"), hot_right, "_right_salt")
     right = repeat(scatter(right, hot_right, "_right_salt"), hot_left, "_left_salt")
-    used = [salt for salt in ("_left_salt", "_right_salt") if salt in left.columns]
+    used = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
     return left.join(right.hint("merge"), [key, *used], how).drop(*used)
 
 
@@ -97,13 +88,13 @@ def skew_safe_join(
     If ``smaller`` fits the limit it is broadcast, and nothing is shuffled. Otherwise both sides are sketched
     for hot keys and those are salted. The sides are read more than once, so checkpoint a costly one first.
 
-    Unless the join is inner, ``smaller`` should have few rows per key. If it is, ``few_match`` says that most
-    rows of ``larger`` have no partner, and has those screened out before the shuffle.
+    In an inner join, ``few_match`` has the rows of ``larger`` that lack a partner screened out before the
+    shuffle. In the other joins, ``smaller`` should have few rows per key, since it cannot be salted.
     """
     if fits_broadcast(smaller, limit_bytes):
         return larger.join(F.broadcast(smaller), key, how)
     if how != "inner":
-        return salted_join(larger, smaller, key, find_hot_keys(larger, key), how=how)
+        return salted_join(larger, smaller, key, find_salts(larger, key), {}, how)
     if few_match:
         larger = possible_matches(larger, smaller, key)
-    return salted_join(larger, smaller, key, find_hot_keys(larger, key), find_hot_keys(smaller, key))
+    return salted_join(larger, smaller, key, find_salts(larger, key), find_salts(smaller, key))

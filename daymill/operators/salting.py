@@ -1,6 +1,7 @@
 """Salts: a second, random key that spreads the rows of a hot key over many tasks."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,38 +11,52 @@ from daymill.operators.frequencies import heavy_hitters
 from daymill.operators.sampling import with_random_key
 from daymill.session import shuffle_partitions
 
+# The number of salts for each hot key. Every other key has one.
+Salts = Mapping[object, int]
+
 # Keys lighter than this are left to Spark's adaptive skew handling, which keeps lists of hot keys short.
 LEAST_HOT_SHARE = 0.001
 
+# Salts reach tasks by hash, so it takes several per task to load them about evenly.
+SALTS_PER_TASK = 4
+
 
 def hot_share(spark: SparkSession) -> float:
     """The share of all rows from which a key counts as hot: as much as a whole task should get."""
     return max(1 / shuffle_partitions(spark), LEAST_HOT_SHARE)
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Enough salts for a hot key to reach all tasks about evenly."""
-    return 4 * shuffle_partitions(spark)
+def share_out_salts(spark: SparkSession, weights: Mapping[object, float]) -> Salts:
+    """Salts for hot keys in proportion to their weights, since each salt costs a copy of the key's partners."""
+    per_weight = SALTS_PER_TASK * shuffle_partitions(spark) / (sum(weights.values()) or 1)
+    # Powers of two leave only a few different counts for each row to be tested against.
+    return {key: 1 << (math.ceil(weight * per_weight) - 1).bit_length() for key, weight in weights.items()}
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of ``key``, null included, at most 2,000 of them. Scans that one column."""
+def find_salts(rows: DataFrame, key: str) -> Salts:
+    """Salts for the hot values of ``key``, null included. Scans that one column, and finds at most 2,000."""
     found = heavy_hitters(rows, [key], hot_share(rows.sparkSession), with_null=True)
-    return [value for (value,) in found.select(F.col("key_value").cast(rows.schema[key].dataType)).collect()]
+    weights = found.select(F.col("key_value").cast(rows.schema[key].dataType), "estimated_rows")
+    return share_out_salts(rows.sparkSession, dict(weights.collect()))
+
+
+def _salt_count(key: str, salts: Salts) -> Column:
+    keys_with = {count: [value for value in salts if salts[value] == count] for count in set(salts.values())}
+    return F.coalesce(*(F.when(is_among(key, values), count) for count, values in keys_with.items()), F.lit(1))
 
 
-def one_salt(key: str, hot_keys: Collection, random_key: Column, salts: int) -> Column:
-    """A salt below ``salts`` for the rows of a hot key, and 0 for all others."""
-    return F.when(is_among(key, hot_keys), F.pmod(random_key, F.lit(salts)).cast("int")).otherwise(0)
+def one_salt(key: str, salts: Salts, random_key: Column) -> Column:
+    """One of the salts of the row's key."""
+    return F.pmod(random_key, _salt_count(key, salts)).cast("int")
 
 
-def every_salt(key: str, hot_keys: Collection, salts: int) -> Column:
-    """The counterpart of :func:`one_salt`: repeats the rows of a hot key once for each salt."""
-    return F.explode(F.sequence(F.lit(0), F.when(is_among(key, hot_keys), salts - 1).otherwise(0)))
+def every_salt(key: str, salts: Salts) -> Column:
+    """The counterpart of :func:`one_salt`: repeats the row once for each salt of its key."""
+    return F.explode(F.sequence(F.lit(0), _salt_count(key, salts) - 1))
 
 
-def salted_count(rows: DataFrame, key: str, hot_keys: Collection, salts: int | None = None) -> DataFrame:
+def salted_count(rows: DataFrame, key: str, hot_keys: Collection) -> DataFrame:
     """The ``count`` of rows per key, taken first per key and salt and then added up."""
-    salt = one_salt(key, hot_keys, F.col("_key"), salts or salt_count(rows.sparkSession))
+    salt = one_salt(key, share_out_salts(rows.sparkSession, dict.fromkeys(hot_keys, 1)), F.col("_key"))
     parts = with_random_key(rows.select(key), "_key").groupBy(key, salt.alias("_salt")).count()
     return parts.groupBy(key).agg(F.sum("count").alias("count"))

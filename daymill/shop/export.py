@@ -105,7 +105,9 @@ def validate_export(lines: DataFrame, events_table: str, quarantine_table: str)
     """
     spark = lines.sparkSession
     checked = _split_lines(lines).withColumn("reason", _first_fault())
-    replace_table(checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"), quarantine_table)
+    failing = checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    # Each input file has a few bad lines; rebalancing keeps those from becoming a tiny file each.
+    replace_table(failing.hint("rebalance"), quarantine_table)
     replace_table(_typed(checked.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)), events_table, BY_DATE)
     counts = LineCounts(
         passed=spark.table(events_table).count(),

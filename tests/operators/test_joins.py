@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
 from daymill.operators.joins import JoinStrategy, null_safe_join, salted_join, settle_strategy, skew_safe_join
-from daymill.operators.salting import find_hot_keys, salted_count
+from daymill.operators.salting import find_salts, salted_count, share_out_salts
 from daymill.operators.screening import possible_matches
 from daymill.plans.inspection import operators
 from daymill.plans.sizing import measured_bytes
@@ -14,6 +14,7 @@ from tests.support import bag, few_examples
 
 keys = st.sampled_from([None, "hot", "hot", "warm", "cold"])
 sides = st.lists(st.tuples(keys, st.integers(0, 1)), min_size=5, max_size=20)
+salts = st.dictionaries(keys, st.integers(1, 5))
 
 
 @pytest.fixture
@@ -23,11 +24,11 @@ def mostly_copies(spark):
 
 
 @few_examples
-@given(sides, sides, st.sets(keys), st.sets(keys))
+@given(sides, sides, salts, salts)
 def test_salting_any_keys_changes_no_result(spark, left, right, hot_left, hot_right):
     frames = literal_rows(spark, left, "key string, a int"), literal_rows(spark, right, "key string, b int")
     pairs = [(key, a, b) for key, a in left for other, b in right if key is not None and key == other]
-    assert bag(salted_join(*frames, "key", hot_left, hot_right, salts=3)) == bag(pairs)
+    assert bag(salted_join(*frames, "key", hot_left, hot_right)) == bag(pairs)
     assert bag(salted_count(frames[0], "key", hot_left)) == bag(frames[0].groupBy("key").count())
 
 
@@ -35,9 +36,10 @@ def test_salting_any_keys_changes_no_result(spark, left, right, hot_left, hot_ri
 def test_joins_that_keep_left_rows_salt_only_those(spark, how):
     left = literal_rows(spark, zip(["hot", "hot", "lonely", "lonely", "cold", None]), "key string")
     right = literal_rows(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, b int")
-    assert bag(salted_join(left, right, "key", ["hot", "lonely"], how=how)) == bag(left.join(right, "key", how))
+    salted = salted_join(left, right, "key", {"hot": 4, "lonely": 3, None: 2}, {}, how)
+    assert bag(salted) == bag(left.join(right, "key", how))
     with pytest.raises(ValueError, match="cannot be salted"):
-        salted_join(left, right, "key", hot_right=["hot"], how=how)
+        salted_join(left, right, "key", {}, {"hot": 4}, how)
 
 
 def test_rows_without_a_key_are_spread_too(spark):
@@ -48,7 +50,11 @@ def test_rows_without_a_key_are_spread_too(spark):
 
 
 def test_hot_keys_are_found_in_their_own_type(mostly_copies):
-    assert find_hot_keys(mostly_copies, "key") == [-1]
+    assert find_salts(mostly_copies, "key") == {-1: 32}
+
+
+def test_heavier_keys_get_more_salts(spark):
+    assert share_out_salts(spark, {"hot": 900, "warm": 99, None: 1}) == {"hot": 32, "warm": 4, None: 1}
 
 
 @pytest.mark.parametrize("hot_side_first", [True, False])
