@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymill.calls import reports
 from daymill.calls.counts import save_field_counts
 from daymill.calls.landing import Delivery, with_slice
-from daymill.plans.sizing import broadcast_if_small
+from daymill.operators.joins import skew_safe_join
 from daymill.sources.datasets import read_dataset
 from daymill.workspace import scratch_folder
 
@@ -29,7 +29,7 @@ def archived_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     """The listed files with their calls, as a scan of the landing folder would have found them."""
     files = archived_files(spark, data_dir).drop("landed_at")
-    return Delivery(files, archived_calls(spark, data_dir).join(broadcast_if_small(files), "file_path", "left_semi"))
+    return Delivery(files, skew_safe_join(archived_calls(spark, data_dir), files, "file_path", "left_semi"))
 
 
 def served_counts(spark: SparkSession, data_dir: str) -> DataFrame:

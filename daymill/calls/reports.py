@@ -51,8 +51,7 @@ def reconcile(files: DataFrame, calls: DataFrame, served: DataFrame) -> DataFram
         .when(F.col("landed_count") != F.col("served_count"), "differs")
     )
     return (
-        stacked.join(broadcast_if_small(files.select(_SLICE)), _SLICE, "left_semi")
-        .groupBy(*COUNT_KEY)
+        stacked.groupBy(*COUNT_KEY)
         .agg(
             F.count_if(F.col("count").isNull()).alias("landed_count"),
             F.count("count").alias("served_rows"),
@@ -60,6 +59,7 @@ def reconcile(files: DataFrame, calls: DataFrame, served: DataFrame) -> DataFram
         )
         .withColumn("status", status)
         .where(F.col("status").isNotNull())
+        .join(broadcast_if_small(files.select(_SLICE)), _SLICE, "left_semi")
     )
 
 

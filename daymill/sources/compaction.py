@@ -19,7 +19,8 @@ from daymill.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 1_000_000
+_SMALLEST_FILE_ROWS, _LARGEST_FILE_ROWS = 100_000, 3_000_000
+_FILES_FOR_PARALLEL_WORK = 16
 
 
 class Rewrite(NamedTuple):
@@ -40,11 +41,18 @@ def data_files(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column, F.col("_metadata.file_path").alias("file_path")).agg(F.count("*").alias("row_count"))
 
 
-def _fragmented(rows: DataFrame, column: str, rows_per_file: int) -> list[Rewrite]:
-    partitions = data_files(rows, column).groupBy(column).agg(F.count("*"), F.sum("row_count"), F.min("file_path"))
+def _fitting_file_rows(table_rows: int) -> int:
+    """Files grow with the table, so that one large partition of a small table is still handled in parallel."""
+    return min(max(table_rows // _FILES_FOR_PARALLEL_WORK, _SMALLEST_FILE_ROWS), _LARGEST_FILE_ROWS)
+
+
+def _fragmented(rows: DataFrame, column: str, rows_per_file: int | None) -> list[Rewrite]:
+    figures = F.count("*"), F.sum("row_count").alias("row_count"), F.min("file_path")
+    partitions = data_files(rows, column).groupBy(column).agg(*figures).collect()
+    rows_per_file = rows_per_file or _fitting_file_rows(sum(partition.row_count for partition in partitions))
     planned = [
         Rewrite(value, files, math.ceil(row_count / rows_per_file), _folder(any_file))
-        for value, files, row_count, any_file in partitions.collect()
+        for value, files, row_count, any_file in partitions
     ]
     return [rewrite for rewrite in planned if rewrite.new_files < rewrite.old_files]
 
@@ -65,7 +73,7 @@ def deal_to_tasks(rows: DataFrame, column: str, task_counts: Mapping[object, int
     )
 
 
-def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[Rewrite]:
+def compact_table(spark: SparkSession, table: str, rows_per_file: int | None = None) -> list[Rewrite]:
     """Rewrite the partitions that have more files than their rows need, and return those.
 
     The merged files go to a new folder inside the table's own, and the catalog is then pointed at them one

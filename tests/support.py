@@ -2,7 +2,6 @@
 
 import math
 import os
-import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -122,15 +121,19 @@ def _agree(ours: object, theirs: object) -> bool:
     return ours == theirs and type(ours) is type(theirs)
 
 
+def assert_same_rows(ours: list[tuple], theirs: list[tuple], in_order: bool = False) -> None:
+    """Values must be equal and of one type, except that doubles may differ in their last digits."""
+    if not in_order:
+        ours, theirs = sorted(ours, key=_sort_key), sorted(theirs, key=_sort_key)
+    assert len(ours) == len(theirs)
+    assert [pair for pair in zip(ours, theirs, strict=True) if not all(map(_agree, *pair))][:3] == []
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Columns and rows must agree, and so must their order if the SQL ends in an ``ORDER BY`` line."""
     relation = duck(folder).sql(sql)
     assert result.columns == relation.columns
-    ours, theirs = list(map(tuple, result.collect())), relation.fetchall()
-    if not re.search(r"\nORDER BY .*$", sql):
-        ours, theirs = sorted(ours, key=_sort_key), sorted(theirs, key=_sort_key)
-    assert len(ours) == len(theirs)
-    assert [pair for pair in zip(ours, theirs, strict=True) if not all(map(_agree, *pair))][:3] == []
+    assert_same_rows(result.collect(), relation.fetchall(), in_order=sql.splitlines()[-1].startswith("ORDER BY"))
 
 
 def assert_native_plan(result: DataFrame) -> None:
