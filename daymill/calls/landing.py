@@ -19,6 +19,7 @@ from daymill.sources.datasets import file_stream
 
 SLICE_COLUMNS = ("date", "region")
 
+# The first line of a call file. The files have a space before their last field, and so does the header.
 FILE_HEADER = "user_id,call_region, call_time"
 FILE_SCHEMA = "user_id string, call_region string, call_time string"
 

@@ -17,7 +17,7 @@ typed_calls AS (
 counts AS (SELECT date, region, user_id, count(*) AS count FROM calls GROUP BY ALL),
 served AS (SELECT call_date AS date, region_code AS region, user_id, call_count AS count FROM served_calls)"""
 
-CALLS_PER_USER = f"WITH {CALLS} SELECT * FROM counts"
+CALL_COUNTS = f"WITH {CALLS} SELECT * FROM counts"
 
 CALL_FIELD_COUNTS = f"""
 WITH {CALLS}

@@ -1,10 +1,14 @@
 """Invented calls with a realistic spread over the regions, for trying out the loads at any size."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymill.filesystem import listed_path_ends, rename_file
+from daymill.workspace import unique_name
+
 # Each region's percentage of all calls.
 REGION_WEIGHTS = {"MSK": 50, "SPB": 30, "KHB": 10, "POV": 4, "SIB": 3, "SOU": 3}
 
@@ -29,3 +33,18 @@ def generate_calls(
         F.get(F.lit(tickets), draw("call_region", len(tickets)).cast("int")).alias("call_region"),
         draw("call_time", CALL_SECONDS).cast("int").alias("call_time"),
     )
+
+
+def deliver_calls(calls: DataFrame, landing_root: str) -> None:
+    """Write generated calls as landing files, one per region and day. A file that exists already is an error."""
+    spark = calls.sparkSession
+    padded_time = F.concat(F.lit(" "), F.col("call_time").cast("string"))
+    fields = calls.select("call_region", "date", "user_id", "call_region", padded_time)
+    as_in_file = fields.toDF("region", "date", *FILE_HEADER.split(","))
+    # Spark cannot name its files, so they are written beside their destination, where no load looks, and renamed.
+    unnamed = f"{landing_root}/{unique_name('_generated')}"
+    writer = as_in_file.repartition("region", "date").write.partitionBy("region", "date")
+    writer.csv(unnamed, header=True, ignoreLeadingWhiteSpace=False)
+    for path in listed_path_ends(spark.read.text(unnamed), 3):
+        region, day = re.match(r"region=(.+)/date=(.+)/", path).groups()
+        rename_file(spark, f"{unnamed}/{path}", f"{landing_root}/{region}/{day}.csv")

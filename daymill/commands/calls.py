@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymill.calls import reports, serving
 from daymill.calls.counts import count_calls, save_call_counts, save_field_counts
 from daymill.calls.landing import LandingFolder
-from daymill.calls.synthetic import generate_calls
-from daymill.sources.csv_files import overwrite_csv_partitions
+from daymill.calls.synthetic import deliver_calls, generate_calls
 from daymill.sources.jdbc import Database
 
 
@@ -33,9 +32,9 @@ def _fail_if_refused(report: serving.LoadReport) -> None:
         raise SystemExit("Refused slices: " + ", ".join(f"{piece.region}/{piece.date}" for piece in report.refused))
 
 
-def generate(spark: SparkSession, root: str, first: date, last: date, calls_per_day: int = 100_000) -> None:
-    """Write invented calls for a range of dates as CSV files."""
-    overwrite_csv_partitions(generate_calls(spark, first, last, calls_per_day), root, ["date"])
+def generate(spark: SparkSession, landing_root: str, first: date, last: date, calls_per_day: int = 100_000) -> None:
+    """Fill a landing folder with invented calls for a range of dates, to try the loads on."""
+    deliver_calls(generate_calls(spark, first, last, calls_per_day), landing_root)
 
 
 def count(spark: SparkSession, landing_root: str, output_root: str, dates: Collection[date] | None = None) -> None:

@@ -25,6 +25,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def rename_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on the same file system, without ever replacing another."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _decoded(uri_path: Column) -> Column:
     # In a URI's path a plus sign stands for itself, whereas url_decode would turn it into a space.
     decoded = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))

@@ -21,6 +21,7 @@ def exact_mean(value: Column) -> Column:
     A sum of doubles changes with the partitioning, which can tip a mean such as 0.125 to either side when it
     is cut to two places or compared for a tie. A sum of decimals is exact but six times slower. So whole
     millionths are added as integers, and only a value with more places is converted to find what is left.
+    A group's sum must stay below nine trillion.
     """
     millionths = F.rint(value * 1e6).cast("bigint")
     rest = F.when(millionths / 1e6 != value, value.cast("decimal(31, 18)") - _from_millionths(millionths))

@@ -9,6 +9,7 @@ from daymill.functions.parsing import leading_year, matches_whole
 from daymill.sources.csv_files import read_csv
 from daymill.sources.tables import replace_table
 
+# The measures of how a track sounds, each from 0 to 1.
 AUDIO_FEATURES = ("danceability", "energy", "speechiness", "acousticness", "liveness", "valence")
 
 CATALOGUE_SCHEMA = StructType(
@@ -29,7 +30,7 @@ _QUOTED_NAME = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 
 
 def read_catalogue(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The typed rows of the catalogue's CSV files. Commas, quotes and line breaks in titles survive."""
+    """The typed rows of the catalogue's CSV files, whose columns may come in any order and among others."""
     return read_csv(spark, path, CATALOGUE_SCHEMA, line_end)
 
 

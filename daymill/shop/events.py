@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daymill.functions.times import moment
 
+# The fields of an event, in the order in which the shop exports them.
 EVENT_COLUMNS = (
     "event_time",
     "event_type",

@@ -10,7 +10,11 @@ from daymill.operators.salting import salted_count
 
 
 def events_per_city(
-    events: DataFrame, day: date, hot_cities: Collection[str] = (), spread_over: int | None = None
+    events: DataFrame,
+    day: date,
+    hot_cities: Collection[str] = (),
+    spread_over: int | None = None,
+    date_column: str = "event_date",
 ) -> DataFrame:
     """One day's ``event_count`` per city, the largest first.
 
@@ -18,7 +22,7 @@ def events_per_city(
     the fastest way. ``spread_over`` first deals the rows evenly to that many tasks, which helps when the input
     files are themselves lopsided. ``hot_cities`` counts those cities in salted parts. The counts never differ.
     """
-    cities = events.where(F.col("event_date") == day.isoformat()).select("city")
+    cities = events.where(F.col(date_column) == day.isoformat()).select("city")
     if spread_over:
         cities = cities.repartition(spread_over)
     counts = salted_count(cities, "city", hot_cities) if hot_cities else cities.groupBy("city").count()

@@ -14,7 +14,7 @@ _MOMENTS += ["2019-11-15", "2019-11-16", "2019-11-24", "2019-11-29", "2019-11-30
 _SECONDS = [-1800, -1, 0, 0, 0.5, 1, 1800, 1800.5, 3601, 40_000]
 
 # The same name in two Unicode forms, and two that UTF-16 would order the other way.
-_TEXTS = [None, "", " ", "a", "A", "a ", "café", "café", "～", "\U0001f3b5"]
+_TEXTS = [None, "", " ", "a", "A", "a ", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f3b5"]
 
 _TIME_FIELDS = ["2019-12-01 08:05:30 UTC"] * 8 + ["2019-12-02 23:59:59", "2019-10-06 02:30:00", "", "2019-12-01"]
 _TIME_FIELDS += ["2019-02-30 00:00:00", "2019-12-01 24:00:00", "2019-12-01 23:59:60", "2019-12-01T08:05:30"]
@@ -25,7 +25,7 @@ _PRICE_FIELDS = ["1.50", "-2", "0", ""] * 4 + ["1.", ".5", "1e3", "NaN", "1.5d",
 _TEXT_FIELDS = ["view", "", " ", "null", '"open', '"quoted"', "back\\slash", "it's", "я"]
 _ODD_LINES = ["", "   ", "event_time,event_type", "event_time,", "event_time", ",", ",,,,,,,,", " event_time,x"]
 
-_ARTISTS = ["'A'", "'B'", "'C'", "'a'", "'A, Jr.'", '"O\'B"', "'D [x]'", "''", "'～'", "'\U0001f3b5'", "'E \"x\"'"]
+_ARTISTS = ["'A'", "'B'", "'C'", "'a'", "'A, Jr.'", '"O\'B"', "'D [x]'", "''", "'\uff5e'", "'\U0001f3b5'", "'E \"x\"'"]
 _ODD_LISTS = [None, "", "[]", "['A'", "['A','B']", "['A\\'s']", "['A']\n", "['two\nlines']", "['Solo']", "['P', 'Q']"]
 _TITLES = [*_TEXTS, 'say "hi"', '"', "a,b", "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", "#1", "null"]
 _RELEASES = ["2020"] * 12 + ["2019-05", "2018-05-01", "2016", "2015", "0000", "19??", "unknown", "20201", "", None]

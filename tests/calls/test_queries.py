@@ -21,4 +21,4 @@ def test_query_matches_its_sql(spark, datasets, query):
 
 
 def test_counts_per_user_match_their_sql(spark, datasets):
-    assert_matches_sql(count_calls(queries.archived_calls(spark, datasets)), sql.CALLS_PER_USER, datasets)
+    assert_matches_sql(count_calls(queries.archived_calls(spark, datasets)), sql.CALL_COUNTS, datasets)

@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daymill.frames import literal_rows
 from daymill.plans.inspection import operators
@@ -106,6 +107,11 @@ def test_any_csv_can_be_loaded_but_a_declared_schema_is_checked(spark, table, tm
     folder = write_files(tmp_path, {"days.csv": 'day,value,note\n2020-01-01,1,"a, ""b"""\n'})
     load_csv(spark, folder, table, ["day"])
     assert bag(spark.table(table)) == bag([(1, 'a, "b"', DAY_1)])
+    assert bag(read_csv(spark, folder, StructType.fromDDL("value double, day date"))) == bag([(DAY_1, 1.0, 'a, "b"')])
+    with pytest.raises(ValueError, match="lack .'amount'."):
+        read_csv(spark, folder, StructType.fromDDL("amount int"))
+
+    write_files(tmp_path, {"swapped.csv": "value,day,note\n2,2020-01-02,c\n"})
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, folder, spark.table(table).schema).collect()
 
