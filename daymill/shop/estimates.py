@@ -11,9 +11,9 @@ SKETCH_BITS = 13
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# A quantile's rank is off by at most one part in this many. Each task sends a summary of about this many prices
+# A quantile's rank is off by up to two parts in this many. Each task sends a summary of about this many prices
 # for every category, so a much finer one would shuffle as much as the prices themselves.
-QUANTILE_ACCURACY = 250
+QUANTILE_ACCURACY = 500
 
 
 def store_customer_sketches(events: DataFrame, table: str) -> None:

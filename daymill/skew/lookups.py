@@ -57,14 +57,12 @@ def count_list_matches(
     ``strategies`` says how single lists are joined, and ``default`` covers the others. Lists with the same
     strategy share one pass over the log. Every choice gives the same counts.
     """
-    name = F.col("list_name")
     lists = lists.select("list_name", "event_id")
-    special = {list_name: wanted for list_name, wanted in (strategies or {}).items() if wanted != default}
-    shares = {default: ~name.isin(*special)} | {
-        wanted: name.isin([list_name for list_name in special if special[list_name] == wanted])
-        for wanted in special.values()
-    }
-    parts = [_matches(events, lists.where(share), wanted, limit_bytes) for wanted, share in shares.items()]
+    exceptions = {name: strategy for name, strategy in (strategies or {}).items() if strategy != default}
+    parts = [_matches(events, lists.where(~F.col("list_name").isin(*exceptions)), default, limit_bytes)]
+    for strategy in set(exceptions.values()):
+        names = [name for name in exceptions if exceptions[name] == strategy]
+        parts.append(_matches(events, lists.where(F.col("list_name").isin(names)), strategy, limit_bytes))
     return _totals_per_list(lists, reduce(DataFrame.unionByName, parts))
 
 

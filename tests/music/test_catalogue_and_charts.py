@@ -4,6 +4,8 @@ import io
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from daymill.music import charts
 from daymill.music.catalogue import AUDIO_FEATURES, CATALOGUE_SCHEMA, credits_of, prepare_tracks, read_catalogue
@@ -57,6 +59,18 @@ def test_repeats_take_one_place_but_a_track_without_credits_takes_one_too(spark)
     assert bag(chart.select("rn", "track_id")) == bag([(1, 1), (2, 1), (4, 3)])
 
 
+@few_examples
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.none() | st.integers(0, 6), st.sampled_from(["2000", "?"])), min_size=60),
+    st.integers(1, 25),
+)
+def test_ruling_rows_out_early_never_changes_a_chart(spark, rows, size):
+    tracks = tracks_of(spark, [track(track_id, popularity, year=year) for track_id, popularity, year in rows])
+    by_popularity = Window.partitionBy("release_year").orderBy(F.desc_nulls_last("popularity"), "track_id")
+    plainly = tracks.distinct().withColumn("rn", F.row_number().over(by_popularity)).where(F.col("rn") <= size)
+    assert bag(charts.chart_tracks(tracks, size).drop("array_artist")) == bag(plainly.drop("array_artist"))
+
+
 def test_everyone_tied_at_the_cut_is_kept(spark):
     rows = [track(1, 90, "['A', 'B']"), track(2, 80, "['C']"), track(3, 80, "['A']"), track(4, 70, "['D']")]
     assert charts.chart_entries_with_ties(tracks_of(spark, rows), size=3).collect() == [("A", 2), ("B", 1), ("C", 1)]

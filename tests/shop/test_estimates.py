@@ -3,7 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from daymill.shop import queries
-from daymill.shop.estimates import QUANTILES, customers_by_period, store_customer_sketches
+from daymill.shop.estimates import QUANTILES, customers_by_period, price_quantiles, store_customer_sketches
 from tests.support import bag, duck
 
 EXACT_CUSTOMERS = """
@@ -45,3 +45,11 @@ def test_quantiles_are_real_prices_of_nearly_the_right_rank(spark, datasets):
             assert row[name] in prices
             assert sum(price < row[name] for price in prices) / len(prices) <= quantile + 0.01
             assert sum(price <= row[name] for price in prices) / len(prices) >= quantile - 0.01
+
+
+def test_quantiles_keep_their_rank_in_groups_of_every_size(spark):
+    sizes = spark.range(1, 1500, 7).toDF("category_id")
+    events = sizes.withColumn("price", F.explode(F.sequence(F.lit(1), "category_id"))).repartition(5)
+    for row in price_quantiles(events).collect():
+        for name, quantile in QUANTILES.items():
+            assert abs(row[name] - quantile * row.priced_count) <= 1 + 0.005 * row.priced_count

@@ -1,6 +1,7 @@
 """Each model is judged on held-out data against a simple rule, and must be blind to what it is judged on."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
 from itertools import filterfalse, islice
@@ -16,7 +17,7 @@ from daymill.shop.events import before
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
 from daymill.shop.queries import FIRST_FORECAST_DAY, TRAINING_CUTOFF
-from daymill.shop.recommendations import recommend_products
+from daymill.shop.recommendations import PRIOR_PRODUCTS, recommend_products
 from daymill.sources.datasets import read_dataset
 from tests.support import bag, data_dir, duck, event, frame
 
@@ -108,6 +109,25 @@ def test_each_user_gets_ten_unseen_products_or_all_that_are_left(spark, datasets
         assert len(lists[user]) == len(set(lists[user]) & (catalogue - known)) == min(10, len(catalogue - known))
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
+    rng = random.Random(0)
+    category_of = {product: rng.choice([None, 1, 1, 2, 3]) for product in range(60)}
+    seen = {(user, int(60 * rng.random() ** 2)) for user in range(30) for _ in range(1 + user * user // 4)}
+    audience = Counter(product for _, product in seen)
+    category_audience = Counter(category_of[product] for _, product in seen)
+    history = Counter((user, category_of[product]) for user, product in seen if category_of[product])
+
+    def score(user, product):
+        own = history[user, category_of[product]] / category_audience[category_of[product]]
+        return audience[product] * (own + PRIOR_PRODUCTS / len(seen))
+
+    rows = [event("2019-10-01", user_id=user, product_id=item, category_id=category_of[item]) for user, item in seen]
+    found = sorted(recommend_products(frame(spark, "market_events", rows), TRAINING_CUTOFF, n=5).collect())
+    for user in range(30):
+        best = sorted((score(user, product) for product in audience if (user, product) not in seen), reverse=True)
+        assert [score(user, row.product_id) for row in found if row.user_id == user] == pytest.approx(best[:5])
+
+
 def test_recommendations_clearly_beat_the_bestsellers(spark):
     seen, later = products_by_user(data_dir("sf0.1"), "<"), products_by_user(data_dir("sf0.1"), ">=")
     audience = Counter(product for products in seen.values() for product in products)
