@@ -15,6 +15,7 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from daymill.commands import GROUPS
+from daymill.plans.inspection import plan_text
 from daymill.session import single_machine, start_session
 from daymill.sources.tables import replace_table
 
@@ -54,6 +55,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, default=parameter.default, **_conversion(parameter.annotation))
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save", metavar="TABLE", help="replace this table with the result instead of showing it")
+        parser.add_argument("--explain", action="store_true", help="also print the plan of the result")
     parser.set_defaults(job=job)
 
 
@@ -81,6 +83,15 @@ def _bind(spark: SparkSession, parameter: inspect.Parameter, parsed: argparse.Na
     return value
 
 
+def _hand_over(result: DataFrame, parsed: argparse.Namespace) -> None:
+    if parsed.explain:
+        print(plan_text(result))
+    if parsed.save:
+        replace_table(result, parsed.save)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name."""
     parsed = build_parser().parse_args(arguments)
@@ -91,7 +102,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or start_session(f"daymill {parsed.job.__name__}", settings)
     parameters = inspect.signature(parsed.job).parameters.values()
     result = parsed.job(**{parameter.name: _bind(spark, parameter, parsed) for parameter in parameters})
-    if isinstance(result, DataFrame) and parsed.save:
-        replace_table(result, parsed.save)
-    elif isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=False)
+    if isinstance(result, DataFrame):
+        _hand_over(result, parsed)

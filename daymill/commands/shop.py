@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.shop import behaviour, daily, deliveries, estimates, export, reports
+from daymill.shop import behaviour, daily, deliveries, estimates, events, export, reports
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
 from daymill.shop.recommendations import recommend_products
@@ -33,6 +33,8 @@ JOBS = (
     deliveries.append_delivery,
     deliveries.first_deliveries,
     deliveries.lateness_by_date,
+    deliveries.storage_by_date,
+    events.with_category_levels,
     reports.top_categories,
     reports.price_histogram,
     reports.brand_vs_rest,

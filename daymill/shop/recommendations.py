@@ -29,11 +29,16 @@ def _shelves_of_product() -> Column:
     return F.explode(F.array_compact(F.array(F.lit(WHOLE_SHOP), F.col("category_id").cast("string")))).alias("shelf")
 
 
-def _candidates(seen: DataFrame, n: int) -> DataFrame:
+def _products(training: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each product's ``audience`` of distinct users, and the category that most of its events name."""
+    filed = training.where(F.col("category_id").isNotNull()).groupBy("product_id", "category_id").count()
+    usual = top_n_per_group(filed, ["product_id"], [F.desc("count"), "category_id"], 1)
+    audiences = seen.groupBy("product_id").agg(F.count("*").alias("audience"))
+    return audiences.join(usual.select("product_id", "category_id"), "product_id", "left")
+
+
+def _candidates(seen: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """Each user's candidate products with a ``score``. One that stands on two of their shelves comes twice."""
-    products = checkpoint(
-        seen.groupBy("product_id").agg(F.max("category_id").alias("category_id"), F.count("*").alias("audience"))
-    )
     shelved = products.select(_shelves_of_product(), "product_id", "audience")
     slots = number_rows(shelved, ["shelf", F.desc("audience"), "product_id"], "slot")
     shelves = checkpoint(
@@ -42,7 +47,7 @@ def _candidates(seen: DataFrame, n: int) -> DataFrame:
         )
     )
     history = checkpoint(
-        skew_safe_join(seen.drop("category_id"), products.drop("audience"), "product_id")
+        skew_safe_join(seen, products.drop("audience"), "product_id")
         .select("user_id", _shelves_of_product())
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("seen"))
@@ -67,16 +72,12 @@ def recommend_products(events: DataFrame, cutoff: datetime, n: int = 10) -> Data
 
     A user gets fewer only if fewer are left to see. Nothing is random, so equal input gives equal output.
     """
-    seen = checkpoint(
-        before(events, cutoff)
-        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("user_id", "product_id")
-        .agg(F.max("category_id").alias("category_id"))
-    )
+    training = before(events, cutoff).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    seen = checkpoint(training.select("user_id", "product_id").distinct())
     # Seen products join in without a score, so that one aggregation drops them and merges double candidates.
     unseen = (
-        _candidates(seen, n)
-        .unionByName(seen.drop("category_id"), allowMissingColumns=True)
+        _candidates(seen, checkpoint(_products(training, seen)), n)
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("unseen"))
         .where("unseen")
