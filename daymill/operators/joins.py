@@ -96,5 +96,5 @@ def skew_safe_join(
     if how != "inner":
         return salted_join(larger, smaller, key, find_salts(larger, key), {}, how)
     if few_match:
-        larger = possible_matches(larger, smaller, key)
+        larger = possible_matches(larger, smaller, [key])
     return salted_join(larger, smaller, key, find_salts(larger, key), find_salts(smaller, key))

@@ -4,6 +4,8 @@ A list of keys that is too large to broadcast still fits a Bloom filter of a few
 filter by itself only for a side that is small and filtered, so here one is built from an aggregation and a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,24 @@ MOST_WORDS = 2_000_000
 KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 32
 
 
-def _word_and_bits(key: str, words: int) -> tuple[Column, Column]:
-    """Where a key is marked: one word, and three bits within it."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {start}) & 63))" for start in (46, 52, 58))
-    return F.pmod(F.xxhash64(key), F.lit(words)), F.expr(bits)
+def _word_and_bits(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """Where a row's keys are marked: one word, and three bits within it."""
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
+    return F.pmod(F.expr(hashed), F.lit(words)), F.expr(bits)
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: str, most_words: int = MOST_WORDS) -> DataFrame:
-    """All of ``rows`` whose ``key`` occurs in ``wanted``, and a few others. ``rows`` is not shuffled.
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_words: int = MOST_WORDS
+) -> DataFrame:
+    """All of ``rows`` whose ``keys``, null or not, occur in ``wanted``, and a few others. ``rows`` is not shuffled.
 
-    If the keys are too many for the filter to help, or of different types, every row is kept.
+    If ``wanted`` is too long for the filter to help, or its keys are of other types, every row is kept.
     """
-    keys = wanted.count()
-    if keys > most_words * MOST_KEYS_PER_WORD or rows.schema[key].dataType != wanted.schema[key].dataType:
+    length = wanted.count()
+    if length > most_words * MOST_KEYS_PER_WORD or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
         return rows
-    word, bits = _word_and_bits(key, min(keys // KEYS_PER_WORD + 1, most_words))
+    word, bits = _word_and_bits(keys, min(length // KEYS_PER_WORD + 1, most_words))
     marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marked"))
     all_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_marked")) == bits)
     return rows.join(F.broadcast(marks), all_marked, "left_semi")

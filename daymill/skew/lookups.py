@@ -31,7 +31,7 @@ def _matches(events: DataFrame, lists: DataFrame, wanted: JoinStrategy, limit_by
         return events.join(listed, "event_id").select("list_name", "matches")
     if strategy != wanted:
         # The lists were found too large to broadcast, but a filter made from them may still fit.
-        events = possible_matches(events, lists, "event_id")
+        events = possible_matches(events, lists, ["event_id"])
     # The log has to be shuffled anyway, and counting it on the way shrinks a hot id to one row per task.
     return _matches_by_count(events.groupBy("event_id").count(), listed)
 

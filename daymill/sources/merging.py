@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from daymill.operators.joins import null_safe_join
+from daymill.operators.screening import possible_matches
 from daymill.sources.tables import append_rows, describe_table, ensure_table, overwrite_partitions, within_partitions_of
 from daymill.workspace import checkpoint, scratch_until_done
 
@@ -16,12 +17,14 @@ def insert_absent(rows: DataFrame, table: str, keys: Sequence[str], partition_by
     """Append one row for each key that the table lacks, and change nothing that it holds.
 
     The table itself says what is new, so a rerun after a stop inserts no key twice. Only the partitions of
-    ``rows`` are searched, so ``keys`` must include the partition columns.
+    ``rows`` are searched, so ``keys`` must include the partition columns. Those are screened while they are
+    read, so a small batch does not shuffle a large table.
     """
     spark = rows.sparkSession
     ensure_table(spark, table, rows.schema, partition_by)
     candidates = checkpoint(rows.dropDuplicates(list(keys)))
-    known = spark.table(table).where(within_partitions_of(candidates, partition_by)).select(*keys).distinct()
+    stored = spark.table(table).where(within_partitions_of(candidates, partition_by)).select(*keys)
+    known = possible_matches(stored, candidates, keys).distinct()
     append_rows(null_safe_join(candidates, known, keys, "left_anti"), table, partition_by)
 
 

@@ -83,13 +83,13 @@ def test_even_a_requested_broadcast_yields_to_the_size(spark):
 
 @pytest.mark.parametrize(("most_words", "most_kept"), [(10_000, 2_500), (100, 12_000), (10, 100_000)])
 def test_screening_keeps_every_match_and_few_strangers_while_the_filter_has_room(spark, most_words, most_kept):
-    kept = possible_matches(spark.range(100_000), spark.range(0, 100_000, 100), "id", most_words)
+    kept = possible_matches(spark.range(100_000), spark.range(0, 100_000, 100), ["id"], most_words)
     assert kept.where("id % 100 = 0").count() == 1_000
     assert kept.count() <= most_kept
 
 
 def test_keys_of_different_types_are_not_screened(spark):
-    assert possible_matches(spark.range(10), spark.range(5).selectExpr("int(id) AS id"), "id").count() == 10
+    assert possible_matches(spark.range(10), spark.range(5).selectExpr("int(id) AS id"), ["id"]).count() == 10
 
 
 def test_null_meets_null_in_a_null_safe_join(spark):
