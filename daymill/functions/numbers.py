@@ -27,3 +27,9 @@ def exact_mean(value: Column) -> Column:
     rest = F.when(millionths / 1e6 != value, value.cast("decimal(31, 18)") - _from_millionths(millionths))
     total = _from_millionths(F.sum(millionths)) + F.zeroifnull(F.sum(rest.cast("double"))).cast("decimal(31, 18)")
     return F.try_divide(total.cast("decimal(38, 20)"), F.count(value).cast("decimal(15, 0)"))
+
+
+def fixed_point_mean(value: Column, places: int) -> Column:
+    """Aggregate: a cheaper :func:`exact_mean`, for values that are known to have at most ``places`` decimals."""
+    units = F.sum(F.rint(value * 10**places).cast("bigint"))
+    return F.try_divide(units.cast("decimal(18, 0)"), (F.count(value) * 10**places).cast("decimal(19, 0)"))

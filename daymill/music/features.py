@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymill.functions.numbers import exact_mean
+from daymill.functions.numbers import exact_mean, fixed_point_mean
 from daymill.music.catalogue import AUDIO_FEATURES
 from daymill.operators.ranking import top_n_per_group
 
@@ -39,7 +39,7 @@ def top_artists_per_feature(credits: DataFrame, features: Sequence[str] = AUDIO_
     standings = (
         relative_to_year(credits, features)
         .groupBy("name_artist")
-        .agg(*(exact_mean(F.col(ratio)).alias(ratio) for ratio in ratios))
+        .agg(*(fixed_point_mean(F.col(ratio), PLACES).alias(ratio) for ratio in ratios))
         .unpivot("name_artist", ratios, "characteristic", "val")
         .where(F.col("val").isNotNull())
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
 from daymill.functions.arrays import longest_run
-from daymill.functions.numbers import exact_mean
+from daymill.functions.numbers import exact_mean, fixed_point_mean
 from daymill.functions.parsing import leading_year, parse_decimal, parse_id, parse_integer, parse_utc_time
 from daymill.functions.times import hour_start, moment, seconds_between
 from tests.support import few_examples
@@ -65,6 +65,12 @@ def test_a_mean_exactly_between_two_hundredths_goes_up(spark):
     assert rows.agg(F.round(exact_mean(F.col("value")), 2)).first()[0] == Decimal("0.01")
 
 
+def test_equal_means_tie_although_their_sums_of_doubles_differ(spark):
+    rows = literal_rows(spark, [(1, 0.1), (1, 0.2), (2, 0.15), (2, None), (3, None)], "key int, value double")
+    means = dict(rows.groupBy("key").agg(fixed_point_mean(F.col("value"), 2)).collect())
+    assert means == {1: Decimal("0.15"), 2: Decimal("0.15"), 3: None}
+
+
 @few_examples
 @given(st.lists(st.decimals(-1000, 1000, places=12) | st.decimals(0, 1, places=3) | st.none(), min_size=1))
 def test_exact_mean_equals_the_mean_of_fractions(spark, values):
