@@ -49,7 +49,7 @@ def lcp_array(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
         return np.zeros(len(order), np.int64)
     neighbour = np.empty_like(order)
     neighbour[order] = np.roll(order, 1)
-    compared = np.flatnonzero(np.roll(symbols, 1) != symbols[neighbour - 1])
+    compared = np.append(np.flatnonzero(np.roll(symbols, 1) != symbols[neighbour - 1]), order[0])
     reach = np.zeros_like(order)
     reach[compared] = compared + _common_lengths(symbols, compared, neighbour[compared])
     return np.maximum.accumulate(reach)[order] - order
