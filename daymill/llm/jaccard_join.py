@@ -11,7 +11,6 @@ One tree over a whole corpus would neither fit a task nor prune well, so the set
 """
 
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -128,14 +127,17 @@ def _row_key(text_hash: Column) -> Column:
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each ``node`` that is linked to others, with its ``component`` and the number of rows in those others."""
+
+    def search(members: pa.Table) -> pa.Table:
+        return _search_page(settings, members)
+
     pages, pairs = _pages(nodes, settings)
     wanted = stored(nodes.join(pages, "node").select(_row_key(F.col("text_hash")), "node", "copies", "page"), "paged")
     texts = id_and_text(docs).select(_row_key(F.xxhash64("text")), "text")
     members = texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
     needed = pairs.withColumn("page", F.explode(F.array_distinct(F.array("indexed", "probing"))))
     searches = members.join(needed, "page").groupBy("indexed", "probing")
-    schema = "node bigint, root bigint, links bigint"
-    found = stored(searches.applyInArrow(partial(_search_page, settings), schema), "links")
+    found = stored(searches.applyInArrow(search, "node bigint, root bigint, links bigint"), "links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     return found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 

@@ -7,7 +7,6 @@ document has, and boilerplate stays out of them.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -132,7 +131,10 @@ def shingle_profiles(
         for chunk, part in enumerate(parts, start=TaskContext.get().partitionId() << 32):
             yield from _requests(part, chunk, shingle_words, shards)
 
+    def receive(messages: pa.Table) -> pa.Table:
+        return _profiles(threshold, messages)
+
     # The fixed order makes a retried task form the same chunks again.
     requests = rows.sortWithinPartitions("doc_id", "text_hash").mapInArrow(send, from_arrow_schema(_MESSAGE))
     replies = requests.groupBy("shard").applyInArrow(_replies, requests.schema)
-    return replies.groupBy("chunk").applyInArrow(partial(_profiles, threshold), _PROFILE_SCHEMA)
+    return replies.groupBy("chunk").applyInArrow(receive, _PROFILE_SCHEMA)
