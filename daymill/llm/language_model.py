@@ -44,9 +44,9 @@ class Smoothing(NamedTuple):
     shard estimates its probabilities from its own counts, and they still add up to 1 in every context.
     """
 
-    bigram_prior: float = 500.0
-    trigram_prior: float = 5000.0
-    floor: float = 0.2
+    bigram_prior: float = 100.0
+    trigram_prior: float = 1000.0
+    floor: float = 0.5
 
     def bigram_probability(self, unigrams: Unigrams, previous: np.ndarray, word: np.ndarray, count: np.ndarray):
         """``P(word | previous)`` for bigrams that were seen ``count`` times."""

@@ -35,7 +35,7 @@ class RepetitionRules:
     window_words: int = 5
     max_window_percent: int = 20
     passage_words: int = 8
-    max_covered_share: float = 0.18
+    max_covered_share: float = 0.2
     max_repeat_words: int = 200
 
 
