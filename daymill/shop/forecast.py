@@ -6,55 +6,76 @@ what beats repeating last week.
 """
 
 from datetime import date, datetime, time, timedelta
-from statistics import median_low
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymill.frames import literal_rows
 from daymill.functions.times import add_hours, hour_start, moment
 from daymill.operators.joins import null_safe_join
 from daymill.shop.events import before, category_level
 from daymill.workspace import checkpoint
 
-HISTORY = timedelta(weeks=8)
-
-# A day this many times busier or quieter than the median is a sale or an outage, and is not learned from.
-UNUSUAL_FACTOR = 2.0
+HALF_LIFE_DAYS = 42
 
 # A category's own hourly pattern outweighs the shop's once it rests on this many events.
 PATTERN_PRIOR_EVENTS = 20_000
 
-# Holds the trend and the weekday effects near zero while there are few days to learn them from.
-RIDGE = 0.5
-
+# These are in logarithms of daily totals. The first is how large a weekday's effect, or the growth in one
+# half-life, is expected to be. The second is the least noise that is assumed.
+_TYPICAL_EFFECT, _LEAST_NOISE = 0.15, 0.002
+# A day that is this many times the noise away from the fit weighs half.
+_HALF_WEIGHT_DEVIATIONS = 3
+_NOISE_PER_MEDIAN_DEVIATION = 1.4826
+_REFITS = 10
 
-def _ordinary_days(totals: dict[date, int]) -> dict[date, int]:
-    usual = median_low(totals.values()) if totals else 0
-    return {day: total for day, total in totals.items() if usual / UNUSUAL_FACTOR <= total <= usual * UNUSUAL_FACTOR}
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]
 
-def _expected_totals(totals: dict[date, int], coming: list[date]) -> list[float]:
-    """Fit steady growth and weekday effects to the logarithm of the daily totals, and carry them forward."""
-    if not totals:
-        return [0.0] * len(coming)
-
-    def inputs(days: list[date]) -> np.ndarray:
-        return np.array([[(day - coming[0]) / HISTORY, *np.eye(7)[day.weekday()]] for day in days])
 
-    known, levels = inputs(list(totals)), np.log(list(totals.values()))
-    centred = known - known.mean(axis=0)
-    effects = np.linalg.solve(centred.T @ centred + RIDGE * np.eye(known.shape[1]), centred.T @ levels)
-    return np.exp(levels.mean() + (inputs(coming) - known.mean(axis=0)) @ effects).tolist()
+def _fit_days(totals: dict[date, int], coming: list[date], half_life_days: float) -> tuple[list[float], list[float]]:
+    """The weight of each known day, and the total to expect on each coming one.
 
-
-def _hourly_shares(past: DataFrame, totals: dict[date, int]) -> DataFrame:
+    Steady growth and weekday effects are fitted to the logarithms of all daily totals. A day weighs less the older
+    it is, and the less its weekday explains it, as with a sale or an outage.
+    """
+    if not totals:
+        return [], [0.0] * len(coming)
+    newest, levels = max(totals), np.log(list(totals.values()))
+
+    def inputs(days: list[date], origin: date) -> np.ndarray:
+        return np.array([[1, (day - origin).days / half_life_days, *np.eye(7)[day.weekday()]] for day in days])
+
+    known, weekdays = inputs(list(totals), newest), np.array([day.weekday() for day in totals])
+    recency = 2 ** known[:, 1]
+    usual = {day: _weighted_median(levels[weekdays == day], recency[weekdays == day]) for day in set(weekdays)}
+    residuals = levels - [usual[day] for day in weekdays]
+    for _ in range(_REFITS):
+        noise = max(_NOISE_PER_MEDIAN_DEVIATION * _weighted_median(np.abs(residuals), recency), _LEAST_NOISE)
+        weights = recency / (1 + (residuals / (_HALF_WEIGHT_DEVIATIONS * noise)) ** 2)
+        ridge = np.diag([0] + [(noise / _TYPICAL_EFFECT) ** 2] * (known.shape[1] - 1))
+        effects = np.linalg.solve(known.T * weights @ known + ridge, known.T * weights @ levels)
+        residuals = levels - known @ effects
+
+    # Growth is not carried across a gap in the history, and a weekday that passed twice without events is a day off.
+    expected = np.exp(inputs(coming, coming[0] - timedelta(days=1)) @ effects)
+    is_open = [day.weekday() in usual or newest - min(totals) < timedelta(weeks=2) for day in coming]
+    return weights.tolist(), (expected * is_open).tolist()
+
+
+def _hourly_shares(past: DataFrame, day_weights: dict[date, float]) -> DataFrame:
     """Each ``cat_1`` with ``shares``: the part of the shop's daily total that it gets in each of the 24 hours."""
-    learned = F.when(F.col("day").isin(*totals), F.col("actual"))
-    by_hour = past.select("cat_1", F.hour("hour_id").alias("hour"), learned.alias("events"))
+    # The calendar bounds the days.
+    weights = F.broadcast(literal_rows(past.sparkSession, day_weights.items(), "day date, weight double"))
+    learned = (F.col("actual") * F.col("weight")).alias("events")
+    by_hour = past.join(weights, "day").select("cat_1", F.hour("hour_id").alias("hour"), learned)
     events = F.array(*(F.expr(f"coalesce(sum(events) FILTER (WHERE hour = {hour}), 0)") for hour in range(24)))
-    all_events = max(sum(totals.values()), 1)
-    shop_pattern = F.lit([count / all_events for count in by_hour.agg(events).first()[0]])
+    shop_events = by_hour.agg(events).first()[0]
+    all_events = sum(shop_events) or 1
+    shop_pattern = F.lit([count / all_events for count in shop_events])
 
     own = F.col("own_events")
     shares = F.zip_with(
@@ -62,14 +83,17 @@ def _hourly_shares(past: DataFrame, totals: dict[date, int]) -> DataFrame:
         shop_pattern,
         lambda seen, usual: own / all_events * (seen + PATTERN_PRIOR_EVENTS * usual) / (own + PATTERN_PRIOR_EVENTS),
     )
-    categories = by_hour.groupBy("cat_1").agg(events.alias("events"), F.zeroifnull(F.sum("events")).alias("own_events"))
+    categories = by_hour.groupBy("cat_1").agg(events.alias("events"), F.sum("events").alias("own_events"))
     return categories.select("cat_1", shares.alias("shares"))
 
 
-def forecast_hourly_demand(events: DataFrame, first_day: date, days: int = 7) -> DataFrame:
+def forecast_hourly_demand(
+    events: DataFrame, first_day: date, days: int = 7, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The ``forecast`` for every category seen before ``first_day`` and every hour of ``days`` days from then.
 
-    Only earlier events shape it. Later ones, if there are any yet, are counted in ``actual`` for comparison.
+    All earlier events shape it, and a day weighs half as much as one ``half_life_days`` later. Later events, if
+    there are any yet, are only counted in ``actual`` for comparison.
     """
     start = datetime.combine(first_day, time.min)
     hours = checkpoint(
@@ -78,18 +102,17 @@ def forecast_hourly_demand(events: DataFrame, first_day: date, days: int = 7) ->
         .agg(F.count("*").alias("actual"))
     )
     past = hours.withColumn("day", F.col("hour_id").cast("date")).where(F.col("day") < first_day)
-    recent = past.where(F.col("day") >= first_day - HISTORY).groupBy("day").agg(F.sum("actual"))
-    totals = _ordinary_days(dict(sorted(recent.collect())))
-    expected = _expected_totals(totals, [first_day + timedelta(days=ahead) for ahead in range(days)])
+    totals = dict(sorted(past.groupBy("day").agg(F.sum("actual")).collect()))
+    weights, expected = _fit_days(totals, [first_day + timedelta(days=ahead) for ahead in range(days)], half_life_days)
 
     forecast = (
-        _hourly_shares(past, totals)
+        _hourly_shares(past, dict(zip(totals, weights, strict=True)))
         .select("cat_1", F.posexplode("shares").alias("hour", "share"))
         .select("*", F.posexplode(F.lit(expected)).alias("ahead", "total"))
         .select(
             "cat_1",
             add_hours(moment(start), F.col("ahead") * 24 + F.col("hour")).alias("hour_id"),
-            (F.col("total") * F.col("share")).alias("forecast"),
+            F.round(F.col("total") * F.col("share"), 6).alias("forecast"),
         )
     )
     observed = hours.where(F.col("hour_id") >= moment(start))

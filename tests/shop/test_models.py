@@ -164,4 +164,23 @@ def test_one_wild_day_does_not_move_the_forecast(spark):
     steady = [event(f"2019-11-{day:02} 09:00", category_code="a.b") for day in range(1, 24)] * 10
     events = frame(spark, "market_events", steady + [event("2019-11-20 03:00")] * 500)
     for row in forecast_hourly_demand(events, FIRST_FORECAST_DAY).collect():
-        assert row.forecast == pytest.approx(10 if (row.cat_1, row.hour_id.hour) == ("a", 9) else 0)
+        assert row.forecast == pytest.approx(10 if (row.cat_1, row.hour_id.hour) == ("a", 9) else 0, abs=0.01)
+
+
+def forecasts_at_nine(spark, per_day, first_day, days):
+    """The week's forecasts by weekday, from a history of ``per_day(day)`` events at nine on each of some days."""
+    history = [first_day + timedelta(days=ahead) for ahead in range(days)]
+    events = frame(spark, "market_events", [event(f"{day} 09:00") for day in history for _ in range(per_day(day))])
+    rows = forecast_hourly_demand(events, FIRST_FORECAST_DAY).where("hour(hour_id) = 9").collect()
+    return [row.forecast for row in sorted(rows, key=lambda row: row.hour_id.weekday())]
+
+
+def test_busy_weekends_and_days_off_are_learned(spark):
+    week = [0, 100, 100, 100, 100, 300, 300]
+    found = forecasts_at_nine(spark, lambda day: week[day.weekday()], FIRST_FORECAST_DAY - timedelta(weeks=5), 35)
+    assert found == pytest.approx(week, abs=0.1)
+
+
+def test_a_history_that_ended_long_ago_still_counts(spark):
+    found = forecasts_at_nine(spark, lambda day: 20, FIRST_FORECAST_DAY - timedelta(weeks=30), 28)
+    assert found == pytest.approx([20] * 7)
