@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from daymill.filesystem import exists, listed_path_ends, source_path_end
 from daymill.frames import literal_rows
@@ -97,11 +98,15 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The files under ``root``. Set ``multiline`` if fields can hold line breaks; files are then not split."""
+    """The files under ``root``.
+
+    ``multiline`` lists the files whose fields can hold line breaks, as ``REGION/yyyy-MM-dd.csv``, or is true for
+    all. Such a file cannot be split between tasks, while all others can.
+    """
 
     spark: SparkSession
     root: str
-    multiline: bool = False
+    multiline: bool | Collection[str] = False
 
     def scan(self, dates: Collection[date] | None = None, regions: Collection[str] | None = None) -> Delivery:
         """What has landed for the given dates and regions, by default for all. Other files are not read.
@@ -111,21 +116,25 @@ class LandingFolder:
         if not exists(self.spark, self.root):
             raise FileNotFoundError(f"There is no landing folder at {self.root}")
         pattern = self._pattern(dates)
-        records = self.spark.read.options(**self._options()).csv(
-            [pattern] if exists(self.spark, pattern) else [], FILE_SCHEMA
-        )
-        paths = literal_rows(self.spark, zip(listed_path_ends(records, 2)), "file_path string")
-        calls = _lines(records).where("is_call").drop("is_call")
+        lines = self._read_lines(self.spark.read, [pattern] if exists(self.spark, pattern) else [])
+        paths = literal_rows(self.spark, zip(listed_path_ends(lines, 2)), "file_path string")
+        calls = lines.where("is_call").drop("is_call")
         return Delivery(in_regions(with_slice(paths), regions), in_regions(calls, regions))
 
     def stream_lines(self) -> DataFrame:
         """The lines of each file as it lands. Headers stay, with ``is_call`` false, so empty files show too."""
-        return _lines(file_stream(self.spark).options(**self._options()).csv(self._pattern(None), FILE_SCHEMA))
+        return self._read_lines(file_stream(self.spark), self._pattern(None))
 
     def _pattern(self, dates: Collection[date] | None) -> str:
         names = _ANY_DATE if dates is None else "{" + ",".join(day.isoformat() for day in dates) + "}"
         return f"{self.root}/*/{names}.csv"
 
-    def _options(self) -> dict[str, str | bool]:
-        # A recursive lookup keeps Spark from reading a folder named like "a=b" as a partition.
-        return {"escape": '"', "multiLine": self.multiline, "recursiveFileLookup": True}
+    def _read_lines(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        def records(multiline: bool) -> DataFrame:
+            # A recursive lookup keeps Spark from reading a folder named like "a=b" as a partition.
+            return reader.csv(path, FILE_SCHEMA, escape='"', multiLine=multiline, recursiveFileLookup=True)
+
+        if self.multiline is True or not self.multiline:
+            return _lines(records(bool(self.multiline)))
+        listed = source_path_end(2).isin(*self.multiline)
+        return _lines(records(False).where(~listed)).union(_lines(records(True).where(listed)))

@@ -9,6 +9,7 @@ from daymill.calls.reports import describe_delivery
 from daymill.calls.serving import DatabaseServingTable, backfill, load_count_files, load_day
 from daymill.calls.synthetic import REGION_WEIGHTS, generate_calls
 from daymill.frames import literal_rows
+from daymill.session import scoped_settings
 from tests.support import bag, call_file, failing, frame, write_files
 
 DAY_1, DAY_2, DAY_3 = date(2024, 2, 1), date(2024, 2, 2), date(2024, 2, 3)
@@ -90,6 +91,16 @@ def test_fields_with_line_breaks_can_be_read(spark, tmp_path):
     assert bag(LandingFolder(spark, root, multiline=True).scan().calls) == bag([(DAY_1, "MSK", 1, "two\nlines", " 5")])
 
 
+def test_only_the_files_listed_as_multiline_are_kept_from_being_split(spark, tmp_path):
+    files = {"MSK/2024-02-01.csv": call_file('1,"two\nlines", 5'), "SPB/2024-02-01.csv": call_file(*["2,,"] * 1000)}
+    landing = LandingFolder(spark, write_files(tmp_path, files), multiline=["MSK/2024-02-01.csv"])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        delivery = landing.scan()
+        assert delivery.calls.where("region = 'SPB'").select(F.spark_partition_id()).distinct().count() > 1
+        assert bag(delivery.calls.select("call_region")) == {("two\nlines",): 1, (None,): 1000}
+    assert delivery.slices() == [(DAY_1, "MSK"), (DAY_1, "SPB")]
+
+
 def test_a_rerun_replaces_only_its_own_count_files(spark, landing, tmp_path):
     output = tmp_path / "counts"
     write_files(tmp_path / "landing", {f"{ODD_REGION}/2024-02-02.csv": call_file("8,,")})
