@@ -1,5 +1,6 @@
 """Paths on the cluster's file systems, through the Hadoop client that Spark itself uses."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,18 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def nested_folders(spark: SparkSession, root: str, prefixes: Sequence[str]) -> list[str]:
+    """The paths, relative to ``root``, whose parts start with ``prefixes`` in turn."""
+    file_system, location = hadoop_path(spark, root)
+    if not file_system.exists(location):
+        return []
+    entries = file_system.listStatus(location)
+    names = [name for entry in entries if (name := entry.getPath().getName()).startswith(prefixes[0])]
+    if len(prefixes) == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in nested_folders(spark, f"{root}/{name}", prefixes[1:])]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with the scheme of its file system."""
     file_system, location = hadoop_path(spark, path)
@@ -34,8 +47,8 @@ def rename_file(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def _decoded(uri_path: Column) -> Column:
-    # In a URI's path a plus sign stands for itself, whereas url_decode would turn it into a space.
+def percent_decoded(uri_path: Column) -> Column:
+    """A path with its ``%XX`` escapes resolved. A plus sign stays, whereas ``url_decode`` would make it a space."""
     decoded = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     return F.when(uri_path.contains("%"), decoded).otherwise(uri_path)
 
@@ -44,12 +57,12 @@ def source_path_below(spark: SparkSession, root: str) -> Column:
     """The path, relative to ``root``, of the file that a scanned row comes from."""
     _, location = hadoop_path(spark, qualified(spark, root))
     prefix = location.toUri().toString().rstrip("/") + "/"
-    return _decoded(F.substring_index("_metadata.file_path", prefix, -1))
+    return percent_decoded(F.substring_index("_metadata.file_path", prefix, -1))
 
 
 def source_path_end(parts: int) -> Column:
     """The last ``parts`` of the path of the file that a scanned row comes from, such as ``folder/file`` for 2."""
-    return _decoded(F.substring_index("_metadata.file_path", "/", -parts))
+    return percent_decoded(F.substring_index("_metadata.file_path", "/", -parts))
 
 
 def listed_path_ends(scan: DataFrame, parts: int) -> list[str]:

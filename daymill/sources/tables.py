@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymill.filesystem import qualified
+from daymill.filesystem import nested_folders, qualified
 from daymill.frames import literal_rows
 from daymill.functions.predicates import is_among
 from daymill.plans.sizing import spread_for_writing
@@ -32,7 +32,8 @@ _APPEND = "INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}"
 _OVERWRITE = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic') BY NAME SELECT * FROM {rows}"
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
+    """A name as SQL spells it, whatever characters it holds."""
     return "`" + column.replace("`", "``") + "`"
 
 
@@ -45,7 +46,7 @@ def ensure_database_of(spark: SparkSession, table: str) -> None:
 def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table, and its database, unless they exist."""
     ensure_database_of(spark, table)
-    layout = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     columns = schema.toNullable().toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet {layout}", {"table": table})
 
@@ -68,6 +69,32 @@ def register_parquet(spark: SparkSession, path: str, table: str) -> None:
         spark.catalog.recoverPartitions(table)
 
 
+def _listed_partitions(spark: SparkSession, table: str) -> list[str]:
+    return [path for (path,) in spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect()]
+
+
+def _partition_values(path: str) -> tuple[str | None, ...]:
+    """The values, as text, in a partition's path such as ``date=2024-02-01/region=MSK``."""
+    names = (part.partition("=")[2] for part in path.split("/"))
+    return tuple(None if name == _NULL_PARTITION else unquote(name) for name in names)
+
+
+def _bypass_leftovers(rows: DataFrame, table: str, partition_by: Sequence[str], location: str) -> None:
+    """Give a fresh folder to each partition that ``rows`` would create in a folder that already exists.
+
+    Such a folder is left by a partition that was compacted and then dropped, or by a stopped append. Spark would
+    add to it, and so bring its files back into the table.
+    """
+    spark = rows.sparkSession
+    folders = set(map(_partition_values, nested_folders(spark, location, [f"{name}=" for name in partition_by])))
+    if not folders or not (leftovers := folders - set(map(_partition_values, _listed_partitions(spark, table)))):
+        return
+    written = rows.select(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in partition_by)).distinct()
+    for values in leftovers.intersection(map(tuple, written.collect())):
+        partition, folder = dict(zip(partition_by, values, strict=True)), f"{location}/{unique_name('reloaded')}"
+        _alter_partition(spark, table, partition, "ADD {} LOCATION :folder", folder=folder)
+
+
 def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], statement: str) -> None:
     spark = rows.sparkSession
     ensure_table(spark, table, rows.schema, partition_by)
@@ -77,6 +104,8 @@ def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], statement:
         raise ValueError(f"{table} is not partitioned by {list(partition_by)}")
     if set(columns) != set(rows.columns):
         raise ValueError(f"{table} has the columns {columns}, but the rows have {rows.columns}")
+    if partition_by and statement == _APPEND:
+        _bypass_leftovers(rows, table, partition_by, entry["location"])
     with spread_for_writing(rows, partition_by) as spread:
         spark.sql(statement, {"table": table}, rows=spread)
 
@@ -117,7 +146,7 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
 def _alter_partition(spark: SparkSession, table: str, partition: Partition, change: str, **arguments: str) -> None:
     """Run ``ALTER TABLE``, with ``{}`` in ``change`` standing for the partition's clause."""
     values = {f"value{place}": None if value is None else str(value) for place, value in enumerate(partition.values())}
-    clause = ", ".join(f"{_quoted(column)} = :{marker}" for column, marker in zip(partition, values, strict=True))
+    clause = ", ".join(f"{quoted(column)} = :{marker}" for column, marker in zip(partition, values, strict=True))
     statement = f"ALTER TABLE IDENTIFIER(:table) {change.format(f'PARTITION ({clause})')}"
     spark.sql(statement, {"table": table, **values, **arguments})
 
@@ -136,12 +165,11 @@ def stored_values(spark: SparkSession, table: str, column: str) -> DataFrame:
     """The distinct values of one column. For a partition column the catalog answers, and no file is opened."""
     values = spark.table(table).select(column)
     layout = partition_columns(spark, table)
-    paths = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect() if column in layout else []
+    paths = _listed_partitions(spark, table) if column in layout else []
     if not paths:
         # This includes a table that a stream writes to, whose partitions the catalog does not list.
         return values.distinct()
-    names = {path.split("/")[layout.index(column)].partition("=")[2] for (path,) in paths}
-    texts = [(None if name == _NULL_PARTITION else unquote(name),) for name in names]
+    texts = zip({_partition_values(path)[layout.index(column)] for path in paths})
     return literal_rows(spark, texts, "text string").select(F.col("text").cast(values.schema[0].dataType).alias(column))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from daymill.frames import literal_rows
 from daymill.sources import compaction
-from daymill.sources.tables import append_rows, overwrite_partitions, relocate_partition
+from daymill.sources.tables import append_rows, drop_partition, overwrite_partitions, relocate_partition
 from tests.support import bag
 
 SCHEMA = "value int, day string"
@@ -56,3 +56,13 @@ def test_a_compacted_table_takes_further_loads(spark, fragmented):
     overwrite_partitions(literal_rows(spark, [(6, "busy")], SCHEMA), fragmented, ["day"])
     others = [row for row in ALL_ROWS if row[1] != "busy"]
     assert bag(spark.table(fragmented)) == bag([*others, (5, None), (6, "busy"), (7, "a/b 50%")])
+
+
+@pytest.mark.parametrize("load", [append_rows, overwrite_partitions])
+def test_dropped_rows_do_not_come_back_with_the_next_load(spark, fragmented, load):
+    compaction.compact_table(spark, fragmented)
+    fresh = [(7, "busy"), (8, "a/b 50%"), (9, None)]
+    for _, day in fresh:
+        drop_partition(spark, fragmented, {"day": day})
+    load(literal_rows(spark, fresh, SCHEMA), fragmented, ["day"])
+    assert bag(spark.table(fragmented)) == bag([*fresh, (4, "quiet")])
