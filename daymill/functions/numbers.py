@@ -21,11 +21,14 @@ def exact_mean(value: Column) -> Column:
     A sum of doubles changes with the partitioning, which can tip a mean such as 0.125 to either side when it
     is cut to two places or compared for a tie. A sum of decimals is exact but six times slower. So whole
     millionths are added as integers, and only a value with more places is converted to find what is left.
-    A group's sum must stay below nine trillion.
+    Values from a million up, which could overflow the integers, are added as decimals. A sum must stay below 1e18.
     """
-    millionths = F.rint(value * 1e6).cast("bigint")
+    is_small = F.abs(value) < 1e6
+    millionths = F.when(is_small, F.rint(value * 1e6).cast("bigint"))
     rest = F.when(millionths / 1e6 != value, value.cast("decimal(31, 18)") - _from_millionths(millionths))
     total = _from_millionths(F.sum(millionths)) + F.zeroifnull(F.sum(rest.cast("double"))).cast("decimal(31, 18)")
+    large = F.sum(F.when(~is_small, value.cast("decimal(28, 10)"))).cast("decimal(28, 10)")
+    total = F.zeroifnull(total) + F.zeroifnull(large)
     return F.try_divide(total.cast("decimal(38, 20)"), F.count(value).cast("decimal(15, 0)"))
 
 

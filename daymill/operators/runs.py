@@ -19,7 +19,7 @@ class StreakMethod(StrEnum):
     """A step that does not follow the one before starts a run, and a running sum numbers the starts."""
 
     ARRAY = "array"
-    """Each group's steps are gathered into an array. One shuffle fewer; best when groups have few steps."""
+    """Each group's steps are gathered into an array. No sort is needed; best when groups have few steps."""
 
 
 def _distinct_steps(rows: DataFrame, by: Sequence[str], step: str) -> DataFrame:

@@ -65,6 +65,12 @@ def test_a_mean_exactly_between_two_hundredths_goes_up(spark):
     assert rows.agg(F.round(exact_mean(F.col("value")), 2)).first()[0] == Decimal("0.01")
 
 
+def test_a_huge_value_is_averaged_exactly_too(spark):
+    rows = literal_rows(spark, [(1, 1e13), (1, 0.001), (2, -2.5e16)], "key int, value double")
+    means = dict(rows.groupBy("key").agg(exact_mean(F.col("value"))).collect())
+    assert means == {1: Decimal("5000000000000.0005"), 2: Decimal("-2.5e16")}
+
+
 def test_equal_means_tie_although_their_sums_of_doubles_differ(spark):
     rows = literal_rows(spark, [(1, 0.1), (1, 0.2), (2, 0.15), (2, None), (3, None)], "key int, value double")
     means = dict(rows.groupBy("key").agg(fixed_point_mean(F.col("value"), 2)).collect())
