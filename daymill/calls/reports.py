@@ -14,6 +14,7 @@ from daymill.calls.landing import SLICE_COLUMNS, Delivery, typed_calls
 from daymill.frames import date_series
 from daymill.operators.ranking import leading_scores
 from daymill.plans.sizing import broadcast_if_small
+from daymill.workspace import checkpoint
 
 _SLICE = list(SLICE_COLUMNS)
 
@@ -72,8 +73,9 @@ def top_callers(calls: DataFrame, n: int = 3) -> DataFrame:
         .agg(F.count("*").alias("users"), F.sum("count").alias("calls"))
         .withColumn("share", F.col("score") / F.sum("calls").over(Window.partitionBy(_SLICE)))
     )
-    leading = leading_scores(tally.where(F.col("score") > 0), _SLICE, "score", "users", n)
-    return counts.join(leading, [*_SLICE, "score"]).select(*COUNT_KEY, "count", "rank", "share")
+    leading = checkpoint(leading_scores(tally.where(F.col("score") > 0), _SLICE, "score", "users", n))
+    # Most users have the same count, so a shuffle on it would be badly skewed.
+    return counts.join(broadcast_if_small(leading), [*_SLICE, "score"]).select(*COUNT_KEY, "count", "rank", "share")
 
 
 def call_time_summary(calls: DataFrame) -> DataFrame:

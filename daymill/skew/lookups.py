@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import JoinStrategy, settle_strategy, skew_safe_join
 from daymill.operators.screening import possible_matches
-from daymill.plans.sizing import BROADCAST_LIMIT_BYTES
+from daymill.plans.sizing import BROADCAST_LIMIT_BYTES, FULL_FILE_BYTES, estimated_bytes, task_count
 from daymill.session import scoped_settings
 from daymill.workspace import checkpoint
 
+BUCKET_BYTES = FULL_FILE_BYTES // 128, FULL_FILE_BYTES
+
 _KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -66,11 +68,13 @@ def count_list_matches(
     return _totals_per_list(lists, reduce(DataFrame.unionByName, parts))
 
 
-def store_id_counts(events: DataFrame, table: str, buckets: int) -> None:
+def store_id_counts(events: DataFrame, table: str, buckets: int | None = None) -> None:
     """Replace ``table`` with how often each id is logged, bucketed by id, for matching many large lists.
 
-    That shuffles the log once, instead of once for every list that is too large to broadcast.
+    That shuffles the log once, instead of once for every list that is too large to broadcast. By default
+    there are enough ``buckets`` for each to be a file of ordinary size.
     """
+    buckets = buckets or task_count(events.sparkSession, estimated_bytes(events), *BUCKET_BYTES)
     with scoped_settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(buckets), **_KEEP_PARTITIONS}):
         # The count's shuffle already sends each bucket to a task of its own, which writes it as one file.
         counts = events.groupBy("event_id").count()
@@ -88,9 +92,8 @@ def look_up_events(events: DataFrame, lists: DataFrame, limit_bytes: int = BROAD
     An outer join could neither broadcast the lists nor split a hot id of the log. So the matches come from an
     inner join, which can, and the misses are the listed ids that it left out.
     """
-    found = skew_safe_join(events, lists, "event_id", "inner", limit_bytes, few_match=True)
-    found_ids = checkpoint(found.select("event_id").distinct())
-    missing = skew_safe_join(lists, found_ids, "event_id", "left_anti", limit_bytes)
+    found = checkpoint(skew_safe_join(events, lists, "event_id", "inner", limit_bytes, few_match=True))
+    missing = skew_safe_join(lists, found.select("event_id").distinct(), "event_id", "left_anti", limit_bytes)
     return (
         found.withColumn("found", F.lit(True))
         .unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)

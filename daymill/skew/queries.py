@@ -90,7 +90,7 @@ def join_forced_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id list's matches, from id counts that are first stored in buckets so that joins need not move them."""
     table = f"{scratch_database(spark, 'skew')}.id_counts"
-    lookups.store_id_counts(_events(spark, data_dir), table, buckets=spark.sparkContext.defaultParallelism)
+    lookups.store_id_counts(_events(spark, data_dir), table)
     return lookups.count_stored_matches(spark.table(table), _lists(spark, data_dir))
 
 

@@ -2,7 +2,9 @@ import pytest
 
 from daymill.calls import queries, sql
 from daymill.calls.counts import count_calls
-from tests.support import assert_matches_sql, assert_native_plan
+from daymill.plans.inspection import operators
+from daymill.session import scoped_settings
+from tests.support import assert_matches_sql, assert_native_plan, data_dir
 
 EXPECTED = {
     queries.call_field_counts: sql.CALL_FIELD_COUNTS,
@@ -22,3 +24,9 @@ def test_query_matches_its_sql(spark, datasets, query):
 
 def test_counts_per_user_match_their_sql(spark, datasets):
     assert_matches_sql(count_calls(queries.archived_calls(spark, datasets)), sql.CALL_COUNTS, datasets)
+
+
+def test_users_are_never_shuffled_by_their_count(spark):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = operators(queries.top_callers_per_slice(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == plan.count("BroadcastHashJoin") == 1

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from daymill.frames import literal_rows
 from daymill.operators.joins import JoinStrategy
 from daymill.plans.inspection import operators, scan_details
+from daymill.skew import lookups
 from daymill.skew.lookups import count_list_matches, count_stored_matches, look_up_events, store_id_counts
 from daymill.skew.samples import draw_samples, read_samples
 from daymill.skew.synthetic import build_skewed_table, city_label, numbered_sources
-from daymill.sources.tables import partition_columns
-from tests.support import bag, frame
+from daymill.sources.datasets import read_dataset
+from daymill.sources.tables import describe_table, partition_columns
+from tests.support import bag, data_dir, frame
 
 MATCHES = bag([("tiny", 3, 6), ("big", 3, 1), ("blank", 1, 0)])
 
@@ -58,6 +60,19 @@ def test_stored_id_counts_are_joined_where_they_lie(spark, events, lists, table)
     assert bag(counts) == MATCHES
 
 
+def test_the_buckets_grow_with_the_log(spark, database, monkeypatch):
+    monkeypatch.setattr(lookups, "BUCKET_BYTES", (30_000, 30_000))
+    for name, scale in {"small": "sf0.001", "large": "sf0.01"}.items():
+        store_id_counts(read_dataset(spark, data_dir(scale), "city_events"), f"{database}.{name}")
+    small, large = (describe_table(spark, f"{database}.{name}")["num_buckets"] for name in ("small", "large"))
+    assert large >= 4 * small
+
+
+def test_a_lookup_does_not_scan_the_log_again_for_its_result(spark, lists):
+    found = look_up_events(read_dataset(spark, data_dir("sf0.001"), "city_events"), lists)
+    assert scan_details(found, "Location") == []
+
+
 def test_lists_too_large_to_broadcast_find_the_same_events(events, lists):
     found = look_up_events(events, lists, limit_bytes=10)
     assert bag(found) == bag(look_up_events(events, lists))
