@@ -6,21 +6,34 @@ only kinds are compared. A robot's basket of a million products is one kind, not
 
 Among the items of a kind, ties go to the lowest ids. So a partner can win only if it is one of those few, or
 if it also shares a small group with the item. Both sorts of candidate are counted in full.
+
+Where many large groups overlap, there are nearly as many kinds as items. So a kind first looks at a few others
+to learn how many groups its best partners share at least. Any such partner must then lie in one of its few
+smallest groups, and only those are searched.
 """
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import skew_safe_join
 from daymill.operators.ranking import top_n_per_group
-from daymill.plans.sizing import broadcast_if_small, task_count
+from daymill.plans.sizing import broadcast_if_small
+from daymill.session import shuffle_partitions
 from daymill.workspace import checkpoint
 
-SMALL_GROUP_ITEMS = 100
+# Tasks receive this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COMPARISONS_PER_TASK = 100, 10_000_000
+SMALL_GROUP_ITEMS = 100
+BLOCK_KINDS = 1024
 
-_AS_PARTNER = {"item": "partner", "kind": "partner_kind"}
+_AS_PARTNER = {"item": "partner", "kind": "partner_kind", "groups": "partner_groups"}
 
 
 def _best(counts: DataFrame, by: str, n: int) -> DataFrame:
@@ -46,35 +59,63 @@ def _kinds(members: DataFrame) -> DataFrame:
     return skew_safe_join(hashed, hashed.groupBy("groups").agg(F.min("item").alias("kind")), "groups").drop("groups")
 
 
-def _shared_large_groups(present: DataFrame, asked: DataFrame, n: int) -> DataFrame:
-    """The groups ``shared`` by each kind with its ``n`` best partner kinds, and by the ``asked`` pairs of kinds.
+def _bitmaps(groups: pa.ChunkedArray, relevant: np.ndarray) -> np.ndarray:
+    """For each 64 of the ``relevant`` groups, one word for every kind that says in which of them it is."""
+    numbers, kinds = pc.list_flatten(groups).to_numpy(), pc.list_parent_indices(groups).to_numpy()
+    known = np.isin(numbers, relevant)
+    bits, words = np.searchsorted(relevant, numbers[known]), np.zeros((len(relevant) // 64 + 1, len(groups)), np.int64)
+    np.add.at(words, (bits >> 6, kinds[known]), 1 << (bits & 63))
+    return words.view(np.uint64)
+
+
+def _best_in_block(askers: pa.Table, block: pa.Table, n: int) -> pa.Table:
+    """The ``n`` kinds of a block with which each asking kind has the most groups ``shared``."""
+    block = block.sort_by("partner_kind")
+    lists = askers["groups"], block["partner_groups"]
+    relevant = np.intersect1d(*(pc.list_flatten(groups).to_numpy() for groups in lists))
+    shared = np.zeros((len(askers), len(block)), np.min_scalar_type(len(relevant)))
+    for ours, theirs in zip(*(_bitmaps(groups, relevant) for groups in lists), strict=True):
+        shared += np.bitwise_count(ours[:, None] & theirs)
+    best = np.argsort(len(relevant) - shared, axis=1, kind="stable")[:, :n]
+    asker, partner = np.repeat(np.arange(len(askers)), best.shape[1]), best.ravel()
+    kinds = {"kind": askers["kind"].take(asker), "partner_kind": block["partner_kind"].take(partner)}
+    return pa.table({**kinds, "shared": shared[asker, partner].astype(np.int64)})
+
+
+def _search_groups(askers: DataFrame, present: DataFrame, other_block: Column, n: int) -> DataFrame:
+    """Each asking kind's best ``n`` partner kinds, with their ``rank``, in each ``other_block`` of its groups."""
 
-    ``present`` says which kinds each group holds. All comparisons of one kind happen in one task, which counts
-    and ranks them on the spot, so the pairs themselves are neither shuffled nor stored.
+    def search(asking: pa.Table, block: pa.Table) -> pa.Table:
+        return _best_in_block(asking, block, n)
+
+    def meetings(rows: DataFrame, *blocks: str) -> GroupedData:
+        keyed = rows.withColumn("other", other_block).withColumn("meeting", F.array("number", *blocks))
+        keyed = keyed.drop("number", "block", "other", "blocks", "place")
+        return keyed.repartition(shuffle_partitions(rows.sparkSession), "meeting").groupBy("meeting")
+
+    kind_type, partners = dict(present.dtypes)["kind"], present.withColumnsRenamed(_AS_PARTNER)
+    pairs = meetings(askers, "block", "other").cogroup(meetings(partners, "other", "block"))
+    found = pairs.applyInArrow(search, f"kind {kind_type}, partner_kind {kind_type}, shared bigint")
+    return top_n_per_group(found.distinct(), ["kind"], [F.desc("shared"), "partner_kind"], n)
+
+
+def _best_partner_kinds(profiles: DataFrame, n: int) -> DataFrame:
+    """The groups ``shared`` by each kind with its ``n`` best partner kinds, of which it is one itself.
+
+    ``profiles`` has each kind's ``groups``, the smallest first. The kinds of a group are dealt into blocks, and a
+    task compares just two blocks at a time.
     """
-    spark = present.sparkSession
-    comparisons = present.groupBy("group").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
-    tasks = task_count(spark, comparisons, *_COMPARISONS_PER_TASK)
-    task = F.pmod(F.xxhash64("kind"), F.lit(tasks)).cast("int")
-    own = present.withColumn("task", task)
-    others = skew_safe_join(present.withColumnsRenamed(_AS_PARTNER), own.select("task", "group").distinct(), "group")
-    # A kind's questions travel like one more group, whose pairs are marked but not counted.
-    questions = asked.withColumns({"task": task, "asker": F.col("kind")})
-    by_merit = Window.partitionBy("task", "kind").orderBy(F.desc("shared"), "partner_kind")
-    return (
-        own.unionByName(others, allowMissingColumns=True)
-        .unionByName(questions, allowMissingColumns=True)
-        .repartitionById(tasks, "task")
-        .groupBy("task", "group", "asker")
-        .agg(F.collect_set("kind").alias("kinds"), F.collect_list("partner_kind").alias("partner_kinds"))
-        .withColumn("kind", F.explode("kinds"))
-        .withColumn("partner_kind", F.explode("partner_kinds"))
-        .groupBy("task", "kind", "partner_kind")
-        .agg(F.count("group").alias("shared"), F.count("asker").alias("questions"))
-        .withColumn("rank", F.row_number().over(by_merit))
-        .where((F.col("questions") > 0) | (F.col("rank") <= n))
-        .drop("task", "questions")
-    )
+    present = profiles.select("*", F.posexplode("groups").alias("place", "number"))
+    blocks = present.groupBy("number").agg(F.ceil(F.count("*") / BLOCK_KINDS).alias("blocks"))
+    present = present.join(broadcast_if_small(checkpoint(blocks)), "number")
+    present = present.withColumn("block", F.pmod(F.xxhash64("kind"), "blocks"))
+
+    glance = _search_groups(present.where(F.col("place") == 0), present, F.col("block"), n)
+    bounds = checkpoint(glance.where(F.col("rank") == n).select("kind", F.col("shared").alias("at_least")))
+    # A partner that is in none of a kind's first groups can share no more than the others.
+    needed = F.col("place") <= F.size("groups") - F.coalesce("at_least", F.lit(1))
+    askers = present.join(bounds, "kind", "left").where(needed)
+    return _search_groups(askers, present, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), n).drop("rank")
 
 
 def _add_large_groups(small_counts: DataFrame, members: DataFrame, n: int) -> DataFrame:
@@ -82,16 +123,17 @@ def _add_large_groups(small_counts: DataFrame, members: DataFrame, n: int) -> Da
     kinds = checkpoint(_kinds(members))
     lowest = top_n_per_group(kinds, ["kind"], ["item"], n + 1).drop("rank").withColumnsRenamed(_AS_PARTNER)
     present = members.withColumnRenamed("item", "kind").join(kinds.where("item = kind"), "kind", "left_semi")
-    also_small = checkpoint(small_counts.join(kinds, "item").join(kinds.withColumnsRenamed(_AS_PARTNER), "partner"))
-    asked = also_small.select("kind", "partner_kind").distinct()
-    overlaps = checkpoint(_shared_large_groups(checkpoint(present), asked, n + 1))
+    groups = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
+    profiles = checkpoint(present.groupBy("kind").agg(groups.alias("groups")))
 
-    leaders = _best(overlaps.where(F.col("rank") <= n + 1).join(lowest, "partner_kind"), "kind", n + 1)
+    leaders = _best(_best_partner_kinds(profiles, n + 1).join(lowest, "partner_kind"), "kind", n + 1)
     through_large = skew_safe_join(kinds, checkpoint(leaders.select("kind", "partner", "shared")), "kind")
+    own_groups = skew_safe_join(kinds, profiles, "kind").drop("kind")
     through_both = (
-        also_small.withColumnRenamed("shared", "shared_small")
-        .join(overlaps, ["kind", "partner_kind"])
-        .select("item", "partner", (F.col("shared") + F.col("shared_small")).alias("shared"))
+        small_counts.join(own_groups, "item")
+        .join(own_groups.withColumnsRenamed(_AS_PARTNER), "partner")
+        .withColumn("shared", F.col("shared") + F.size(F.array_intersect("groups", "partner_groups")))
+        .select("item", "partner", "shared")
     )
     return (
         small_counts.unionByName(through_large.where(F.col("item") != F.col("partner")).drop("kind"))
@@ -108,9 +150,10 @@ def top_partners(rows: DataFrame, group: str, item: str, n: int, small_group: in
     only decides which way a group is counted and never changes the result.
     """
     members = checkpoint(rows.select(F.col(group).alias("group"), F.col(item).alias("item")).dropna().distinct())
-    large = checkpoint(members.groupBy("group").count().where(F.col("count") > small_group).select("group"))
+    large = members.groupBy("group").count().where(F.col("count") > small_group)
+    large = checkpoint(large.withColumn("number", F.monotonically_increasing_id()))
     if large.isEmpty():
         return _best(_shared_small_groups(members), "item", n)
     large = broadcast_if_small(large)
     small_counts = checkpoint(_shared_small_groups(members.join(large, "group", "left_anti")))
-    return _best(_add_large_groups(small_counts, members.join(large, "group", "left_semi"), n), "item", n)
+    return _best(_add_large_groups(small_counts, members.join(large, "group"), n), "item", n)

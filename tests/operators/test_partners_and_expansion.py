@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
+from daymill.operators import partners
 from daymill.operators.expansion import explode_pairs, explode_range
 from daymill.operators.partners import top_partners
 from tests.support import bag
@@ -31,13 +32,23 @@ def test_partners_are_exact_wherever_small_groups_end(spark, seed, small_group):
     assert bag(found) == bag(partners_by_brute_force(rows, 3))
 
 
-def test_many_large_groups_that_all_overlap_differently(spark):
+@pytest.mark.parametrize("block_kinds", [7, 1000])
+def test_many_large_groups_that_all_overlap_differently(spark, monkeypatch, block_kinds):
+    monkeypatch.setattr(partners, "BLOCK_KINDS", block_kinds)
     rng = random.Random(5)
     rows = [(group, int(300 * rng.random() ** 2)) for group in range(60) for _ in range(50 if group < 20 else 3)]
     found = top_partners(literal_rows(spark, rows, "basket int, product int"), "basket", "product", 4, small_group=5)
     assert bag(found) == bag(partners_by_brute_force(rows, 4))
 
 
+def test_skipping_the_larger_groups_loses_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(partners, "BLOCK_KINDS", 10)
+    rng = random.Random(6)
+    rows = [(group, f"item {item}") for group in range(80) for item in range(50) if rng.random() < group / 80]
+    found = top_partners(literal_rows(spark, rows, "basket int, product string"), "basket", "product", 3, small_group=2)
+    assert bag(found) == bag(partners_by_brute_force(rows, 3))
+
+
 def test_a_huge_group_is_never_paired_off(spark):
     huge = spark.range(200_000).select(F.lit("robot").alias("basket"), "id")
     rows = huge.union(literal_rows(spark, [("shopper", 500), ("shopper", 900)], "basket string, id bigint"))
