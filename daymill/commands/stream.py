@@ -28,9 +28,16 @@ def call_files(
     load_landing_files(LandingFolder(spark, folder), target, StreamRunner(checkpoint, interval))
 
 
-def export_files(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+def export_files(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    escaped_names: bool = False,
+) -> None:
     """Append each CSV export that appears in a folder to the events table."""
-    shop_streams.ingest_export_files(spark, folder, table, StreamRunner(checkpoint, interval))
+    shop_streams.ingest_export_files(spark, folder, table, StreamRunner(checkpoint, interval), escaped_names)
 
 
 def daily_counts(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
@@ -43,16 +50,14 @@ def hourly_sales(spark: SparkSession, folder: str, table: str, checkpoint: str,
     shop_streams.maintain_hourly_sales(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
 
 
-def products(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    checkpoint: str,
-    interval: str | None = None,
-    buckets: int = shop_streams.PRODUCT_BUCKETS,
-) -> None:
+def products(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep each product's latest category, brand and price current from a folder of Parquet events."""
-    shop_streams.maintain_products(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval), buckets)
+    shop_streams.maintain_products(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
+
+
+def open_carts(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
+    """Keep the products that are left in carts current from a folder of Parquet events."""
+    shop_streams.maintain_open_carts(stream_parquet(spark, folder), table, StreamRunner(checkpoint, interval))
 
 
 def yearly_chart(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str | None = None) -> None:
@@ -67,4 +72,4 @@ def distinct_rows(
     append_distinct(stream_parquet(spark, folder), table, [partition_by], StreamRunner(checkpoint, interval))
 
 
-JOBS = (call_files, export_files, daily_counts, hourly_sales, products, yearly_chart, distinct_rows)
+JOBS = (call_files, export_files, daily_counts, hourly_sales, products, open_carts, yearly_chart, distinct_rows)

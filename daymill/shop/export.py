@@ -1,7 +1,8 @@
 """The shop's CSV export: reading it, checking it and loading it.
 
 The export has nine comma-separated fields, none quoted or trimmed. Files get glued together on the way, so
-headers and blank lines can turn up anywhere.
+headers and blank lines can turn up anywhere. Lines are split and typed by the declared ``EVENT_COLUMNS`` and
+``FIELD_PARSERS``, because Spark's CSV reader accepts too many values and silently drops lines of only tabs.
 """
 
 import logging
@@ -10,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from daymill.filesystem import source_path_below
 from daymill.frames import literal_rows
@@ -18,6 +18,7 @@ from daymill.functions.parsing import parse_decimal, parse_id, parse_integer, pa
 from daymill.plans.evaluation import with_columns_once
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
 from daymill.sources.tables import replace_table
+from daymill.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +31,6 @@ FIELD_PARSERS: dict[str, Callable[[Column], Column]] = {
     "user_id": parse_id,
 }
 
-# Fields are read as text and typed afterwards, since the CSV reader's own conversions accept too much.
-# uneven_line holds the whole line when it does not have nine fields.
-CSV_SCHEMA = StructType([StructField(name, StringType()) for name in (*EVENT_COLUMNS, "uneven_line")])
-CSV_OPTIONS = {
-    "header": "false",
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "uneven_line",
-    "recursiveFileLookup": "true",
-}
-
 
 class LineCounts(NamedTuple):
     """What became of an export's lines. The three add up to all of them."""
@@ -54,15 +44,14 @@ def _typed(fields: DataFrame) -> DataFrame:
     return with_event_date(fields.withColumns({name: parse(F.col(name)) for name, parse in FIELD_PARSERS.items()}))
 
 
-def events_from_csv(records: DataFrame) -> DataFrame:
-    """Typed events from records read with ``CSV_SCHEMA``. A malformed value becomes null and its row stays."""
-    is_header = F.col("event_time").eqNullSafe("event_time") & ~F.col("uneven_line").eqNullSafe("event_time")
-    return _typed(records.where(~is_header).drop("uneven_line"))
+def events_from_lines(lines: DataFrame) -> DataFrame:
+    """A typed event for every ``line`` that is not blank or a header. A malformed value becomes null."""
+    return _typed(_split_lines(lines.where(~_is_skipped())).drop("line", "field_count"))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The events in the plain or gzip CSV files under ``path``, with their ``event_date``."""
-    return events_from_csv(spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path))
+    return events_from_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line"))
 
 
 def ingest_export(spark: SparkSession, path: str, table: str) -> None:
@@ -81,10 +70,10 @@ def _is_skipped() -> Column:
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold data, with their ``field_count`` and the nine fields as text; an empty one is null."""
+    """The lines with their ``field_count`` and the nine fields as text; an empty one is null."""
     pieces = F.col("_pieces")
     fields = {name: F.nullif(F.get(pieces, place), F.lit("")) for place, name in enumerate(EVENT_COLUMNS)}
-    split = with_columns_once(lines.where(~_is_skipped()), {"_pieces": F.split("line", ",")})
+    split = with_columns_once(lines, {"_pieces": F.split("line", ",")})
     return split.withColumns({"field_count": F.size(pieces), **fields}).drop("_pieces")
 
 
@@ -103,17 +92,16 @@ def validate_export(lines: DataFrame, events_table: str, quarantine_table: str)
     ``lines`` holds the text in ``line``. Its other columns say where a line came from, and go into
     quarantine with it. Both tables are replaced.
     """
-    spark = lines.sparkSession
-    checked = _split_lines(lines).withColumn("reason", _first_fault())
-    failing = checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    # Each input file has a few bad lines; rebalancing keeps those from becoming a tiny file each.
-    replace_table(failing.hint("rebalance"), quarantine_table)
-    replace_table(_typed(checked.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)), events_table, BY_DATE)
-    counts = LineCounts(
-        passed=spark.table(events_table).count(),
-        failed=spark.table(quarantine_table).count(),
-        skipped=lines.where(_is_skipped()).count(),
-    )
+    reason = F.col("reason")
+    checked = _split_lines(lines).withColumn("reason", F.when(_is_skipped(), "skipped").otherwise(_first_fault()))
+    # The export is read and split only once. What is kept of a good line is its typed fields, without its text.
+    with cached(_typed(checked).withColumn("line", F.when(reason.isNotNull(), F.col("line")))) as parsed:
+        outcomes = F.count_if(reason.isNull()), F.count_if(reason != "skipped"), F.count_if(reason == "skipped")
+        counts = LineCounts(*parsed.agg(*outcomes).first())
+        # Each input file has a few bad lines; rebalancing keeps those from becoming a tiny file each.
+        failing = parsed.where(reason != "skipped").select(*lines.columns, "reason").hint("rebalance")
+        replace_table(failing, quarantine_table)
+        replace_table(parsed.where(reason.isNull()).select(*EVENT_COLUMNS, *BY_DATE), events_table, BY_DATE)
     log.info("%d lines passed, %d failed and %d were skipped", *counts)
     return counts
 
@@ -133,7 +121,7 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
     )
     kinds = ("null", "integer", "decimal", "timestamp", "text")
     counts = (
-        _split_lines(lines)
+        _split_lines(lines.where(~_is_skipped()))
         .unpivot([], list(EVENT_COLUMNS), "column_name", "value")
         .groupBy("column_name", kind.alias("kind"))
         .count()

@@ -1,5 +1,5 @@
 """The loads as streams, which resume after a stop without losing or repeating a row.
 
-No stream has a watermark, since rows arrive weeks late and must still count. To keep that affordable, state
-that is small per key lives in Spark's state store, and state that grows with the events lives in tables.
+No stream has a watermark, since rows arrive weeks late and must still count. What a stream has to remember
+lives in Spark's state store on disk, where a batch touches only its own keys.
 """

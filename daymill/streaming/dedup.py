@@ -2,18 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from daymill.sources.merging import insert_absent
-from daymill.streaming.runner import StreamRunner, stream_target
+from daymill.sources.tables import overwrite_partitions
+from daymill.streaming.runner import StreamRunner, running_counts, stream_target, with_batch_id
+
+_FOLDER_NAME_CHARS = 40
+
+
+def _folder_name(column: str) -> Column:
+    """A short, plain and never empty name for a value. As a partition value, an empty text would turn into null."""
+    plain = F.regexp_replace(F.left(F.col(column).cast("string"), F.lit(_FOLDER_NAME_CHARS)), r"[^\w-]", "_")
+    return F.coalesce(F.nullif(plain, F.lit("")), F.lit("none"))
 
 
 def append_distinct(rows: DataFrame, table: str, partition_by: Sequence[str], runner: StreamRunner) -> None:
-    """Append the rows that ``table`` does not hold yet, however long ago their first copy came.
+    """Append the rows that the stream has not seen yet, however long ago their first copy came.
 
-    ``dropDuplicates`` without a watermark would keep a second copy of the whole table in the state store, and
-    would send all copies of a row to one task. Here a batch sheds its own repeats before the shuffle, and is
-    then checked against just the stored partitions that it touches.
+    The rows keep all their columns. The table is partitioned by ``<column>_folder`` for each of ``partition_by``,
+    and by ``batch_id``, so that a repeated batch overwrites its own files.
+
+    The rows seen are remembered in the state store, and the table is never read. Unlike ``dropDuplicates``, an
+    aggregation has each task shed its own repeats first, so a million copies of a row do not meet in one task.
     """
-    with stream_target(table, rows, partition_by):
-        runner.for_each_batch(rows, lambda batch, _: insert_absent(batch, table, batch.columns, partition_by))
+    folders = {f"{column}_folder": _folder_name(column) for column in partition_by}
+    layout = [*folders, "batch_id"]
+
+    def load(seen: DataFrame, batch_id: int) -> None:
+        new = seen.where("_is_new").select(*rows.columns).withColumns(folders)
+        overwrite_partitions(with_batch_id(new, batch_id), table, layout)
+
+    with stream_target(table, with_batch_id(rows.withColumns(folders), 0), layout):
+        runner.for_each_change(running_counts(rows), load)

@@ -34,14 +34,14 @@ def product_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest category, brand and price, kept current from the stream of shop events."""
     table, runner = scratch_target(spark, "products")
     maintain_products(stream_dataset(spark, data_dir, "market_events"), table, runner)
-    return spark.table(table).drop("bucket")
+    return spark.table(table)
 
 
 def city_events_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged event exactly once, from a stream that repeats some."""
     table, runner = scratch_target(spark, "city_events")
     append_distinct(stream_dataset(spark, data_dir, "city_events"), table, ["event_date"], runner)
-    return spark.table(table)
+    return spark.table(table).drop("event_date_folder", "batch_id")
 
 
 def yearly_chart_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daymill.session import scoped_settings
+from daymill.session import scoped_settings, shuffle_partitions
+from daymill.sources.change_log import ChangeLog
 from daymill.sources.merging import upsert
 from daymill.sources.tables import ensure_table
 
@@ -20,6 +22,19 @@ STATE_ON_DISK = {
 }
 
 
+def running_counts(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream with its ``_copies`` so far, and whether it ``_is_new`` in the current batch."""
+    # Within a stream the current time is that of the batch, and it stays the same when the batch is repeated.
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return timed.groupBy(*rows.columns).agg(F.count("*").alias("_copies"), is_new.alias("_is_new"))
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with the number of the batch that stores them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 @contextmanager
 def stream_target(table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[None]:
     """Around a stream: ``table`` exists with the columns of ``like`` even if nothing arrives, and ends up current."""
@@ -45,6 +60,25 @@ class StreamRunner:
         """Hand each batch and its number to ``load``. After a stop, the last batch may come a second time."""
         self._writer(rows).outputMode("update").foreachBatch(load).start().awaitTermination()
 
+    def for_each_change(
+        self, totals: DataFrame, load: Callable[[DataFrame, int], None], state_stores: int | None = None
+    ) -> None:
+        """Hand ``load`` the rows of a running aggregation that each batch changes.
+
+        The state is spread over ``state_stores`` tasks, by default as many as the session has shuffle partitions.
+        The first run fixes that number for good.
+        """
+        spark = totals.sparkSession
+        settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_stores or shuffle_partitions(spark))}
+        with scoped_settings(spark, settings):
+            self.for_each_batch(totals, load)
+
+    def log_changes(self, totals: DataFrame, target: ChangeLog) -> None:
+        """Keep ``target`` equal to a running aggregation with many keys. A batch writes only the rows it changes."""
+        target.create_if_absent(totals)
+        self.for_each_change(totals, target.record)
+        totals.sparkSession.catalog.refreshTable(target.changes)
+
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
         """Append each row once. Readers see a batch's files only when the table's own log lists them."""
         with stream_target(table, rows, partition_by):
@@ -54,13 +88,9 @@ class StreamRunner:
     def upsert(
         self, totals: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str], state_stores: int
     ) -> None:
-        """Keep ``table`` equal to a running aggregation, by storing the rows that each batch changes.
-
-        The running totals are spread over ``state_stores`` tasks, a number that the first run fixes for good.
-        """
-        settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_stores)}
-        with stream_target(table, totals, partition_by), scoped_settings(totals.sparkSession, settings):
-            self.for_each_batch(totals, lambda changed, _: upsert(changed, table, keys, partition_by))
+        """Keep ``table`` equal to a running aggregation with few keys, by rewriting the partitions that change."""
+        with stream_target(table, totals, partition_by):
+            self.for_each_change(totals, lambda changed, _: upsert(changed, table, keys, partition_by), state_stores)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)

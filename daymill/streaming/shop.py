@@ -3,25 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.filesystem import source_path_below
+from daymill.filesystem import percent_decoded, source_path_below
 from daymill.functions.times import hour_start
 from daymill.shop.daily import DAILY_KEY, daily_counts
 from daymill.shop.events import BY_DATE, with_event_date
-from daymill.shop.export import CSV_OPTIONS, CSV_SCHEMA, events_from_csv
+from daymill.shop.export import events_from_lines
+from daymill.sources.change_log import ChangeLog
 from daymill.sources.datasets import file_stream
-from daymill.sources.tables import overwrite_partitions, within_partitions_of
-from daymill.streaming.runner import StreamRunner, stream_target
+from daymill.sources.merging import rewrite_table
+from daymill.sources.tables import within_partitions_of
+from daymill.streaming.runner import StreamRunner, running_counts, stream_target, with_batch_id
+from daymill.workspace import checkpoint
 
 # Tasks total their own events first, so the hourly state grows with the calendar and not with the events.
 HOURLY_STATE_STORES = 4
 
-PRODUCT_BUCKETS = 16
 
+def ingest_export_files(
+    spark: SparkSession, folder: str, table: str, runner: StreamRunner, escaped_names: bool = False
+) -> None:
+    """Append the events of each export file that appears in ``folder``, with its ``file_name``.
 
-def ingest_export_files(spark: SparkSession, folder: str, table: str, runner: StreamRunner) -> None:
-    """Append the events of each export file that appears in ``folder``, with its ``file_name``."""
-    records = file_stream(spark).options(**CSV_OPTIONS).csv(folder, CSV_SCHEMA)
-    runner.append(events_from_csv(records.withColumn("file_name", source_path_below(spark, folder))), table, BY_DATE)
+    Spark takes a file or folder whose name starts with ``_`` or ``.`` for unfinished, and does not read it. If
+    exports can have such names, deliver them percent-encoded, as ``%5Fb.csv`` for ``_b.csv``, and set
+    ``escaped_names`` to have the original names stored.
+    """
+    path = source_path_below(spark, folder)
+    lines = file_stream(spark).text(folder, recursiveFileLookup=True)
+    lines = lines.select(percent_decoded(path) if escaped_names else path, "value").toDF("file_name", "line")
+    runner.append(events_from_lines(lines), table, BY_DATE)
 
 
 def events_per_file(ingested: DataFrame) -> DataFrame:
@@ -29,31 +39,31 @@ def events_per_file(ingested: DataFrame) -> DataFrame:
     return ingested.groupBy("file_name", "event_date").agg(F.count("*").alias("row_count"))
 
 
-def _daily_totals(per_user: DataFrame) -> DataFrame:
-    return per_user.groupBy(*DAILY_KEY).agg(
-        F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("distinct_customer_count")
-    )
+def _with_gains(daily: DataFrame, gains: DataFrame, batch_id: int) -> DataFrame:
+    """The daily rows after a batch's ``gains``. A row that this batch has already changed gains no customers again."""
+    unchanged = ~F.max("batch_id").eqNullSafe(batch_id)
+    customers = F.zeroifnull(F.max("distinct_customer_count")) + F.zeroifnull(F.when(unchanged, F.max("new_customers")))
+    rows = daily.unionByName(gains, allowMissingColumns=True).groupBy(*DAILY_KEY)
+    totals = rows.agg(F.max("event_count").alias("event_count"), customers.alias("distinct_customer_count"))
+    return with_batch_id(totals, batch_id)
 
 
 def maintain_daily_counts(events: DataFrame, table: str, runner: StreamRunner) -> None:
     """Keep the daily table of events and exact distinct customers equal to a full rebuild.
 
-    Exact counts have to remember every user of every day, which is too much for a state store. Each batch
-    files its counts per user in ``<table>_users``, under their date and the batch's number, and the dates that
-    it touched are recomputed from there. A repeated batch overwrites its own files and changes nothing.
+    The state store knows each user of each daily key, and under a null user the key's events so far. A batch adds
+    only its new users to the stored counts, so a late row costs one look-up and never a recount of its date.
     """
-    users_table = f"{table}_users"
-    events = with_event_date(events).select(*DAILY_KEY, "user_id")
+    users = F.explode(F.array_distinct(F.array("user_id", F.lit(None)))).alias("user_id")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy(*batch.columns).count().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(per_user, users_table, [*BY_DATE, "batch_id"])
-        filed = batch.sparkSession.table(users_table)
-        touched = within_partitions_of(filed.where(F.col("batch_id") == batch_id), BY_DATE)
-        overwrite_partitions(_daily_totals(filed.where(touched)), table, BY_DATE)
+    def load(changed: DataFrame, batch_id: int) -> None:
+        new_customers = F.count_if(F.col("_is_new") & F.col("user_id").isNotNull()).alias("new_customers")
+        gains = checkpoint(changed.groupBy(*DAILY_KEY).agg(F.max("_copies").alias("event_count"), new_customers))
+        touched = within_partitions_of(gains, BY_DATE)
+        rewrite_table(changed.sparkSession, table, lambda daily: _with_gains(daily.where(touched), gains, batch_id))
 
-    with stream_target(table, daily_counts(events), BY_DATE):
-        runner.for_each_batch(events, load)
+    with stream_target(table, with_batch_id(daily_counts(events), 0), BY_DATE):
+        runner.for_each_change(running_counts(with_event_date(events).select(*DAILY_KEY, users)), load)
 
 
 def maintain_hourly_sales(events: DataFrame, table: str, runner: StreamRunner) -> None:
@@ -67,11 +77,10 @@ def maintain_hourly_sales(events: DataFrame, table: str, runner: StreamRunner) -
     runner.upsert(totals, table, ["hour_id", "event_type"], BY_DATE, HOURLY_STATE_STORES)
 
 
-def maintain_products(events: DataFrame, table: str, runner: StreamRunner, buckets: int = PRODUCT_BUCKETS) -> None:
+def maintain_products(events: DataFrame, table: str, runner: StreamRunner) -> None:
     """Keep each product's latest category, brand and price, when it was seen, and how often.
 
-    The latest row is a maximum, so the order of arrival cannot matter. State and table are split by a hash of
-    the id. Allow one of the ``buckets`` per few million products, and keep their number for the table's life.
+    The latest row is a maximum, so the order of arrival cannot matter. ``table`` is a view of a change log.
     """
     products = (
         events.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
@@ -89,7 +98,27 @@ def maintain_products(events: DataFrame, table: str, runner: StreamRunner, bucke
             "first_seen",
             F.col("latest.event_time").alias("last_seen"),
             "event_count",
-            F.pmod(F.hash("product_id"), F.lit(buckets)).alias("bucket"),
         )
     )
-    runner.upsert(products, table, ["product_id"], ["bucket"], buckets)
+    runner.log_changes(products, ChangeLog(table, ["product_id"]))
+
+
+def maintain_open_carts(events: DataFrame, table: str, runner: StreamRunner) -> None:
+    """Keep the products that users have carted and have neither bought nor removed since, in any session.
+
+    Only a user's latest cart row and latest purchase or removal of a product matter, so the order of arrival does
+    not. A withdrawn entry is remembered, or a late cart row would revive it. ``table`` is a view of a change log.
+    """
+    is_cart, keys = F.col("event_type") == "cart", ["user_id", "product_id"]
+    entries = (
+        events.where(F.col("event_type").isin("cart", "purchase", "remove_from_cart"))
+        .dropna(subset=[*keys, "event_time"])
+        .groupBy(keys)
+        .agg(
+            F.max(F.when(is_cart, F.struct(F.col("event_time").alias("carted_at"), "price"))).alias("cart"),
+            F.max(F.when(~is_cart, F.col("event_time"))).alias("closed_at"),
+        )
+        .where(F.col("cart").isNotNull())
+    )
+    is_open = F.col("closed_at").isNull() | (F.col("closed_at") < F.col("cart.carted_at"))
+    runner.log_changes(entries.select(*keys, "cart.*", is_open.alias("is_open")), ChangeLog(table, keys, "is_open"))

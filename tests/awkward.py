@@ -24,6 +24,8 @@ _ID_FIELDS += ["9223372036854775808", "-1", "+1", " 1", "1 ", "1.0", "1e3", "٣"
 _PRICE_FIELDS = ["1.50", "-2", "0", ""] * 4 + ["1.", ".5", "1e3", "NaN", "1.5d", "--1", "1,5"]
 _TEXT_FIELDS = ["view", "", " ", "null", '"open', '"quoted"', "back\\slash", "it's", "я"]
 _ODD_LINES = ["", "   ", "event_time,event_type", "event_time,", "event_time", ",", ",,,,,,,,", " event_time,x"]
+_ODD_LINES += ["\t", " \t ", "\x01", "\x00"]
+_EXPORT_FILES = ["a.csv", "b c+%.csv", "late/d.csv.gz", "_b.csv", "_late/c.csv", ".d.csv", "12:00 [1].bz2", "%5Fb.csv"]
 
 _ARTISTS = ["'A'", "'B'", "'C'", "'a'", "'A, Jr.'", '"O\'B"', "'D [x]'", "''", "'\uff5e'", "'\U0001f3b5'", "'E \"x\"'"]
 _ODD_LISTS = [None, "", "[]", "['A'", "['A','B']", "['A\\'s']", "['A']\n", "['two\nlines']", "['Solo']", "['P', 'Q']"]
@@ -104,8 +106,7 @@ def awkward_datasets(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "market_events": with_repeats([_market_event(rng) for _ in range(900)]),
         "market_export": [
-            {"line_id": n, "file_name": rng.choice(["a.csv", "b c+%.csv", "late/d.csv.gz"]), "line": _export_line(rng)}
-            for n in range(500)
+            {"line_id": n, "file_name": rng.choice(_EXPORT_FILES), "line": _export_line(rng)} for n in range(500)
         ],
         "tracks_raw": with_repeats([_track(rng) for _ in range(400)]),
         "city_events": with_repeats([_city_event(rng) for _ in range(400)]),

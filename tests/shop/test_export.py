@@ -21,6 +21,7 @@ CORRUPTED = {
     f"{GOOD_LINE},extra,fields": GOOD_EVENT,
     "event_time": (None,),
     ",,,,,,,,": (None,),
+    "\t": (None,),
 }
 
 
@@ -55,7 +56,7 @@ def test_a_rerun_completes_a_month_load_that_stopped_between_its_stages(spark, e
             (DAY, 3170000000000000001, "view", 3, 1),
             (DAY, None, "cart", 1, 0),
             (None, None, " view", 1, 0),
-            (None, None, None, 2, 0),
+            (None, None, None, 3, 0),
         ]
     )
 
@@ -63,9 +64,9 @@ def test_a_rerun_completes_a_month_load_that_stopped_between_its_stages(spark, e
 def test_validation_accounts_for_every_line(spark, database):
     lines = frame(spark, "market_export", [{"line": line} for line in [HEADER, GOOD_LINE, GOOD_LINE, " ", *CORRUPTED]])
     counts = validate_export(lines, f"{database}.events", f"{database}.quarantine")
-    assert counts == LineCounts(passed=2, failed=5, skipped=2)
+    assert counts == LineCounts(passed=2, failed=6, skipped=2)
     assert bag(spark.table(f"{database}.events")) == bag([stored(GOOD_EVENT)] * 2)
-    assert bag(spark.table(f"{database}.quarantine").select("reason")) == {("event_time",): 2, ("field_count",): 3}
+    assert bag(spark.table(f"{database}.quarantine").select("reason")) == {("event_time",): 2, ("field_count",): 4}
 
 
 def test_a_clean_export_is_inferred_as_the_declared_types(spark):

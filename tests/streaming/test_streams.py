@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,10 +28,11 @@ from daymill.streaming.shop import (
     ingest_export_files,
     maintain_daily_counts,
     maintain_hourly_sales,
+    maintain_open_carts,
     maintain_products,
 )
 from tests.awkward import awkward_datasets
-from tests.support import arrow_table, assert_matches_sql, bag, call_file, duck, write_datasets, write_files
+from tests.support import arrow_table, assert_matches_sql, bag, call_file, duck, event, write_datasets, write_files
 
 EXPECTED = {
     queries.event_types_daily_stream: EVENT_TYPES_DAILY,
@@ -49,6 +51,7 @@ STREAMS = {
     maintain_daily_counts: ("market_events", EVENT_TYPES_DAILY),
     maintain_hourly_sales: ("market_events", sql.HOURLY_SALES_BY_TYPE),
     maintain_products: ("market_events", sql.LATEST_PRODUCTS),
+    maintain_open_carts: ("market_events", sql.OPEN_CARTS),
     append_distinct_events: ("city_events", sql.DISTINCT_CITY_EVENTS),
     maintain_yearly_chart: ("tracks_raw", sql.CHARTED_TRACKS),
 }
@@ -91,6 +94,48 @@ def test_shuffled_batches_restarts_and_replays_change_nothing(spark, table, runn
     assert_matches_sql(spark.table(table).select(duck(everything).sql(expected).columns), expected, everything)
 
 
+@pytest.fixture
+def deliver(spark, table, runner, inbox):
+    """Add a file of rows to the inbox, have a stream catch up, and return its table."""
+
+    def deliver_to(maintain, rows):
+        pq.write_table(arrow_table(STREAMS[maintain][0], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        maintain(stream_parquet(spark, str(inbox)), table, runner)
+        return spark.table(table)
+
+    return deliver_to
+
+
+def test_a_small_batch_of_products_writes_only_its_own_rows(spark, table, deliver):
+    first = deliver(maintain_products, [event("2019-11-01", product_id=n, price=1.0) for n in range(2000)]).inputFiles()
+    products = deliver(maintain_products, [event("2019-11-02", product_id=n, price=2.0) for n in range(100)])
+    assert bag(products.select("price", "event_count")) == {(1.0, 1): 1900, (2.0, 2): 100}
+    assert set(first) < set(products.inputFiles()) and spark.table(f"{table}_changes").count() == 2100
+
+
+def test_an_empty_date_is_stored_once_and_unchanged_without_reading_the_table(deliver):
+    blank, other = {"event_id": "a", "event_date": ""}, {"event_id": "b", "event_date": ""}
+    (first,) = deliver(append_distinct_events, [blank, blank]).inputFiles()
+    file = Path(unquote(urlparse(first).path))
+    content = file.read_bytes()
+    # The stored file is made unreadable on purpose while the second batch runs.
+    file.write_bytes(bytes(len(content)))
+    stored = deliver(append_distinct_events, [blank, other])
+    file.write_bytes(content)
+    assert bag(stored.select("event_id", "event_date")) == bag([("a", ""), ("b", "")])
+
+
+def test_a_cart_is_withdrawn_and_only_a_newer_cart_row_reopens_it(deliver):
+    def step(hour, event_type, price=None):
+        rows = [event(f"2019-11-01 {hour}:00", event_type=event_type, price=price, user_id=1, product_id=2)]
+        return [(row.carted_at.hour, row.price) for row in deliver(maintain_open_carts, rows).collect()]
+
+    assert step(10, "cart", 5.0) == [(10, 5.0)]
+    assert step(12, "purchase") == []
+    assert step(12, "cart", 6.0) == []
+    assert step(13, "cart") == [(13, None)]
+
+
 def test_with_an_interval_a_stream_keeps_watching(spark, table, inbox, tmp_path):
     def deliver(event_id):
         pq.write_table(arrow_table("city_events", [{"event_id": event_id, "event_date": "d"}]), tmp_path / "upload")
