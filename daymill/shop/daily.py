@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.shop.events import BY_DATE, with_event_date
+from daymill.shop.events import BY_DATE, on_dates, with_event_date
 from daymill.shop.export import ingest_export
 from daymill.sources.tables import drop_partition, overwrite_partitions, replace_table, stored_values
 from daymill.workspace import checkpoint
@@ -57,8 +57,7 @@ def load_month(spark: SparkSession, path: str, events_table: str, daily_table: s
 
 def load_dates(spark: SparkSession, source: str, target: str, dates: Collection[date]) -> list[str]:
     """Recompute ``dates`` in the daily table, leave all others alone, and report them as ``yyyy-MM-dd``."""
-    events = with_event_date(spark.table(source)).where(F.col("event_date").isin(*dates))
-    overwrite_partitions(daily_counts(events), target, BY_DATE)
+    overwrite_partitions(daily_counts(on_dates(spark.table(source), dates)), target, BY_DATE)
     loaded = sorted(day.isoformat() for day in dates)
     log.info("Loaded %d dates into %s: %s", len(loaded), target, ", ".join(loaded))
     return loaded

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymill.operators.joins import null_safe_join
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
-from daymill.sources.tables import append_rows, ensure_table
+from daymill.sources.tables import append_rows, ensure_table, within_partitions_of
 from daymill.workspace import checkpoint
 
 
@@ -29,6 +29,18 @@ def append_delivery(delivery: DataFrame, table: str) -> DataFrame:
     )
 
 
+def append_delivery_once(delivery: DataFrame, table: str) -> None:
+    """Add what the events table still lacks of a delivery, so that a rerun adds nothing twice.
+
+    The delivery must hold all rows of its arrival dates. Those are looked for only under its own event dates, and
+    only if some are found are the rows compared. A row that the delivery repeats is stored as often as it occurs.
+    """
+    spark, events = delivery.sparkSession, with_event_date(delivery)
+    ensure_table(spark, table, events.schema, BY_DATE)
+    stored = spark.table(table).where(within_partitions_of(events, [*BY_DATE, "arrival_date"])).select(events.columns)
+    append_rows(events if stored.isEmpty() else events.exceptAll(stored), table, BY_DATE)
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, with its earliest ``arrival_date`` and its number of ``copies``.
 

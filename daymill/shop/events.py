@@ -1,5 +1,6 @@
 """What a shop event is, and the filters and derived columns that the shop's jobs share."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,14 @@ def on_day(events: DataFrame, day: date) -> DataFrame:
     return during(events, start, start + timedelta(days=1))
 
 
+def on_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The events of some dates. Where they are not stored by date, the span of the dates still skips row groups."""
+    if dates and "event_date" not in events.columns:
+        first, last = (datetime.combine(day, time.min) for day in (min(dates), max(dates)))
+        events = during(events, first, last + timedelta(days=1))
+    return with_event_date(events).where(F.col("event_date").isin(*dates))
+
+
 def category_level(depth: int) -> Column:
     """One piece of the dotted ``category_code``, from 1: empty if the code is shorter, null if it is null."""
     padded = F.concat("category_code", F.lit("." * (depth - 1)))

@@ -5,8 +5,10 @@ import pytest
 from daymill.plans.inspection import scan_details
 from daymill.shop import daily
 from daymill.shop.deliveries import append_delivery, storage_by_date
-from daymill.sources.tables import describe_table, drop_partition
-from tests.support import bag, event, frame
+from daymill.shop.events import on_dates
+from daymill.sources.datasets import read_dataset
+from daymill.sources.tables import describe_table, drop_partition, stored_values
+from tests.support import bag, data_dir, event, frame
 
 MON, TUE, WED = date(2019, 11, 4), date(2019, 11, 5), date(2019, 11, 6)
 
@@ -48,6 +50,15 @@ def test_only_missing_dates_are_loaded(spark, source, table):
     assert earlier < set(spark.table(table).inputFiles())
 
 
+def test_a_load_reads_only_its_own_dates(spark, source):
+    (partition_filter,) = scan_details(on_dates(spark.table(source), [MON, WED]), "PartitionFilters")
+    assert "IN (2019-11-04,2019-11-06)" in partition_filter
+    unpartitioned = read_dataset(spark, data_dir("sf0.001"), "market_events")
+    (pushed,) = scan_details(on_dates(unpartitioned, [MON, WED]), "PushedFilters")
+    assert "GreaterThanOrEqual(event_time,2019-11-04T00:00), LessThan(event_time,2019-11-07T00:00)" in pushed
+    assert scan_details(stored_values(spark, source, "event_date"), "Location") == []
+
+
 def test_files_left_by_a_stopped_load_do_not_pass_for_a_loaded_date(spark, source, table):
     unregistered = f"{describe_table(spark, table)['location']}/event_date={WED}"
     spark.table(table).drop("event_date").write.parquet(unregistered)
