@@ -16,6 +16,7 @@ JOBS = (
     features.yearly_means,
     features.relative_to_year,
     features.top_artists_per_feature,
+    features.correlations,
     network.collaborations,
     network.collaboration_groups,
     network.influence,

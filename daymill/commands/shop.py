@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.shop import behaviour, daily, deliveries, estimates, events, export, reports
+from daymill.shop import behaviour, customers, daily, deliveries, estimates, events, export, nightly, reports
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
 from daymill.shop.recommendations import recommend_products
@@ -23,6 +23,7 @@ JOBS = (
     validate_export,
     infer_export_schema,
     daily.load_month,
+    nightly.run_nightly,
     daily.rebuild_daily,
     daily.load_missing_dates,
     daily.load_dates,
@@ -52,6 +53,8 @@ JOBS = (
     behaviour.activity_streaks,
     behaviour.purchase_funnel,
     behaviour.bought_together,
+    customers.retention_cohorts,
+    customers.value_scores,
     estimates.store_customer_sketches,
     estimates.customers_by_period,
     estimates.price_quantiles,

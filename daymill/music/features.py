@@ -5,6 +5,7 @@ both published to two places, and a ratio is taken against the published mean.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +49,27 @@ def top_artists_per_feature(credits: DataFrame, features: Sequence[str] = AUDIO_
         .select("characteristic", "name_artist", F.col("val").cast("double"), "rank")
         .orderBy("characteristic", "rank")
     )
+
+
+def correlations(tracks: DataFrame, measures: Sequence[str] = ("popularity", *AUDIO_FEATURES)) -> DataFrame:
+    """Pearson's ``correlation`` of every two measures over the distinct tracks, per release year and for ``all``.
+
+    A pair rests on the ``track_count`` tracks that have both measures, and is null if either never varies there.
+    """
+    periods = F.array_compact(F.array(F.lit("all"), F.lpad(F.col("release_year").cast("string"), 4, "0")))
+    pairs = list(combinations(measures, 2))
+    values = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
+    a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.when(F.col("a").isNotNull(), F.col("b"))
+    # Rounding errors can give a constant a tiny variance, so variation is judged by the extremes.
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs, strict=True))
+    return (
+        tracks.drop("array_artist")
+        .distinct()
+        .withColumn("period", F.explode(periods))
+        .selectExpr("period", f"stack({len(pairs)}, {values}) AS (pair, a, b)")
+        .groupBy("period", "pair")
+        .agg(F.count(a).alias("track_count"), F.when(both_vary, F.round(pearson, 6)).alias("correlation"))
+        .select("period", firsts.alias("measure_a"), seconds.alias("measure_b"), "track_count", "correlation")
+    )

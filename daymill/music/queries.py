@@ -116,3 +116,8 @@ def track_sound_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and true popularity of a held-out fifth of the tracks."""
     return sound.predict_held_out_popularity(_tracks(spark, data_dir))
+
+
+def track_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How popularity and the audio features go together, in each release year and in the whole catalogue."""
+    return features.correlations(_tracks(spark, data_dir))

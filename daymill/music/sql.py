@@ -142,3 +142,18 @@ scores(step, name_artist, degree, score) AS (
     FROM scores JOIN partners ON partners.a = scores.name_artist JOIN degrees AS own ON own.name_artist = partners.b
     WHERE step < 20 GROUP BY step, own.name_artist, own.degree, own.n)
 SELECT name_artist, degree AS partners, score FROM scores WHERE step = 20"""
+
+TRACK_FEATURE_CORRELATIONS = """
+WITH measured AS (
+    SELECT ['popularity', 'danceability', 'energy', 'speechiness', 'acousticness', 'liveness', 'valence'] AS names,
+           [popularity, danceability, energy, speechiness, acousticness, liveness, valence] AS measures,
+           unnest(['all', regexp_extract(release_date, '^[0-9]{4}')]) AS period
+    FROM (SELECT DISTINCT * FROM tracks_raw)
+), paired AS (
+    SELECT period, names[i] AS measure_a, names[j] AS measure_b, measures[i] + 0 * measures[j] AS a,
+           measures[j] + 0 * measures[i] AS b
+    FROM measured, range(1, 8) firsts (i), range(1, 8) seconds (j) WHERE i < j AND period <> ''
+)
+SELECT period, measure_a, measure_b, count(a) AS track_count,
+       CASE WHEN count(DISTINCT a) > 1 AND count(DISTINCT b) > 1 THEN round(corr(a, b), 6) END AS correlation
+FROM paired GROUP BY ALL"""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
@@ -62,3 +62,30 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return in_order.join(F.broadcast(offsets), "_partition").select(
         *rows.columns, (F.col("_offset") + F.col(name)).alias(name)
     )
+
+
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list]:
+    """For each numeric column, the exact largest value of each of ``parts`` equal parts of the rows in its order.
+
+    Values must not be null, and without rows there are no cuts. Only the distinct values are sorted, in parallel.
+    """
+    tally = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
+    in_order = checkpoint(tally.orderBy("column", "value")).withColumn("partition", F.spark_partition_id())
+
+    def running(window: WindowSpec) -> Column:
+        return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    # One row for each column and partition is all that is broadcast.
+    sizes = in_order.groupBy("column", "partition").agg(F.sum("count").alias("count"))
+    of_column = Window.partitionBy("column")
+    offsets = sizes.select(
+        "column",
+        "partition",
+        (running(of_column.orderBy("partition")) - F.col("count")).alias("offset"),
+        F.sum("count").over(of_column).alias("total"),
+    )
+    reached = F.col("offset") + running(Window.partitionBy("column", "partition").orderBy("value"))
+    placed = in_order.join(F.broadcast(offsets), ["column", "partition"]).withColumn("reached", reached)
+    ended = F.expr(f"reached * {parts} div total - (reached - count) * {parts} div total")
+    found = sorted(placed.select("column", "value", ended.alias("ended")).where("ended > 0").collect())
+    return {name: [row.value for row in found if row.column == name for _ in range(row.ended)] for name in columns}

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymill.shop import behaviour, daily, deliveries, estimates, export, reports
+from daymill.shop import behaviour, customers, daily, deliveries, estimates, export, reports
 from daymill.shop.events import with_category_levels
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
@@ -175,3 +175,13 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen products for each user, learned from the events before the training cutoff."""
     return recommend_products(_events(spark, data_dir), TRAINING_CUTOFF)
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen in each week, how many come back and how many buy in each later week."""
+    return customers.retention_cohorts(_events(spark, data_dir))
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's grades from 1 to 5 for recency, frequency and spend."""
+    return customers.value_scores(_events(spark, data_dir))

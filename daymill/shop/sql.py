@@ -230,3 +230,25 @@ SELECT own.product_id,
 FROM baskets AS own
 JOIN baskets AS other ON own.user_session = other.user_session AND own.product_id <> other.product_id
 GROUP BY own.product_id, other.product_id QUALIFY rank <= 3"""
+
+USER_RETENTION_COHORTS = """
+WITH weekly AS (
+    SELECT user_id, event_type, date_trunc('week', event_time)::DATE AS week,
+           min(date_trunc('week', event_time)::DATE) OVER (PARTITION BY user_id) AS cohort_week
+    FROM market_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM weekly GROUP BY ALL)
+SELECT cohort_week, (week - cohort_week) // 7 AS week_no, cohort_users, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (event_type = 'purchase') AS buyers, active_users / cohort_users AS retention
+FROM weekly JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+CUSTOMER_VALUE_SCORES = """
+WITH buyers AS (
+    SELECT user_id, max(max(event_time::DATE)) OVER () - max(event_time::DATE) AS recency_days, count(*) AS purchases,
+           coalesce(sum(round(price::VARCHAR::DECIMAL(38, 18), 2)), 0) AS exact_spend, count(*) OVER () AS n
+    FROM market_events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id
+)
+SELECT user_id, recency_days, purchases, exact_spend::DOUBLE AS spend,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // n AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY exact_spend) - 1) // n AS spend_score
+FROM buyers"""

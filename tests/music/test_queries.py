@@ -18,6 +18,7 @@ EXPECTED = {
     queries.year_feature_means: sql.YEAR_FEATURE_MEANS,
     queries.normalized_features: sql.NORMALIZED_FEATURES,
     queries.top_artists_per_feature: sql.TOP_ARTISTS_PER_FEATURE,
+    queries.track_feature_correlations: sql.TRACK_FEATURE_CORRELATIONS,
     queries.artist_collaborations: sql.ARTIST_COLLABORATIONS,
     queries.artist_collaboration_groups: sql.ARTIST_COLLABORATION_GROUPS,
     queries.artist_influence_rank: sql.ARTIST_INFLUENCE_RANK,
