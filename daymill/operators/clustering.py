@@ -1,48 +1,30 @@
 """k-means whose result depends on the points and the seed, not on how the points are partitioned.
 
 MLlib's k-means draws its start from each partition and tries only that one start, so its clusters change with
-the size of the cluster and are now and then poor. Here many starts are tried on a small sample chosen by hash,
-and the best is refined on all points, with one aggregation per pass.
+the size of the cluster and are now and then poor. Here the start is found as in k-means||, with hashes for dice:
+candidates are drawn from all points, the further from the earlier ones the likelier, and every point is counted
+with its nearest candidate. The best of many runs on these small clusters is then refined on the points themselves.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
-SAMPLE_POINTS_PER_CLUSTER = 256
+# How many candidates for each cluster are drawn in each round.
+CANDIDATES_PER_ROUND = (4, 8, 8, 12)
 STARTS = 16
-MAX_PASSES = 100
+MAX_PASSES = 300
 
 # The clusters count as settled once at most this share of the points lies nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 
-
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _try_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """One k-means++ run on the sample. It has fewer than ``k`` centres if the sample has fewer points."""
-    centres = random.choice(sample, 1)
-    while len(centres) < k and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    nearest = None
-    for _ in range(MAX_PASSES):
-        before, nearest = nearest, _squared_distances(sample, centres).argmin(axis=1)
-        if before is not None and np.mean(before != nearest) <= SETTLED_SHARE:
-            break
-        centres = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-    return centres
-
-
-def _best_start(sample: np.ndarray, k: int, seed: int) -> Centres:
-    random = np.random.default_rng(seed)
-    starts = (_try_start(sample, k, random) for _ in range(STARTS))
-    return min(starts, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum()).tolist()
+_DRAW_BITS = 52
+_PASSES_PER_START = 20
 
 
 def _gaps(features: Sequence[str], centres: Centres) -> Column:
@@ -55,10 +37,60 @@ def _gaps(features: Sequence[str], centres: Centres) -> Column:
 
 
 def _assign(points: DataFrame, features: Sequence[str], centres: Centres, name: str) -> DataFrame:
-    """Add the number of the nearest centre as ``name``, and the squared distance to it as ``_gap``."""
+    """Add the number of the nearest centre as ``name``."""
     nearest = F.array_position("_gaps", F.array_min("_gaps")).cast("int") - 1
-    measured = points.withColumn("_gaps", _gaps(features, centres))
-    return measured.withColumns({name: nearest, "_gap": F.array_min("_gaps")})
+    return points.withColumn("_gaps", _gaps(features, centres)).withColumn(name, nearest)
+
+
+def _nearest_candidate(features: Sequence[str], candidates: Centres) -> Column:
+    """A struct of the nearest candidate's ``number`` and the squared ``gap`` to it.
+
+    There are too many candidates for Spark to compile the distances, so these are taken on Arrow batches.
+    """
+
+    @F.arrow_udf("number bigint, gap double")
+    def nearest(points: pa.Array) -> pa.Array:
+        axes = points.flatten().to_numpy().reshape(len(points), -1).T.copy()
+        gaps = np.array([((axes - candidate[:, None]) ** 2).sum(axis=0) for candidate in np.array(candidates)])
+        return pa.StructArray.from_arrays([gaps.argmin(axis=0), gaps.min(axis=0)], ["number", "gap"])
+
+    return nearest(F.array(*features))
+
+
+def _draw(points: DataFrame, features: Sequence[str], drawn: Centres, wanted: int) -> Centres:
+    """Up to ``wanted`` points, with chances in proportion to their squared distance from those already ``drawn``."""
+    gap = _nearest_candidate(features, drawn)["gap"] if drawn else F.lit(1.0)
+    uniform = (F.shiftrightunsigned(F.xxhash64("_key", F.lit(len(drawn))), 64 - _DRAW_BITS) + 1) / 2**_DRAW_BITS
+    racing = points.select(F.try_divide(-F.log(uniform), gap).alias("time"), F.array(*features).alias("point"))
+    return [row.point for row in racing.orderBy(F.asc_nulls_last("time")).take(wanted) if row.time is not None]
+
+
+def _try_start(means: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Centres]:
+    """The cost and centres of one k-means++ run on small clusters. With too few of those it has fewer than ``k``."""
+
+    def gaps_to(centres: Sequence[np.ndarray]) -> np.ndarray:
+        return ((means[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, chances = [], sizes
+    while len(centres) < k and chances.any():
+        centres.append(random.choice(means, p=chances / chances.sum()))
+        chances = sizes * gaps_to(centres).min(axis=1)
+    for _ in range(_PASSES_PER_START):
+        nearest = gaps_to(centres).argmin(axis=1)
+        centres = [np.average(means, 0, sizes * (nearest == cluster)) for cluster in np.unique(nearest)]
+    return sizes @ gaps_to(centres).min(axis=1), np.array(centres).tolist()
+
+
+def _best_start(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Centres:
+    candidates = []
+    for per_cluster in CANDIDATES_PER_ROUND:
+        candidates = candidates + _draw(points, features, candidates, per_cluster * k)
+    around = points.groupBy(_nearest_candidate(features, candidates)["number"].alias("number"))
+    small = sorted(around.agg(F.count("*").alias("size"), F.array(*map(F.avg, features)).alias("mean")).collect())
+    # The last digits of a mean depend on the partitioning, and must not break a tie.
+    means = np.array([[float(f"{value:.11g}") for value in row.mean] for row in small])
+    sizes, random = np.array([row.size for row in small]), np.random.default_rng(seed)
+    return min(_try_start(means, sizes, k, random) for _ in range(STARTS))[1]
 
 
 def _one_pass(points: DataFrame, features: Sequence[str], centres: Centres, earlier: Centres | None) -> list[Row]:
@@ -76,37 +108,27 @@ def _one_pass(points: DataFrame, features: Sequence[str], centres: Centres, earl
     return sorted(clusters.collect())
 
 
-def _spare_centres(points: DataFrame, features: Sequence[str], centres: Centres, wanted: int) -> Centres:
-    """Centres for unused clusters: the outermost points of the clusters that hold different points."""
-    distinct = _assign(points.select(*features).distinct(), features, centres, "cluster")
-    # At most one row per cluster.
-    mixed = distinct.groupBy("cluster").count().where(F.col("count") > 1)
-    outermost = distinct.join(F.broadcast(mixed), "cluster").orderBy(F.desc("_gap"), *features)
-    return [list(point) for point in outermost.select(*features).take(wanted)]
-
-
-def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def k_means(
+    points: DataFrame, id_column: str, features: Sequence[str], k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each point's ``cluster``, from 0, and its ``distance`` to the mean of that cluster's points.
 
     Ids must be unique and features not null. All ``k`` clusters are used if there are ``k`` different points.
-    ``points`` is read once per pass, so checkpoint it if it is costly.
+    Clusters that have not settled after ``max_passes`` are an error. ``points`` is read five times for the start
+    and once for each pass, so checkpoint it if it is costly.
     """
     # Without null checks, the generated code is short enough for the JVM to compile, and three times faster.
-    points = points.fillna(0.0, list(features))
-    by_chance = points.orderBy(F.xxhash64(F.lit(seed), id_column), id_column)
-    sample = by_chance.select(*features).take(k * SAMPLE_POINTS_PER_CLUSTER)
-    if not sample:
+    points = points.fillna(0.0, list(features)).withColumn("_key", F.xxhash64(F.lit(seed), id_column))
+    if points.isEmpty():
         return points.select(id_column, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     # Whenever `earlier` is set, `centres` are the exact means of the clusters that it forms.
-    centres, earlier = _best_start(np.array(sample), k, seed), None
-    for _ in range(MAX_PASSES):
+    centres, earlier = _best_start(points, features, k, seed), None
+    for _ in range(max_passes):
         found = _one_pass(points, features, centres, earlier)
         if sum(row.joined for row in found) <= SETTLED_SHARE * sum(row.size for row in found):
-            break
-        spare = _spare_centres(points, features, centres, k - len(found)) if len(found) < k else []
-        earlier = centres if len(found) == len(centres) and not spare else None
-        centres = [row.mean for row in found] + spare
-
-    distance = F.sqrt(F.get(_gaps(features, centres), "cluster")).alias("distance")
-    return _assign(points, features, earlier or centres, "cluster").select(id_column, "cluster", distance)
+            distance = F.sqrt(F.get(_gaps(features, centres), "cluster")).alias("distance")
+            return _assign(points, features, earlier, "cluster").select(id_column, "cluster", distance)
+        means, unused = [row.mean for row in found], len(centres) - len(found)
+        centres, earlier = (means + _draw(points, features, means, unused), None) if unused else (means, centres)
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes")

@@ -6,8 +6,12 @@ Space is cut into cells of about equal population, and the points are shuffled t
 2. It is sent to each cell that this radius reaches, and each cell answers with its nearest residents.
 
 Spark then keeps the best answers. No true neighbour is missed, and a point is compared only with those near it.
+
+Every task needs all cuts, which limits their number. Where that leaves the cells too full, each is split at random
+into slices, and a task searches two slices at a time.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -16,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daymill.operators.ranking import top_n_per_group
@@ -26,7 +30,7 @@ from daymill.plans.sizing import task_count
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 100_000
-MAX_CELLS = 1 << 16
+CUT_CELLS = 1 << 16
 SAMPLE_POINTS_PER_CELL = 32
 BLOCK_POINTS = 128
 
@@ -158,6 +162,12 @@ def _answer(k: int, cell: pa.Table) -> pa.Table:
     return pa.table({"id": ids[query], "neighbour": ids[target], "distance": distance})
 
 
+def _by_slices(rows: DataFrame, tasks: int, cell: str, *slices: str) -> GroupedData:
+    """One group for each cell and choice of slices, dealt evenly to the tasks."""
+    task = F.pmod(F.hash(*slices).cast("bigint") + F.col(cell), F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", cell, *slices)
+
+
 def nearest_neighbours(
     points: DataFrame, id_column: str, features: Sequence[str], k: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
@@ -171,21 +181,25 @@ def nearest_neighbours(
 
     count = max(points.count(), 1)
     wanted = task_count(points.sparkSession, count, 8 * BLOCK_POINTS, cell_points)
-    cell_count = min(1 << (wanted - 1).bit_length(), MAX_CELLS)
+    cell_count = min(1 << (wanted - 1).bit_length(), CUT_CELLS)
     # The cuts come from a few points per cell: about two million at the very most.
     sample = points.sample(min(1.0, SAMPLE_POINTS_PER_CELL * cell_count / count), seed=0)
     cells = Cuts.through(_positions(sample.toArrow()), cell_count)
 
-    columns = points.schema.toNullable().toDDL()
-    answers = (
-        points.mapInArrow(partial(_send_home, cells), f"{columns}, cell int")
-        .withColumnRenamed("cell", "home")
-        .repartitionById(cell_count, "home")
-        .groupBy("home")
-        .applyInArrow(lambda cell: _send_around(cells, k, cell), f"{columns}, home int, radius double, cell int")
-        .repartitionById(cell_count, "cell")
-        .groupBy("cell")
-        .applyInArrow(lambda cell: _answer(k, cell), "id bigint, neighbour bigint, distance double")
+    slices = math.ceil(count / (cell_count * cell_points))
+    tasks, columns = cell_count * slices, points.schema.toNullable().toDDL()
+    at_home = points.mapInArrow(partial(_send_home, cells), f"{columns}, cell int").withColumnRenamed("cell", "home")
+    at_home = at_home.withColumn("slice", F.pmod(F.hash("id"), F.lit(slices)))
+    visiting = _by_slices(at_home, tasks, "home", "slice").applyInArrow(
+        lambda cell: _send_around(cells, k, cell), f"{columns}, home int, slice int, task int, radius double, cell int"
+    )
+    paired = visiting.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    paired = paired.withColumns({"slice": F.least("slice", "other"), "other": F.greatest("slice", "other")})
+    answers = _by_slices(paired, tasks, "cell", "slice", "other").applyInArrow(
+        lambda cell: _answer(k, cell), "id bigint, neighbour bigint, distance double"
     )
+    if slices > 1:
+        # Two points of one slice meet in every pair of slices that has it.
+        answers = answers.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
     nearest = top_n_per_group(answers, ["id"], ["distance", "neighbour"], k)
     return nearest.select(F.col("id").alias(id_column), "rank", "neighbour", "distance")

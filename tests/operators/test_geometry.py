@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from daymill.frames import literal_rows
+from daymill.operators import neighbours
 from daymill.operators.clustering import k_means
 from daymill.operators.neighbours import nearest_neighbours
 
@@ -40,6 +41,20 @@ def test_neighbours_equal_those_by_brute_force(spark, shape, cell_points):
     assert np.allclose([distances[row.id, row.neighbour] for row in found], nearest.ravel(), rtol=0, atol=1e-9)
 
 
+def test_cells_that_the_cuts_leave_too_full_are_searched_in_bounded_slices(spark, monkeypatch):
+    points, answer = as_frame(spark, CLOUDS["scattered"]), neighbours._answer
+    expected = sorted(nearest_neighbours(points, "id", AXES, 5).collect())
+
+    def answer_if_bounded(k, cell):
+        if len(cell) > 400:
+            raise MemoryError(f"{len(cell)} points in one group")
+        return answer(k, cell)
+
+    monkeypatch.setattr(neighbours, "CUT_CELLS", 2)
+    monkeypatch.setattr(neighbours, "_answer", answer_if_bounded)
+    assert sorted(nearest_neighbours(points, "id", AXES, 5, cell_points=100).collect()) == expected
+
+
 def clusters_of(spark, cloud, k, partitions=3):
     found = sorted(k_means(as_frame(spark, cloud).repartition(partitions), "id", AXES, k).collect())
     return np.array([row.cluster for row in found]), np.array([row.distance for row in found])
@@ -56,7 +71,7 @@ def test_separate_blobs_are_recovered_whatever_the_partitioning(spark):
     assert (clusters_of(spark, cloud, 8, partitions=7)[0] == cluster).all()
 
 
-def test_points_too_rare_for_the_sample_still_get_the_unused_clusters(spark):
+def test_a_few_outliers_among_many_equal_points_get_their_own_clusters(spark):
     cloud = np.vstack([np.full((20_000, 3), 0.1), np.random.default_rng(2).random((7, 3))])
     cluster, distance = clusters_of(spark, cloud, 8)
     assert set(cluster) == set(range(8))
@@ -67,3 +82,8 @@ def test_fewer_different_points_than_clusters(spark):
     cluster, distance = clusters_of(spark, np.repeat(np.eye(3) * 0.1, 7, axis=0), 8)
     assert set(cluster) == {0, 1, 2}
     assert distance.max() < 1e-9
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(as_frame(spark, CLOUDS["scattered"]), "id", AXES, 3, max_passes=2)
