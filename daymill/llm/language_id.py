@@ -23,7 +23,7 @@ MIN_SCORE = 0.3
 
 _GRAM_SIZES = (2, 4)
 _SLOT_BITS = 22
-_CHUNK_BYTES = MIB // 4
+_CHUNK_BYTES, _GRAMS_AT_ONCE = MIB // 4, MIB // 2
 # Odd multipliers: one to hash an n-gram, and one for each probe of the filters.
 _ROLL, _PROBES = 0x01000193, (0x9E3779B1, 0x85EBCA6B)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -36,23 +36,25 @@ def _letter_table() -> np.ndarray:
 
 
 def _grams(texts: pa.Array, letter_table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the 32-bit hashes of the texts' n-grams and how many each text has.
+    """The texts' n-grams, a bounded number at a time: their 32-bit hashes, and how many of them each text has.
 
     An n-gram lies within one run of letters, in lower case, and may include the gap at either end of the run.
     """
     raw = pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist()
     lowered = [text.decode(errors="replace").lower() + " " for text in raw]
-    bounds = offsets_of([len(text) for text in lowered])
-    joined, length = "".join([" ", *lowered, " " * max(_GRAM_SIZES)]), bounds[-1]
-    letters = letter_table.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
-    is_letter = letters > 0
-    hashes, valid = letters[:length] + 1, is_letter[:length] | is_letter[1 : length + 1]
-    for last in range(1, max(_GRAM_SIZES)):
-        hashes = (hashes ^ hashes >> 15) * _ROLL + letters[last : length + last]
-        if last + 1 in _GRAM_SIZES:
-            places = np.flatnonzero(valid)
-            yield hashes[places], np.diff(np.searchsorted(places, bounds))
-        valid &= is_letter[last : length + last]
+    bounds, longest = offsets_of([len(text) for text in lowered]), max(_GRAM_SIZES)
+    joined = "".join([" ", *lowered, " " * longest])
+    for start in range(0, bounds[-1], _GRAMS_AT_ONCE):
+        length = min(bounds[-1] - start, _GRAMS_AT_ONCE)
+        letters = letter_table.take(np.frombuffer(joined[start : start + length + longest].encode("utf-32-le"), "<u4"))
+        is_letter = letters > 0
+        hashes, valid = letters[:length] + 1, is_letter[:length] | is_letter[1 : length + 1]
+        for last in range(1, longest):
+            hashes = (hashes ^ hashes >> 15) * _ROLL + letters[last : length + last]
+            if last + 1 in _GRAM_SIZES:
+                places = np.flatnonzero(valid)
+                yield hashes[places], np.diff(np.searchsorted(places, bounds - start))
+            valid &= is_letter[last : length + last]
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
@@ -79,8 +81,9 @@ class LanguageFilters:
         """The fields of :func:`language_of` for texts that are at hand."""
         best, scores, letter_table = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), _letter_table()
         for part in chunks(texts, _CHUNK_BYTES) if self.languages else ():
-            by_size = list(_grams(texts[part], letter_table))
-            total, hits = sum(counts for _, counts in by_size), sum(self._hits(*grams) for grams in by_size)
+            total, hits = 0, 0
+            for grams, counts in _grams(texts[part], letter_table):
+                total, hits = total + counts, hits + self._hits(grams, counts)
             passed = hits / np.maximum(total, 1)[:, None]
             shares = (passed - self.false_positive_rates) / (1 - self.false_positive_rates)
             best[part] = np.where(total > 0, shares.argmax(axis=1), len(self.languages))

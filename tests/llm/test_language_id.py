@@ -54,6 +54,12 @@ def test_the_whole_text_decides_despite_wrong_labels(filters):
     assert letterless == [{"lang_pred": "und", "score": 0.0}] * 2
 
 
+def test_a_text_too_long_to_hash_at_once_scores_like_its_parts(filters):
+    part = f"{prose(30, 55, 'aa')} {prose(10, 56, 'cc')} "
+    short, long = filters.identify(pa.array([part, part * 6000])).to_pylist()
+    assert long == short
+
+
 def test_false_positives_of_a_crowded_filter_win_nothing(filters):
     crowded = (np.random.default_rng(0).random(filters.planes.shape) < 0.95).astype(np.uint8) << 3
     rates = np.append(filters.false_positive_rates, 0.95**2)
