@@ -10,7 +10,7 @@ import logging
 import typing
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +59,13 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(job_groups: Mapping[str, ModuleType] = GROUPS) -> argparse.ArgumentParser:
     """The parser for all groups and their jobs."""
     parser = argparse.ArgumentParser(prog="daymill", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings to suit")
     groups = parser.add_subparsers(required=True)
-    for group, module in GROUPS.items():
+    for group, module in job_groups.items():
         jobs = groups.add_parser(group, help=module.__doc__).add_subparsers(required=True, metavar="JOB")
         for job in module.JOBS:
             about = inspect.getdoc(job)
@@ -92,9 +92,9 @@ def _hand_over(result: DataFrame, parsed: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, job_groups: Mapping[str, ModuleType] = GROUPS) -> None:
     """Run the job that ``arguments`` name."""
-    parsed = build_parser().parse_args(arguments)
+    parsed = build_parser(job_groups).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daymill").setLevel(logging.INFO)
     machine = single_machine(parsed.local) if parsed.local else {}
