@@ -18,7 +18,7 @@ from daymill.functions.parsing import parse_decimal, parse_id, parse_integer, pa
 from daymill.plans.evaluation import with_columns_once
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
 from daymill.sources.tables import replace_table
-from daymill.workspace import cached
+from daymill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -94,14 +94,13 @@ def validate_export(lines: DataFrame, events_table: str, quarantine_table: str)
     """
     reason = F.col("reason")
     checked = _split_lines(lines).withColumn("reason", F.when(_is_skipped(), "skipped").otherwise(_first_fault()))
-    # The export is read and split only once. What is kept of a good line is its typed fields, without its text.
-    with cached(_typed(checked).withColumn("line", F.when(reason.isNotNull(), F.col("line")))) as parsed:
-        outcomes = F.count_if(reason.isNull()), F.count_if(reason != "skipped"), F.count_if(reason == "skipped")
-        counts = LineCounts(*parsed.agg(*outcomes).first())
-        # Each input file has a few bad lines; rebalancing keeps those from becoming a tiny file each.
-        failing = parsed.where(reason != "skipped").select(*lines.columns, "reason").hint("rebalance")
-        replace_table(failing, quarantine_table)
-        replace_table(parsed.where(reason.isNull()).select(*EVENT_COLUMNS, *BY_DATE), events_table, BY_DATE)
+    # One scan sets aside the few lines that are no events, and one stores the others. The counts need neither again.
+    aside = checkpoint(checked.where(reason.isNotNull()).select(*lines.columns, "reason"))
+    # Each input file has a few bad lines; rebalancing keeps those from becoming a tiny file each.
+    replace_table(aside.where(reason != "skipped").hint("rebalance"), quarantine_table)
+    replace_table(_typed(checked.where(reason.isNull()).select(*EVENT_COLUMNS)), events_table, BY_DATE)
+    failed, skipped = aside.agg(F.count_if(reason != "skipped"), F.count_if(reason == "skipped")).first()
+    counts = LineCounts(lines.sparkSession.table(events_table).count(), failed, skipped)
     log.info("%d lines passed, %d failed and %d were skipped", *counts)
     return counts
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymill.sources.tables import drop_partition, ensure_table, overwrite_partitions, quoted
+from daymill.plans.sizing import estimated_bytes
+from daymill.sources.tables import drop_partition, ensure_table, overwrite_partitions, quoted, stored_values
 
 # Merging waits until it can replace this many partitions by one.
 PARTITIONS_PER_MERGE = 4
@@ -58,7 +59,8 @@ class ChangeLog:
         """
         spark, version = changed.sparkSession, 2 * batch_id
         self._write(changed, version)
-        sizes = dict(spark.table(self.changes).groupBy("version").count().collect())
+        versions = [row.version for row in stored_values(spark, self.changes, "version").collect()]
+        sizes = {old: estimated_bytes(spark.table(self.changes).where(F.col("version") == old)) for old in versions}
         if version + 1 not in sizes and (merged := _mergeable(sizes)):
             self._write(spark.sql(self._latest(spark, since=min(merged))), version + 1)
             for replaced in merged:

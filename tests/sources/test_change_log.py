@@ -7,9 +7,9 @@ from daymill.sources.tables import drop_partition
 from tests.support import bag
 
 SCHEMA = "key int, value string, present boolean"
-FIRST = [(key, "old", True) for key in range(100)]
+FIRST = [(key, "old", True) for key in range(5000)]
 LATER = [[(1, "new", True)], [(2, None, False)], [(None, "new", True)], [(1, None, True)]]
-FINAL = [(0, "old"), (1, None), (None, "new"), *((key, "old") for key in range(3, 100))]
+FINAL = [(0, "old"), (1, None), (None, "new"), *((key, "old") for key in range(3, 5000))]
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def log(spark, table):
 def test_small_batches_are_merged_with_each_other_but_not_with_a_large_one(spark, log):
     log.record(literal_rows(spark, LATER[-1], SCHEMA), len(LATER))
     assert bag(spark.table(log.table)) == bag(FINAL)
-    assert dict(spark.table(log.changes).groupBy("version").count().collect()) == {0: 100, 9: 3}
+    assert dict(spark.table(log.changes).groupBy("version").count().collect()) == {0: 5000, 9: 3}
 
 
 def test_a_stop_in_the_middle_of_a_merge_changes_nothing(spark, log, monkeypatch):
