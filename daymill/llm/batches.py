@@ -44,6 +44,11 @@ def chunks(values: pa.Array, chunk_bytes: int) -> list[slice]:
     return runs(offsets_of(sizes)[:-1] // chunk_bytes)
 
 
+def detached(column: pa.Array) -> pa.Array:
+    """A copy of a column. The column itself would keep its whole batch in memory, texts included."""
+    return pa.concat_arrays([column])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary column, and the offsets of its values in them. A null has no bytes."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")

@@ -11,6 +11,12 @@ from daymill.workspace import scratch_folder
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several batches outside the heap, and tasks work in smaller chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in the types that tasks expect."""
@@ -20,7 +26,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def save_step(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back. The shuffle files behind them are freed at once."""
     spark = rows.sparkSession
-    with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with scoped_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

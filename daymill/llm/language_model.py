@@ -23,13 +23,13 @@ from daymill.llm.parcels import pack, pack_runs, unpack
 from daymill.llm.vocabulary import END, Unigrams, read_unigrams
 from daymill.plans.sizing import task_count
 
-SHARD_TOKENS = 1_500_000
+SHARD_TOKENS = 750_000
 CHUNK_BYTES = 2 * MIB
 # Probabilities are stored as whole multiples of this step of their log10, so sums do not depend on their order.
 LOG_STEP = 1 / 128
 
 _FEWEST_SHARD_TOKENS = 50_000
-_PARCEL_BYTES_AT_ONCE = 4 * MIB
+_PARCEL_BYTES_AT_ONCE = 3 * MIB // 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PARCEL_SCHEMA = "shard bigint, chunk bigint, parcel binary"
 
@@ -85,7 +85,7 @@ class _Layout(NamedTuple):
         shards = self.shard_of(*fields[:3])
         order = np.argsort(shards, kind="stable")
         shard, parcels = pack_runs(shards[order], [field[order] for field in fields])
-        return pa.record_batch({"shard": shard.astype(np.int64), "chunk": np.full(len(shard), chunk), "parcel": parcels})
+        return pa.record_batch({"shard": shard.astype(np.int64), "chunk": [chunk] * len(shard), "parcel": parcels})
 
 
 def _read_model(model: str) -> tuple[Unigrams, Smoothing, _Layout]:

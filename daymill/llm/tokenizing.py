@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daymill.llm.batches import MIB, binary_column, chunks, concatenated_ranges, flat_bytes, offsets_of
+from daymill.llm.batches import MIB, binary_column, chunks, concatenated_ranges, detached, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -126,8 +126,7 @@ class DocumentEncoder:
         for batch in batches:
             for part in chunks(batch["text"], 2 * MIB):
                 ids, bounds = state["encoder"].encode(batch["text"][part])
-                # The copy lets go of the batch, whose texts lie in the same buffer.
-                doc_ids = pa.concat_arrays([batch["doc_id"][part]])
+                doc_ids = detached(batch["doc_id"][part])
                 yield Encoded(doc_ids, np.diff(bounds) + 1, np.insert(ids, bounds[1:], self.end_id))
 
     def portions(self, batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[Iterator[Encoded]]:

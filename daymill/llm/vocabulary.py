@@ -6,6 +6,7 @@ list of the distinct counts, of which ``n`` tokens have at most ``sqrt(2 * n)``.
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daymill.filesystem import qualified
 from daymill.frames import literal_rows
-from daymill.llm.batches import MIB, Words, chunks, list_column, offsets_of, split_words
+from daymill.llm.batches import MIB, chunks, detached, list_column, offsets_of, split_words
 from daymill.llm.files import array_file, map_arrays, new_folder
 from daymill.llm.frames import id_and_text, save_step, stored_with_row_ids, with_offsets
 from daymill.llm.parcels import pack, pack_runs, unpack
@@ -25,8 +26,8 @@ from daymill.workspace import scratch_until_done
 END, UNKNOWN = 0, 1
 
 _FIRST_WORD = 2
-_BLOCK_BYTES = 12 * MIB
-_BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, words array<bigint>, codes binary"
+_CHUNK_BYTES, _CHUNKS_PER_BLOCK = 2 * MIB, 20
+_BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, words array<bigint>, codes array<binary>"
 _ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, tokens binary"
 
 
@@ -55,15 +56,36 @@ def read_unigrams(vocabulary: str) -> Unigrams:
     return Unigrams(**map_arrays(f"{vocabulary}/unigrams.arrays"))
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
-    for batch in batches:
-        for part in chunks(batch["text"], _BLOCK_BYTES):
-            yield batch["doc_id"][part], split_words(pc.ascii_lower(batch["text"][part]))
+class _Block(NamedTuple):
+    """Some documents, the hashes of their distinct ``words``, and for each chunk its words' places in that list."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    words: pa.Array
+    codes: Iterator[np.ndarray]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Large blocks repeat fewer words, but splitting text takes much memory. So it is split in small chunks."""
+
+    def split(docs: pa.RecordBatch) -> tuple:
+        words = split_words(pc.ascii_lower(docs["text"]))
+        return detached(docs["doc_id"]), words.counts, words.hashes(), words.codes
+
+    parts = (split(batch[part]) for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES))
+    while some := list(islice(parts, _CHUNKS_PER_BLOCK)):
+        doc_ids, lengths, hashes, codes = zip(*some, strict=True)
+        merged = pa.array(np.concatenate(hashes)).dictionary_encode()
+        places = np.split(merged.indices.to_numpy(), offsets_of(list(map(len, hashes)))[1:-1])
+        yield _Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), merged.dictionary, map(np.take, places, codes))
+    # The worker lives on, and would otherwise keep this memory through steps that cannot use it.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words in _word_blocks(batches):
-        yield pa.record_batch({"word": words.hashes(), "n": np.bincount(words.codes)})
+    for block in _blocks(batches):
+        counts = sum(np.bincount(codes, minlength=len(block.words)) for codes in block.codes)
+        yield pa.record_batch({"word": block.words, "n": counts})
 
 
 def build_vocabulary(docs: DataFrame, folder: str) -> str:
@@ -81,7 +103,8 @@ def build_vocabulary(docs: DataFrame, folder: str) -> str:
         first_ids = (_FIRST_WORD + offsets_of([row.size for row in classes])).tolist()
         layout = [(row.n, math.isqrt(row.size), first) for row, first in zip(classes, first_ids[:-1], strict=True)]
         words = counts.join(F.broadcast(literal_rows(spark, layout, "n bigint, cells bigint, first_id bigint")), "n")
-        ranked = with_offsets(words.withColumn("cell", F.pmod("word", "cells")), "rank", F.lit(1), "n", "cell", ["word"])
+        words = words.withColumn("cell", F.pmod("word", "cells"))
+        ranked = with_offsets(words, "rank", F.lit(1), "n", "cell", ["word"])
         save_step(ranked.select("word", (F.col("first_id") + F.col("rank")).alias("id")), f"{folder}/words")
     with array_file(f"{folder}/unigrams.arrays") as append:
         append("first_ids", np.array([END, UNKNOWN, *first_ids], "<i8"))
@@ -89,27 +112,34 @@ def build_vocabulary(docs: DataFrame, folder: str) -> str:
     return folder
 
 
-def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of documents: its distinct words, and its texts as places in that list."""
-    for doc_ids, words in _word_blocks(batches):
-        lists = {"doc_ids": doc_ids, "lengths": words.counts, "words": words.hashes()}
-        columns = {name: list_column(values, [len(values)]) for name, values in lists.items()}
-        yield pa.record_batch({**columns, "codes": [pack(words.codes[None, :])]})
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        packed = block._replace(codes=pa.array([pack(codes[None, :]) for codes in block.codes]))
+        yield pa.record_batch({name: list_column(values, [len(values)]) for name, values in packed._asdict().items()})
 
 
 def _with_global_ids(block: pa.Table, found: pa.Table, unigrams: Unigrams) -> pa.Table:
-    lengths, ((codes,), _) = pc.list_flatten(block["lengths"]).to_numpy(), unpack(block["codes"])
-    ids = np.append(np.full(codes.max(initial=-1) + 1, UNKNOWN), END)
+    """One block's documents, given the ids ``found`` for its known words."""
+    doc_ids, lengths, parcels = (block[name][0].values for name in ("doc_ids", "lengths", "codes"))
+    ids = np.append(np.full(block["n_words"][0].as_py(), UNKNOWN), END)
     ids[found["code"].to_numpy()] = found["id"].to_numpy()
-    codes, starts = np.insert(codes, np.cumsum(lengths), len(ids) - 1), offsets_of(lengths + 1)[:-1]
-    columns = {
-        "doc_id": pc.list_flatten(block["doc_ids"]),
-        "n_tokens": lengths + 1,
-        "n_known": np.add.reduceat((unigrams.count_of(ids) > 0)[codes], starts, dtype=np.int64),
-        "base_score": np.add.reduceat(np.log10(unigrams.probability(ids))[codes], starts),
-        "tokens": pack_runs(np.repeat(np.arange(len(lengths)), lengths + 1), [ids[codes]])[1],
-    }
-    return pa.table(columns)
+    is_known, log_probability = unigrams.count_of(ids) > 0, np.log10(unigrams.probability(ids))
+
+    lengths, done, encoded = lengths.to_numpy(), 0, []
+    for number in range(len(parcels)):
+        (codes,), _ = unpack(parcels[number : number + 1])
+        own = lengths[done:][np.cumsum(lengths[done:]) <= len(codes)]
+        codes, starts = np.insert(codes, np.cumsum(own), len(ids) - 1), offsets_of(own + 1)[:-1]
+        columns = {
+            "doc_id": doc_ids[done : done + len(own)],
+            "n_tokens": own + 1,
+            "n_known": np.add.reduceat(is_known[codes], starts, dtype=np.int64),
+            "base_score": np.add.reduceat(log_probability[codes], starts),
+            "tokens": pack_runs(np.repeat(np.arange(len(own)), own + 1), [ids[codes]])[1],
+        }
+        encoded.append(pa.table(columns))
+        done += len(own)
+    return pa.concat_tables(encoded)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -126,9 +156,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         return _with_global_ids(block, found, read_unigrams(vocabulary))
 
     with scratch_until_done(spark, "word_blocks") as scratch:
-        blocks = id_and_text(docs).mapInArrow(_local_blocks, _BLOCK_SCHEMA)
+        blocks = id_and_text(docs).mapInArrow(_block_rows, _BLOCK_SCHEMA)
         blocks = save_step(blocks.withColumn("block", F.monotonically_increasing_id()), scratch)
         asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
         found = asked.join(spark.read.parquet(f"{vocabulary}/words"), "word").drop("word")
-        together = blocks.drop("words").groupBy("block").cogroup(found.groupBy("asker"))
+        texts = blocks.withColumn("n_words", F.size("words")).drop("words")
+        together = texts.groupBy("block").cogroup(found.groupBy("asker"))
         return stored_with_row_ids(together.applyInArrow(translate, _ENCODED_SCHEMA), "encoded")

@@ -8,7 +8,7 @@ from daymill.llm import queries
 from daymill.llm.files import map_arrays
 from daymill.llm.language_model import LOG_STEP, Smoothing, fit_trigram_model, score_documents
 from daymill.llm.vocabulary import build_vocabulary, encode_documents
-from tests.llm.corpus import ascii_lower, frame_of, prose, read_rows, unkeyed_documents, words_of
+from tests.llm.corpus import ascii_lower, frame_of, read_rows, unkeyed_documents, words_of
 from tests.support import bag
 
 END = " "
