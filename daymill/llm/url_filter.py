@@ -139,7 +139,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: Sequence[UrlRule] = ()
     whatever its id, and other columns are ignored.
     """
     url = F.col("url")
-    rows = pages.select("page_id", host_of(url), path_of(url), url_tokens(url)).toDF("page_id", "host", "path", "tokens")
+    parts = {"host": host_of(url), "path": path_of(url), "tokens": url_tokens(url)}
+    rows = pages.select("page_id", "url").withColumns(parts)
     rows = _with_mined_rule(rows, mined).withColumn("written", written_rule(F.col("host"), F.col("path"), rules))
     return rows.select(
         "page_id",

@@ -42,7 +42,8 @@ def test_written_rules_match_sql_and_decide(spark, corpus, assert_agrees_with_sq
     rows = queries.url_verdicts(spark, corpus).collect()
     assert_agrees_with_sql(rows, WRITTEN_URL_RULES)
     for row in rows:
-        assert row.verdict == (ALLOW if (row.rule or row.mined_rule) in (None, "com/", "www.example.com/en/") else BLOCK)
+        allowed = (row.rule or row.mined_rule) in (None, "com/", "www.example.com/en/")
+        assert row.verdict == (ALLOW if allowed else BLOCK)
 
 
 def test_tokens_cover_the_whole_url(spark):
