@@ -3,188 +3,142 @@
 One tree over a whole corpus would neither fit a task nor prune well, so the sets are spread over many:
 
 1. Equal sets become one *node*, so copies cost nothing more, however many there are.
-2. Nodes that share a rare shingle (see :mod:`daymill.llm.shingles`) are gathered in *pages* of bounded size.
-   A node that shares none cannot have a link.
-3. Each page is indexed in an R-tree, which is searched with the page's own nodes and with those of every page
-   that shares a rare shingle with it. The pairs that the tree lets through are verified on their shingles.
+2. Nodes that share a rare shingle (:mod:`~daymill.llm.shingles`) are gathered in *pages* of bounded size
+   (:mod:`~daymill.llm.paging`). A node that shares none cannot have a link.
+3. Each page is indexed in an R-tree (:mod:`~daymill.llm.count_tree`), which is searched with the nodes of the
+   pages that share a rare shingle with it. The pairs that the tree lets through are verified exactly.
 4. A task hands on only how its nodes are connected and how many links each has, never the pairs themselves.
+
+A huge group of near copies fills many pages. Unless links are counted, each of those first meets only a few
+others, which connects nearly all of the group. A second search then looks only between the classes so found.
 """
 
 from fractions import Fraction
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.llm.count_tree import CountTree, count_vectors, reaches
 from daymill.llm.frames import id_and_text, stored, stored_with_row_ids
-from daymill.llm.shingles import CHUNK_BYTES, shingle_profiles, shingle_sets
+from daymill.llm.page_search import LINKS_SCHEMA, search_page
+from daymill.llm.paging import assign_pages, open_postings, plan_searches, useful_postings
+from daymill.llm.shingles import CHUNK_BYTES, SHARD_BYTES, shingle_profiles
 from daymill.operators.graphs import connected_components
 from daymill.operators.joins import skew_safe_join
 from daymill.plans.sizing import broadcast_if_small
-
-_QUERIES_AT_ONCE = 128
-_BITMAP_WORDS_AT_ONCE = 1 << 20
+from daymill.session import shuffle_partitions
 
 
 class JoinSettings(NamedTuple):
     """Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold``.
 
     The other settings change the cost but never the result: the ``groups`` of a count vector, the shingles and
-    nodes that a page has on average at most, and the text that a task counts at once.
+    nodes that a page has on average at most, and the text whose shingles a task sends or counts at once.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     groups: int = 64
     page_shingles: int = 250_000
-    page_nodes: int = 1000
+    page_nodes: int = 250
     chunk_bytes: int = CHUNK_BYTES
+    shard_bytes: int = SHARD_BYTES
 
     def exact_threshold(self) -> Fraction:
         """The threshold as the decimal number that it stands for, so that a pair exactly at it is linked."""
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set as a row of bits, one for every shingle that at least two of the sets have."""
-    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = counts[codes] > 1
-    owners, bits = np.repeat(np.arange(len(sizes)), sizes)[shared], np.cumsum(counts > 1)[codes[shared]] - 1
-    bitmaps = np.zeros((len(sizes), bits.max(initial=0) // 64 + 1), np.int64)
-    np.add.at(bitmaps, (owners, bits >> 6), 1 << (bits & 63))
-    return bitmaps.view(np.uint64)
-
-
-def _overlaps(bitmaps: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    overlaps, step = np.empty(len(left), np.int64), _BITMAP_WORDS_AT_ONCE // bitmaps.shape[1] + 1
-    for start in range(0, len(left), step):
-        part = slice(start, start + step)
-        overlaps[part] = np.bitwise_count(bitmaps[left[part]] & bitmaps[right[part]]).sum(axis=1)
-    return overlaps
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each member's root after the classes of all these pairs are merged."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _search_page(settings: JoinSettings, members: pa.Table) -> pa.Table:
-    """Search the tree of the ``indexed`` page with the nodes of the ``probing`` page, which may be the same."""
-    nodes, copies, page = (members[name].to_numpy() for name in ("node", "copies", "page"))
-    indexed, probing = (np.flatnonzero(page == members[side][0].as_py()) for side in ("indexed", "probing"))
-    shingles, sizes = shingle_sets(members["text"].combine_chunks(), settings.shingle_words)
-    points, threshold = count_vectors(shingles, sizes, settings.groups), settings.exact_threshold()
-    tree, bitmaps = CountTree(points[indexed]), _bitmaps(shingles, sizes)
-
-    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for queries in np.split(probing, range(_QUERIES_AT_ONCE, len(probing), _QUERIES_AT_ONCE)):
-        query, point = tree.search(points[queries], threshold)
-        left, right = queries[query], indexed[point]
-        once = (page[left] != page[right]) | (left < right)
-        left, right = left[once], right[once]
-        linked = reaches(threshold, _overlaps(bitmaps, left, right), sizes[left], sizes[right])
-        left, right = left[linked], right[linked]
-        np.add.at(links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-        roots = _united(roots, left, right)
-    found = np.flatnonzero(links)
-    return pa.table({"node": nodes[found], "root": nodes[roots[found]], "links": links[found]})
-
-
-def _pages(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``page`` of each ``node`` that may have a link, and the pairs of pages that may have one between them."""
-    postings = nodes.select("node", "n_shingles", "lead", F.posexplode("prefix").alias("place", "token"))
-    postings = postings.select("node", "n_shingles", "token", (F.col("place") < F.col("lead")).alias("leads"))
-    useful = (F.count("*") > 1) & F.max("leads")
-    tokens = postings.groupBy("token").agg(F.min("node").alias("anchor"), useful.alias("useful"))
-    tokens = stored(tokens.where("useful").drop("useful"), "shared_tokens")
-    postings = skew_safe_join(postings, tokens, "token")
-
-    # Near copies mostly agree on the first node with which they share a token, so that brings them together.
-    load = F.greatest(F.max("n_shingles") / settings.page_shingles, F.lit(1 / settings.page_nodes))
-    anchored = stored(postings.groupBy("node").agg(F.min("anchor").alias("anchor"), load.alias("load")), "anchors")
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("parts"))
-    page = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")).alias("page")
-    pages = stored(skew_safe_join(anchored, parts, "anchor").select("node", page), "pages")
-
-    present = postings.join(pages, "node").groupBy("token", "page").agg(F.max("leads").alias("leads"))
-    meetings = present.where("leads").join(present.select("token", F.col("page").alias("other")), "token")
-    pairs = meetings.select(F.least("page", "other").alias("indexed"), F.greatest("page", "other").alias("probing"))
-    return pages, pairs.distinct()
-
-
 def _row_key(text_hash: Column) -> Column:
     """What equal rows have in common. It is never null."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash")).alias("key")
 
 
-def _linked_nodes(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``node`` that is linked to others, with its ``component`` and the number of rows in those others."""
+def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    load = F.greatest(F.col("n_shingles") / settings.page_shingles, F.lit(1 / settings.page_nodes)).alias("load")
+    postings = nodes.select("node", load, "lead", F.posexplode("prefix").alias("place", "token"))
+    leads = (F.col("place") < F.col("lead")).alias("leads")
+    return useful_postings(postings.select("node", "load", "token", leads), "node")
+
 
+def _search(texts: DataFrame, pages: DataFrame, searches: DataFrame, settings: JoinSettings) -> DataFrame:
     def search(members: pa.Table) -> pa.Table:
-        return _search_page(settings, members)
+        return search_page(members, settings.shingle_words, settings.exact_threshold(), settings.groups)
+
+    members = texts.join(pages.select("node", "page"), "node").join(searches, "page")
+    # Searches take far longer than their bytes suggest, so Spark must not merge their tasks.
+    members = members.repartition(shuffle_partitions(texts.sparkSession), "host", "part")
+    return stored(members.groupBy("host", "part").applyInArrow(search, LINKS_SCHEMA), "links")
 
-    pages, pairs = _pages(nodes, settings)
-    wanted = stored(nodes.join(pages, "node").select(_row_key(F.col("text_hash")), "node", "copies", "page"), "paged")
-    texts = id_and_text(docs).select(_row_key(F.xxhash64("text")), "text")
-    members = texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
-    needed = pairs.withColumn("page", F.explode(F.array_distinct(F.array("indexed", "probing"))))
-    searches = members.join(needed, "page").groupBy("indexed", "probing")
-    found = stored(searches.applyInArrow(search, "node bigint, root bigint, links bigint"), "links")
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    return found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each row's ``key``, ``n_shingles`` and ``n_links``, and the key of the ``first`` row of its class."""
+
+def _linked_nodes(docs: DataFrame, nodes: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Each ``node`` that is linked to others, with its ``component`` and the number of rows found in those others."""
+    postings = _postings(nodes, settings)
+    pages = assign_pages(postings)
+    wanted = stored(nodes.join(pages, "node", "semi").select("key", "node", "copies"), "wanted")
+    texts = id_and_text(docs).select(_row_key(F.xxhash64("text")), "text").join(broadcast_if_small(wanted), "key")
+    texts = stored(texts.drop("key").dropDuplicates(["node"]), "texts")
+
+    links = _search(texts, pages, plan_searches(postings, pages, sparse=not count_links), settings)
+    if not count_links and not pages.where(F.col("cluster.parts") > 1).isEmpty():
+        postings = open_postings(postings, pages, _components(links))
+        pages = assign_pages(postings)
+        links = links.union(_search(texts, pages, plan_searches(postings, pages, sparse=False), settings))
+    return links.groupBy("node").agg(F.sum("links").alias("links")).join(_components(links), "node")
+
+
+def _classified(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Each row's ``key``, ``n_shingles`` and ``n_links``, and the key of the ``first`` row of its class.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     if settings.shingle_words < 1 or not 0 < settings.threshold <= 1:
         raise ValueError("shingle_words must be positive, and the threshold above 0 and at most 1")
-    profiles = shingle_profiles(docs, settings.shingle_words, settings.exact_threshold(), settings.chunk_bytes)
-    profiles, key = stored_with_row_ids(profiles, "profiles"), _row_key(F.col("text_hash"))
+    sizes = settings.chunk_bytes, settings.shard_bytes
+    profiles = shingle_profiles(docs, settings.shingle_words, settings.exact_threshold(), *sizes)
+    profiles = stored_with_row_ids(profiles, "profiles").withColumn("key", _row_key(F.col("text_hash")))
 
     # The row with the smallest id stands for its set, and later for its class. Rows without an id come last.
-    precedence = F.struct(F.isnull("doc_id").alias("anonymous"), key, "row")
-    sets = profiles.where(F.col("n_shingles") > 0).groupBy("set_id")
-    sets = sets.agg(F.min(precedence).alias("first"), F.count("*").alias("copies")).drop("set_id")
-    nodes = profiles.where(F.size("prefix") > 0).join(sets, F.col("row") == F.col("first.row"))
+    precedence = F.struct(F.isnull("doc_id").alias("anonymous"), "key", "row")
+    sharing = profiles.where(F.size("prefix") > 0)
+    sets = sharing.groupBy("set_id").agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
+    nodes = sharing.join(sets.drop("set_id"), F.col("row") == F.col("first.row"))
     nodes = stored(nodes.withColumnRenamed("row", "node"), "nodes")
 
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    labelled = nodes.join(_linked_nodes(docs, nodes, settings), "node", "left").where(n_links > 0)
+    n_links = F.col("copies") - 1 + F.zeroifnull("links")
+    labelled = nodes.join(_linked_nodes(docs, nodes, settings, count_links), "node", "left").where(n_links > 0)
     labels = "set_id", "first", F.coalesce("component", "node").alias("component"), n_links.alias("n_links")
     labelled = stored(labelled.select(*labels), "classes")
     firsts = labelled.groupBy("component").agg(F.min("first")["key"].alias("first"))
     classes = skew_safe_join(labelled.drop("first"), firsts, "component")
     return skew_safe_join(profiles.drop("prefix"), classes, "set_id", "left").select(
-        key, "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("first", key).alias("first")
+        "key", "n_shingles", F.zeroifnull("n_links").alias("n_links"), F.coalesce("first", "key").alias("first")
     )
 
 
-def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row for each input row: its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
+    """One row for each input row: its ``doc_id``, ``n_shingles``, ``component_id`` and, if wanted, ``n_links``.
 
-    ``n_links`` counts the other rows that are similar enough, copies included, and ``component_id`` is the
-    smallest ``doc_id`` that links lead to. Whole texts are compared, on 64-bit hashes of their shingles, and no
-    link is missed. Counting links takes time quadratic in the size of a group of *different* near copies, shared
-    among many tasks.
+    ``component_id`` is the smallest ``doc_id`` that links lead to. Whole texts are compared, on 64-bit hashes of
+    their shingles, and no connection is missed. ``n_links`` counts the other rows that are similar enough, copies
+    included. That takes time quadratic in a group of *different* near copies, though shared among many tasks, so
+    turn ``count_links`` off where the classes are all that is needed.
 
     A text that is null or has no word has no shingle and is linked to nothing. Repeated rows are copies of each
     other. A row without an id takes part, but lends its class no id. An empty table gives no rows.
     """
-    rows = _classified(docs, settings)
-    return rows.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    rows, counts = _classified(docs, settings, count_links), ["n_links"] if count_links else []
+    return rows.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class of :func:`jaccard_classes`, that with the smallest ``doc_id``, with all its columns."""
-    linked = _classified(docs, settings).where(F.col("n_links") > 0)
+    linked = _classified(docs, settings, count_links=False).where(F.col("n_links") > 0)
     verdicts = linked.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     # These rows go, except for one of the repeats of a row that stays.
     listed = broadcast_if_small(stored(verdicts.where(~F.col("stays") | (F.col("count") > 1)), "duplicates"))

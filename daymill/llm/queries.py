@@ -56,7 +56,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that are linked by having nine tenths of their three-word shingles in common."""
-    return jaccard_classes(read_dataset(spark, data_dir, "documents"), JoinSettings(shingle_words=3, threshold=0.9))
+    docs = read_dataset(spark, data_dir, "documents")
+    return jaccard_classes(docs, JoinSettings(shingle_words=3, threshold=0.9), count_links=False)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

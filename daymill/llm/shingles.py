@@ -24,14 +24,14 @@ from daymill.llm.parcels import pack, pack_runs, unpack
 from daymill.plans.sizing import task_count
 
 CHUNK_BYTES = 4 * MIB
+SHARD_BYTES = 8 * MIB
 
-_TEXT_BYTES_PER_SHARD = MIB, 12 * MIB
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 # Shingles are counted under shortened hashes. The few that collide only seem a little less rare than they are.
 _TOKEN_BITS_IN_SHARD = 28
-_MEMBER = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "set_id": pa.binary(), "n_shingles": pa.int64()})
+_MEMBER = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "set_id": pa.string(), "n_shingles": pa.int64()})
 _MESSAGE = pa.schema({"shard": pa.int64(), "chunk": pa.int64(), "parcel": pa.binary(), "members": pa.list_(_MEMBER)})
-_PROFILE_SCHEMA = "doc_id bigint, text_hash bigint, set_id binary, n_shingles bigint, prefix array<bigint>, lead bigint"
+_PROFILE_SCHEMA = "doc_id bigint, text_hash bigint, set_id string, n_shingles bigint, prefix array<bigint>, lead bigint"
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def _requests(docs: pa.RecordBatch, chunk: int, shingle_words: int, shards: int) -> Iterator[pa.RecordBatch]:
     """A chunk's distinct tokens with their counts for each shard, and a note to itself of who has which token."""
     shingles, sizes = shingle_sets(docs["text"], shingle_words)
-    set_ids = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets_of(sizes).tolist())]
+    set_ids = [xxhash.xxh3_128_hexdigest(shingles[start:end]) for start, end in pairwise(offsets_of(sizes).tolist())]
     tokens = (shingles % (shards << _TOKEN_BITS_IN_SHARD)).view(np.int64)
     order = np.argsort(tokens)
     tokens, owners = tokens[order], np.repeat(np.arange(len(docs)), sizes)[order]
@@ -111,7 +111,7 @@ def _profiles(threshold: Fraction, messages: pa.Table) -> pa.Table:
 
 
 def shingle_profiles(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """For every row, what decides with which other rows it could reach the Jaccard similarity ``threshold``.
 
@@ -119,12 +119,13 @@ def shingle_profiles(
     tokens of those shingles of its prefix that occur elsewhere too. Of two similar sets, the smaller has a token
     of the other's ``prefix`` among the first ``lead`` of its own.
 
-    Each chunk of about ``chunk_bytes`` of text sends each of its shingles once, however many documents have it.
-    Larger chunks take more memory and make fewer, fuller parcels.
+    Shingles are counted in one shard for every ``shard_bytes`` of text. Each chunk of about ``chunk_bytes`` sends
+    each of its shingles there once, however many documents have it. Larger sizes take more memory and make fewer,
+    fuller parcels.
     """
     rows = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = task_count(docs.sparkSession, text_bytes, *_TEXT_BYTES_PER_SHARD)
+    shards = task_count(docs.sparkSession, text_bytes, MIB, shard_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
@@ -136,5 +137,5 @@ def shingle_profiles(
 
     # The fixed order makes a retried task form the same chunks again.
     requests = rows.sortWithinPartitions("doc_id", "text_hash").mapInArrow(send, from_arrow_schema(_MESSAGE))
-    replies = requests.groupBy("shard").applyInArrow(_replies, requests.schema)
-    return replies.groupBy("chunk").applyInArrow(receive, _PROFILE_SCHEMA)
+    replies = requests.repartition(shards, "shard").groupBy("shard").applyInArrow(_replies, requests.schema)
+    return replies.repartition(shards, "chunk").groupBy("chunk").applyInArrow(receive, _PROFILE_SCHEMA)

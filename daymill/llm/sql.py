@@ -42,9 +42,7 @@ WITH RECURSIVE shingles AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT reachable.doc_id, other FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles, (SELECT min(reached) FROM reachable r WHERE r.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes"""
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL"""
 
 SOURCE_TARGETS = f"""
 WITH sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents), sources AS (
