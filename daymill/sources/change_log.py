@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymill.plans.sizing import estimated_bytes
-from daymill.sources.tables import drop_partition, ensure_table, overwrite_partitions, quoted, stored_values
+from daymill.sources.tables import (
+    drop_partition,
+    ensure_table,
+    ensure_view,
+    overwrite_partitions,
+    quoted,
+    quoted_table,
+    stored_values,
+)
 
 # Merging waits until it can replace this many partitions by one.
 PARTITIONS_PER_MERGE = 4
@@ -47,10 +55,9 @@ class ChangeLog:
         """Create the table and the view for rows with the columns of ``like``."""
         spark = like.sparkSession
         ensure_table(spark, self.changes, like.withColumn("version", F.lit(0).cast("bigint")).schema, _LAYOUT)
-        shown = ", ".join(quoted(name) for name in like.columns if name != self.presence)
+        shown = [name for name in like.columns if name != self.presence]
         present = quoted(self.presence) if self.presence else "true"
-        table = ".".join(map(quoted, self.table.split(".")))
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {shown} FROM ({self._latest(spark)}) WHERE {present}")
+        ensure_view(spark, self.table, shown, f"({self._latest(spark)}) WHERE {present}")
 
     def record(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one for each key. Recording the newest batch again changes nothing.
@@ -72,7 +79,7 @@ class ChangeLog:
     def _latest(self, spark: SparkSession, since: int = 0) -> str:
         """SQL for each key's row of the highest version."""
         values = [name for name in spark.table(self.changes).columns if name not in (*self.keys, *_LAYOUT)]
-        keys, changes = ", ".join(map(quoted, self.keys)), ".".join(map(quoted, self.changes.split(".")))
+        keys, changes = ", ".join(map(quoted, self.keys)), quoted_table(self.changes)
         latest = f"max_by(struct({', '.join(map(quoted, values))}), version) AS latest"
         per_key = f"SELECT {keys}, {latest} FROM {changes} WHERE version >= {since} GROUP BY {keys}"
         return f"SELECT {keys}, latest.* FROM ({per_key})"

@@ -37,6 +37,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def quoted_table(table: str) -> str:
+    """The same for a name such as ``shop.events``."""
+    return ".".join(map(quoted, table.split(".")))
+
+
 def ensure_database_of(spark: SparkSession, table: str) -> None:
     """Create the database that a name such as ``shop.events`` starts with, unless it exists."""
     if database := table.rpartition(".")[0]:
@@ -51,6 +56,12 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet {layout}", {"table": table})
 
 
+def ensure_view(spark: SparkSession, view: str, columns: Sequence[str], source: str) -> None:
+    """Create a view of some columns unless it exists. ``source`` is the SQL that follows ``FROM``."""
+    shown = ", ".join(map(quoted, columns))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted_table(view)} AS SELECT {shown} FROM {source}")
+
+
 def describe_table(spark: SparkSession, table: str) -> dict:
     """The table's catalog entry: its ``columns``, ``location``, ``statistics`` and so on."""
     return json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0])

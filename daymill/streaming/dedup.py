@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymill.sources.tables import overwrite_partitions
+from daymill.sources.tables import ensure_view, overwrite_partitions, quoted_table
 from daymill.streaming.runner import StreamRunner, running_counts, stream_target, with_batch_id
 
 _FOLDER_NAME_CHARS = 40
@@ -20,18 +20,19 @@ def _folder_name(column: str) -> Column:
 def append_distinct(rows: DataFrame, table: str, partition_by: Sequence[str], runner: StreamRunner) -> None:
     """Append the rows that the stream has not seen yet, however long ago their first copy came.
 
-    The rows keep all their columns. The table is partitioned by ``<column>_folder`` for each of ``partition_by``,
-    and by ``batch_id``, so that a repeated batch overwrites its own files.
+    ``table`` is a view that shows them just as they came. They lie in ``<table>_rows``, which is partitioned by
+    ``<column>_folder`` for each of ``partition_by``, and by ``batch_id`` so that a repeated batch overwrites itself.
 
     The rows seen are remembered in the state store, and the table is never read. Unlike ``dropDuplicates``, an
     aggregation has each task shed its own repeats first, so a million copies of a row do not meet in one task.
     """
     folders = {f"{column}_folder": _folder_name(column) for column in partition_by}
-    layout = [*folders, "batch_id"]
+    stored, layout = f"{table}_rows", [*folders, "batch_id"]
 
     def load(seen: DataFrame, batch_id: int) -> None:
         new = seen.where("_is_new").select(*rows.columns).withColumns(folders)
-        overwrite_partitions(with_batch_id(new, batch_id), table, layout)
+        overwrite_partitions(with_batch_id(new, batch_id), stored, layout)
 
-    with stream_target(table, with_batch_id(rows.withColumns(folders), 0), layout):
+    with stream_target(stored, with_batch_id(rows.withColumns(folders), 0), layout):
+        ensure_view(rows.sparkSession, table, rows.columns, quoted_table(stored))
         runner.for_each_change(running_counts(rows), load)
