@@ -1,5 +1,9 @@
 """Vectorised helpers for the Arrow batches that a task receives."""
 
+import ctypes
+import gc
+import sys
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -49,6 +53,24 @@ def detached(column: pa.Array) -> pa.Array:
     return pa.concat_arrays([column])
 
 
+def release_unused_memory() -> None:
+    """Hand back what the allocators have kept from earlier work. Neither can use what the other holds."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def chunked(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in chunks with about ``chunk_bytes`` in ``column``.
+
+    Workers outlive their tasks, so this also frees what earlier ones have left behind, such as a tokenizer's cache.
+    """
+    gc.collect()
+    for batch in batches:
+        release_unused_memory()
+        yield from (batch[part] for part in chunks(batch[column], chunk_bytes))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary column, and the offsets of its values in them. A null has no bytes."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daymill.llm.batches import MIB, chunks, list_column, offsets_of, opens_run, split_words
+from daymill.llm.batches import MIB, chunked, list_column, offsets_of, opens_run, split_words
 from daymill.llm.frames import id_and_text
 from daymill.llm.parcels import pack, pack_runs, unpack
 from daymill.plans.sizing import task_count
@@ -75,7 +75,8 @@ def _replies(requests: pa.Table) -> pa.Table:
     if requests["members"][0].is_valid:
         return requests
     (places, tokens, counts), senders = unpack(requests["parcel"])
-    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    # Within a shard, the low 32 bits tell tokens apart.
+    _, codes = np.unique(tokens.astype(np.uint32), return_inverse=True)
     totals = np.bincount(codes, counts).astype(np.int64)[codes]
     shared = np.flatnonzero(totals > 1)
     answered, parcels = pack_runs(senders[shared], [places[shared], tokens[shared], totals[shared]])
@@ -128,8 +129,7 @@ def shingle_profiles(
     shards = task_count(docs.sparkSession, text_bytes, MIB, shard_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
-        for chunk, part in enumerate(parts, start=TaskContext.get().partitionId() << 32):
+        for chunk, part in enumerate(chunked(batches, "text", chunk_bytes), TaskContext.get().partitionId() << 32):
             yield from _requests(part, chunk, shingle_words, shards)
 
     def receive(messages: pa.Table) -> pa.Table:

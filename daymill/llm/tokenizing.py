@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daymill.llm.batches import MIB, binary_column, chunks, concatenated_ranges, detached, flat_bytes, offsets_of
+from daymill.llm.batches import (
+    MIB,
+    binary_column,
+    chunked,
+    concatenated_ranges,
+    detached,
+    flat_bytes,
+    offsets_of,
+    release_unused_memory,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -123,11 +132,10 @@ class DocumentEncoder:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = CachingEncoder(state["definition"])
-        for batch in batches:
-            for part in chunks(batch["text"], 2 * MIB):
-                ids, bounds = state["encoder"].encode(batch["text"][part])
-                doc_ids = detached(batch["doc_id"][part])
-                yield Encoded(doc_ids, np.diff(bounds) + 1, np.insert(ids, bounds[1:], self.end_id))
+        for docs in chunked(batches, "text", 2 * MIB):
+            ids, bounds = state["encoder"].encode(docs["text"])
+            yield Encoded(detached(docs["doc_id"]), np.diff(bounds) + 1, np.insert(ids, bounds[1:], self.end_id))
+        release_unused_memory()
 
     def portions(self, batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[Iterator[Encoded]]:
         """Encode batches of ``doc_id`` and ``text`` lazily, in portions of whole documents with about ``tokens``."""
