@@ -108,7 +108,8 @@ def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
 def _identity() -> Column:
     """What rows must have in common to stand in for each other in a mix. It is never null."""
     content = F.xxhash64(F.col("source").cast("string"), F.col("source").isNull(), F.col("text").cast("string"))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content"))
+    # With the very type that it has when read back, a join on it needs no cast, and so no further shuffle.
+    return F.struct("doc_id", content).cast("struct<doc_id bigint, content bigint>")
 
 
 @dataclass(frozen=True)
