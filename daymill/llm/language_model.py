@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymill.filesystem import qualified
-from daymill.llm.batches import MIB, chunks, opens_run, runs
+from daymill.llm.batches import MIB, chunked, chunks, opens_run, release_unused_memory, runs
 from daymill.llm.files import array_file, map_arrays, new_folder
 from daymill.llm.frames import save_step
-from daymill.llm.ngram_trie import ABSENT, Branches, Trie, write_trie
+from daymill.llm.ngram_trie import ABSENT, Branches, Trie, branch, write_trie
 from daymill.llm.parcels import pack, pack_runs, unpack
 from daymill.llm.vocabulary import END, Unigrams, read_unigrams
 from daymill.plans.sizing import task_count
@@ -31,7 +31,7 @@ LOG_STEP = 1 / 128
 _FEWEST_SHARD_TOKENS = 50_000
 _PARCEL_BYTES_AT_ONCE = 3 * MIB // 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_PARCEL_SCHEMA = "shard bigint, chunk bigint, parcel binary"
+_PARCEL_SCHEMA = "shard int, chunk bigint, parcel binary"
 
 
 class Smoothing(NamedTuple):
@@ -48,7 +48,9 @@ class Smoothing(NamedTuple):
     trigram_prior: float = 1000.0
     floor: float = 0.5
 
-    def bigram_probability(self, unigrams: Unigrams, previous: np.ndarray, word: np.ndarray, count: np.ndarray):
+    def bigram_probability(
+        self, unigrams: Unigrams, previous: np.ndarray, word: np.ndarray, count: np.ndarray | int
+    ) -> np.ndarray:
         """``P(word | previous)`` for bigrams that were seen ``count`` times."""
         unigram = unigrams.probability(word)
         posterior = (count + self.bigram_prior * unigram) / (unigrams.count_of(previous) + self.bigram_prior)
@@ -85,7 +87,7 @@ class _Layout(NamedTuple):
         shards = self.shard_of(*fields[:3])
         order = np.argsort(shards, kind="stable")
         shard, parcels = pack_runs(shards[order], [field[order] for field in fields])
-        return pa.record_batch({"shard": shard.astype(np.int64), "chunk": [chunk] * len(shard), "parcel": parcels})
+        return pa.record_batch({"shard": shard.astype(np.int32), "chunk": [chunk] * len(shard), "parcel": parcels})
 
 
 def _read_model(model: str) -> tuple[Unigrams, Smoothing, _Layout]:
@@ -103,12 +105,11 @@ def _trigrams(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[l
 
     The end token also stands for whatever precedes a document.
     """
-    for batch in batches:
-        for part in chunks(batch["tokens"], chunk_bytes):
-            (word,), owners = unpack(batch["tokens"][part])
-            previous = np.roll(word, 1)
-            earlier = np.where(previous == END, END, np.roll(word, 2))
-            yield [earlier, previous, word, batch["row"][part].to_numpy()[owners]]
+    for docs in chunked(batches, "tokens", chunk_bytes):
+        (word,), owners = unpack(docs["tokens"])
+        previous = np.roll(word, 1)
+        earlier = np.where(previous == END, END, np.roll(word, 2))
+        yield [earlier, previous, word, docs["row"].to_numpy()[owners]]
 
 
 def _hot_bigrams(encoded: DataFrame, unigrams: Unigrams, least: int, chunk_bytes: int) -> np.ndarray:
@@ -118,36 +119,42 @@ def _hot_bigrams(encoded: DataFrame, unigrams: Unigrams, least: int, chunk_bytes
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, previous, word, _ in _trigrams(batches, chunk_bytes):
             frequent = np.flatnonzero(np.maximum(previous, word) < id_limit)
-            pairs = Branches(previous[frequent], word[frequent])
-            yield pa.record_batch({"previous": pairs.parents, "word": pairs.words, "n": np.bincount(pairs.nodes)})
+            pairs, pair_of = branch(previous[frequent], word[frequent])
+            yield pa.record_batch({"previous": pairs.parents, "word": pairs.words, "n": np.bincount(pair_of)})
 
     partial = encoded.mapInArrow(count, "previous bigint, word bigint, n bigint")
     hot = partial.groupBy("previous", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return np.array(sorted(hot.collect()) if id_limit else [], "<i8").reshape(-1, 3).T
 
 
+def _count_levels(parcels: pa.ChunkedArray, hot: np.ndarray) -> tuple[list[Branches], np.ndarray, np.ndarray]:
+    """The three levels of a shard's trie, and the counts of its bigrams and of its trigrams."""
+    earlier, previous, word, counts = unpack(parcels)[0]
+    contexts, nodes = branch(0, np.concatenate([previous, hot[0]]))
+    bigrams, nodes = branch(nodes, np.concatenate([word, hot[1]]))
+    bigram_counts = np.bincount(nodes[: len(counts)], counts, len(bigrams.words))
+    bigram_counts[nodes[len(counts) :]] = hot[2]
+    # A document's first word has only the bigram.
+    inner = np.flatnonzero(previous != END)
+    trigrams, nodes = branch(nodes[inner], earlier[inner])
+    return [contexts, bigrams, trigrams], bigram_counts, np.bincount(nodes, counts[inner])
+
+
 def _build_shard(model: str, parcels: pa.Table) -> pa.Table:
     """Add up one shard's trigrams, smooth and quantise their probabilities, and write its trie."""
+    release_unused_memory()
     (unigrams, smoothing, layout), shard = _read_model(model), parcels["shard"][0].as_py()
-    (earlier, previous, word, counts), _ = unpack(parcels["parcel"])
-    contexts = Branches(0, np.concatenate([previous, layout.hot[0]]))
-    bigrams = Branches(contexts.nodes, np.concatenate([word, layout.hot[1]]))
-    own, hot = np.split(bigrams.nodes, [len(counts)])
-    seen = np.bincount(own, counts, len(bigrams))
-    seen[hot] = layout.hot[2]
-    probability = smoothing.bigram_probability(unigrams, contexts.words[bigrams.parents], bigrams.words, seen)
-
-    # A document's first word has only the bigram, and nothing follows its end.
-    inner = np.flatnonzero(previous != END)
-    trigrams = Branches(own[inner], earlier[inner])
-    expected = smoothing.trigram_prior * probability[trigrams.parents]
+    levels, bigram_counts, trigram_counts = _count_levels(parcels["parcel"], layout.hot)
+    contexts, bigrams, trigrams = levels
+    probability = smoothing.bigram_probability(unigrams, contexts.words[bigrams.parents], bigrams.words, bigram_counts)
     values = {
         "bigram cost": -_steps(probability),
-        "context cost": _steps(1 + seen / smoothing.trigram_prior) * (bigrams.words != END),
-        "trigram gain": _steps(1 + np.bincount(trigrams.nodes, counts[inner]) / expected),
+        # No word follows the end, so that is no context.
+        "context cost": _steps(1 + bigram_counts / smoothing.trigram_prior) * (bigrams.words != END),
+        "trigram gain": _steps(1 + trigram_counts / (smoothing.trigram_prior * probability[trigrams.parents])),
     }
-    write_trie(_trie_uri(model, shard), [contexts, bigrams, trigrams], values)
-    return pa.table({"shard": [shard], "bigrams": [len(bigrams)], "trigrams": [len(trigrams)]})
+    write_trie(_trie_uri(model, shard), levels, values)
+    return pa.table({"shard": [shard], "bigrams": [len(bigram_counts)], "trigrams": [len(trigram_counts)]})
 
 
 def fit_trigram_model(
@@ -189,8 +196,8 @@ def fit_trigram_model(
         return _build_shard(model, parcels)
 
     # An empty parcel for each shard sees to it that even one without trigrams is written.
-    blanks = spark.range(shards).select("id", F.lit(0), F.lit(pack(np.empty((4, 0)))))
-    parcels = encoded.mapInArrow(send, _PARCEL_SCHEMA).union(blanks)
+    blanks = spark.range(shards).select(F.col("id").cast("int"), F.lit(0), F.lit(pack(np.empty((4, 0)))))
+    parcels = encoded.mapInArrow(send, _PARCEL_SCHEMA).union(blanks).repartitionById(shards, "shard")
     sizes = parcels.groupBy("shard").applyInArrow(build, "shard bigint, bigrams bigint, trigrams bigint")
     save_step(sizes, f"{model}/manifest")
     return model
@@ -199,23 +206,24 @@ def fit_trigram_model(
 def _costs(trie: Trie, unigrams: Unigrams, smoothing: Smoothing, trigram: list[np.ndarray]) -> np.ndarray:
     """What each trigram adds to its document's negative log probability, in steps. Each is looked up only once."""
     earlier, previous, word = trigram
-    contexts = Branches(0, previous)
-    bigrams = Branches(contexts.nodes, word)
-    context_nodes = trie.children(0, contexts.parents, contexts.words)
+    contexts, context_of = branch(0, previous)
+    bigrams, bigram_of = branch(context_of, word)
+    context_nodes = trie.children(0, *contexts)
     bigram_nodes = trie.children(1, context_nodes[bigrams.parents], bigrams.words)
     bigram_costs = trie.values("bigram cost", bigram_nodes) + trie.values("context cost", bigram_nodes)
     unseen = np.flatnonzero(bigram_nodes == ABSENT)
     prior = smoothing.bigram_probability(unigrams, contexts.words[bigrams.parents[unseen]], bigrams.words[unseen], 0)
     bigram_costs[unseen] = -_steps(prior)
 
-    costs, deeper = bigram_costs[bigrams.nodes], np.flatnonzero(bigram_nodes[bigrams.nodes] != ABSENT)
-    trigrams = Branches(bigram_nodes[bigrams.nodes[deeper]], earlier[deeper])
-    costs[deeper] -= trie.values("trigram gain", trie.children(2, trigrams.parents, trigrams.words))[trigrams.nodes]
+    costs, deeper = bigram_costs[bigram_of], np.flatnonzero(bigram_nodes[bigram_of] != ABSENT)
+    trigrams, trigram_of = branch(bigram_nodes[bigram_of[deeper]], earlier[deeper])
+    costs[deeper] -= trie.values("trigram gain", trie.children(2, *trigrams))[trigram_of]
     return costs
 
 
 def _answer(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look parcels up in their shards, and return to each chunk the sum for each of its documents."""
+    release_unused_memory()
     unigrams, smoothing, _ = _read_model(model)
     for requests in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
         trie = Trie(_trie_uri(model, requests["shard"][0].as_py()))

@@ -6,6 +6,7 @@ Finding a child is then a search for the successor of its word relative to its c
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,22 +17,25 @@ from daymill.llm.files import array_file, map_arrays
 ABSENT = -1
 
 
-class Branches:
-    """The distinct pairs of a parent node and a word, in the trie's order, and the node of each given pair."""
+class Branches(NamedTuple):
+    """The nodes of one level in the trie's order, each a pair of a parent node and a word."""
 
-    def __init__(self, parents: np.ndarray | int, words: np.ndarray):
-        span = int(words.max(initial=0)) + 1
-        pairs, self.nodes = np.unique(parents * span + words, return_inverse=True)
-        self.parents, self.words = np.divmod(pairs, span)
+    parents: np.ndarray
+    words: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.words)
+
+def branch(parents: np.ndarray | int, words: np.ndarray) -> tuple[Branches, np.ndarray]:
+    """The distinct ones among pairs of a parent and a word, and for each pair the number of its node."""
+    span = int(words.max(initial=0)) + 1
+    pairs, nodes = np.unique(parents * span + words, return_inverse=True)
+    return Branches(*np.divmod(pairs, span)), nodes
 
 
 def write_trie(uri: str, levels: list[Branches], values: Mapping[str, np.ndarray]) -> None:
     """Store levels below the single root 0, and named arrays of small integers with one for each node of a level."""
     with array_file(uri) as append:
-        for depth, (level, n_parents) in enumerate(zip(levels, [1, *map(len, levels[:-1])], strict=True)):
+        for depth, level in enumerate(levels):
+            n_parents = len(levels[depth - 1].words) if depth else 1
             gaps = np.where(opens_run(level.parents), level.words + 1, np.diff(level.words, prepend=0))
             append(f"pointers {depth}", EliasFano.encode(offsets_of(np.bincount(level.parents, minlength=n_parents))))
             append(f"keys {depth}", EliasFano.encode(offsets_of(gaps)))

@@ -12,12 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daymill.filesystem import qualified
 from daymill.frames import literal_rows
-from daymill.llm.batches import MIB, chunks, detached, list_column, offsets_of, split_words
+from daymill.llm.batches import MIB, chunked, detached, list_column, offsets_of, release_unused_memory, split_words
 from daymill.llm.files import array_file, map_arrays, new_folder
 from daymill.llm.frames import id_and_text, save_step, stored_with_row_ids, with_offsets
 from daymill.llm.parcels import pack, pack_runs, unpack
@@ -27,7 +29,13 @@ END, UNKNOWN = 0, 1
 
 _FIRST_WORD = 2
 _CHUNK_BYTES, _CHUNKS_PER_BLOCK = 2 * MIB, 20
-_BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, words array<bigint>, codes array<binary>"
+_CHUNK_SCHEMA = pa.schema(
+    {
+        **dict.fromkeys(["block", "first_code"], pa.int64()),
+        **dict.fromkeys(["new_words", "doc_ids", "lengths"], pa.list_(pa.int64())),
+        "codes": pa.binary(),
+    }
+)
 _ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, tokens binary"
 
 
@@ -56,36 +64,38 @@ def read_unigrams(vocabulary: str) -> Unigrams:
     return Unigrams(**map_arrays(f"{vocabulary}/unigrams.arrays"))
 
 
-class _Block(NamedTuple):
-    """Some documents, the hashes of their distinct ``words``, and for each chunk its words' places in that list."""
+class _Chunk(NamedTuple):
+    """Some documents, with their words as places in a list of distinct ones."""
 
     doc_ids: pa.Array
     lengths: np.ndarray
-    words: pa.Array
-    codes: Iterator[np.ndarray]
+    codes: np.ndarray
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    """Large blocks repeat fewer words, but splitting text takes much memory. So it is split in small chunks."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[_Chunk]]]:
+    """Blocks of chunks, each block with the hashes of its distinct words in the order in which they first occur.
 
-    def split(docs: pa.RecordBatch) -> tuple:
+    Large blocks repeat fewer words, while small chunks take less memory to split and to store.
+    """
+
+    def split(docs: pa.RecordBatch) -> tuple[np.ndarray, _Chunk]:
         words = split_words(pc.ascii_lower(docs["text"]))
-        return detached(docs["doc_id"]), words.counts, words.hashes(), words.codes
+        return words.hashes(), _Chunk(detached(docs["doc_id"]), words.counts, words.codes.copy())
 
-    parts = (split(batch[part]) for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES))
-    while some := list(islice(parts, _CHUNKS_PER_BLOCK)):
-        doc_ids, lengths, hashes, codes = zip(*some, strict=True)
-        merged = pa.array(np.concatenate(hashes)).dictionary_encode()
-        places = np.split(merged.indices.to_numpy(), offsets_of(list(map(len, hashes)))[1:-1])
-        yield _Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), merged.dictionary, map(np.take, places, codes))
-    # The worker lives on, and would otherwise keep this memory through steps that cannot use it.
-    pa.default_memory_pool().release_unused()
+    parts = map(split, chunked(batches, "text", _CHUNK_BYTES))
+    while block := list(islice(parts, _CHUNKS_PER_BLOCK)):
+        merged = pa.array(np.concatenate([hashes for hashes, _ in block])).dictionary_encode()
+        starts = offsets_of([len(hashes) for hashes, _ in block])
+        for (_, chunk), start in zip(block, starts[:-1], strict=True):
+            chunk.codes[:] = merged.indices.to_numpy()[start + chunk.codes]
+        release_unused_memory()
+        yield merged.dictionary, [chunk for _, chunk in block]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        counts = sum(np.bincount(codes, minlength=len(block.words)) for codes in block.codes)
-        yield pa.record_batch({"word": block.words, "n": counts})
+    for words, block in _blocks(batches):
+        counts = sum(np.bincount(chunk.codes, minlength=len(words)) for chunk in block)
+        yield pa.record_batch({"word": words, "n": counts})
 
 
 def build_vocabulary(docs: DataFrame, folder: str) -> str:
@@ -112,34 +122,33 @@ def build_vocabulary(docs: DataFrame, folder: str) -> str:
     return folder
 
 
-def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        packed = block._replace(codes=pa.array([pack(codes[None, :]) for codes in block.codes]))
-        yield pa.record_batch({name: list_column(values, [len(values)]) for name, values in packed._asdict().items()})
+def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk, with the ``new_words`` of its block that first occur in it."""
+    for number, (words, block) in enumerate(_blocks(batches), start=TaskContext.get().partitionId() << 32):
+        first_code = 0
+        for doc_ids, lengths, codes in block:
+            new_words = words[first_code : codes.max(initial=first_code - 1) + 1]
+            lists = [list_column(values, [len(values)]) for values in (new_words, doc_ids, lengths)]
+            yield pa.record_batch([[number], [first_code], *lists, [pack(codes[None, :])]], schema=_CHUNK_SCHEMA)
+            first_code += len(new_words)
 
 
-def _with_global_ids(block: pa.Table, found: pa.Table, unigrams: Unigrams) -> pa.Table:
-    """One block's documents, given the ids ``found`` for its known words."""
-    doc_ids, lengths, parcels = (block[name][0].values for name in ("doc_ids", "lengths", "codes"))
-    ids = np.append(np.full(block["n_words"][0].as_py(), UNKNOWN), END)
+def _with_global_ids(block: pa.Table, found: pa.Table, unigrams: Unigrams) -> Iterator[pa.RecordBatch]:
+    """The documents of one block's chunks, given the ids ``found`` for its known words."""
+    ids = np.append(np.full(pc.sum(block["n_new_words"]).as_py(), UNKNOWN), END)
     ids[found["code"].to_numpy()] = found["id"].to_numpy()
     is_known, log_probability = unigrams.count_of(ids) > 0, np.log10(unigrams.probability(ids))
-
-    lengths, done, encoded = lengths.to_numpy(), 0, []
-    for number in range(len(parcels)):
-        (codes,), _ = unpack(parcels[number : number + 1])
-        own = lengths[done:][np.cumsum(lengths[done:]) <= len(codes)]
-        codes, starts = np.insert(codes, np.cumsum(own), len(ids) - 1), offsets_of(own + 1)[:-1]
+    for chunk in block.to_batches(max_chunksize=1):
+        lengths, ((codes,), _) = chunk["lengths"].flatten().to_numpy(), unpack(chunk["codes"])
+        codes, starts = np.insert(codes, np.cumsum(lengths), len(ids) - 1), offsets_of(lengths + 1)[:-1]
         columns = {
-            "doc_id": doc_ids[done : done + len(own)],
-            "n_tokens": own + 1,
+            "doc_id": detached(chunk["doc_ids"].flatten()),
+            "n_tokens": lengths + 1,
             "n_known": np.add.reduceat(is_known[codes], starts, dtype=np.int64),
             "base_score": np.add.reduceat(log_probability[codes], starts),
-            "tokens": pack_runs(np.repeat(np.arange(len(own)), own + 1), [ids[codes]])[1],
+            "tokens": pack_runs(np.repeat(np.arange(len(lengths)), lengths + 1), [ids[codes]])[1],
         }
-        encoded.append(pa.table(columns))
-        done += len(own)
-    return pa.concat_tables(encoded)
+        yield pa.record_batch(columns)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -153,13 +162,13 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     vocabulary = qualified(spark, vocabulary)
 
     def translate(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _with_global_ids(block, found, read_unigrams(vocabulary))
+        return pa.Table.from_batches(_with_global_ids(block, found, read_unigrams(vocabulary)))
 
     with scratch_until_done(spark, "word_blocks") as scratch:
-        blocks = id_and_text(docs).mapInArrow(_block_rows, _BLOCK_SCHEMA)
-        blocks = save_step(blocks.withColumn("block", F.monotonically_increasing_id()), scratch)
-        asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-        found = asked.join(spark.read.parquet(f"{vocabulary}/words"), "word").drop("word")
-        texts = blocks.withColumn("n_words", F.size("words")).drop("words")
+        rows = save_step(id_and_text(docs).mapInArrow(_chunk_rows, from_arrow_schema(_CHUNK_SCHEMA)), scratch)
+        asked = rows.select("block", "first_code", F.posexplode("new_words").alias("place", "word"))
+        found = asked.join(spark.read.parquet(f"{vocabulary}/words"), "word")
+        found = found.select(F.col("block").alias("asker"), (F.col("first_code") + F.col("place")).alias("code"), "id")
+        texts = rows.withColumn("n_new_words", F.size("new_words")).drop("new_words")
         together = texts.groupBy("block").cogroup(found.groupBy("asker"))
         return stored_with_row_ids(together.applyInArrow(translate, _ENCODED_SCHEMA), "encoded")

@@ -14,7 +14,7 @@ from daymill.llm.batches import chunks, split_words
 from daymill.llm.count_tree import CountTree, count_vectors
 from daymill.llm.elias_fano import EliasFano, PackedInts
 from daymill.llm.files import array_file, map_arrays
-from daymill.llm.ngram_trie import ABSENT, Branches, Trie, write_trie
+from daymill.llm.ngram_trie import ABSENT, Trie, branch, write_trie
 from daymill.llm.parcels import pack_runs, unpack
 from daymill.llm.suffix_arrays import lcp_array, maximal_repeats, suffix_array
 from tests.llm.corpus import ODD_TEXTS, many_examples, words_of
@@ -89,9 +89,9 @@ def test_the_count_tree_returns_exactly_the_pairs_whose_bound_suffices():
 
 def test_a_trie_finds_just_the_stored_pairs(tmp_path):
     first, second = np.random.default_rng(2).zipf(1.5, (2, 3000)) % 50
-    top = Branches(0, first)
-    below = Branches(top.nodes, second)
-    write_trie(str(tmp_path / "trie"), [top, below], {"count": np.bincount(below.nodes)})
+    top, parents = branch(0, first)
+    below, leaves = branch(parents, second)
+    write_trie(str(tmp_path / "trie"), [top, below], {"count": np.bincount(leaves)})
     trie, (a, b) = Trie(str(tmp_path / "trie")), np.indices((60, 60)).reshape(2, -1)
     nodes = trie.children(1, trie.children(0, np.zeros_like(a), a), b)
     expected = np.bincount(first * 60 + second, minlength=3600)
