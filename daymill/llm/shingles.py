@@ -112,7 +112,11 @@ def _profiles(threshold: Fraction, messages: pa.Table) -> pa.Table:
 
 
 def shingle_profiles(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: Fraction,
+    chunk_bytes: int = CHUNK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """For every row, what decides with which other rows it could reach the Jaccard similarity ``threshold``.
 
