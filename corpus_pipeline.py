@@ -19,16 +19,23 @@ from daymill.sources.datasets import read_dataset
 from daymill.workspace import scratch_folder
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on. A stage's result is computed only after it has returned."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that fit none or have no letter.
 
     A document without a label is judged like any other.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, fit_language_filters(docs))
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that repeat themselves too much, and those under ten words, null and empty ones included."""
+    _use_small_batches(spark)
     return drop_repetitive(docs)
 
 
@@ -50,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats and null texts included, and return sequences of 1,024 ids with their documents."""
+    _use_small_batches(spark)
     sequences = pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
     return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
