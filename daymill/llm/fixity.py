@@ -86,8 +86,8 @@ def compare_trees(spark: SparkSession, primary: str, replica: str) -> DataFrame:
     """One row for each ``file`` and ``offset`` at which the records of two trees differ; none if the roots agree.
 
     The ``finding`` is ``changed``, ``missing`` from the replica, or ``unexpected`` in it. Each side's ``intact``
-    says whether its copy still passes its gzip checksum, and so which one to repair from. Bytes that were
-    inserted or removed displace the rest of their file, which is then reported too.
+    says whether its copy still passes its gzip checksum, or its block digest if it is uncompressed, and so which
+    one to repair from. Bytes that were inserted or removed displace the rest of their file, which is then reported too.
     """
     trees = primary, replica
     if root_digest(spark, primary) == root_digest(spark, replica):

@@ -1,4 +1,4 @@
-"""WARC files with one gzip member for each record: writing them, and listing their records in parallel."""
+"""Writing WARC files, and listing their records in parallel, whether each is a gzip member or is stored plain."""
 
 import base64
 import gzip
@@ -7,9 +7,9 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,7 +30,10 @@ _READ_BYTES = 8192
 _MOST_HEADER_BYTES = MIB
 # A gzip header: the magic number, deflate, flags, four bytes of time, the level and the operating system.
 _MEMBER_START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f].{4}[\x00\x02\x04][\x00-\x13\xff]", re.DOTALL)
-_MEMBER_START_BYTES = 10
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_MOST_START_BYTES = 11
+_BLANK_LINE = b"\r\n\r\n"
+_BLOCK_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _HEADER_FIELD = re.compile(r"^([\w-]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _RECORD_SCHEMA = pa.schema(
     {
@@ -58,7 +61,7 @@ def _resource_record(page_id: int | None, url: bytes | None, html: bytes | None,
         "Content-Length": len(block),
     }
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n"
+    return f"WARC/1.1\r\n{header}\r\n".encode() + block + _BLANK_LINE
 
 
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> int:
@@ -85,7 +88,26 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> int:
     return rows.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def _inflate(file: BinaryIO, start: int) -> tuple[int | None, bytes]:
+def _fields(header: bytes) -> dict[str, str]:
+    return {name.lower(): value.rstrip() for name, value in _HEADER_FIELD.findall(header.decode(errors="replace"))}
+
+
+def _digest(file: BinaryIO, start: int, end: int, algorithm: str = "sha256") -> bytes:
+    file.seek(start)
+    digest, left = hashlib.new(algorithm), end - start
+    while data := file.read(min(MIB, left)):
+        digest.update(data)
+        left -= len(data)
+    return digest.digest()
+
+
+def _spells(text: str, digest: bytes) -> bool:
+    """Whether ``text`` is the digest in one of the encodings that crawlers use."""
+    spellings = (encode(digest).decode() for encode in (base64.b32encode, base64.b16encode, base64.b64encode))
+    return text.rstrip("=").lower() in (spelling.rstrip("=").lower() for spelling in spellings)
+
+
+def _check_member(file: BinaryIO, start: int) -> tuple[int | None, bytes]:
     """The end of the gzip member at ``start`` and the header inside it. The end is None unless its checksum holds."""
     file.seek(start)
     inflater, head = zlib.decompressobj(wbits=31), b""
@@ -94,45 +116,78 @@ def _inflate(file: BinaryIO, start: int) -> tuple[int | None, bytes]:
             plain = inflater.decompress(data)
         except zlib.error:
             break
-        if len(head) < _MOST_HEADER_BYTES and b"\r\n\r\n" not in head:
+        if len(head) < _MOST_HEADER_BYTES and _BLANK_LINE not in head:
             head += plain
     if not inflater.eof:
         return None, b""
-    return file.tell() - len(inflater.unused_data), head.partition(b"\r\n\r\n")[0]
+    return file.tell() - len(inflater.unused_data), head.partition(_BLANK_LINE)[0]
+
+
+def _check_plain(file: BinaryIO, start: int) -> tuple[int | None, bytes]:
+    """The same for an uncompressed record, whose block must have the length and any digest that its header states."""
+    file.seek(start)
+    head = file.read(_READ_BYTES)
+    if not _VERSION_LINE.match(head):
+        return None, b""
+    while len(head) < _MOST_HEADER_BYTES and _BLANK_LINE not in head and (data := file.read(_READ_BYTES)):
+        head += data
+    header, blank_line, _ = head.partition(_BLANK_LINE)
+    fields = _fields(header)
+    if not blank_line or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return None, b""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    block, checkable = start + len(header) + len(blank_line), algorithm in _BLOCK_DIGESTS
+    digest = _digest(file, block, block + int(fields["content-length"]), algorithm if checkable else "sha256")
+    if file.read(len(_BLANK_LINE)) != _BLANK_LINE or (checkable and not _spells(stated, digest)):
+        return None, b""
+    return file.tell(), header
 
 
-def _next_member(file: BinaryIO, position: int, limit: int) -> int:
-    """The first offset from ``position`` on that looks like the start of a gzip member, or else ``limit``."""
-    while position < limit:
-        file.seek(position)
-        if found := _MEMBER_START.search(file.read(_READ_BYTES + _MEMBER_START_BYTES)):
-            return min(position + found.start(), limit)
-        position += _READ_BYTES
-    return limit
+class _Storage(NamedTuple):
+    """A way to store records: what their first bytes look like, and how to check the one at an offset."""
 
+    opening: re.Pattern[bytes]
+    check: Callable[[BinaryIO, int], tuple[int | None, bytes]]
+
+    def next_opening(self, file: BinaryIO, position: int, limit: int) -> int:
+        """The first offset from ``position`` on that looks like the start of a record, or else ``limit``."""
+        while position < limit:
+            file.seek(position)
+            if found := self.opening.search(file.read(_READ_BYTES + _MOST_START_BYTES)):
+                return min(position + found.start(), limit)
+            position += _READ_BYTES
+        return limit
+
+    def next_intact(self, file: BinaryIO, position: int, limit: int) -> int:
+        """The first offset from ``position`` on at which a record passes its check, or else ``limit``."""
+        position = self.next_opening(file, position, limit)
+        while position < limit and not self.check(file, position)[1].startswith(b"WARC/"):
+            position = self.next_opening(file, position + 1, limit)
+        return position
 
-def _sha256(file: BinaryIO, start: int, end: int) -> bytes:
-    file.seek(start)
-    digest = hashlib.sha256()
-    for position in range(start, end, MIB):
-        digest.update(file.read(min(MIB, end - position)))
-    return digest.digest()
 
+_GZIPPED, _PLAIN = _Storage(_MEMBER_START, _check_member), _Storage(_VERSION_LINE, _check_plain)
 
-def _records_of_split(file: BinaryIO, size: int, start: int, stop: int) -> Iterator[dict]:
-    """The records that begin in a split, and any unreadable bytes after them, which no other split would find."""
-    position = _next_member(file, start, stop) if start else 0
+
+def _records_of_split(file: BinaryIO, storage: _Storage, size: int, start: int, stop: int) -> Iterator[dict]:
+    """Everything from the first intact record of a split up to that of a later one.
+
+    A payload can look like the start of a record, so only an intact one shows where a split may begin.
+    """
+    position = storage.next_intact(file, start, stop) if start else 0
     if position == stop:
         return
-    while position < stop or _next_member(file, position, size) > position:
-        end, header = _inflate(file, position)
-        end = end or _next_member(file, position + 1, size)
-        fields = {name.lower(): value for name, value in _HEADER_FIELD.findall(header.decode(errors="replace"))}
+    while position < size:
+        end, header = storage.check(file, position)
+        intact, fields = header.startswith(b"WARC/"), _fields(header)
+        if intact and position >= stop:
+            return
+        end = end or storage.next_opening(file, position + 1, size)
         yield {
             "offset": position,
             "length": end - position,
-            "digest": _sha256(file, position, end),
-            "intact": header.startswith(b"WARC/"),
+            "digest": _digest(file, position, end),
+            "intact": intact,
             "record_id": fields.get("warc-record-id"),
             "target_uri": fields.get("warc-target-uri"),
         }
@@ -140,9 +195,12 @@ def _records_of_split(file: BinaryIO, size: int, start: int, stop: int) -> Itera
 
 
 def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``*.warc.gz`` below ``folder`` as its relative path ``file`` and its ``size``. Empty files are absent."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
-    return files.select(source_path_below(spark, folder).alias("file"), F.col("length").alias("size"))
+    """Each ``*.warc`` and ``*.warc.gz`` below ``folder`` as its relative path ``file`` and its ``size``.
+
+    Empty files are absent, and so are the paths that Spark hides, which start with ``_`` or ``.``.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return reader.load(folder).select(source_path_below(spark, folder).alias("file"), F.col("length").alias("size"))
 
 
 def scan_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -150,7 +208,8 @@ def scan_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
 
     The columns are ``file``, ``offset``, ``length``, the SHA-256 ``digest`` of the stored bytes, ``intact``,
     ``record_id`` and ``target_uri``. Damage never stops the scan: the bytes up to the next record become a row
-    that is not intact and has no id or URI. So every byte of every file is in some row.
+    that is not intact and has no id or URI. So every byte of every file is in some row. Rows overlap only if a
+    split begins inside a payload that is itself a WARC file, whose records are then listed too.
     """
     folder = qualified(spark, folder)
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
@@ -159,8 +218,9 @@ def scan_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, size, start in zip(*batch.to_pydict().values(), strict=True):
+                storage = _GZIPPED if name.endswith(".gz") else _PLAIN
                 with io.BufferedReader(open_file(f"{folder}/{name}"), 4 * MIB) as file:
-                    records = _records_of_split(file, size, start, min(start + split_bytes, size))
+                    records = _records_of_split(file, storage, size, start, min(start + split_bytes, size))
                     yield pa.RecordBatch.from_pylist([{"file": name, **record} for record in records], _RECORD_SCHEMA)
 
     tasks = task_count(spark, splits.count(), *_SPLITS_PER_TASK)

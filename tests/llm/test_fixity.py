@@ -1,5 +1,6 @@
 """The pages here are made up, and the damage to their archives is done on purpose."""
 
+import base64
 import gzip
 import hashlib
 import shutil
@@ -91,6 +92,42 @@ def test_the_audit_names_exactly_the_damaged_records(spark, archive, records, tr
     assert sum(record.length for record in whole) == sum(map(len, contents.values()))
 
 
+def test_damage_is_located_in_uncompressed_files(spark, archive, records, tmp_path):
+    name = records[0].file
+    listed = [record for record in records if record.file == name]
+    stored = (archive / name).read_bytes()
+    plain = [gzip.decompress(stored[record.offset :][: record.length]) for record in listed]
+    damaged = list(plain)
+    in_block, in_length, in_date = [place for place, record in enumerate(plain) if len(record) > 1000][3:18:5]
+    damaged[in_block] = plain[in_block][:-9] + b"#" + plain[in_block][-8:]
+    damaged[in_length] = plain[in_length].replace(b"Content-Length: ", b"Content-Length:9", 1)
+    damaged[in_date] = plain[in_date].replace(b"WARC-Date: 2024", b"WARC-Date: 2025", 1)
+    for side, content in (("primary", plain), ("replica", damaged)):
+        (tmp_path / side).mkdir()
+        (tmp_path / side / "pages.warc").write_bytes(b"".join(content))
+
+    findings = audit_replica(spark, str(tmp_path / "primary"), str(tmp_path / "replica")).orderBy("offset").collect()
+    # The block digest does not cover the header, so only the comparison notices the date.
+    expected = [(listed[place].record_id, True, place == in_date) for place in (in_block, in_length, in_date)]
+    assert [(row.record_id, row.primary_intact, row.replica_intact) for row in findings] == expected
+    split = sorted(scan_records(spark, str(tmp_path / "replica"), 700).collect())
+    assert [record.length for record in split] == list(map(len, damaged))
+
+
+@pytest.mark.parametrize("name", ["pages.warc", "pages.warc.gz"])
+def test_a_payload_that_looks_like_the_start_of_a_record_is_none(spark, tmp_path, name):
+    block = (gzip.compress(b"a compressed response") + b"\r\n\r\nWARC/1.0\r\nContent-Length: 1\r\n\r\nno") * 20
+    sha1 = hashlib.sha1(block).digest()
+    digests = [f"sha1:{base64.b32encode(sha1).decode()}", f"SHA1:{sha1.hex()}", "unheard-of:1"]
+    headers = [f"WARC/1.0\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(block)}\r\n\r\n" for digest in digests]
+    stored = [header.encode() + block + b"\r\n\r\n" for header in headers]
+    if name.endswith(".gz"):
+        stored = [gzip.compress(record, compresslevel=0) for record in stored]
+    (tmp_path / name).write_bytes(b"".join(stored))
+    found = sorted(scan_records(spark, str(tmp_path), 100).collect())
+    assert [(row.length, row.intact) for row in found] == [(len(record), True) for record in stored]
+
+
 def test_empty_archives_agree(spark, tmp_path):
     folders = str(tmp_path / "a"), str(tmp_path / "b")
     assert [write_warc(frame_of(spark, [], "pages"), folder, CAPTURED_AT) for folder in folders] == [0, 0]
