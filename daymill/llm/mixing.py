@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
 from daymill.llm.frames import WORD_PATTERN, count_at_most, stored_with_row_ids, with_offsets
+from daymill.operators.salting import every_salt, find_salts, one_salt
 from daymill.plans.sizing import task_count
 
 Source = str | None
@@ -26,6 +27,7 @@ MAX_SOURCES = 100_000
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 _STRIDES_TRIED = 200
 _SLOTS_PER_TASK = 50_000, 5_000_000
+_FEWEST_ROWS_TO_SALT = 10_000
 _SOURCE_SCHEMA = "source string, number int, cells bigint, source_size bigint, target double, quota bigint"
 
 
@@ -133,13 +135,25 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs`` in the order of the mix, each as often as it is taken and with all its columns.
 
-        Documents stay whole here: the one in which a source's quota ends counts if half of it is taken.
+        Documents stay whole here: the one in which a source's quota ends counts if half of it is taken. The copies
+        of a row that is repeated very often are made by many tasks.
         """
         place = F.min(F.struct("slot", "block_offset")).alias("place")
         passes = self.pieces.groupBy("row", "epoch", "identity", "size").agg(F.sum("n_words").alias("taken"), place)
         wanted = passes.where(2 * F.col("taken") >= F.col("size")).select("identity", "place")
         rows = docs.select(_identity().alias("identity"), F.struct("*").alias("document"))
-        return rows.dropDuplicates(["identity"]).join(wanted, "identity").orderBy("place").select("document.*")
+        return self._join_places(rows.dropDuplicates(["identity"]), wanted).orderBy("place").select("document.*")
+
+    def _join_places(self, distinct: DataFrame, places: DataFrame) -> DataFrame:
+        """Each of the ``distinct`` rows with every ``place`` of its ``identity``. Hot identities are salted."""
+        hashed = F.xxhash64("identity")
+        hashes = self.documents.select(hashed.alias("hash"))
+        salts = find_salts(hashes, "hash") if hashes.count() >= _FEWEST_ROWS_TO_SALT else {}
+        if not salts:
+            return distinct.join(places, "identity")
+        distinct = distinct.withColumn("hash", hashed).withColumn("salt", every_salt("hash", salts))
+        places = places.withColumn("hash", hashed).withColumn("salt", one_salt("hash", salts, F.xxhash64("place")))
+        return distinct.join(places, ["identity", "salt"])
 
 
 def plan_mix(
