@@ -98,7 +98,8 @@ def write_token_store(
             yield pa.RecordBatch.from_pylist([{"file": file, **_write_shard(f"{folder}/{file}", portion, id_type)}])
 
     order = ["doc_id", F.xxhash64("text")]
-    in_order = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may come in any order, so where they come from splits a row that is repeated very often.
+    in_order = id_and_text(docs).repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
     shards = sorted(in_order.mapInArrow(write_shards, _SHARD_SCHEMA).collect())
     starts = offsets_of([shard.n_tokens for shard in shards])[:-1].tolist()
     entries = [(*shard, start) for shard, start in zip(shards, starts, strict=True)]

@@ -79,6 +79,15 @@ def test_rows_with_null_and_repeated_ids_are_stored_across_many_shards(spark, tm
     assert Counter((row.doc_id, row.ids) for row in found) == expected
 
 
+def test_a_row_that_is_repeated_very_often_is_stored_by_many_tasks(spark, tmp_path):
+    docs = spark.range(0, 900, 1, 18).selectExpr("if(id % 3 = 0, id, 451) AS doc_id", "'one text' AS text")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_store(docs, str(tmp_path), tokenizer_path(STORE_TOKENIZER), 2).collect()
+    found = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert max(shard.n_docs for shard in manifest) < 200
+    assert [row.doc_id for row in found] == sorted(row.doc_id for row in docs.collect())
+
+
 def test_a_shard_is_a_plain_array_with_random_access_and_is_never_overwritten(spark, tmp_path):
     texts = [prose(length, seed=length) for length in range(40)]
     docs = frame_of(spark, list(enumerate(texts)))
