@@ -15,13 +15,16 @@ from daymill.llm.packing import pack_sequences
 from daymill.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from daymill.llm.repetition import drop_repetitive
 from daymill.llm.tokenizing import tokenizer_path
+from daymill.session import scoped_settings
 from daymill.sources.datasets import read_dataset
 from daymill.workspace import scratch_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches from now on. A stage's result is computed only after it has returned."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder of datasets, storing each result in the shared space."""
+    """Apply all stages to the ``documents`` of a folder of datasets, storing each result in the shared space.
+
+    The session's settings are afterwards as they were before.
+    """
     docs, folder = read_dataset(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    with scoped_settings(spark, {_BATCH_SETTING: _BATCH_BYTES}):
+        for name, stage in STAGES:
+            docs = save_step(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

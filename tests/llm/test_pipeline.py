@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from daymill.llm.frames import stored
+from daymill.session import scoped_settings
 from tests.llm.corpus import ODD_TEXTS, edited, frame_of, prose, unkeyed_documents, write_corpus
 
 
@@ -39,5 +40,8 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert {None, 7, 99 + len(ODD_TEXTS)} <= {doc_id for row in sequences for doc_id in row.doc_ids}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+def test_an_empty_corpus_gives_no_sequences_and_the_session_keeps_its_settings(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with scoped_settings(spark, {setting: "33m"}):
+        assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+        assert spark.conf.get(setting) == "33m"
