@@ -8,10 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymill.operators.joins import skew_safe_join
 from daymill.operators.partners import top_partners
 from daymill.operators.runs import consecutive_runs
 from daymill.operators.timelines import split_at_pauses
 from daymill.shop.events import is_purchase, revenue, with_event_date
+from daymill.workspace import checkpoint
 
 VISIT_PAUSE_SECONDS = 1_800
 
@@ -55,7 +57,8 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per category, the journeys that were viewed, then carted, then purchased, and the share that got through.
 
     A journey is one product in one session. It got through if some cart lies between its first view and its
-    last purchase, so a few times per journey and its distinct cart times are all that is shuffled.
+    last purchase. Its first and last cart nearly always settle that, so four times per journey are shuffled.
+    Only for a journey with carts on both sides of that span are the carts in between looked up.
     """
 
     def time_of(event_type: str) -> Column:
@@ -67,25 +70,36 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
         & F.col("user_session").isNotNull()
         & F.col("product_id").isNotNull()
     ).withColumn("journey", F.struct("user_session", "product_id", "category_id"))
-    viewed = (
-        steps.where(F.col("event_type") != "cart")
-        .groupBy("journey")
-        .agg(F.min(time_of("view")).alias("first_view"), F.max(time_of("purchase")).alias("last_purchase"))
-        .where(F.col("first_view").isNotNull())
+    journeys = steps.groupBy("journey").agg(
+        F.min(time_of("view")).alias("first_view"),
+        F.min(time_of("cart")).alias("first_cart"),
+        F.max(time_of("cart")).alias("last_cart"),
+        F.max(time_of("purchase")).alias("last_purchase"),
     )
-    carts = steps.where(F.col("event_type") == "cart").select("journey", "event_time").distinct()
-    journeys = (
-        viewed.join(carts, "journey", "left")
-        .groupBy("journey", "last_purchase")
-        .agg(F.min(F.when(F.col("event_time") >= F.col("first_view"), F.col("event_time"))).alias("first_cart"))
-    )
-    return (
-        journeys.groupBy(F.col("journey.category_id").alias("category_id"))
+    first_view, first_cart, last_cart, last_purchase = map(F.col, journeys.columns[1:])
+    category, key = F.col("journey.category_id").alias("category_id"), F.xxhash64("journey").alias("key")
+
+    def in_span(cart: Column) -> Column:
+        return cart.between(first_view, last_purchase)
+
+    surrounded = (first_cart < first_view) & (first_view <= last_purchase) & (last_purchase < last_cart)
+    tally = checkpoint(
+        journeys.where(first_view.isNotNull())
+        .groupBy(category, F.when(surrounded, F.struct("journey", first_view, last_purchase)).alias("unsettled"))
         .agg(
             F.count("*").alias("viewed"),
-            F.count("first_cart").alias("carted"),
-            F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("purchased"),
+            F.count_if(last_cart >= first_view).alias("carted"),
+            F.count_if(in_span(first_cart) | in_span(last_cart)).alias("purchased"),
         )
+    )
+    unsettled = tally.where(F.col("unsettled").isNotNull()).select("unsettled.*").select("*", key)
+    carts = steps.where(F.col("event_type") == "cart").select(key, F.col("journey").alias("cart_of"), "event_time")
+    between = skew_safe_join(carts, unsettled, "key").where(in_span(F.col("event_time")))
+    through = between.where(F.col("cart_of") == F.col("journey")).select("journey").distinct()
+    return (
+        tally.unionByName(through.select(category, F.lit(1).alias("purchased")), allowMissingColumns=True)
+        .groupBy("category_id")
+        .agg(*(F.sum(step).alias(step) for step in ("viewed", "carted", "purchased")))
         .withColumn("conversion", F.col("purchased") / F.col("viewed"))
     )
 

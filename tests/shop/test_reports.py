@@ -1,8 +1,11 @@
+import itertools
+import re
 from datetime import date, datetime
 
 import pytest
 
-from daymill.plans.inspection import scan_details
+from daymill.plans.inspection import operators, scan_details
+from daymill.session import scoped_settings
 from daymill.shop import behaviour, reports
 from daymill.shop.deliveries import append_delivery
 from daymill.shop.events import during, with_category_levels
@@ -72,3 +75,22 @@ def test_the_funnel_counts_only_steps_in_order(spark):
     ]
     funnel = sorted(behaviour.purchase_funnel(events_of(spark, rows)).collect())
     assert [(row.viewed, row.carted, row.purchased) for row in funnel] == list(journeys.values())
+
+
+def test_the_funnel_is_right_for_every_order_of_five_steps_and_shuffles_no_cart_times(spark):
+    names = {"v": "view", "c": "cart", "p": "purchase"}
+    journeys = ["".join(steps) for steps in itertools.product(names, repeat=5)]
+    rows = [
+        event(f"2019-10-10 08:0{minute}", event_type=names[step], user_session="s", product_id=1, category_id=category)
+        for category, steps in enumerate(journeys)
+        for minute, step in enumerate(steps)
+    ]
+    expected = [
+        (category, 1, *(int(bool(re.search(order, steps))) for order in ("v.*c", "v.*c.*p")))
+        for category, steps in enumerate(journeys)
+        if "v" in steps
+    ]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        funnel = behaviour.purchase_funnel(events_of(spark, rows))
+        assert "SortMergeJoin" not in operators(funnel)
+        assert bag(funnel.drop("conversion")) == bag(expected)
