@@ -8,14 +8,18 @@ category and one for the whole shop. A user who has seen ``s`` products of a she
 ones among the first ``s + n``. Those candidates hold the exact top ``n``, and grow only with the history.
 """
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymill.operators.expansion import explode_range
 from daymill.operators.joins import skew_safe_join
 from daymill.operators.ranking import number_rows, top_n_per_group
+from daymill.operators.salting import find_salts, one_salt
+from daymill.plans.sizing import task_count
+from daymill.session import scoped_settings
 from daymill.shop.events import before
 from daymill.workspace import checkpoint
 
@@ -24,6 +28,20 @@ PRIOR_PRODUCTS = 10.0
 
 WHOLE_SHOP = "all"
 
+ROWS_PER_TASK = 500_000
+
+
+def _shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Give the shuffles that run inside a block enough tasks for ``rows`` rows.
+
+    Spark would size them by compressed bytes, of which these narrow rows take many times as much in memory.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(task_count(spark, rows, 1, ROWS_PER_TASK)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return scoped_settings(spark, settings)
+
 
 def _shelves_of_product() -> Column:
     return F.explode(F.array_compact(F.array(F.lit(WHOLE_SHOP), F.col("category_id").cast("string")))).alias("shelf")
@@ -37,7 +55,17 @@ def _products(training: DataFrame, seen: DataFrame) -> DataFrame:
     return audiences.join(usual.select("product_id", "category_id"), "product_id", "left")
 
 
-def _candidates(seen: DataFrame, products: DataFrame, n: int) -> DataFrame:
+def _history(seen: DataFrame, products: DataFrame) -> DataFrame:
+    """How many products each user has ``seen`` of each shelf."""
+    return (
+        skew_safe_join(seen, products.drop("audience"), "product_id")
+        .select("user_id", _shelves_of_product())
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("seen"))
+    )
+
+
+def _candidates(history: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """Each user's candidate products with a ``score``. One that stands on two of their shelves comes twice."""
     shelved = products.select(_shelves_of_product(), "product_id", "audience")
     slots = number_rows(shelved, ["shelf", F.desc("audience"), "product_id"], "slot")
@@ -46,11 +74,12 @@ def _candidates(seen: DataFrame, products: DataFrame, n: int) -> DataFrame:
             F.min("slot").alias("first_slot"), F.count("*").alias("width"), F.sum("audience").alias("shelf_audience")
         )
     )
-    history = checkpoint(
-        skew_safe_join(seen, products.drop("audience"), "product_id")
-        .select("user_id", _shelves_of_product())
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("seen"))
+    # The slots that some user reaches usually fit a broadcast even where the catalogue does not.
+    depths = history.groupBy("shelf").agg((F.max("seen") + n).alias("depth"))
+    reached = checkpoint(
+        skew_safe_join(slots, checkpoint(shelves.join(depths, "shelf")), "shelf")
+        .where(F.col("slot") < F.col("first_slot") + F.col("depth"))
+        .select("slot", "product_id", "audience")
     )
 
     all_audience = shelves.agg(F.max("shelf_audience")).first()[0] or 1
@@ -62,25 +91,39 @@ def _candidates(seen: DataFrame, products: DataFrame, n: int) -> DataFrame:
         (own_interest + PRIOR_PRODUCTS / all_audience).alias("interest"),
     )
     wanted = explode_range(reach, F.col("first_slot"), F.col("reach"), "slot").select("user_id", "slot", "interest")
-    return skew_safe_join(wanted, slots.drop("shelf"), "slot").select(
+    return skew_safe_join(wanted, reached, "slot").select(
         "user_id", "product_id", (F.col("interest") * F.col("audience")).alias("score")
     )
 
 
-def recommend_products(events: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
-    """Each user's best ``n`` unseen products with their ``rank``, learned from the events before ``cutoff``.
-
-    A user gets fewer only if fewer are left to see. Nothing is random, so equal input gives equal output.
-    """
-    training = before(events, cutoff).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    seen = checkpoint(training.select("user_id", "product_id").distinct())
+def _best_unseen(candidates: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Each user's first ``n`` candidates that they have not seen, with their ``rank``."""
+    # A user's rows meet in one task, which passes on only n. Those of a user who has seen very much are split.
+    part = one_salt("user_id", find_salts(seen, "user_id"), F.xxhash64("product_id"))
     # Seen products join in without a score, so that one aggregation drops them and merges double candidates.
     unseen = (
-        _candidates(seen, checkpoint(_products(training, seen)), n)
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        candidates.unionByName(seen, allowMissingColumns=True)
+        .withColumn("part", part)
+        .repartition("user_id", "part")
+        .groupBy("user_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("unseen"))
         .where("unseen")
     )
     best = top_n_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], n)
     return best.select("user_id", "rank", "product_id")
+
+
+def recommend_products(events: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
+    """Each user's best ``n`` unseen products with their ``rank``, learned from the events before ``cutoff``.
+
+    A user gets fewer only if fewer are left to see. Nothing is random, so equal input gives equal output.
+    """
+    spark = events.sparkSession
+    training = before(events, cutoff).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    with _shuffles_sized_for(spark, training.count()):
+        seen = checkpoint(training.select("user_id", "product_id").distinct())
+        products = checkpoint(_products(training, seen))
+        history = checkpoint(_history(seen, products))
+    most_candidates = history.agg(F.sum(F.col("seen") + n)).first()[0] or 0
+    with _shuffles_sized_for(spark, most_candidates):
+        return checkpoint(_best_unseen(_candidates(history, products, n), seen, n))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymill.functions.times import moment
-from daymill.shop import queries
+from daymill.shop import queries, recommendations
 from daymill.shop.events import before
 from daymill.shop.forecast import forecast_hourly_demand
 from daymill.shop.purchase_model import score_sessions
@@ -128,6 +128,22 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
         assert [score(user, row.product_id) for row in found if row.user_id == user] == pytest.approx(best[:5])
 
 
+def test_more_users_are_recommended_to_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    def views_of(users):
+        seen = [(user, (user + step * step) % 40) for user in range(users) for step in range(3)]
+        rows = [event("2019-10-01", user_id=user, product_id=item, category_id=item % 2) for user, item in seen]
+        return frame(spark, "market_events", rows)
+
+    expected = bag(recommend_products(views_of(2000), TRAINING_CUTOFF))
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 2000)
+    for users in (500, 2000):
+        found = recommend_products(views_of(users), TRAINING_CUTOFF)
+        task_rows = bag(found.select(F.spark_partition_id())).values()
+        assert sum(task_rows) == 10 * users
+        assert max(task_rows) < 1000
+    assert bag(found) == expected
+
+
 def test_recommendations_clearly_beat_the_bestsellers(spark):
     seen, later = products_by_user(data_dir("sf0.1"), "<"), products_by_user(data_dir("sf0.1"), ">=")
     audience = Counter(product for products in seen.values() for product in products)
