@@ -2,7 +2,6 @@
 
 import os
 import string
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -22,11 +21,11 @@ from daymill.llm.batches import (
     offsets_of,
     release_unused_memory,
 )
+from daymill.llm.byte_cache import ByteCache
 
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 96 * MIB
-_CACHE_ENTRY_BYTES = 120
 _PIECES_PER_CALL = 1000
 
 # Kinds of bytes. Those from _LEAD up always begin a character that is not white space.
@@ -78,34 +77,31 @@ class CachingEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes, self._cuts_texts = 0, True
+        self._cache, self._cuts_texts = ByteCache(_CACHE_BYTES), True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == whole
 
-    def _ids_of(self, pieces: Iterable[bytes]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        missing = [piece for piece in pieces if piece not in cache]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            some = missing[start : start + _PIECES_PER_CALL]
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as one binary value."""
+        parts = []
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
             texts = [piece.decode(errors="replace") for piece in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            cache.update(zip(some, ids, strict=True))
-            self._cached_bytes += sum(map(len, some + ids)) + _CACHE_ENTRY_BYTES * len(some)
-        return list(map(cache.__getitem__, pieces))
+            parts.append(pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32())))
+        ids = pa.concat_arrays(parts)
+        return binary_column(ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. A null has no ids."""
         data, text_bounds = flat_bytes(texts)
         bounds = _piece_bounds(data, text_bounds) if self._cuts_texts else np.unique(text_bounds)
         pieces = binary_column(data, bounds).dictionary_encode()
-        encoded, codes = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)), pieces.indices.to_numpy()
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[concatenated_ranges(offsets_of(sizes)[codes], sizes[codes])]
-        return ids, offsets_of(sizes[codes])[np.searchsorted(bounds, text_bounds)]
+        encoded, offsets = flat_bytes(self._cache.values_of(pieces.dictionary, self._tokenize))
+        starts, codes = offsets // ID_TYPE.itemsize, pieces.indices.to_numpy()
+        sizes = np.diff(starts)[codes]
+        ids = encoded.view(np.uint32)[concatenated_ranges(starts[codes], sizes)]
+        return ids, offsets_of(sizes)[np.searchsorted(bounds, text_bounds)]
 
 
 class Encoded(NamedTuple):

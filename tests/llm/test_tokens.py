@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from daymill.llm import queries
+from daymill.llm import byte_cache, queries, tokenizing
 from daymill.llm.packing import closest_fill, pack_sequences, plan_windows
 from daymill.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER
 from daymill.llm.token_store import TokenShard, read_token_store, write_token_store
@@ -59,6 +60,27 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
     assert CachingEncoder(prefixing.to_str()).encode(pa.array([text]))[0].tolist() == prefixing.encode(text).ids
 
 
+def test_a_mebibyte_of_cache_spares_ten_thousand_words_a_second_encoding(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1 << 20)
+    encoder = CachingEncoder(tokenizer(STORE_TOKENIZER).to_str())
+    # The words are made up for the test.
+    text = " ".join(map("".join, product("aeioulnrst", repeat=4)))
+    encoder.encode(pa.array([text]))
+    monkeypatch.setattr(encoder, "_tokenizer", watched := Mock(wraps=tokenizer(STORE_TOKENIZER)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, STORE_TOKENIZER)
+    assert len(watched.mock_calls) == 0
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 20_000, 1 << 20])
+@pytest.mark.parametrize("hash_of", [byte_cache.xxh3_64_intdigest, len])
+def test_neither_a_full_cache_nor_colliding_hashes_change_the_ids(monkeypatch, cache_bytes, hash_of):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
+    monkeypatch.setattr(byte_cache, "xxh3_64_intdigest", hash_of)
+    encoder = CachingEncoder(tokenizer(STORE_TOKENIZER).to_str())
+    for text in [None, " ", *(prose(200, seed % 3) for seed in range(6)), "", " "]:
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == ids_of(text, STORE_TOKENIZER)
+
+
 def test_the_store_gives_every_document_back_at_its_place(spark, corpus):
     rows = sorted(read_rows(corpus, "doc_id", "text"))
     ids = [[*ids_of(text, STORE_TOKENIZER), 2] for _, text in rows]
