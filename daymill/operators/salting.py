Shuffle ordinary sessions once in session_summary

Symptom: session_summary wrote and read 209 MB of shuffle for 53 MB of events.
Evidence: Its two distinct counts expanded every event threefold and took two shuffles, of 2.64M and 1.90M rows that each carried the session token, for 461k sessions.
Fix: Each task reduces a session to one row with its sets of users and products. A one-column sketch finds hot sessions first, and those keep the spread-out distinct counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 221 s, shuffle 2.32 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 34 MB; at 6 GB of input CPU 942 -> 639 s, shuffle 14.61 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 3.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 34 MB; with hot keys, at 1 GB of input CPU 244 -> 227 s, shuffle 2.48 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 34 MB.

@@ -40,6 +40,11 @@ def find_salts(rows: DataFrame, key: str) -> Salts:
     return share_out_salts(rows.sparkSession, dict(weights.collect()))
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` is one of the hot values in ``rows``, null aside. Scans that one column to find them."""
+    return is_among(key, find_salts(rows, key).keys() - {None})
+
+
 def _salt_count(key: str, salts: Salts) -> Column:
     keys_with = {count: [value for value in salts if salts[value] == count] for count in set(salts.values())}
     return F.coalesce(*(F.when(is_among(key, values), count) for count, values in keys_with.items()), F.lit(1))

@@ -3,6 +3,7 @@
 Robots are counted like anyone else, so none of these jobs gathers a user's or a session's events in one task.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from daymill.operators.joins import skew_safe_join
 from daymill.operators.partners import top_partners
 from daymill.operators.runs import consecutive_runs
+from daymill.operators.salting import has_hot_key
 from daymill.operators.timelines import split_at_pauses
 from daymill.shop.events import is_purchase, revenue, with_event_date
 from daymill.workspace import checkpoint
@@ -19,20 +21,29 @@ VISIT_PAUSE_SECONDS = 1_800
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """One row per session with its span, its numbers of events, users, products and purchases, and its revenue."""
-    return (
-        events.where(F.col("user_session").isNotNull())
-        .groupBy("user_session")
-        .agg(
+    """One row per session with its span, its numbers of events, users, products and purchases, and its revenue.
+
+    Each task reduces a session to one row with its sets of users and products, so one small shuffle is enough.
+    The sets of a hot session could outgrow a task, so its distinct values are spread over all tasks instead.
+    """
+
+    def set_size(column: str) -> Column:
+        return F.size(F.collect_set(column)).cast("bigint")
+
+    def summary(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy("user_session").agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
             F.count("*").alias("event_count"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("product_id").alias("products"),
+            count_distinct("user_id").alias("users"),
+            count_distinct("product_id").alias("products"),
             F.count_if(is_purchase()).alias("purchases"),
             revenue(),
         )
-    )
+
+    known = events.where(F.col("user_session").isNotNull())
+    hot = has_hot_key(events, "user_session")
+    return summary(known.where(~hot), set_size).unionByName(summary(known.where(hot), F.count_distinct))
 
 
 def user_visits(events: DataFrame, pause_seconds: int = VISIT_PAUSE_SECONDS) -> DataFrame:

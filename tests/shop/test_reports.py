@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from daymill.plans.inspection import operators, scan_details
+from daymill.plans.inspection import operators, plan_text, scan_details
 from daymill.session import scoped_settings
 from daymill.shop import behaviour, reports
 from daymill.shop.deliveries import append_delivery
@@ -94,3 +94,34 @@ def test_the_funnel_is_right_for_every_order_of_five_steps_and_shuffles_no_cart_
         funnel = behaviour.purchase_funnel(events_of(spark, rows))
         assert "SortMergeJoin" not in operators(funnel)
         assert bag(funnel.drop("conversion")) == bag(expected)
+
+
+def test_ordinary_sessions_are_shuffled_once_however_many_events_lack_a_session(spark):
+    rows = [event("2019-10-10", user_session=f"s{n // 2}", user_id=n // 2, product_id=n) for n in range(100)]
+    plan = operators(behaviour.session_summary(events_of(spark, rows + [event(None)] * 100)))
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_the_products_of_a_hot_session_are_not_gathered_in_a_set(spark):
+    events = events_of(spark, [event("2019-10-10", user_session="robot", product_id=n) for n in range(100)])
+    assert "collect_set" not in plan_text(behaviour.session_summary(events))
+
+
+@pytest.mark.parametrize("others", [0, 30, 300], ids=["all hot", "one hot", "none hot"])
+def test_sessions_count_repeated_rows_but_no_null_users_or_products(spark, others):
+    bought = event("2019-10-10", user_session="s", event_type="purchase", user_id=1, product_id=1, price=2.5)
+    rows = [
+        bought,
+        bought,
+        bought | {"user_id": 2, "price": None},
+        bought | {"event_time": END, "event_type": "Purchase", "user_id": 3, "product_id": 2},
+        bought | {"event_time": None, "event_type": None, "user_id": None, "product_id": None},
+        bought | {"user_session": "S"},
+        bought | {"user_session": None},
+        event(None, user_session=""),
+        *(event(None, user_session=f"other {n}") for n in range(others)),
+    ]
+    blank = [(session, None, None, 1, 0, 0, 0, 0.0) for session in ["", *(f"other {n}" for n in range(others))]]
+    assert bag(behaviour.session_summary(events_of(spark, rows).repartition(3))) == bag(
+        [("s", START, END, 5, 3, 2, 3, 5.0), ("S", START, START, 1, 1, 1, 1, 2.5), *blank]
+    )
