Sort ordinary products once in product_price_history

Symptom: product_price_history wrote 99 MB and read 141 MB of shuffle for 53 MB of events.
Evidence: Every reading was shuffled by product and time (42 MB), again by product and day (42 MB, read twice), and the days were stitched in a third shuffle (15 MB). Only hot products need that split.
Fix: Ordinary products take one shuffle and one sort, which also picks the highest price of each moment. A one-column sketch finds hot products first, and those keep the day-by-day plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 231 -> 194 s, shuffle 1.04 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1010 -> 546 s, shuffle 6.38 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 3.39 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 284 -> 199 s, shuffle 1.04 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.57 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -40,9 +40,14 @@ def find_salts(rows: DataFrame, key: str) -> Salts:
     return share_out_salts(rows.sparkSession, dict(weights.collect()))
 
 
-def has_hot_key(rows: DataFrame, key: str) -> Column:
-    """Whether a row's ``key`` is one of the hot values in ``rows``, null aside. Scans that one column to find them."""
-    return is_among(key, find_salts(rows, key).keys() - {None})
+def has_hot_key(rows: DataFrame, key: str, part_of_task: float = 1) -> Column:
+    """Whether a row's ``key`` is one of the hot values in ``rows``, null aside. Scans that one column to find them.
+
+    A value is hot from ``part_of_task`` times :func:`hot_share`, so there are at most 2,000 / ``part_of_task``.
+    """
+    found = heavy_hitters(rows, [key], part_of_task * hot_share(rows.sparkSession))
+    values = found.select(F.col("key_value").cast(rows.schema[key].dataType))
+    return is_among(key, [value for (value,) in values.collect()])
 
 
 def _salt_count(key: str, salts: Salts) -> Column:

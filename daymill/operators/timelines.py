@@ -1,7 +1,7 @@
 """Cutting each key's events into stretches of time.
 
 A plain window per key would sort all events of the busiest key in one task. Both operators here first work
-on short pieces of each timeline, in parallel, and then stitch the pieces together from a row or two of each.
+on short pieces of such a timeline, in parallel, and then stitch the pieces together from a row or two of each.
 """
 
 from collections.abc import Sequence
@@ -43,19 +43,30 @@ def split_at_pauses(events: DataFrame, by: Sequence[str], time: str, pause: time
     )
 
 
-def constant_periods(readings: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
-    """One row per period in which a key's ``value`` stays the same.
-
-    Returns the keys, ``valid_from``, ``valid_to`` (null for the last period), the value and ``previous``, the
-    value of the period before. There must be one reading per key and time, and neither time nor value is null.
-    """
-    one_day = Window.partitionBy(*by, "_day").orderBy("valid_from")
-    daily = (
-        readings.select(*by, F.col(time).cast("date").alias("_day"), F.col(time).alias("valid_from"), value)
-        .withColumn("previous", F.lag(value).over(one_day))
+def _periods(readings: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The periods within each group of ``by``, from one reading per group and ``valid_from``."""
+    timeline = Window.partitionBy(*by).orderBy("valid_from")
+    return (
+        readings.withColumn("previous", F.lag(value).over(timeline))
         .where(~F.col(value).eqNullSafe(F.col("previous")))
-        .select(*by, "valid_from", F.lead("valid_from").over(one_day).alias("valid_to"), value, "previous")
+        .select(*by, "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), value, "previous")
     )
+
+
+def _periods_in_one_sort(readings: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Takes one shuffle, since the sort that finds each moment's highest reading also puts the moments in order."""
+    time, ascending = F.col("valid_from"), Window.partitionBy(*by).orderBy("valid_from", value)
+    first_of_moment = ~time.eqNullSafe(F.lag(time).over(ascending))
+    highest_of_moment = ~time.eqNullSafe(F.lead(time).over(ascending))
+    # Dropping these early leaves the next window little more than the changes to buffer.
+    unchanged = first_of_moment & F.col(value).eqNullSafe(F.lag(value).over(ascending))
+    return _periods(readings.withColumn("_kept", highest_of_moment & ~unchanged).where("_kept"), by, value)
+
+
+def _periods_day_by_day(readings: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Takes three shuffles, but sorts no more of a key together than the distinct times of one day."""
+    highest = readings.groupBy(*by, "valid_from").agg(F.max(value).alias(value))
+    daily = _periods(highest.withColumn("_day", F.col("valid_from").cast("date")), [*by, "_day"], value).drop("_day")
     # Only a day's first and last period can reach into another day.
     open_ended = F.col("previous").isNull() | F.col("valid_to").isNull()
     timeline = Window.partitionBy(*by).orderBy("valid_from")
@@ -77,3 +88,20 @@ def constant_periods(readings: DataFrame, by: Sequence[str], time: str, value: s
         .drop("_period")
     )
     return daily.where(~open_ended).unionByName(stitched)
+
+
+def constant_periods(
+    readings: DataFrame, by: Sequence[str], time: str, value: str, hot: Column | None = None
+) -> DataFrame:
+    """One row per period in which a key's ``value`` stays the same. Of several at one time, the highest stands.
+
+    Returns the keys, ``valid_from``, ``valid_to`` (null for the last period), the value and ``previous``, the
+    value of the period before. Neither time nor value may be null.
+
+    ``hot`` is a condition on the keys that picks those too busy for one task; without it, all count as such.
+    Only those are cut into days, which shuffles far more. The result does not depend on which keys it picks.
+    """
+    is_hot = F.lit(True) if hot is None else hot.eqNullSafe(True)
+    rows = readings.select(*by, F.col(time).alias("valid_from"), value)
+    ordinary = _periods_in_one_sort(rows.where(~is_hot), by, value)
+    return ordinary.unionByName(_periods_day_by_day(rows.where(is_hot), by, value))

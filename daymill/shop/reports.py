@@ -12,6 +12,7 @@ from daymill.frames import hour_series
 from daymill.functions.arrays import longest_run
 from daymill.functions.times import hour_start
 from daymill.operators.ranking import top_n, top_n_per_group
+from daymill.operators.salting import has_hot_key
 from daymill.operators.timelines import constant_periods
 from daymill.shop.events import (
     category_level,
@@ -174,10 +175,10 @@ def brand_chart_streaks(events: DataFrame, n: int = 3) -> DataFrame:
 
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of constant price. Of several prices seen at one moment, the highest stands."""
-    readings = (
-        events.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull())
-        .groupBy("product_id", "event_time")
-        .agg(F.max("price").alias("price"))
+    readings = events.where(
+        F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull()
     )
-    periods = constant_periods(readings, ["product_id"], "event_time", "price")
+    # An ordinary product is sorted on top of a task's usual load, so it may only add a fraction of that.
+    hot = has_hot_key(events, "product_id", part_of_task=0.25)
+    periods = constant_periods(readings, ["product_id"], "event_time", "price", hot)
     return periods.withColumnRenamed("previous", "previous_price")

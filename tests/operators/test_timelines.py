@@ -3,6 +3,7 @@ from itertools import accumulate, product
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daymill.frames import literal_rows
 from daymill.operators.timelines import constant_periods, split_at_pauses
@@ -41,3 +42,20 @@ def test_periods_equal_a_walk_through_the_readings(spark, steps):
     assert bag(constant_periods(rows.repartition(3), ["key"], "at", "value")) == bag(
         [("a", start, end, value, before) for (start, value, before), end in zip(changes, ends, strict=True)]
     )
+
+
+@few_examples
+@given(st.lists(st.tuples(st.sampled_from([0, 0, 1, 14_400, 200_000]), st.sampled_from([1, 1, 2, 3])), min_size=40))
+def test_hot_ordinary_and_null_keys_get_the_same_periods_from_the_highest_readings(spark, steps):
+    gaps, values = zip(*steps, strict=True)
+    keys, readings = ["hot", "ordinary", None], list(zip(times_after(gaps), values, strict=True))
+    highest = dict(sorted(readings))
+    pairs = zip(highest.items(), [None, *highest.values()])
+    changes = [(time, value, before) for (time, value), before in pairs if value != before]
+    ends = [time for time, _, _ in changes[1:]] + [None]
+    periods = [(start, end, value, before) for (start, value, before), end in zip(changes, ends, strict=True)]
+    keyed = [(key, *reading) for key, reading in product(keys, readings)]
+    rows = literal_rows(spark, keyed, "key string, at timestamp_ntz, value int")
+    assert bag(constant_periods(rows.repartition(3), ["key"], "at", "value", F.col("key") == "hot")) == bag(
+        [(key, *period) for key, period in product(keys, periods)]
+    )

@@ -125,3 +125,29 @@ def test_sessions_count_repeated_rows_but_no_null_users_or_products(spark, other
     assert bag(behaviour.session_summary(events_of(spark, rows).repartition(3))) == bag(
         [("s", START, END, 5, 3, 2, 3, 5.0), ("S", START, START, 1, 1, 1, 1, 2.5), *blank]
     )
+
+
+def test_the_prices_of_ordinary_products_are_shuffled_and_sorted_once(spark):
+    events = events_of(spark, [event("2019-10-10", product_id=n // 2, price=float(n)) for n in range(400)])
+    plan = operators(reports.price_history(events))
+    assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
+
+
+def test_the_prices_of_a_hot_product_are_spread_by_day(spark):
+    events = events_of(spark, [event(f"2019-10-{day}", product_id=1, price=1.0) for day in range(10, 30)])
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _day", plan_text(reports.price_history(events)))
+
+
+@pytest.mark.parametrize("others", [0, 300, 3_000], ids=["all hot", "one hot", "none hot"])
+def test_price_periods_ignore_repeats_nulls_and_the_lower_prices_of_a_moment(spark, others):
+    prices = [(10, -1.0), (10, 0.0), (10, None), (11, 0.0), (12, None), (13, -2.0), (14, -2.0), (14, 5.0), (None, 9.0)]
+    rows = [
+        *(event(day and f"2019-10-{day}", product_id=-1, price=price) for day, price in prices * 2),
+        event("2019-10-10", price=7.0),
+        *(event("2019-10-10", product_id=n, price=1.0) for n in range(others)),
+    ]
+    fell, rose = datetime(2019, 10, 13), datetime(2019, 10, 14)
+    periods = [(-1, START, fell, 0.0, None), (-1, fell, rose, -2.0, 0.0), (-1, rose, None, 5.0, -2.0)]
+    assert bag(reports.price_history(events_of(spark, rows).repartition(3))) == bag(
+        periods + [(n, START, None, 1.0, None) for n in range(others)]
+    )
