Shuffle only possible repeats in market_events_dedup

Symptom: market_events_dedup wrote and read 190 MB of shuffle for 53 MB of events.
Evidence: Grouping by all nine columns shuffled 2.37M whole rows to remove 33k copies among 2.4M rows.
Fix: A hash of time, user and product is counted first, and the existing size-capped Bloom filter sends only rows whose hash may repeat to the exact grouping. The rest go straight to the result. Tables with too many repeats are still grouped whole. The job now needs spark.checkpoint.dir on a cluster.
Effect: at 1 GB of input CPU 261 -> 273 s, shuffle 2.09 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1073 -> 996 s, shuffle 12.61 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 7.99 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 256 -> 286 s, shuffle 2.09 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.31 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -23,6 +23,19 @@ def _word_and_bits(keys: Sequence[str], words: int) -> tuple[Column, Column]:
     return F.pmod(F.expr(hashed), F.lit(words)), F.expr(bits)
 
 
+def screen(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_words: int = MOST_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts, neither shuffled: the :func:`possible_matches`, and the rest, which cannot match."""
+    length = wanted.count()
+    if length > most_words * MOST_KEYS_PER_WORD or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    word, bits = _word_and_bits(keys, min(length // KEYS_PER_WORD + 1, most_words))
+    marks = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marked")))
+    all_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_marked")) == bits)
+    return rows.join(marks, all_marked, "left_semi"), rows.join(marks, all_marked, "left_anti")
+
+
 def possible_matches(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_words: int = MOST_WORDS
 ) -> DataFrame:
@@ -30,10 +43,4 @@ def possible_matches(
 
     If ``wanted`` is too long for the filter to help, or its keys are of other types, every row is kept.
     """
-    length = wanted.count()
-    if length > most_words * MOST_KEYS_PER_WORD or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
-        return rows
-    word, bits = _word_and_bits(keys, min(length // KEYS_PER_WORD + 1, most_words))
-    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marked"))
-    all_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_marked")) == bits)
-    return rows.join(F.broadcast(marks), all_marked, "left_semi")
+    return screen(rows, wanted, keys, most_words)[0]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymill.operators.joins import null_safe_join
+from daymill.operators.screening import screen
 from daymill.shop.events import BY_DATE, EVENT_COLUMNS, with_event_date
 from daymill.sources.tables import append_rows, ensure_table, within_partitions_of
 from daymill.workspace import checkpoint
@@ -41,12 +42,27 @@ def append_delivery_once(delivery: DataFrame, table: str) -> None:
     append_rows(events if stored.isEmpty() else events.exceptAll(stored), table, BY_DATE)
 
 
+def _merge_copies(events: DataFrame) -> DataFrame:
+    return events.groupBy(*EVENT_COLUMNS).agg(F.min("arrival_date").alias("arrival_date"), F.count("*").alias("copies"))
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, with its earliest ``arrival_date`` and its number of ``copies``.
 
-    Events have no id, so two rows are the same event if all nine event columns agree.
+    Events have no id, so two rows are the same event if all nine event columns agree. Most are sent once, so a
+    hash of time, user and product is shuffled first, and only rows whose hash may repeat are shuffled whole and
+    compared. ``events`` is read more than once and must not change in between; checkpoint a costly one first.
     """
-    return events.groupBy(*EVENT_COLUMNS).agg(F.min("arrival_date").alias("arrival_date"), F.count("*").alias("copies"))
+    hashed = events.withColumn("_hash", F.xxhash64("event_time", "user_id", "product_id"))
+    repeated = checkpoint(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    if repeated.count() > events.count() / 4:
+        # Each of these hashes stands for two rows or more, so most rows would pass the screen anyway.
+        return _merge_copies(events)
+    suspects, singles = screen(hashed, repeated, ["_hash"])
+    merged = _merge_copies(suspects)
+    # Grouping turns a price of -0.0 into 0.0. So does adding zero, which keeps both parts alike.
+    sent_once = singles.withColumns({"price": F.col("price") + 0, "copies": F.lit(1)})
+    return merged.unionByName(sent_once.select(merged.columns))
 
 
 def storage_by_date(spark: SparkSession, table: str) -> DataFrame:
